@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 
 from coldslate.evaluation.lists import list_metrics, novelty, perplexity
 from coldslate.evaluation.scores import (
-    confusion_metrics,
-    log_loss,
+    classification_metrics,
     model_names,
-    pr_auc,
     roc_auc,
     scores_by_model,
     unpivot_scores,
@@ -66,12 +64,6 @@ def auc_by_history_bin(scored: DataFrame, baseline: str) -> DataFrame:
     return sizes.agg(F.count("*").alias("examples")).join(areas, "bin").withColumns(gains)
 
 
-def classification_metrics(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Loss, precision-recall area and confusion counts per group and ``weighting``."""
-    key = [*by, "weighting"]
-    return log_loss(rows, by).join(pr_auc(rows, by), key).join(confusion_metrics(rows, by), key)
-
-
 def score_metrics_by_history_bin(scored: DataFrame) -> DataFrame:
     """:func:`classification_metrics` per model and bin, bin 0 included."""
     binned, _ = _bin_scores(scored)

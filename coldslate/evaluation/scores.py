@@ -6,11 +6,11 @@ that was not clicked.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldslate.operators.frames import report_rows
-from coldslate.operators.ordering import cut_into_ranges, sum_before
+from coldslate.operators.ordering import cut_into_ranges, sum_before, window_totals
 from coldslate.runtime import checkpoint
 from coldslate.schemas import SCORE_PREFIX
 
@@ -23,6 +23,10 @@ CLIP = 1e-7
 # The precision-recall curve is measured at this many evenly spaced thresholds.
 PR_THRESHOLDS = 200
 
+CONFUSION_COUNTS = ("tp", "fp", "tn", "fn")
+
+_CLIPPED = f"least(greatest(double(score), {CLIP}), 1 - {CLIP})"
+
 
 def model_names(scored: DataFrame) -> list[str]:
     """The models that have a score column."""
@@ -82,8 +86,7 @@ def approx_roc_auc(
     Pairs within a bucket count half, so those in buckets of unequal scores bound the error.
     Should that bound exceed ``relative_error`` in any group, the exact area is computed instead.
     """
-    clipped = f"least(greatest(double(score), {CLIP}), {1 - CLIP})"
-    bucket = f"IF(score IS NULL, NULL, floor({steps:d} * ln({clipped} / (1 - {clipped}))))"
+    bucket = f"IF(score IS NULL, NULL, floor({steps:d} * ln({_CLIPPED} / (1 - {_CLIPPED}))))"
     buckets = rows.groupBy(*by, F.expr(f"{bucket} AS range_no")).agg(
         F.expr("count_if(score IS NOT NULL AND click = 1) AS clicks"),
         F.expr("count_if(score IS NOT NULL AND click = 0) AS skips"),
@@ -100,82 +103,88 @@ def approx_roc_auc(
     return roc_auc(rows, by)
 
 
-def confusion_metrics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``tp``, ``fp``, ``tn``, ``fn``, precision and recall per group and ``weighting``."""
-    counts = rows.groupBy(*by).agg(
-        *_label_totals(),
-        F.expr(f"count_if(score > {DECISION_THRESHOLD} AND click = 1) AS hits"),
-        F.expr(f"count_if(score > {DECISION_THRESHOLD} AND click = 0) AS false_alarms"),
+def cross_entropy() -> Column:
+    """A row's loss, which clipping keeps finite; null without a score."""
+    return F.expr(f"IF(isnull(score), NULL, -ln(IF(click = 1, {_CLIPPED}, 1 - {_CLIPPED})))")
+
+
+def classification_metrics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Loss, precision-recall area and confusion counts per group and ``weighting``, in one pass.
+
+    Under ``none`` a row weighs 1; under ``balanced`` both labels weigh alike in total. Between
+    two thresholds of the precision-recall curve, hits are taken to grow in proportion to
+    predicted clicks (Davis and Goadrich, ICML 2006).
+    """
+    balanced = "coalesce(try_divide(clicks_total + skips_total, 2 * {}_total), 0)"
+    weighted = _threshold_bands(rows, by).selectExpr(
+        "*",
+        f"stack(2, 'none', 1D, 1D, 'balanced', {balanced.format('clicks')},"
+        f" {balanced.format('skips')}) AS (weighting, click_weight, skip_weight)",
+    )
+    steps = weighted.selectExpr(
+        "*",
+        "clicks * click_weight AS hits",
+        "hits + skips * skip_weight AS predicted",
+        "clicks_before * click_weight AS hits_before",
+        "hits_before + skips_before * skip_weight AS predicted_before",
+        "try_divide(hits, predicted) AS slope",
+        "coalesce(log1p(try_divide(predicted, predicted_before)), 0) AS growth",
+        "slope * (hits + (hits_before - slope * predicted_before) * growth) AS area",
     )
-    return _with_weightings(counts).selectExpr(
+    sums = steps.groupBy(*by, "weighting").agg(
+        F.expr("sum(clicks + skips) AS examples"),
+        F.expr("sum(click_loss * click_weight + skip_loss * skip_weight) AS loss"),
+        F.expr("coalesce(try_divide(sum(area), sum(hits)), 0) AS pr_auc"),
+        F.expr("sum(flagged_clicks * click_weight) AS tp"),
+        F.expr("sum(flagged_skips * skip_weight) AS fp"),
+        F.expr("sum((skips - flagged_skips) * skip_weight) AS tn"),
+        F.expr("sum((clicks - flagged_clicks) * click_weight) AS fn"),
+    )
+    return sums.selectExpr(
         *by,
         "weighting",
-        "hits * click_weight AS tp",
-        "false_alarms * skip_weight AS fp",
-        "(skips_total - false_alarms) * skip_weight AS tn",
-        "(clicks_total - hits) * click_weight AS fn",
+        "examples",
+        "try_divide(loss, examples) AS log_loss",
+        "pr_auc",
+        *CONFUSION_COUNTS,
         "coalesce(try_divide(tp, tp + fp), 0) AS click_precision",
         "coalesce(try_divide(tp, tp + fn), 0) AS click_recall",
     )
 
 
-def cross_entropy() -> Column:
-    """A row's loss, which clipping keeps finite; null without a score."""
-    score = F.least(F.greatest(F.col("score").cast("double"), F.lit(CLIP)), F.lit(1 - CLIP))
-    likelihood = F.when(F.col("click") == 1, score).otherwise(1 - score)
-    return F.when(F.isnotnull("score"), -F.ln(likelihood))
+def confusion_metrics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The confusion counts, precision and recall of :func:`classification_metrics`."""
+    return classification_metrics(rows, by).drop("examples", "log_loss", "pr_auc")
 
 
 def log_loss(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The mean cross-entropy per group and ``weighting``."""
-    sums = (
-        rows.withColumn("loss", cross_entropy())
-        .groupBy(*by)
-        .agg(
-            *_label_totals(),
-            F.expr("coalesce(sum(IF(click = 1, loss, 0)), 0) AS click_loss"),
-            F.expr("coalesce(sum(IF(click = 0, loss, 0)), 0) AS skip_loss"),
-        )
-    )
-    return _with_weightings(sums).selectExpr(
-        *by,
-        "weighting",
-        "clicks_total + skips_total AS examples",
-        "try_divide(click_loss * click_weight + skip_loss * skip_weight, examples) AS log_loss",
-    )
+    """The mean cross-entropy of :func:`classification_metrics`."""
+    return classification_metrics(rows, by).select(*by, "weighting", "examples", "log_loss")
+
 
+def pr_auc(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The area under the precision-recall curve of :func:`classification_metrics`."""
+    return classification_metrics(rows, by).select(*by, "weighting", "pr_auc")
 
-def pr_auc(rows: DataFrame, by: Sequence[str] = (), thresholds: int = PR_THRESHOLDS) -> DataFrame:
-    """The area under the precision-recall curve per group and ``weighting``.
 
-    Between two thresholds, hits are taken to grow in proportion to predicted clicks (Davis and
-    Goadrich, ICML 2006). The outer thresholds lie just beyond 0 and 1.
+def _threshold_bands(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sums over the scores between each two thresholds, with running totals from the top.
+
+    The outer thresholds lie just beyond 0 and 1, so every score is in a band.
     """
-    top = thresholds - 1
+    top = PR_THRESHOLDS - 1
     nearest = f"rint(double(score) * {top})"
-    passed = f"least(greatest({nearest} - int(score <= {nearest} / {top}), 0), {top - 1})"
-    bands = tally_scores(rows.withColumn("score", F.expr(f"IF(isnull(score), NULL, {passed})")), by)
-    group, falling = Window.partitionBy(*by), [F.desc("score")]
-    for label in ("clicks", "skips"):
-        bands = bands.withColumns(
-            {
-                f"{label}_above": sum_before(label, by, falling),
-                f"{label}_total": F.sum(label).over(group),
-            }
-        )
-    steps = _with_weightings(bands).selectExpr(
-        *by,
-        "weighting",
-        "clicks * click_weight AS hits",
-        "hits + skips * skip_weight AS predicted",
-        "clicks_above * click_weight AS hits_above",
-        "hits_above + skips_above * skip_weight AS predicted_above",
-        "try_divide(hits, predicted) AS slope",
-        "coalesce(log1p(try_divide(predicted, predicted_above)), 0) AS growth",
-        "slope * (hits + (hits_above - slope * predicted_above) * growth) AS area",
-    )
-    area = F.expr("coalesce(try_divide(sum(area), sum(hits)), 0) AS pr_auc")
-    return steps.groupBy(*by, "weighting").agg(area)
+    band = F.expr(f"least(greatest({nearest} - int(score <= {nearest} / {top}), 0), {top - 1})")
+    sums = []
+    for label, name in ((1, "click"), (0, "skip")):
+        sums += [
+            f"count_if(click = {label} AND score IS NOT NULL) AS {name}s",
+            f"count_if(click = {label} AND score > {DECISION_THRESHOLD}) AS flagged_{name}s",
+            f"coalesce(sum(IF(click = {label}, loss, 0)), 0) AS {name}_loss",
+        ]
+    banded = rows.withColumns({"band": band, "loss": cross_entropy()})
+    bands = banded.groupBy(*by, "band").agg(*map(F.expr, sums))
+    return bands.withColumns(window_totals(["clicks", "skips"], by, [F.desc("band")]))
 
 
 def _auc_over_ranges(ranges: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
@@ -191,20 +200,3 @@ def _auc_over_ranges(ranges: DataFrame, by: Sequence[str], *extra: Column) -> Da
             *extra,
         )
     )
-
-
-def _label_totals() -> list[Column]:
-    return [
-        F.expr("count_if(score IS NOT NULL AND click = 1) AS clicks_total"),
-        F.expr("count_if(score IS NOT NULL AND click = 0) AS skips_total"),
-    ]
-
-
-def _with_weightings(totals: DataFrame) -> DataFrame:
-    """Each row twice: under ``none`` a row weighs 1, under ``balanced`` both labels weigh alike."""
-    balanced = "coalesce(try_divide(clicks_total + skips_total, 2 * {}_total), 0)"
-    return totals.selectExpr(
-        "*",
-        f"stack(2, 'none', 1D, 1D, 'balanced', {balanced.format('clicks')},"
-        f" {balanced.format('skips')}) AS (weighting, click_weight, skip_weight)",
-    )

@@ -11,6 +11,7 @@ its rows and, once each, the vectors that they need:
 """
 
 from collections.abc import Callable, Collection, Iterator, Mapping
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,12 @@ class Lookup(NamedTuple):
     table: DataFrame
     width: int
     tokens: Column
+    size: int | None = None
+    """The table's bytes, if they are known and need not be measured."""
+
+    def measured(self) -> "Lookup":
+        """The lookup with its size, for a loop that changes the vectors but not the tokens."""
+        return self._replace(size=_total_size([self]))
 
 
 class Vectors(NamedTuple):
@@ -127,12 +134,23 @@ def _combine(
     return stack(tables, "lookup"), run
 
 
+def _total_size(lookups: Collection[Lookup]) -> int:
+    """An upper bound of the tables' bytes in Arrow form."""
+    if all(lookup.size is not None for lookup in lookups):
+        return sum(lookup.size for lookup in lookups)
+    sizes = [
+        lookup.table.selectExpr(f"octet_length(token) + {32 + 8 * lookup.width} AS size")
+        for lookup in lookups
+    ]
+    return reduce(DataFrame.union, sizes).selectExpr("coalesce(sum(size), 0)").first()[0]
+
+
 def _broadcast_if_small(tables: DataFrame, lookups: Mapping[str, Lookup]) -> Broadcast | None:
     spark = tables.sparkSession
     limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = 16 + 8 * max(lookup.width for lookup in lookups.values())
-    (size,) = tables.selectExpr(f"coalesce(sum(octet_length(token) + {row_bytes}), 0)").first()
-    return spark.sparkContext.broadcast(tables.toArrow()) if size <= limit else None
+    if _total_size(lookups.values()) > limit:
+        return None
+    return spark.sparkContext.broadcast(tables.toArrow())
 
 
 def _cogroup(

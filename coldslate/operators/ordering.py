@@ -40,6 +40,15 @@ def sum_before(amount: str, by: Sequence[str], order: Order) -> Column:
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
+def window_totals(amounts: Sequence[str], by: Sequence[str], order: Order) -> dict[str, Column]:
+    """The columns of :func:`running_totals`, for groups that fit one task."""
+    totals = {}
+    for name in amounts:
+        totals[f"{name}_before"] = sum_before(name, by, order)
+        totals[f"{name}_total"] = F.sum(name).over(Window.partitionBy(*by))
+    return totals
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Order, amounts: Sequence[str]
 ) -> DataFrame:
@@ -49,20 +58,22 @@ def running_totals(
     ``order`` must tell a group's rows apart.
     """
     ranged = checkpoint(cut_into_ranges(rows, by, order))
+    in_range = [*by, "range_no"]
+    if ranged.rdd.getNumPartitions() == 1:
+        # Spark found the rows few enough for one task, so there are no subtotals to pass on.
+        return ranged.coalesce(1).withColumns(window_totals(amounts, in_range, order)).drop("range_no")
+
     # As a struct the join key also matches where a grouping column is null.
-    piece = F.struct(*by, "range_no").alias("piece")
-    subtotals = ranged.groupBy(*by, "range_no").agg(*[F.sum(name).alias(name) for name in amounts])
-    offsets = subtotals.select(
-        piece,
-        *[sum_before(name, by, ["range_no"]).alias(f"{name}_before") for name in amounts],
-        *[F.sum(name).over(Window.partitionBy(*by)).alias(f"{name}_total") for name in amounts],
-    )
-    totals = {
+    piece = F.struct(*in_range).alias("piece")
+    subtotals = ranged.groupBy(in_range).agg(*[F.sum(name).alias(name) for name in amounts])
+    offsets = window_totals(amounts, by, ["range_no"])
+    offsets = subtotals.select(piece, *[total.alias(name) for name, total in offsets.items()])
+    before = {
         f"{name}_before": F.col(f"{name}_before") + sum_before(name, ["piece"], order)
         for name in amounts
     }
     joined = ranged.select("*", piece).join(offsets, "piece")
-    return joined.withColumns(totals).drop("piece", "range_no")
+    return joined.withColumns(before).drop("piece", "range_no")
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:

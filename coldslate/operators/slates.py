@@ -19,6 +19,7 @@ from coldslate.functions.text import (
 )
 from coldslate.operators.ordering import cut_into_ranges, first_per_group
 from coldslate.operators.sequences import collect_ordered
+from coldslate.runtime import spread_if_small
 
 TOKEN_SEQUENCES = ("history", "history_all", "history_all_categories", "history_all_subcategories")
 
@@ -35,7 +36,7 @@ def split_key(slates: DataFrame) -> list[str]:
 
 def distinct_slates(raw: DataFrame) -> DataFrame:
     """One row per slate. Rows of one key are copies, and each task drops its own copies first."""
-    return raw.dropDuplicates(slate_key(raw))
+    return spread_if_small(raw.dropDuplicates(slate_key(raw)), "slate_id")
 
 
 def pack_sequences(rows: DataFrame) -> DataFrame:

@@ -1,32 +1,26 @@
-"""Combining the vectors that many tasks computed for the same rows of a weight table."""
+"""Combining the vectors that many tasks computed for the same rows of a weight table.
+
+Spark has no aggregate for arrays. The rows here are per-task subtotals already; Spark shuffles and
+sorts them by key, and they stream through the sum, so no key has to fit in memory.
+"""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coldslate.functions.batches import list_sizes, to_lists
 
+Batches = Iterator[pa.RecordBatch]
 
-def sum_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per non-null key with the sum of every other column, arrays element by element.
-
-    Spark has no aggregate for arrays. The rows are meant to be per-task subtotals already; they
-    stream through the sum in key order, so no key has to fit in memory.
-    """
 
-    def sum_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for batch in batches:
-            summed = _sum_runs(pa.concat_batches([*unfinished, batch]), keys)
-            yield summed[:-1]
-            unfinished = [summed[-1:]]
-        yield from unfinished
-
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(sum_sorted, rows.schema)
+def sum_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per non-null key with the sum of every other column, arrays element by element."""
+    in_order = rows.repartition(*keys).sortWithinPartitions(*keys)
+    return in_order.mapInArrow(partial(_sum_sorted, keys), rows.schema)
 
 
 def apply_changes(
@@ -40,20 +34,40 @@ def apply_changes(
     of the way and are averaged, as are those whose ``uses`` is null. Plain averaging would
     starve the long tail as shards are added, and plain adding would overshoot on popular rows.
     """
-    types = {name: kind for name, kind in state.dtypes if name not in keys}
-    renamed = [f"{name} AS {name}_change" for name in types]
-    totals = sum_by_key(changes.selectExpr(*keys, *renamed, "uses", "1D AS shards"), keys)
-    share = f"IF(uses > 0, (uses / shards + {saturation}) / (uses + {saturation}), 1 / shards)"
-    updated = [
-        f"CAST(coalesce(zip_with({name}, {name}_change, (old, step) -> old + step * ({share})),"
-        f" {name}) AS {kind}) AS {name}"
-        for name, kind in types.items()
-    ]
-    return state.join(totals.hint("merge"), list(keys), "left").selectExpr(*keys, *updated)
+    columns = state.columns
+
+    def take_share(totals: pa.RecordBatch) -> pa.RecordBatch:
+        uses, shards = np.asarray(totals["uses"]), np.asarray(totals["shards"])
+        share = np.where(uses > 0, (uses / shards + saturation) / (uses + saturation), 1 / shards)
+        scaled = [totals[name] if name in keys else _scale(totals[name], share) for name in columns]
+        return pa.record_batch(scaled, columns)
+
+    def merge(batches: Batches) -> Batches:
+        return _sum_sorted(keys, map(take_share, _sum_sorted([*keys, "is_change"], batches)))
+
+    old = state.selectExpr(*columns, "false AS is_change", "0D AS uses", "1D AS shards")
+    rows = old.union(changes.selectExpr(*columns, "true", "uses", "1D"))
+    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, "is_change")
+    return in_order.mapInArrow(merge, rows.select(columns).schema)
+
+
+def _scale(vectors: pa.Array, factors: np.ndarray) -> pa.Array:
+    sizes = list_sizes(vectors)
+    return to_lists(np.repeat(factors, sizes) * vectors.flatten(), sizes).cast(vectors.type)
+
+
+def _sum_sorted(keys: Sequence[str], batches: Batches) -> Batches:
+    """Sum the runs of equal keys. A batch's last run may go on in the next batch."""
+    unfinished = []
+    for batch in filter(len, batches):
+        summed = _sum_runs(pa.concat_batches([*unfinished, batch]), keys)
+        yield summed[:-1]
+        unfinished = [summed[-1:]]
+    yield from unfinished
 
 
 def _sum_runs(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
-    """Sum the runs of equal keys in a sorted batch, taking null numbers as 0."""
+    """Sum the runs of equal keys within one batch, taking null numbers as 0."""
     starts_run = np.arange(len(batch)) == 0
     for key in keys:
         starts_run[1:] |= np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1]))

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# By default Spark merges shuffle partitions until each has this many bytes.
+BYTES_PER_CORE = 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -54,6 +57,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """:func:`spread`, unless the rows are so many that they fill the cores without a shuffle."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    small = estimate < BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    # With the keys named once, Spark would take a preceding shuffle on them as good enough.
+    return spread(rows, *keys, *keys) if small else rows
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent steps at once, so that one step's last tasks leave no core idle."""
     with ThreadPoolExecutor() as pool:

@@ -60,8 +60,8 @@ def _parse_vector(text: Column, width: int) -> Column:
     problem = F.concat_ws(" ", F.lit(f"expected {width} numbers but found:"), text)
 
     def checked(values: Column) -> Column:
-        complete = (F.size(values) == width) & (F.size(F.array_compact(values)) == width)
-        return F.when(complete, values).otherwise(F.raise_error(problem))
+        finite = F.forall(values, lambda value: F.abs(value) < float("inf"))
+        return F.when((F.size(values) == width) & finite, values).otherwise(F.raise_error(problem))
 
     # Passing the values through a one-element array parses them once for all three uses.
     return F.transform(F.array(F.split(text, ",").try_cast("array<float>")), checked)[0]

@@ -5,9 +5,11 @@ job sets a watermark. State holds keys and running aggregates only; use the Rock
 for it, as :func:`coldslate.session.build_session` does.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,7 +45,7 @@ class StreamJob:
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
-            .foreachBatch(self.store_batch)
+            .foreachBatch(self._process)
             .start()
         )
 
@@ -52,6 +54,34 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
         return self.result()
 
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch from the caller's session.
+
+        A stateful stream runs in a session without adaptive execution, where the joins on popular
+        items would not be split.
+        """
+        spark, view = self.rows.sparkSession, f"batch_{uuid.uuid4().hex}"
+        batch.createGlobalTempView(view)
+        try:
+            database = spark.conf.get("spark.sql.globalTempDatabase")
+            self.store_batch(spark.table(f"{database}.{view}"), batch_id)
+        finally:
+            spark.catalog.dropGlobalTempView(view)
+
+
+def drop_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of each key, however long ago it came.
+
+    Spark's streaming deduplication shuffles every row. Dropping the copies within each input
+    batch first keeps a row that was resent very often from flooding one task.
+    """
+
+    def drop_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(drop_nearby, stream.schema).dropDuplicates(keys)
+
 
 def cold_start_slates(
     raw: DataFrame, catalogue: DataFrame, folder: str, category: str = TARGET_CATEGORY
@@ -62,7 +92,7 @@ def cold_start_slates(
     def store(batch: DataFrame, batch_id: int) -> None:
         table.add(batch_id, prepare_slates(batch, catalogue, category))
 
-    return StreamJob(raw.dropDuplicates(["slate_id"]), folder, store, table.read)
+    return StreamJob(drop_copies(raw, ["slate_id"]), folder, store, table.read)
 
 
 def scored_slates(
@@ -88,7 +118,7 @@ def scored_slates(
         rank = "row_number() OVER (PARTITION BY slate_id ORDER BY score DESC, pos) AS rank"
         table.add(batch_id, scored.selectExpr("slate_id", "pos", "user_id", "item_id", "score", rank))
 
-    return StreamJob(raw.dropDuplicates(["slate_id"]), folder, store, table.read)
+    return StreamJob(drop_copies(raw, ["slate_id"]), folder, store, table.read)
 
 
 def current_user_vectors(raw: DataFrame, item_vectors: DataFrame, folder: str) -> StreamJob:
@@ -136,6 +166,7 @@ def item_popularity(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrived = first_slate_per_user(prepare_slates(batch, catalogue, category))
+        arrived = checkpoint(arrived.select("user_id", "slate_id", "ts", "history_all"))
         earlier = checkpoint(_earlier_slates(arrived, firsts.read(before=batch_id)))
         added = earlier.selectExpr("explode(history_all) AS item_id", "1L AS occurrences")
         taken_back = earlier.selectExpr("explode(replaced) AS item_id", "-1L AS occurrences")
@@ -154,7 +185,7 @@ def hourly_model_quality(scored: DataFrame, folder: str) -> StreamJob:
     # Subtracting the minutes and seconds keeps the session's time zone out of it.
     hour_start = "logged_at - make_dt_interval(0, 0, minute(logged_at), date_part('SECOND', logged_at))"
     hours = (
-        unpivot_scores(scored.drop("history").dropDuplicates(["slate_id", "pos"]))
+        unpivot_scores(drop_copies(scored.drop("user_id", "history", "item_id"), ["slate_id", "pos"]))
         .dropna(subset="score")
         .withColumn("hour_start", F.expr(hour_start))
         .groupBy(key)
@@ -174,9 +205,9 @@ def hourly_model_quality(scored: DataFrame, folder: str) -> StreamJob:
 def _earlier_slates(arrived: DataFrame, counted: DataFrame) -> DataFrame:
     """The arrived first slates that are new or precede the counted one, which is ``replaced``."""
     place = "struct(isnull(ts) AS untimed, ts, slate_id)"
-    previous = counted.selectExpr("user_id", f"{place} AS counted_place", "history_all AS replaced")
-    return (
-        arrived.join(previous, "user_id", "left")
-        .where(f"counted_place IS NULL OR {place} < counted_place")
-        .select("user_id", "slate_id", "ts", "history_all", "replaced")
+    # Spark pushes the semi join down to the files, so only this batch's users are merged.
+    previous = counted.join(arrived, "user_id", "semi").selectExpr(
+        "user_id", f"{place} AS counted_place", "history_all AS replaced"
     )
+    compared = arrived.join(previous, "user_id", "left")
+    return compared.where(f"counted_place IS NULL OR {place} < counted_place").drop("counted_place")

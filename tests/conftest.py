@@ -15,6 +15,7 @@ AS_IF_LARGE = {
     BROADCAST_SETTING: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
 }
 

@@ -1,12 +1,15 @@
 """Comparing results as bags of rows, with a tolerance for floating-point columns."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from coldslate.sources.tables import SCHEMAS
 
@@ -22,9 +25,16 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+def frame(spark: SparkSession, values: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the given rows that needs no Python worker to be read."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls last."""
-    values = map(tuple, (frame.select(*columns) if columns else frame).collect())
+    values = map(tuple, (result.select(*columns) if columns else result).collect())
     return sorted(values, key=lambda row: [(value is None, value) for value in row])
 
 
@@ -56,4 +66,5 @@ def _assert_same_column(name: str, actual: pa.ChunkedArray, expected: pa.Chunked
         )
     else:
         differs = pc.not_equal(actual, expected.cast(actual.type))
-        assert actual.filter(differs)[:5].to_pylist() == expected.filter(differs)[:5].to_pylist(), name
+        left, right = (column.filter(differs)[:5].to_pylist() for column in (actual, expected))
+        assert left == right, name

@@ -36,7 +36,7 @@ TITLES = [
     '""',
     '"',
     "#no comment",
-    "non breaking 語 😀",
+    "non\xa0breaking 語 😀",
     "NULL",
     " ",
     "Plain words in a plain title",
@@ -89,7 +89,7 @@ def write_odd_tables(folder: Path) -> None:
         _article(dice, UNLISTED_IDS[0]),
         dict.fromkeys(articles[0]) | {"item_id": UNLISTED_IDS[1]},
     ]
-    lines = ["\t".join(str(value or "") for value in row.values()) for row in odd_slates(dice, 30)]
+    lines = [_line(row) for row in odd_slates(dice, 30)]
     tables = {
         "articles": pa.Table.from_pylist(articles, ARTICLE_SCHEMA),
         "articles_later": pa.Table.from_pylist(later, ARTICLE_SCHEMA),
@@ -106,6 +106,14 @@ def write_odd_tables(folder: Path) -> None:
         pq.write_table(table, folder / f"{name}.parquet")
 
 
+def write_raw_text(tables: str, name: str, folder: Path) -> str:
+    """Write an input table as a headerless, unquoted tab-separated file; return its path."""
+    rows = pq.read_table(f"{tables}/{name}.parquet").to_pylist()
+    path = folder / f"{name}.tsv"
+    path.write_text("".join(_line(row) + "\n" for row in rows), encoding="utf-8")
+    return str(path)
+
+
 def odd_slates(dice: random.Random, count: int) -> list[dict]:
     """Raw slates in random order, with copies."""
     slates = [
@@ -125,6 +133,10 @@ def odd_slates(dice: random.Random, count: int) -> list[dict]:
     return slates
 
 
+def _line(row: dict) -> str:
+    return "\t".join("" if value is None else str(value) for value in row.values())
+
+
 def _article(dice: random.Random, item_id: str) -> dict:
     categories = ["news"] * 5 + ["sports", "sports", "money", "News"]
     return {
@@ -157,7 +169,7 @@ def _time(dice: random.Random) -> str | None:
 
 def _history(dice: random.Random) -> str | None:
     if dice.random() < 0.1:
-        return dice.choice([None, " ", "N900", "N1 N2"])
+        return dice.choice([None, " ", "N900", "N1\xa0N2"])
     ids = [_item(dice) for _ in range(dice.randint(1, 9))]
     return dice.choice(["", " "]) + dice.choice([" ", " ", "  ", "\f"]).join(ids)
 
