@@ -66,7 +66,7 @@ def with_title_vectors(
 
 
 def _directions(vectors: DataFrame, key: str) -> DataFrame:
-    """Non-zero vectors at length 1, followed by a 1, so that a sum of them ends with their count."""
+    """Non-zero vectors at length 1, followed by a 1, so that their sum ends with their count."""
     return vectors.where(is_non_zero("embedding")).select(
         F.col(key).alias("token"), F.array_append(unit("embedding"), 1.0).alias("vector")
     )

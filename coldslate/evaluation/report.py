@@ -25,7 +25,9 @@ from coldslate.schemas import SCORE_PREFIX
 OVERALL_BIN = -1
 
 
-def evaluation_report(scored: DataFrame, lists: DataFrame, include_empty: bool = False) -> DataFrame:
+def evaluation_report(
+    scored: DataFrame, lists: DataFrame, include_empty: bool = False
+) -> DataFrame:
     """ROC AUC of the scores and novelty of the lists per model, overall (bin -1) and per bin.
 
     A list takes the bin of its user's first scored row. Users without one count only overall,

@@ -29,6 +29,12 @@ def flatten(lists: ArrowColumn) -> tuple[ArrowColumn, np.ndarray]:
     return pc.list_flatten(lists), np.repeat(np.arange(len(lists)), list_sizes(lists))
 
 
+def places_in_row(owners: np.ndarray) -> np.ndarray:
+    """Each flattened element's position in its own list, from 0."""
+    sizes = np.bincount(owners)
+    return np.arange(len(owners)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
 def to_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.Array:
     """Cut ``values`` into consecutive lists of the given sizes."""
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)

@@ -7,27 +7,24 @@ from coldslate.jobs.workspace import Workspace, read_splits
 from coldslate.operators.exploration import dataset_report, profile
 from coldslate.operators.frames import stack
 from coldslate.runtime import run_together
-from coldslate.sources.store import StoredTable
 from coldslate.sources.tsv import read_packed_slates
 
 
 def explore_dataset(workspace: Workspace) -> DataFrame:
-    """Store a profile of each split's files and the train-against-test report; return the report."""
-    slates = {split: workspace.slates(split) for split in SPLITS}
+    """Store a profile of each split's files, and store and return the train-against-test report."""
+    slates = [workspace.slates(split) for split in SPLITS]
+    report = workspace.table("dataset_report")
 
     def profile_files() -> DataFrame:
-        files = {split: read_packed_slates(table.spark, table.current()) for split, table in slates.items()}
-        return stack({split: profile(rows) for split, rows in files.items()}, "split")
+        files = [read_packed_slates(workspace.spark, table.current()) for table in slates]
+        return stack(dict(zip(SPLITS, map(profile, files))), "split")
 
-    def store_profile() -> StoredTable:
-        return workspace.stage(workspace.table("dataset_profile"), profile_files, *slates.values())
+    def describe() -> DataFrame:
+        return dataset_report(read_splits(workspace.slates))
 
-    def store_report() -> StoredTable:
-        return workspace.stage(
-            workspace.table("dataset_report"),
-            lambda: dataset_report(read_splits(workspace.slates)),
-            *slates.values(),
-        )
-
-    _, report = run_together(workspace.spark, [store_profile, store_report])
+    run_together(
+        workspace.spark,
+        lambda: workspace.stage(workspace.table("dataset_profile"), profile_files, *slates),
+        lambda: workspace.stage(report, describe, *slates),
+    )
     return report.read()

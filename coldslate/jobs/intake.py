@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coldslate.defaults import TARGET_CATEGORY
 from coldslate.jobs.workspace import Workspace
 from coldslate.operators.catalogue import main_catalogue, merge_delivery
-from coldslate.operators.ingest import OK, parse_slate_lines
+from coldslate.operators.ingest import FIELDS, OK, parse_slate_lines
 from coldslate.runtime import checkpoint
 from coldslate.schemas import CATALOGUE
 from coldslate.sources.store import VersionedFolder
@@ -16,8 +16,7 @@ def ingest_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
     """Store good lines as typed slates and quarantine the others; return every parsed line."""
     parsed = checkpoint(parse_slate_lines(lines))
     good = F.col("status") == OK
-    slates = parsed.where(good).select("slate_id", "user_id", "shown_at", "ts", "history", "impressions")
-    workspace.table("ingested_slates").write(slates)
+    workspace.table("ingested_slates").write(parsed.where(good).select(*FIELDS, "ts"))
     workspace.table("quarantine").write(parsed.where(~good).select("line_id", "status", "raw_line"))
     return parsed
 

@@ -64,6 +64,12 @@ class Workspace:
     def examples(self, split: str) -> StoredTable:
         return self.table(f"examples_{split}", FEATHER)
 
+    def sampled_users(self) -> StoredTable:
+        return self.table("sampled_users")
+
+    def sampled_items(self) -> StoredTable:
+        return self.table("sampled_items")
+
     def candidates(self) -> StoredTable:
         return self.table("candidates", FEATHER)
 

@@ -65,4 +65,5 @@ class HistoryBins:
     def describe(self, rows: DataFrame) -> DataFrame:
         """Add the bounds ``bin_lo`` (null for bin 0) and ``bin_hi`` of the row's ``bin``."""
         edges, number = F.lit(list(self.edges)), F.col("bin")
-        return rows.withColumns({"bin_lo": F.get(edges, number - 1), "bin_hi": F.get(edges, number)})
+        bounds = {"bin_lo": F.get(edges, number - 1), "bin_hi": F.get(edges, number)}
+        return rows.withColumns(bounds)

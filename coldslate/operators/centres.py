@@ -1,4 +1,4 @@
-"""Routing rows to the nearest of a bounded set of points, to search a part in place of the whole."""
+"""Routing rows to the nearest of a bounded set of points, to search a part and not the whole."""
 
 from collections.abc import Iterator
 

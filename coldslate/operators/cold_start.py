@@ -56,7 +56,7 @@ DETAIL_COLUMNS = ("impressions_all", "history_all_title")
 def restrict_history(
     raw: DataFrame, catalogue: DataFrame, category: str = TARGET_CATEGORY
 ) -> DataFrame:
-    """Every slate's ``history`` cut down to ``category``, with ``raw_size`` and ``history_size``."""
+    """Every ``history`` cut down to ``category``, with its ``raw_size`` and ``history_size``."""
     key = slate_key(raw)
     read = unpack(distinct_slates(raw), key, tokens("history"), {"token": F.col("token")})
     targets = main_catalogue(catalogue, category).select("item_id")

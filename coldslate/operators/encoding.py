@@ -45,7 +45,7 @@ def encode_tokens(raw: DataFrame, catalogue: DataFrame, vocabularies: DataFrame)
         .join(subcategories, "subcategory", "left")
         .selectExpr("item_id", "item_ord", "subcategory_ord", "true AS listed")
     )
-    item_code, subcategory_code = (
+    item_code, topic_code = (
         F.expr(f"int(coalesce({name} + {FIRST_TOKEN_ID}, {UNKNOWN_ID}))")
         for name in ("item_ord", "subcategory_ord")
     )
@@ -55,7 +55,7 @@ def encode_tokens(raw: DataFrame, catalogue: DataFrame, vocabularies: DataFrame)
         {
             "history_ids": collect_ordered(item_code, F.expr("click IS NULL AND pos IS NOT NULL")),
             "shown_ids": collect_ordered(item_code, F.isnotnull("click")),
-            "subcategory_ids": collect_ordered(subcategory_code, F.expr("click IS NULL AND listed")),
+            "subcategory_ids": collect_ordered(topic_code, F.expr("click IS NULL AND listed")),
         },
     )
 
@@ -97,8 +97,8 @@ def subcategory_tfidf(slates: DataFrame) -> DataFrame:
     first = first_slate_per_user(slates)
     documents = checkpoint(first.selectExpr("user_id", "history_all_subcategories AS terms"))
     terms = documents.withColumn("subcategory", F.explode(F.array_distinct("terms")))
-    spread = checkpoint(terms.groupBy("subcategory").agg(F.count("*").alias("df")))
-    return terms.join(broadcast_if_small(spread, spread.count()), "subcategory").selectExpr(
+    readers = checkpoint(terms.groupBy("subcategory").agg(F.count("*").alias("df")))
+    return terms.join(broadcast_if_small(readers, readers.count()), "subcategory").selectExpr(
         "user_id",
         "subcategory",
         "size(terms) - size(array_remove(terms, subcategory)) AS tf",

@@ -39,22 +39,17 @@ def attach_vectors_by_position(slates: DataFrame, vectors: DataFrame) -> DataFra
     return numbered.drop("row_count").join(vectors, "line_no")
 
 
-def build_examples(slates: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def build_examples(slates: DataFrame, also: Sequence[str] = (), packed: bool = False) -> DataFrame:
     """One row per shown item with its ``pos``, ``item_id``, ``click`` and ``history_size``.
 
-    An example inherits its slate's ``USER_COLUMNS`` and those in ``also``. Attach user vectors
-    first, so that the join runs once per slate and not once per example.
+    An example inherits its slate's ``USER_COLUMNS``, as text if ``packed``, and those in ``also``.
+    Attach user vectors first, so that the join runs once per slate and not once per example.
     """
     inherited = [name for name in USER_COLUMNS if name in slates.columns]
-    return slates.select("*", F.posexplode("impressions").alias("pos", "shown")).selectExpr(
-        *split_key(slates),
-        "slate_id",
-        "pos",
-        *inherited,
-        *also,
-        "shown.item_id",
-        "shown.click",
-        "size(history) AS history_size",
+    sized = slates.selectExpr("*", "size(history) AS history_size", "impressions AS shown_items")
+    sized = pack_sequences(sized) if packed else sized
+    return sized.select("*", F.posexplode("shown_items").alias("pos", "shown")).select(
+        *split_key(slates), "slate_id", "pos", *inherited, *also, "shown.*", "history_size"
     )
 
 

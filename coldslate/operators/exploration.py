@@ -132,7 +132,10 @@ def dataset_report(slates: DataFrame) -> DataFrame:
     )
     sections = {
         "history_size": history_size_cdf(slates).selectExpr(
-            "split", "string(history_size) AS entry", "slates AS amount", "cumulative_share AS share"
+            "split",
+            "string(history_size) AS entry",
+            "slates AS amount",
+            "cumulative_share AS share",
         ),
         "label": label_counts(slates).selectExpr(
             "split", "string(click) AS entry", "amount", "share"
@@ -152,13 +155,12 @@ def side_data_coverage(slates: DataFrame, item_vectors: DataFrame) -> DataFrame:
         "size(history) = 0 AS cold",
         "size(array_distinct(history_all_subcategories)) AS subcategories",
     )
-    key = slate_key(slates)
-    read = unpack(described, [*key, "user_id"], "history_all", {"item_id": F.col("token")},
-                  carry=["cold", "subcategories"])
+    key, item = [*slate_key(slates), "user_id"], {"item_id": F.col("token")}
+    read = unpack(described, key, "history_all", item, carry=["cold", "subcategories"])
     usable = item_vectors.where(is_non_zero("embedding")).selectExpr("item_id", "true AS covered")
     per_slate = repack(
         read.join(usable, "item_id", "left"),
-        [*key, "user_id"],
+        key,
         {"items": F.count("item_id"), "covered_items": F.count("covered")},
     )
     return per_slate.groupBy("split", "cold").agg(

@@ -61,7 +61,7 @@ def running_totals(
     in_range = [*by, "range_no"]
     if ranged.rdd.getNumPartitions() == 1:
         # Spark found the rows few enough for one task, so there are no subtotals to pass on.
-        return ranged.coalesce(1).withColumns(window_totals(amounts, in_range, order)).drop("range_no")
+        return ranged.withColumns(window_totals(amounts, in_range, order)).drop("range_no")
 
     # As a struct the join key also matches where a grouping column is null.
     piece = F.struct(*in_range).alias("piece")

@@ -18,9 +18,8 @@ def approx_history_quantiles(
         F.percentile_approx("history_size", shares, int(1 / rank_error)).alias("sizes"),
         F.max("history_size").alias("largest"),
     )
-    return summary.select("*", F.posexplode(F.lit(list(percents))).alias("i", "percent")).selectExpr(
-        "percent", "IF(percent = 100, largest, sizes[i]) AS history_size"
-    )
+    each = summary.select("*", F.posexplode(F.lit(list(percents))).alias("i", "percent"))
+    return each.selectExpr("percent", "IF(percent = 100, largest, sizes[i]) AS history_size")
 
 
 def approx_item_overlap(raw: DataFrame, precision: int = 15) -> DataFrame:

@@ -4,13 +4,15 @@ Spark has no aggregate for arrays. The rows here are per-task subtotals already;
 sorts them by key, and they stream through the sum, so no key has to fit in memory.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from coldslate.functions.batches import list_sizes, to_lists
 
@@ -20,7 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 def sum_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per non-null key with the sum of every other column, arrays element by element."""
     in_order = rows.repartition(*keys).sortWithinPartitions(*keys)
-    return in_order.mapInArrow(partial(_sum_sorted, keys), rows.schema)
+    return _map_in_doubles(in_order, partial(_sum_sorted, keys), rows.schema)
 
 
 def apply_changes(
@@ -48,12 +50,28 @@ def apply_changes(
     old = state.selectExpr(*columns, "false AS is_change", "0D AS uses", "1D AS shards")
     rows = old.union(changes.selectExpr(*columns, "true", "uses", "1D"))
     in_order = rows.repartition(*keys).sortWithinPartitions(*keys, "is_change")
-    return in_order.mapInArrow(merge, rows.select(columns).schema)
+    return _map_in_doubles(in_order, merge, rows.select(columns).schema)
+
+
+def _map_in_doubles(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType
+) -> DataFrame:
+    """Narrow arrays only once, at the end, so that batch boundaries cannot affect a sum."""
+    wide = pa.schema(
+        field.with_type(pa.list_(pa.float64())) if pa.types.is_list(field.type) else field
+        for field in to_arrow_schema(rows.schema)
+    )
+    narrow = to_arrow_schema(schema)
+
+    def run(batches: Batches) -> Batches:
+        return (result.cast(narrow) for result in function(batch.cast(wide) for batch in batches))
+
+    return rows.mapInArrow(run, schema)
 
 
 def _scale(vectors: pa.Array, factors: np.ndarray) -> pa.Array:
     sizes = list_sizes(vectors)
-    return to_lists(np.repeat(factors, sizes) * vectors.flatten(), sizes).cast(vectors.type)
+    return to_lists(np.repeat(factors, sizes) * vectors.flatten(), sizes)
 
 
 def _sum_sorted(keys: Sequence[str], batches: Batches) -> Batches:

@@ -1,4 +1,4 @@
-"""Queries that judge rankers by their logged scores and recommendation lists."""
+"""Queries that assess rankers by their logged scores and recommendation lists."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -60,7 +60,8 @@ trial AS (SELECT DISTINCT *, len({tokens("history")}) AS history_size FROM trial
 {_binned("trial")},
 scores AS (
     SELECT * REPLACE (substr(model, 6) AS model),
-        -ln(least(greatest(IF(click = 1, score::DOUBLE, 1 - score::DOUBLE), 1e-7), 1 - 1e-7)) AS loss
+        IF(click = 1, score::DOUBLE, 1 - score::DOUBLE) AS likelihood,
+        -ln(least(greatest(likelihood, 1e-7), 1 - 1e-7)) AS loss
     FROM binned UNPIVOT INCLUDE NULLS (score FOR model IN (COLUMNS('^pred_')))
 ),
 weighted AS (
@@ -83,7 +84,9 @@ WITH {TRIAL},
 report_scores AS (
     SELECT * REPLACE (-1 AS bin) FROM scores UNION ALL SELECT * FROM scores WHERE bin > 0
 ),
-report_lists AS (SELECT * REPLACE (-1 AS bin) FROM lists UNION ALL SELECT * FROM lists WHERE bin > 0)
+report_lists AS (
+    SELECT * REPLACE (-1 AS bin) FROM lists UNION ALL SELECT * FROM lists WHERE bin > 0
+)
 SELECT model, bin, examples, coalesce(users, 0) AS users, auc, novelty
 FROM ({_auc("report_scores", "model, bin")})
     LEFT JOIN ({_list_metrics("report_lists", "model, bin")}) USING (model, bin)

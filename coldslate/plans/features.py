@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from coldslate.operators import encoding
 from coldslate.operators.catalogue import build_vocabularies
 from coldslate.operators.design_matrix import ALL_BLOCKS, SparseEncoder
-from coldslate.operators.examples import build_examples
 from coldslate.plans.inputs import articles, prepared_slates, raw_slates, saved_ranker
 from coldslate.ranking import scoring
-from coldslate.runtime import scratch_folder, spread
+from coldslate.runtime import scratch_folder
 
 
 def build_sparse_design_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +43,5 @@ def encode_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def pool_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The dense inputs that the saved subcategory ranker builds for each test example."""
-    examples = build_examples(spread(prepared_slates(spark, folder, "test"), "slate_id", "user_id"))
-    rows = examples.select("slate_id", "pos", *scoring.POOLED_COLUMNS)
-    pooled = scoring.pool_embeddings(rows, saved_ranker(spark, folder, "subcategories"))
-    return pooled.select("slate_id", "pos", *scoring.POOLED_COLUMNS.values())
+    ranker = saved_ranker(spark, folder, "subcategories")
+    return scoring.pool_embeddings(prepared_slates(spark, folder, "test"), ranker)

@@ -85,8 +85,8 @@ subjects AS (
         LEFT JOIN vocabularies ON vocabulary = 'subcategory' AND token = subcategory
     GROUP BY split, slate_id
 )
-SELECT slate_id, coalesce(histories.ids, []) AS history_ids, coalesce(showings.ids, []) AS shown_ids,
-    coalesce(subjects.ids, []) AS subcategory_ids
+SELECT slate_id, coalesce(histories.ids, []) AS history_ids,
+    coalesce(showings.ids, []) AS shown_ids, coalesce(subjects.ids, []) AS subcategory_ids
 FROM raw LEFT JOIN histories USING (split, slate_id) LEFT JOIN showings USING (split, slate_id)
     LEFT JOIN subjects USING (split, slate_id)
 WHERE split = 'test'

@@ -1,17 +1,13 @@
 """The starting points that many queries share."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from coldslate.defaults import SPLITS
 from coldslate.embeddings.pooling import with_user_vectors
 from coldslate.functions.text import token_count
 from coldslate.jobs.prepare import RawLogs, store_slates
 from coldslate.jobs.workspace import Workspace
 from coldslate.operators.cold_start import prepare_slates
 from coldslate.ranking.model import Ranker
-from coldslate.runtime import run_together
 from coldslate.sources.tables import InputTables
 
 
@@ -40,8 +36,8 @@ def with_pretrained_user_vectors(slates: DataFrame, folder: str) -> DataFrame:
 
 def workspace_with_slates(spark: SparkSession, folder: str) -> Workspace:
     """A new workspace in which both splits' prepared slates are published."""
-    workspace, logs = Workspace.scratch(spark), RawLogs.from_tables(InputTables(spark, folder))
-    run_together(spark, [partial(store_slates, workspace, logs, split) for split in SPLITS])
+    workspace = Workspace.scratch(spark)
+    store_slates(workspace, RawLogs.from_tables(InputTables(spark, folder)))
     return workspace
 
 

@@ -39,7 +39,7 @@ PREPARED = f"""{RAW},
 side_data AS (
     SELECT split, slate_id,
         count(*) AS known_items,
-        bool_and(category IS NOT NULL AND subcategory IS NOT NULL AND title IS NOT NULL) AS complete,
+        bool_and(category || subcategory || title IS NOT NULL) AS complete,
         coalesce(string_agg(item_id, ' ' ORDER BY pos) FILTER (category = 'news'), '') AS news,
         CASE WHEN count(category) = count(*)
             THEN string_agg(category, ' ' ORDER BY pos) END AS history_all_categories,

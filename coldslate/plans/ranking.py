@@ -1,12 +1,10 @@
 """Queries that store, apply and train click rankers."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from coldslate.evaluation.scores import unpivot_scores
-from coldslate.jobs.compare import train_and_save
 from coldslate.jobs.end_to_end import evaluate_saved_rankers, train_and_evaluate
+from coldslate.jobs.train import train_and_save
 from coldslate.jobs.workspace import Workspace
 from coldslate.operators.catalogue import build_vocabularies, main_catalogue
 from coldslate.operators.design_matrix import ALL_BLOCKS, SparseEncoder
@@ -26,8 +24,8 @@ from coldslate.ranking.forest import SparseForest
 from coldslate.ranking.model import Ranker, tensor_checksums
 from coldslate.ranking.recommend import recommend, recommend_from_catalogue
 from coldslate.ranking.scoring import score_slates
-from coldslate.ranking.settings import COMPARED_MODELS, PRESETS, RankerSettings
-from coldslate.runtime import run_together, scratch_folder
+from coldslate.ranking.settings import COMPARED_MODELS, PRESETS
+from coldslate.runtime import run_each, scratch_folder
 
 SCORED_COLUMNS = ("slate_id", "pos", "item_id", "click", "score")
 
@@ -42,7 +40,7 @@ def ranker_checkpoint_store(spark: SparkSession, folder: str) -> DataFrame:
         store.save(saved_ranker(spark, folder, name))
         return store.load(name).weights
 
-    loaded = run_together(spark, [partial(save_and_load, name) for name in names])
+    loaded = run_each(spark, save_and_load, names)
     return tensor_checksums(stack(dict(zip(names, loaded)), "model"))
 
 
@@ -72,7 +70,7 @@ def recommend_sampled_users(spark: SparkSession, folder: str) -> DataFrame:
     """Each sampled user's 20 best sampled items under each of the three compared rankers."""
     users, items = evaluation_samples(spark, folder)
     rankers = [saved_ranker(spark, folder, name) for name in COMPARED_MODELS]
-    lists = recommend(users, items, rankers).join(users.select("user_id", "bin", "user_draw"), "user_id")
+    lists = recommend(users, items, rankers).join(users, "user_id")
     return lists.select("model", "bin", "user_draw", "rank", "user_id", "item_id", "score")
 
 
@@ -112,8 +110,8 @@ def train_parallel_ranker(spark: SparkSession, folder: str) -> DataFrame:
 def resume_ranker_training(spark: SparkSession, folder: str) -> DataFrame:
     """Both splits' loss while the saved unnormalised ranker takes three more training steps."""
     ranker = saved_ranker(spark, folder, "unnormalised")
-    examples = build_examples(prepared_slates(spark, folder))
-    _, losses = fine_tune(ranker, examples, scratch_folder(spark, "fine-tuning"))
+    slates = prepared_slates(spark, folder)
+    _, losses = fine_tune(ranker, slates, scratch_folder(spark, "fine-tuning"))
     return losses
 
 
@@ -125,9 +123,9 @@ def train_sparse_forest(spark: SparkSession, folder: str) -> DataFrame:
     return forest.score(prepared_slates(spark, folder, "test")).select(*SCORED_COLUMNS)
 
 
-def _slates_for(settings: RankerSettings, spark: SparkSession, folder: str, split: str) -> DataFrame:
+def _slates_for(spark: SparkSession, folder: str, split: str, model: str) -> DataFrame:
     """A split's prepared slates, with user vectors if the ranker reads them."""
-    slates = prepared_slates(spark, folder, split)
+    slates, settings = prepared_slates(spark, folder, split), PRESETS[model]
     if not settings.user_vector_width:
         return slates
     sequences = [feature.column for feature in settings.user_features if feature.table]
@@ -136,12 +134,12 @@ def _slates_for(settings: RankerSettings, spark: SparkSession, folder: str, spli
 
 
 def _score_test_split(ranker: Ranker, folder: str) -> DataFrame:
-    slates = _slates_for(ranker.settings, ranker.weights.sparkSession, folder, "test")
+    slates = _slates_for(ranker.weights.sparkSession, folder, "test", ranker.name)
     return unpivot_scores(score_slates(slates, [ranker])).select(*SCORED_COLUMNS)
 
 
 def _train_and_score(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    examples = build_examples(_slates_for(PRESETS[name], spark, folder, "train"))
+    examples = build_examples(_slates_for(spark, folder, "train", name))
     vocabularies = build_vocabularies(articles(spark, folder))
     ranker = train_and_save(Workspace.scratch(spark), name, examples, vocabularies)
     return _score_test_split(ranker, folder)

@@ -1,8 +1,8 @@
 """Continuing a saved ranker's training in exact steps that can be stopped and resumed.
 
 An epoch is one Adagrad step with the gradient of the whole class-weighted train loss. Tasks
-differentiate their share of the examples and Spark adds the parts up, so the result does not
-depend on how the examples are divided.
+differentiate their share of the slates and Spark adds the parts up, so the result does not
+depend on how the slates are divided.
 """
 
 import json
@@ -22,40 +22,41 @@ from coldslate.operators.examples import LabelBalance
 from coldslate.operators.lookup import Vectors, map_with_vectors
 from coldslate.operators.updates import sum_by_key
 from coldslate.ranking.model import Ranker, weight_rows
-from coldslate.ranking.task import TaskRanker
+from coldslate.ranking.scoring import slate_inputs
+from coldslate.ranking.task import SharedRanker, TaskRanker
 from coldslate.ranking.training import with_accumulators
-from coldslate.runtime import checkpoint, spread
+from coldslate.runtime import checkpoint
 from coldslate.sources.store import VersionedFolder
 
 # Each split's loss is summed along with the gradient, as a tensor of this name keyed by split.
 LOSS = "loss"
 
-LOSS_SCHEMA = pa.schema(
-    [("epoch", pa.int32()), *[(f"{split}_loss", pa.float64()) for split in SPLITS]]
-)
+LOSS_SCHEMA = pa.schema({"epoch": pa.int32(), **{f"{name}_loss": pa.float64() for name in SPLITS}})
 
 
 def fine_tune(
-    ranker: Ranker, examples: DataFrame, folder: str, epochs: int = 3, learning_rate: float = 0.1
+    ranker: Ranker, slates: DataFrame, folder: str, epochs: int = 3, learning_rate: float = 0.1
 ) -> tuple[Ranker, DataFrame]:
     """The ranker after ``epochs`` steps, and both splits' loss after each step from 0.
 
-    ``examples`` has a column ``split``. Weights, optimiser state and the losses so far are saved
-    under ``folder`` after every epoch, and a new run continues from the last complete one.
+    The prepared ``slates`` have a column ``split``. Weights, optimiser state and the losses so far
+    are saved under ``folder`` after every epoch; a new run continues from the last complete one.
     """
-    spark = examples.sparkSession
+    spark = slates.sparkSession
     saved = {n: VersionedFolder(spark, f"{folder}/epoch={n}") for n in range(1, epochs + 1)}
     done = max((epoch for epoch in saved if saved[epoch].latest()), default=0)
     losses = []
     if done:
         last = saved[done].current()
-        ranker = Ranker.read(spark, last, ranker.name)
+        ranker = Ranker.read(spark, last, ranker.name).check_shapes()
         losses = json.loads(saved[done].files.read_text(f"{last}/losses.json"))
     ranker = with_accumulators(ranker, "double")
 
-    weighted = _with_loss_shares(examples, ranker)
+    rows = checkpoint(slate_inputs(slates, [ranker], "split"))
+    labels = rows.selectExpr("split", "explode(clicks) AS click")
+    balances = {name: LabelBalance.measure(labels.where(labels.split == name)) for name in SPLITS}
     for epoch in range(done, epochs + 1):
-        sums = checkpoint(_loss_and_gradient(ranker, weighted))
+        sums = checkpoint(_measure(ranker, rows, balances, with_gradient=epoch < epochs))
         found = sums.where(F.col("tensor") == LOSS).collect()
         losses.append({"epoch": epoch} | {f"{row.key}_loss": row.weights[0] for row in found})
         if epoch < epochs:
@@ -66,43 +67,39 @@ def fine_tune(
     return ranker, spark.createDataFrame(pa.Table.from_pylist(losses, LOSS_SCHEMA))
 
 
-def _with_loss_shares(examples: DataFrame, ranker: Ranker) -> DataFrame:
-    """Add ``share``: an example's class weight over the number of examples in its split."""
-    features = [feature.column for feature in ranker.settings.features]
-    examples = checkpoint(spread(examples.select("split", "click", *features)))
-    shares = []
-    for split in SPLITS:
-        own = F.col("split") == split
-        balance = LabelBalance.measure(examples.where(own))
-        shares.append(F.when(own, balance.weight() / max(balance.examples, 1)))
-    return examples.withColumn("share", F.coalesce(*shares))
-
-
-def _loss_and_gradient(ranker: Ranker, examples: DataFrame) -> DataFrame:
-    """Weight rows that hold the gradient of the train loss, and the ``LOSS`` rows."""
-    settings = ranker.settings
-    dense = examples.sparkSession.sparkContext.broadcast(ranker.dense["weights"])
-
-    def differentiate(batch: pa.Table, vectors: Mapping[str, Vectors]) -> pa.Table:
-        local = TaskRanker(settings, dense.value, vectors)
-        shares, trains = np.asarray(batch["share"]), np.asarray(pc.equal(batch["split"], "train"))
-        scores, gradients = local.differentiate(batch, shares * trains)
-        whole = {name: np.zeros_like(local.tensors[name]) for name in gradients}
-        for name, (rows, values) in gradients.items():
-            whole[name][rows] = values
-
-        likelihoods = np.where(batch["click"], scores, 1 - scores).clip(CLIP, 1 - CLIP)
-        splits = batch["split"].combine_chunks().dictionary_encode()
-        losses = np.bincount(splits.indices, -shares * np.log(likelihoods))
-        parts = [
-            local.to_rows(batch, weights=whole),
-            weight_rows(LOSS, splits.dictionary, weights=losses[:, None]),
-        ]
+def _measure(
+    ranker: Ranker, rows: DataFrame, balances: Mapping[str, LabelBalance], with_gradient: bool
+) -> DataFrame:
+    """Weight rows that hold each split's ``LOSS`` and, if wanted, the train loss's gradient."""
+    shared = SharedRanker.of(ranker)
+
+    def measure(batch: pa.Table, vectors: Mapping[str, Vectors]) -> pa.Table:
+        local, parts = shared.in_task(vectors), []
+        for split in batch["split"].unique().to_pylist():
+            own, balance = batch.filter(pc.equal(batch["split"], split)), balances[split]
+            clicks = np.asarray(pc.list_flatten(own["clicks"]))
+            shares = np.where(clicks, balance.click_weight, balance.skip_weight) / balance.examples
+            if with_gradient and split == "train":
+                scores, gradient = _gradient_rows(local, own, clicks, shares)
+                parts.append(gradient)
+            else:
+                scores = local.score(own)
+            loss = -shares @ np.log(np.where(clicks, scores, 1 - scores).clip(CLIP, 1 - CLIP))
+            parts.append(weight_rows(LOSS, pa.array([split]), weights=np.array([[loss]])))
         return pa.concat_tables(parts, promote_options="default")
 
     schema = StructType.fromDDL("tensor string, key string, weights array<double>")
-    parts = map_with_vectors(examples, ranker.lookups(F.array("item_id")), differentiate, schema)
-    return sum_by_key(parts, ["tensor", "key"])
+    return sum_by_key(map_with_vectors(rows, ranker.lookups(), measure, schema), ["tensor", "key"])
+
+
+def _gradient_rows(
+    ranker: TaskRanker, batch: pa.Table, clicks: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, pa.Table]:
+    scores, gradients = ranker.differentiate(batch, clicks, shares)
+    whole = {name: np.zeros(ranker.tensors[name].shape) for name in gradients}
+    for name, (rows, values) in gradients.items():
+        whole[name][rows] = values
+    return scores, ranker.to_rows(batch, weights=whole)
 
 
 def _adagrad_step(ranker: Ranker, gradient: DataFrame, learning_rate: float) -> Ranker:

@@ -25,12 +25,15 @@ from coldslate.sources.tables import InputTables
 
 TABLE_SUFFIX = "_table"
 
+# The value columns of a ranker in training; otherwise it has the first alone.
+STATE_COLUMNS = ("weights", "accumulators")
+
 Tensors = Mapping[str, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Ranker:
-    """A named ranker. While it is in training, ``weights`` also has a column ``accumulators``."""
+    """A ranker's name, its settings and the table of its weights."""
 
     name: str
     settings: RankerSettings
@@ -64,7 +67,7 @@ class Ranker:
         rows = self.weights.where(~is_table()).limit(limit).toArrow()
         if unknown := set(rows["tensor"].to_pylist()) - set(shapes):
             raise ValueError(f"ranker {self.name} has unexpected tensors {sorted(unknown)}")
-        values = {column: {} for column in rows.column_names if column not in ("tensor", "key")}
+        values = {column: {} for column in STATE_COLUMNS if column in rows.column_names}
         for tensor, (height, width) in shapes.items():
             own = rows.filter(pc.equal(rows["tensor"], tensor))
             numbers = np.asarray(own["key"].cast(pa.int64()))
@@ -81,25 +84,18 @@ class Ranker:
         for tensor, width in widths.collect():
             if expected.get(tensor) != width:
                 raise ValueError(f"{tensor} of ranker {self.name} must not be {width} wide")
-        self.dense.keys()
+        _ = self.dense
         return self
 
-    def lookups(self, shown: Column, values: Sequence[str] = ("weights",)) -> dict[str, Lookup]:
-        """Each embedding table with the tokens that a row needs; ``shown`` are its item ids.
-
-        A token's vector is its columns ``values``, one after the other.
-        """
+    def lookups(self, values: Sequence[str] = ("weights",)) -> dict[str, Lookup]:
+        """Each embedding table with the tokens that a row needs. A vector joins its ``values``."""
         lookups = {}
         for table, width in self.settings.tables.items():
-            tokens = [
-                shown if feature.column == "item_id" else F.col(feature.column)
-                for feature in self.settings.features
-                if feature.table == table
-            ]
+            columns = [part.column for part in self.settings.features if part.table == table]
+            needed = F.flatten(F.array_compact(F.array(*columns)))
             rows = self.weights.where(F.col("tensor") == table + TABLE_SUFFIX)
             entries = rows.select(F.col("key").alias("token"), F.concat(*values).alias("vector"))
-            needed = F.flatten(F.array_compact(F.array(*tokens)))
-            lookups[table] = Lookup(entries, width * len(values), needed)
+            lookups[f"{self.name}/{table}"] = Lookup(entries, width * len(values), needed)
         return lookups
 
     def write(self, folder: str) -> None:
@@ -110,9 +106,9 @@ class Ranker:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, name: str) -> "Ranker":
-        """Read what :meth:`write` wrote, and check its shapes."""
-        settings = RankerSettings.from_json(Files(spark, folder).read_text(f"{folder}/settings.json"))
-        return cls(name, settings, spark.read.parquet(f"{folder}/weights")).check_shapes()
+        """Read what :meth:`write` wrote."""
+        text = Files(spark, folder).read_text(f"{folder}/settings.json")
+        return cls(name, RankerSettings.from_json(text), spark.read.parquet(f"{folder}/weights"))
 
 
 @dataclass(frozen=True)
@@ -130,7 +126,7 @@ class ModelStore:
             ranker.write(folder)
 
     def load(self, name: str) -> Ranker:
-        return Ranker.read(self.spark, self.checkpoint(name).current(), name)
+        return Ranker.read(self.spark, self.checkpoint(name).current(), name).check_shapes()
 
 
 def is_table() -> Column:
@@ -153,8 +149,9 @@ def tensor_checksums(weights: DataFrame) -> DataFrame:
     The checksum weighs each absolute value by its row and column number from 1, so it also
     notices weights that changed places. Embedding rows are numbered in the order of their tokens.
     """
-    row_sum = "aggregate(transform(weights, (x, i) -> abs(double(x)) * (i + 1)), 0D, (a, b) -> a + b)"
-    rows = weights.selectExpr("model", "tensor", "key", "size(weights) AS width", f"{row_sum} AS sum")
+    terms = "transform(weights, (value, i) -> abs(double(value)) * (i + 1))"
+    row_sum = f"aggregate({terms}, 0D, (sum, term) -> sum + term) AS row_sum"
+    rows = weights.selectExpr("model", "tensor", "key", "size(weights) AS width", row_sum)
     embeddings = number_rows(rows.where(is_table()), ["model", "tensor"], ["key"]).drop("row_count")
     dense = rows.where(~is_table()).withColumn("row_no", F.col("key").try_cast("bigint"))
     return (
@@ -163,6 +160,6 @@ def tensor_checksums(weights: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.max("width").alias("width"),
-            F.expr("sum(sum * (row_no + 1)) AS checksum"),
+            F.expr("sum(row_sum * (row_no + 1)) AS checksum"),
         )
     )

@@ -1,7 +1,6 @@
 """Applying rankers to slates and examples. No score depends on any other row."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,54 +8,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, StructType
 
-from coldslate.functions.batches import from_matrix, list_sizes, to_lists
-from coldslate.operators.lookup import Lookup, Vectors, add_with_vectors
-from coldslate.operators.slates import slate_key, split_key
+from coldslate.functions.batches import flatten, from_matrix, list_sizes, places_in_row, to_lists
+from coldslate.operators.lookup import Lookup, Vectors, add_with_vectors, map_with_vectors
+from coldslate.operators.slates import split_key
 from coldslate.ranking.model import Ranker
-from coldslate.ranking.task import TaskRanker
-from coldslate.runtime import spread
+from coldslate.ranking.settings import SHOWN
+from coldslate.ranking.task import SharedRanker
+from coldslate.runtime import run_each
 from coldslate.schemas import SCORE_PREFIX
 
-# The column that holds each pooled input of a ranker.
+# The column that holds each embedded input of a ranker.
 POOLED_COLUMNS = {
-    "item_id": "item_vector",
+    SHOWN: "item_vector",
     "history": "history_vector",
     "history_all_subcategories": "subcategory_vector",
 }
 
 
-@dataclass(frozen=True)
-class Panel:
-    """Several rankers that score the ``item_ids`` of the same rows in one pass."""
-
-    user_columns: list[str]
-    lookups: dict[str, Lookup]
-    score: Callable[[pa.Table, Mapping[str, Vectors]], dict[str, np.ndarray]]
-
-    @classmethod
-    def of(cls, rankers: Sequence[Ranker]) -> "Panel":
-        context = rankers[0].weights.sparkSession.sparkContext
-        dense = context.broadcast({ranker.name: ranker.dense["weights"] for ranker in rankers})
-        settings = {ranker.name: ranker.settings for ranker in rankers}
+def user_columns(rankers: Sequence[Ranker]) -> list[str]:
+    """The slate columns that the rankers read."""
+    features = (ranker.settings.user_features for ranker in rankers)
+    return sorted({feature.column for own in features for feature in own})
 
-        def score(rows: pa.Table, vectors: Mapping[str, Vectors]) -> dict[str, np.ndarray]:
-            scores = {}
-            for name, own in settings.items():
-                tables = {table: vectors[f"{name}/{table}"] for table in own.tables}
-                scores[name] = TaskRanker(own, dense.value[name], tables).score(rows, rows["item_ids"])
-            return scores
 
-        lookups = {
-            f"{ranker.name}/{table}": lookup
-            for ranker in rankers
-            for table, lookup in ranker.lookups(F.col("item_ids")).items()
-        }
-        return cls(user_columns(rankers), lookups, score)
+def share(rankers: Sequence[Ranker]) -> tuple[list[SharedRanker], dict[str, Lookup]]:
+    """What tasks need to apply all of the rankers in one pass."""
+    lookups = {name: lookup for ranker in rankers for name, lookup in ranker.lookups().items()}
+    return run_each(rankers[0].weights.sparkSession, SharedRanker.of, rankers), lookups
 
 
-def user_columns(rankers: Sequence[Ranker]) -> list[str]:
-    """The slate columns that the rankers read."""
-    return sorted({feature.column for r in rankers for feature in r.settings.user_features})
+def slate_inputs(slates: DataFrame, rankers: Sequence[Ranker], *others: str) -> DataFrame:
+    """Prepared slates as tasks take them: ``others``, user features, item ids and ``clicks``."""
+    shown = (f"impressions.item_id AS {SHOWN}", "impressions.click AS clicks")
+    return slates.selectExpr(*others, *user_columns(rankers), *shown)
 
 
 def score_slates(slates: DataFrame, rankers: Sequence[Ranker]) -> DataFrame:
@@ -64,68 +48,71 @@ def score_slates(slates: DataFrame, rankers: Sequence[Ranker]) -> DataFrame:
 
     Slates are scored whole and flattened afterwards, so a history is moved and pooled only once.
     """
-    features = user_columns(rankers)
-    rows = slates.selectExpr(
-        *slate_key(slates),
-        "user_id",
-        "size(history) AS history_size",
-        "impressions.item_id AS item_ids",
-        "impressions.click AS clicks",
-        *features,
-    )
-    scored = _score_lists(spread(rows, *slate_key(slates), "user_id"), rankers, drop=features)
-    return scored.select("*", F.posexplode("item_ids").alias("pos", "item_id")).selectExpr(
-        *split_key(slates),
-        "slate_id",
-        "pos",
-        "user_id",
-        "history_size",
-        "item_id",
-        "clicks[pos] AS click",
-        *[f"`{column}`[pos] AS `{column}`" for column in _score_columns(rankers)],
+    key = [*split_key(slates), "slate_id"]
+    rows = slate_inputs(slates, rankers, *key, "user_id", "size(history) AS history_size")
+    scored = _score_lists(rows, rankers).select("*", F.posexplode(SHOWN).alias("pos", "item_id"))
+    scores = [f"`{column}`[pos] AS `{column}`" for column in _score_columns(rankers)]
+    return scored.selectExpr(
+        *key, "pos", "user_id", "history_size", "item_id", "clicks[pos] AS click", *scores
     )
 
 
 def score_examples(examples: DataFrame, rankers: Sequence[Ranker]) -> DataFrame:
-    """Flat examples or candidates with a score column per ranker in place of the user's features."""
-    rows = examples.withColumn("item_ids", F.array("item_id"))
-    scored = _score_lists(rows, rankers, drop=["item_ids", *user_columns(rankers)])
+    """Flat examples or candidates with a score column per ranker in place of the user features."""
+    scored = _score_lists(examples.withColumn(SHOWN, F.array("item_id")), rankers).drop(SHOWN)
     return scored.withColumns({name: F.col(f"`{name}`")[0] for name in _score_columns(rankers)})
 
 
-def pool_embeddings(rows: DataFrame, ranker: Ranker, pad_to: int = 0) -> DataFrame:
-    """Add the ranker's dense input for each column of ``POOLED_COLUMNS`` that the rows have.
+def pool_embeddings(slates: DataFrame, ranker: Ranker, pad_to: int = 0) -> DataFrame:
+    """One row per shown item of the prepared slates, with the ranker's embedded inputs.
 
     A sequence gives the mean over its own tokens. ``pad_to`` gives the mean over a sequence
     padded to that length instead, as a network without masking sees it in a padded batch.
     """
-    settings = ranker.settings
-    features = [f for f in settings.features if f.table and f.column in rows.columns]
-    dense = rows.sparkSession.sparkContext.broadcast(ranker.dense["weights"])
+    shared, key = SharedRanker.of(ranker), [*split_key(slates), "slate_id"]
+    read = [feature.column for feature in ranker.settings.features]
+    names = {column: name for column, name in POOLED_COLUMNS.items() if column in read}
+
+    def pool(batch: pa.Table, vectors: Mapping[str, Vectors]) -> pa.Table:
+        _, owners = flatten(batch[SHOWN])
+        rows = batch.select(key).take(owners).append_column("pos", [places_in_row(owners)])
+        blocks = dict(zip(read, shared.in_task(vectors).blocks(batch, pad_to)))
+        for column, name in names.items():
+            vectors_of_rows = blocks[column].vectors.astype(np.float32)[blocks[column].rows]
+            rows = rows.append_column(name, from_matrix(vectors_of_rows))
+        return rows
+
+    added = [StructField(name, ArrayType(FloatType())) for name in names.values()]
+    schema = StructType([*slates.selectExpr(*key, "0 AS pos").schema, *added])
+    return map_with_vectors(slate_inputs(slates, [ranker], *key), ranker.lookups(), pool, schema)
+
+
+def with_profiles(users: DataFrame, ranker: Ranker) -> DataFrame:
+    """Add ``profile``: everything that the ranker knows about the user, as one vector."""
+    shared = SharedRanker.of(ranker)
 
     def pool(batch: pa.Table, vectors: Mapping[str, Vectors]) -> pa.Table:
-        local = TaskRanker(settings, dense.value, vectors)
-        blocks = {POOLED_COLUMNS[f.column]: local.pool(f, batch[f.column], pad_to) for f in features}
-        return pa.table({name: from_matrix(np.float32(block)) for name, block in blocks.items()})
+        local = shared.in_task(vectors, np.float32)
+        parts = [local.pool(part, batch[part.column]) for part in shared.settings.user_features]
+        return pa.table({"profile": from_matrix(np.hstack(parts))})
 
-    shown = F.array("item_id") if "item_id" in rows.columns else F.array().cast("array<string>")
-    added = [StructField(POOLED_COLUMNS[f.column], ArrayType(FloatType())) for f in features]
-    return add_with_vectors(rows, ranker.lookups(shown), pool, StructType(added))
+    rows = users.withColumn(SHOWN, F.array().cast("array<string>"))
+    added = StructType.fromDDL("profile array<float>")
+    return add_with_vectors(rows, ranker.lookups(), pool, added, drop=[SHOWN])
 
 
 def _score_columns(rankers: Sequence[Ranker]) -> list[str]:
     return [SCORE_PREFIX + ranker.name for ranker in rankers]
 
 
-def _score_lists(rows: DataFrame, rankers: Sequence[Ranker], drop: Sequence[str]) -> DataFrame:
-    """Add, per ranker, an array of scores that lines up with ``item_ids``."""
-    panel = Panel.of(rankers)
-    score = panel.score
+def _score_lists(rows: DataFrame, rankers: Sequence[Ranker]) -> DataFrame:
+    """Replace the user features by one array of scores per ranker, in line with the item ids."""
+    shared, lookups = share(rankers)
+    columns = _score_columns(rankers)
 
-    def score_batch(batch: pa.Table, vectors: Mapping[str, Vectors]) -> pa.Table:
-        sizes = list_sizes(batch["item_ids"])
-        scores = score(batch, vectors).items()
-        return pa.table({SCORE_PREFIX + name: to_lists(values, sizes) for name, values in scores})
+    def score(batch: pa.Table, vectors: Mapping[str, Vectors]) -> pa.Table:
+        scores = (ranker.in_task(vectors).score(batch) for ranker in shared)
+        return pa.table([to_lists(own, list_sizes(batch[SHOWN])) for own in scores], columns)
 
-    added = [StructField(name, ArrayType(DoubleType())) for name in _score_columns(rankers)]
-    return add_with_vectors(rows, panel.lookups, score_batch, StructType(added), drop)
+    added = StructType([StructField(name, ArrayType(DoubleType())) for name in columns])
+    return add_with_vectors(rows, lookups, score, added, drop=user_columns(rankers))

@@ -8,6 +8,9 @@ from coldslate.defaults import VECTOR_WIDTH
 
 STRUCTURES = ("stacked", "parallel")
 
+# The input column with the ids of the items to score for a user.
+SHOWN = "item_ids"
+
 # The tensors that each kind of normalisation adds to a layer.
 NORMALISATION_TENSORS = {
     None: (),
@@ -52,14 +55,14 @@ class RankerSettings:
             raise ValueError(f"unknown normalisation {self.normalisation!r}")
         sizes = [rows * width for rows, width in self.tensor_shapes().values()]
         if min(sizes) <= 0 or sum(sizes) > MAX_DENSE_WEIGHTS:
-            raise ValueError(f"layers must be non-empty and hold at most {MAX_DENSE_WEIGHTS} weights")
+            raise ValueError(f"layers must not be empty or exceed {MAX_DENSE_WEIGHTS} weights")
 
     @property
     def features(self) -> list[Feature]:
         """The input blocks in order. One with a table is the mean embedding of its tokens."""
         features = [
             Feature("history", self.item_width, "item"),
-            Feature("item_id", self.item_width, "item"),
+            Feature(SHOWN, self.item_width, "item"),
             Feature("history_all_subcategories", self.subcategory_width, "subcategory"),
             Feature("user_embedding", self.user_vector_width),
         ]
@@ -68,7 +71,7 @@ class RankerSettings:
     @property
     def user_features(self) -> list[Feature]:
         """The input blocks that all items shown to one user have in common."""
-        return [feature for feature in self.features if feature.column != "item_id"]
+        return [feature for feature in self.features if feature.column != SHOWN]
 
     @property
     def tables(self) -> dict[str, int]:

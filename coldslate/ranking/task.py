@@ -1,21 +1,27 @@
-"""A ranker as one task sees it: all dense tensors, and the embedding rows that its batch needs."""
+"""A ranker as one task sees it: all dense tensors, and the embedding rows that its batch needs.
+
+A batch has one row per user or slate, with the user's feature columns and a list ``item_ids``.
+Results have one value per listed item, so a history is pooled once however many items are shown.
+"""
 
 from collections import defaultdict
 from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 
 from coldslate.evaluation.scores import CLIP
 from coldslate.functions.batches import ArrowColumn, flatten, list_sizes, sum_rows, to_matrix
 from coldslate.operators.encoding import FIRST_TOKEN_ID, PADDING_ID, UNKNOWN_ID
 from coldslate.operators.lookup import Vectors
-from coldslate.ranking.model import TABLE_SUFFIX, Tensors, weight_rows
+from coldslate.ranking.model import STATE_COLUMNS, TABLE_SUFFIX, Ranker, Tensors, weight_rows
 from coldslate.ranking.network import Network, sigmoid
-from coldslate.ranking.settings import Feature, RankerSettings
+from coldslate.ranking.settings import SHOWN, Feature, RankerSettings
 
-# Rows that go through the network together, few enough to stay in the processor's cache. In
+# Items that go through the network together, few enough to stay in the processor's cache. In
 # training they also share batch statistics ("ghost batches", Hoffer et al., NIPS 2017).
 CHUNK_ROWS = 256
 
@@ -25,13 +31,20 @@ LOGIT_DECIMALS = 10
 
 
 class Bags(NamedTuple):
-    """Token sequences as embedding ids; an empty sequence holds the padding id."""
+    """Token sequences as embedding ids, with the sequence that owns each, and their sizes."""
 
     ids: np.ndarray
     owners: np.ndarray
     sizes: np.ndarray
 
 
+class Block(NamedTuple):
+    """One part of the network's input: listed item ``i`` gets ``vectors[rows[i]]``."""
+
+    vectors: np.ndarray
+    rows: np.ndarray
+
+
 class Gradient(NamedTuple):
     """The gradient of some rows of a tensor."""
 
@@ -62,7 +75,7 @@ class TaskRanker:
             self.tensors[name] = np.vstack([*stand_ins, table.matrix], dtype=dtype)
 
     def pool(self, feature: Feature, column: ArrowColumn, pad_to: int = 0) -> np.ndarray:
-        """One input block. Sequences shorter than ``pad_to`` are averaged with padding rows."""
+        """A user feature's vector per row. Sequences below ``pad_to`` are averaged with padding."""
         if feature.table is None:
             return to_matrix(column, feature.width).astype(self.dtype)
         table, bags = self.tensors[feature.table], self._bags(feature, column)
@@ -70,76 +83,78 @@ class TaskRanker:
         padding = np.maximum(pad_to - bags.sizes, 0)
         return (sums + padding * table[PADDING_ID]) / (bags.sizes + padding)
 
-    def score(self, users: pa.Table, shown: ArrowColumn) -> np.ndarray:
-        """The click probability of each id in each user's list, pooling a history only once."""
-        history, *side_data = (
-            self.pool(feature, users[feature.column]) for feature in self.settings.user_features
-        )
-        item_ids, owners = flatten(shown)
-        items = self.tables["item"].locate(item_ids) + FIRST_TOKEN_ID
-        logits = np.empty(len(items))
-        for chunk in _chunks(len(items)):
-            user = owners[chunk]
-            blocks = [history[user], self.tensors["item"][items[chunk]]]
-            inputs = np.hstack(blocks + [block[user] for block in side_data])
-            logits[chunk] = Network(self.settings, self.tensors).logits(inputs)
-        return sigmoid(logits.round(LOGIT_DECIMALS))
+    def blocks(self, batch: pa.Table, pad_to: int = 0) -> list[Block]:
+        """The input of every listed item, in the order of the settings' features."""
+        _, owners = flatten(batch[SHOWN])
+        return [
+            Block(self.tensors[feature.table], self._bags(feature, batch[SHOWN]).ids)
+            if feature.column == SHOWN
+            else Block(self.pool(feature, batch[feature.column], pad_to), owners)
+            for feature in self.settings.features
+        ]
+
+    def logits(self, batch: pa.Table) -> np.ndarray:
+        """The log-odds of a click on every listed item."""
+        blocks = self.blocks(batch)
+        logits = np.empty(len(blocks[0].rows))
+        for chunk in _chunks(len(logits)):
+            logits[chunk] = Network(self.settings, self.tensors).logits(_inputs(blocks, chunk))
+        return logits
+
+    def score(self, batch: pa.Table) -> np.ndarray:
+        """The probability of a click on every listed item."""
+        return sigmoid(self.logits(batch).round(LOGIT_DECIMALS))
 
     def differentiate(
-        self, examples: pa.Table, weights: np.ndarray, training: bool = False
+        self, batch: pa.Table, clicks: np.ndarray, weights: np.ndarray, training: bool = False
     ) -> tuple[np.ndarray, dict[str, Gradient]]:
-        """The examples' scores, and the gradient of their weighted, clipped cross-entropy.
+        """The listed items' scores, and the gradient of their weighted, clipped cross-entropy.
 
-        With ``training``, batch normalisation follows the examples and stores their statistics.
+        With ``training``, batch normalisation follows the batch and stores its statistics.
         """
-        features = self.settings.features
-        inputs = np.hstack([self.pool(feature, examples[feature.column]) for feature in features])
-        clicks = np.asarray(examples["click"])
-        scores, input_gradient = np.empty(len(inputs)), np.empty(inputs.shape, self.dtype)
+        blocks, chunks = self.blocks(batch), _chunks(len(clicks))
+        scores, input_gradients = np.empty(len(clicks)), []
         sums, statistics = defaultdict(float), defaultdict(float)
-        chunks = _chunks(len(inputs))
         for chunk in chunks:
             network = Network(self.settings, self.tensors, training)
-            score = scores[chunk] = sigmoid(network.logits(inputs[chunk]).astype(np.float64))
+            score = scores[chunk] = sigmoid(network.logits(_inputs(blocks, chunk)).astype(float))
             slope = weights[chunk] * (score - clicks[chunk]) * (abs(score - 0.5) < 0.5 - CLIP)
-            input_gradient[chunk] = network.backward(slope.astype(self.dtype))
+            input_gradients.append(network.backward(slope.astype(self.dtype)))
             for name, values in network.gradients.items():
                 sums[name] += values
             for name, values in network.statistics.items():
                 statistics[name] += values / len(chunks)
         self.tensors.update(statistics)
         gradients = {name: Gradient(slice(None), values) for name, values in sums.items()}
-        return scores, gradients | self._embedding_gradients(examples, input_gradient)
+        return scores, gradients | self._embedding_gradients(batch, np.vstack(input_gradients))
 
-    def uses(self, table: str, examples: pa.Table) -> np.ndarray:
-        """How often the examples use each row of an embedding table."""
-        own = [feature for feature in self.settings.features if feature.table == table]
-        ids = np.concatenate([self._bags(feature, examples[feature.column]).ids for feature in own])
-        return np.bincount(ids, minlength=len(self.tensors[table]))
+    def to_rows(self, batch: pa.Table, **columns: Tensors) -> pa.Table:
+        """Values shaped like ``tensors`` as weight rows.
 
-    def to_rows(self, examples: pa.Table, **columns: Tensors) -> pa.Table:
-        """Values shaped like ``tensors`` as weight rows, without embeddings that go unused."""
+        Only the embeddings that the batch uses are included, each with its number of ``uses``.
+        """
         parts = []
         for name in next(iter(columns.values())):
             whole = {column: tensors[name] for column, tensors in columns.items()}
             if name not in self.tables:
                 parts.append(weight_rows(name, **whole))
                 continue
-            uses = self.uses(name, examples)[FIRST_TOKEN_ID:]
-            used = np.flatnonzero(uses)
             for suffix, row in (("_pad", PADDING_ID), ("_unk", UNKNOWN_ID)):
                 parts.append(weight_rows(name + suffix, **_take(whole, [row])))
-            tokens = self.tables[name].tokens.take(used)
-            rows = weight_rows(name + TABLE_SUFFIX, tokens, **_take(whole, used + FIRST_TOKEN_ID))
-            parts.append(rows.append_column("uses", pa.array(uses[used], pa.float64())))
+            ids = np.concatenate([bags.ids for bags in self._bags_of(name, batch).values()])
+            used, uses = np.unique(ids[ids >= FIRST_TOKEN_ID], return_counts=True)
+            tokens = self.tables[name].tokens.take(used - FIRST_TOKEN_ID)
+            rows = weight_rows(name + TABLE_SUFFIX, tokens, **_take(whole, used))
+            parts.append(rows.append_column("uses", pa.array(uses)))
         return pa.concat_tables(parts, promote_options="default")
 
     def _bags(self, feature: Feature, column: ArrowColumn) -> Bags:
-        if pa.types.is_list(column.type):
-            (tokens, owners), sizes = flatten(column), list_sizes(column)
-        else:
-            tokens, owners, sizes = column, np.arange(len(column)), np.ones(len(column))
+        """Each listed item as a bag of its own; each user sequence whole, or else as padding."""
+        tokens, owners = flatten(column)
         ids = self.tables[feature.table].locate(tokens) + FIRST_TOKEN_ID
+        if feature.column == SHOWN:
+            return Bags(ids, np.arange(len(ids)), np.ones((len(ids), 1), self.dtype))
+        sizes = list_sizes(column)
         empty = np.flatnonzero(sizes == 0)
         return Bags(
             np.concatenate([ids, np.full(len(empty), PADDING_ID)]),
@@ -147,28 +162,59 @@ class TaskRanker:
             np.maximum(sizes, 1).astype(self.dtype)[:, None],
         )
 
-    def _embedding_gradients(
-        self, examples: pa.Table, input_gradient: np.ndarray
-    ) -> dict[str, Gradient]:
-        """Hand each pooled block's gradient on to the rows that it was the mean of."""
-        features = self.settings.features
-        blocks = np.hsplit(input_gradient, np.cumsum([feature.width for feature in features])[:-1])
+    def _bags_of(self, table: str, batch: pa.Table) -> dict[Feature, Bags]:
+        own = [feature for feature in self.settings.features if feature.table == table]
+        return {feature: self._bags(feature, batch[feature.column]) for feature in own}
+
+    def _embedding_gradients(self, batch: pa.Table, of_inputs: np.ndarray) -> dict[str, Gradient]:
+        """Hand each input block's gradient on to the rows that it was the mean of."""
+        features, (_, owners) = self.settings.features, flatten(batch[SHOWN])
+        ends = np.cumsum([feature.width for feature in features])
+        of_block = dict(zip(features, np.hsplit(of_inputs, ends[:-1])))
         gradients = {}
-        for table in self.tables:
-            own = [
-                (self._bags(feature, examples[feature.column]), block)
-                for feature, block in zip(features, blocks)
-                if feature.table == table
-            ]
-            rows = np.unique(np.concatenate([bags.ids for bags, _ in own]))
-            values = sum(
-                sum_rows(block / bags.sizes, bags.owners, rows.searchsorted(bags.ids), len(rows))
-                for bags, block in own
-            )
+        for table, width in self.settings.tables.items():
+            readers = self._bags_of(table, batch)
+            rows = np.unique(np.concatenate([bags.ids for bags in readers.values()]))
+            values = np.zeros((len(rows), width), self.dtype)
+            for feature, bags in readers.items():
+                of_bag = of_block[feature]
+                if feature.column != SHOWN:
+                    of_bag = sum_rows(of_bag, np.arange(len(owners)), owners, len(batch))
+                places = rows.searchsorted(bags.ids)
+                values += sum_rows(of_bag / bags.sizes, bags.owners, places, len(rows))
             gradients[table] = Gradient(rows, values)
         return gradients
 
 
+@dataclass(frozen=True)
+class SharedRanker:
+    """The bounded part of a ranker, which task functions can carry."""
+
+    name: str
+    settings: RankerSettings
+    dense: Broadcast
+
+    @classmethod
+    def of(cls, ranker: Ranker) -> "SharedRanker":
+        context = ranker.weights.sparkSession.sparkContext
+        return cls(ranker.name, ranker.settings, context.broadcast(ranker.dense))
+
+    def in_task(
+        self, vectors: Mapping[str, Vectors], dtype: type = np.float64, column: str = "weights"
+    ) -> TaskRanker:
+        """A private copy, completed by the task's slices of :meth:`Ranker.lookups`."""
+        place = STATE_COLUMNS.index(column)
+        tables = {}
+        for table, width in self.settings.tables.items():
+            tokens, matrix = vectors[f"{self.name}/{table}"]
+            tables[table] = Vectors(tokens, matrix[:, place * width : (place + 1) * width])
+        return TaskRanker(self.settings, self.dense.value[column], tables, dtype)
+
+
+def _inputs(blocks: list[Block], chunk: slice) -> np.ndarray:
+    return np.hstack([block.vectors[block.rows[chunk]] for block in blocks])
+
+
 def _chunks(size: int) -> list[slice]:
     """Slices of nearly equal length, at most ``CHUNK_ROWS``."""
     bounds = np.linspace(0, size, -(-size // CHUNK_ROWS) + 1).astype(int)

@@ -4,12 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
+V = TypeVar("V")
 
 # By default Spark merges shuffle partitions until each has this many bytes.
 BYTES_PER_CORE = 2**20
@@ -65,8 +67,13 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     return spread(rows, *keys, *keys) if small else rows
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps at once, so that one step's last tasks leave no core idle."""
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+def run_each(spark: SparkSession, step: Callable[[V], T], values: Iterable[V]) -> list[T]:
+    """:func:`run_together` with one step for each value."""
+    return run_together(spark, *(partial(step, value) for value in values))

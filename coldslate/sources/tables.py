@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from coldslate import schemas
 from coldslate.defaults import SPLITS
 from coldslate.operators.frames import stack
+from coldslate.runtime import run_each
 
 SCHEMAS = {
     "slates_train": schemas.RAW_SLATES,
@@ -59,8 +60,8 @@ class InputTables:
 
     def check(self, *names: str) -> None:
         """Raise unless the files of each table have all declared columns with their types."""
-        for name in names:
-            found = dict(self.spark.read.parquet(self.path(name)).dtypes)
+        files = run_each(self.spark, lambda name: self.spark.read.parquet(self.path(name)), names)
+        for name, found in zip(names, (dict(table.dtypes) for table in files)):
             for field in StructType.fromDDL(SCHEMAS[name]):
                 expected = field.dataType.simpleString()
                 if found.get(field.name) != expected:

@@ -23,7 +23,7 @@ from coldslate.operators.slates import first_slate_per_user
 from coldslate.ranking.model import Ranker
 from coldslate.ranking.scoring import score_slates
 from coldslate.runtime import checkpoint
-from coldslate.schemas import PREPARED_SLATES, SCORE_PREFIX
+from coldslate.schemas import PREPARED_SLATES
 from coldslate.streaming.tables import AppendTable, KeyedTable, amounts_add_up, latest_wins
 
 
@@ -114,9 +114,10 @@ def scored_slates(
         slates = prepare_slates(batch, catalogue, category)
         if item_vectors is not None:
             slates = with_user_vectors(slates, item_vectors)
-        scored = score_slates(slates, [ranker]).withColumnRenamed(SCORE_PREFIX + ranker.name, "score")
+        scored = unpivot_scores(score_slates(slates, [ranker]))
         rank = "row_number() OVER (PARTITION BY slate_id ORDER BY score DESC, pos) AS rank"
-        table.add(batch_id, scored.selectExpr("slate_id", "pos", "user_id", "item_id", "score", rank))
+        ranked = scored.selectExpr("slate_id", "pos", "user_id", "item_id", "score", rank)
+        table.add(batch_id, ranked)
 
     return StreamJob(drop_copies(raw, ["slate_id"]), folder, store, table.read)
 
@@ -183,11 +184,12 @@ def hourly_model_quality(scored: DataFrame, folder: str) -> StreamJob:
     """Keep each model's label counts, hits, false alarms and loss per hour of ``logged_at``."""
     key = ["model", "hour_start"]
     # Subtracting the minutes and seconds keeps the session's time zone out of it.
-    hour_start = "logged_at - make_dt_interval(0, 0, minute(logged_at), date_part('SECOND', logged_at))"
+    past_the_hour = "make_dt_interval(0, 0, minute(logged_at), date_part('SECOND', logged_at))"
+    distinct = drop_copies(scored.drop("user_id", "history", "item_id"), ["slate_id", "pos"])
     hours = (
-        unpivot_scores(drop_copies(scored.drop("user_id", "history", "item_id"), ["slate_id", "pos"]))
+        unpivot_scores(distinct)
         .dropna(subset="score")
-        .withColumn("hour_start", F.expr(hour_start))
+        .withColumn("hour_start", F.expr(f"logged_at - {past_the_hour}"))
         .groupBy(key)
         .agg(
             F.count("*").alias("examples"),

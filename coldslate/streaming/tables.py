@@ -68,4 +68,5 @@ def latest_wins(keys: Sequence[str]) -> Merge:
 
 def amounts_add_up(keys: Sequence[str], amount: str) -> Merge:
     """Changes are differences of ``amount``; a key whose total is 0 has no row."""
-    return lambda rows: rows.groupBy(*keys).agg(F.sum(amount).alias(amount)).where(F.col(amount) != 0)
+    total = F.sum(amount).alias(amount)
+    return lambda rows: rows.groupBy(*keys).agg(total).where(F.col(amount) != 0)

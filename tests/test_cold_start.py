@@ -9,6 +9,8 @@ from coldslate.operators.slates import pack_sequences
 from tests.support import small_log
 from tests.support.compare import frame, rows
 
+NUMBERED_LINES = "line_no bigint, user_embedding array<float>"
+
 
 def test_prepared_slates_keep_order_repeats_and_cold_users(spark):
     columns = ("slate_id", "history", "impressions", "history_all_categories", "history_all")
@@ -47,8 +49,9 @@ def test_popularity_takes_every_user_once_and_every_repeat(spark):
 def test_category_shares_and_size_distribution(spark):
     prepared = small_log.prepared(spark).withColumn("split", F.lit("train"))
     shares = exploration.topic_distribution(prepared).where("level = 'category'")
-    assert dict(rows(shares, "token", "share")) == {"news": 4 / 7, "sports": 2 / 7, "finance": 1 / 7}
-    sizes = rows(exploration.history_size_cdf(prepared, 5), "split", "history_size", "cumulative_share")
+    expected = [("finance", 1 / 7), ("news", 4 / 7), ("sports", 2 / 7)]
+    assert rows(shares, "token", "share") == expected
+    sizes = rows(exploration.history_size_cdf(prepared, largest=5))
     assert [share for *_, share in sizes] == [None] * 5 + [0.25, 0.5, 0.5, 1, 1]
 
 
@@ -65,13 +68,13 @@ def test_a_slate_without_a_user_vector_fails_the_job(spark):
 
 
 def test_a_keyless_file_must_have_one_line_per_slate(spark):
-    lines = frame(spark, [(0, [1]), (1, [2])], "line_no bigint, user_embedding array<float>")
+    lines = frame(spark, [(0, [1]), (1, [2])], NUMBERED_LINES)
     with pytest.raises(ValueError, match="2 vectors for 4 slates"):
         examples.attach_vectors_by_position(small_log.prepared(spark), lines)
 
 
 def test_vectors_go_to_slates_in_the_order_of_their_ids(spark, either_scale):
-    lines = frame(spark, [(n, [n]) for n in range(4)], "line_no bigint, user_embedding array<float>")
+    lines = frame(spark, [(n, [n]) for n in range(4)], NUMBERED_LINES)
     keyed = examples.attach_vectors_by_position(small_log.prepared(spark), lines)
     assert rows(keyed, "slate_id", "user_embedding") == [(1, [0]), (2, [1]), (3, [2]), (7, [3])]
 

@@ -88,6 +88,6 @@ def test_scratch_space_and_checkpoints_lie_in_the_shared_folder(spark):
 
 
 def test_concurrent_steps_keep_their_order_and_their_errors(spark):
-    assert run_together(spark, [spark.range(5).count, lambda: "done"]) == [5, "done"]
+    assert run_together(spark, spark.range(5).count, lambda: "done") == [5, "done"]
     with pytest.raises(ZeroDivisionError):
-        run_together(spark, [lambda: 1, lambda: 1 / 0])
+        run_together(spark, lambda: 1, lambda: 1 / 0)

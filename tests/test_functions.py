@@ -54,8 +54,8 @@ def test_unit_vectors_keep_zero_vectors_zero(spark):
 
 def test_random_vectors_fill_their_range_evenly(spark):
     values = spark.range(200).select(F.explode(hashing.random_vector(50, 0.05, 1, "id")))
-    drawn = np.array(values.collect())
-    assert np.quantile(drawn, [0, 0.25, 0.5, 1]) == pytest.approx([-0.05, -0.025, 0, 0.05], abs=2e-3)
+    quantiles = np.quantile(values.collect(), [0, 0.25, 0.5, 1])
+    assert quantiles == pytest.approx([-0.05, -0.025, 0, 0.05], abs=2e-3)
 
 
 @given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 2))))

@@ -4,7 +4,6 @@ import shutil
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -33,7 +32,8 @@ def outputs(versions: set[str]) -> set[str]:
 
 
 def test_ingestion_keeps_good_slates_and_quarantines_the_rest(spark, odd_folder, tmp_path):
-    workspace, lines = Workspace(spark, str(tmp_path)), inputs.table(spark, odd_folder, "slate_lines")
+    workspace = Workspace(spark, str(tmp_path))
+    lines = inputs.table(spark, odd_folder, "slate_lines")
     intake.ingest_lines(workspace, lines)
     good, bad = workspace.table("ingested_slates").read(), workspace.table("quarantine").read()
     assert good.count() == good.select("slate_id").distinct().count() == lines.count() - bad.count()
@@ -44,7 +44,8 @@ def test_ingestion_keeps_good_slates_and_quarantines_the_rest(spark, odd_folder,
 
 def test_a_delivery_merges_once_and_a_stopped_merge_changes_nothing(spark, odd_folder, tmp_path):
     store = intake.CatalogueStore(spark, str(tmp_path))
-    articles, later = (inputs.table(spark, odd_folder, name) for name in ("articles", "articles_later"))
+    articles = inputs.articles(spark, odd_folder)
+    later = inputs.table(spark, odd_folder, "articles_later")
     store.publish(articles)
     with pytest.raises(PySparkException, match="stopped"):
         store.merge(later.withColumn("url", F.raise_error("stopped").cast("string")))
@@ -115,7 +116,7 @@ def test_a_stopped_report_resumes_and_is_right(spark, sample_folder, tmp_path, m
 def test_a_new_seed_redoes_what_depends_on_it_and_overwrite_redoes_all(spark, odd_folder, tmp_path):
     def redone(*options: str) -> set[str]:
         before = complete_versions(tmp_path)
-        cli.main(["evaluate", str(tmp_path), "--tables", odd_folder, "--models", "low_rank", *options])
+        cli.main(["evaluate", str(tmp_path), "--tables", odd_folder, "--models=low_rank", *options])
         return outputs(complete_versions(tmp_path) - before)
 
     everything = redone()
@@ -149,7 +150,7 @@ def test_reports_on_odd_rows_and_an_empty_user_sample(spark, odd_folder, query):
 def test_the_command_line_leads_from_text_files_to_a_trained_ranker(spark, odd_folder, tmp_path):
     folder = str(tmp_path / "workspace")
     files = {"--train": "slates_train", "--test": "slates_test", "--catalogue": "articles"}
-    options = [f"{flag}={write_raw_text(odd_folder, name, tmp_path)}" for flag, name in files.items()]
+    options = [f"{flag}={write_raw_text(odd_folder, files[flag], tmp_path)}" for flag in files]
     cli.main(["prepare", folder, *options])
     cli.main(["explore", folder])
     cli.main(["represent", folder, "--vectors", f"{odd_folder}/pretrained_vectors.parquet"])

@@ -9,16 +9,16 @@ from coldslate.ranking.network import Network
 from coldslate.ranking.settings import PRESETS, RankerSettings
 from coldslate.ranking.task import TaskRanker
 
-EXAMPLES = pa.table(
+SLATES = pa.table(
     {
-        "history": [["a", "b", "a"], [], ["unknown"], ["b"], None],
-        "item_id": ["a", "b", "c", "unknown", "c"],
-        "history_all_subcategories": [["a"], ["a", "c"], [], ["unknown", "b"], ["b"]],
+        "history": [["a", "b", "a"], [], ["c"], ["unknown", "b"], None],
+        "item_ids": [["a", "c", "a"], ["b"], [], ["unknown"], ["c"]],
+        "history_all_subcategories": [["a"], ["a", "c"], ["b"], ["unknown", "b"], []],
         "user_embedding": [[0.1, 0.2], [0.0, 0.0], [-0.5, 0.3], [0.9, 0.1], [0.2, -0.7]],
-        "click": [1, 0, 0, 1, 0],
     }
 )
-WEIGHTS = np.array([0.5, 0.1, 0.2, 0.4, 0.3])
+CLICKS = np.array([1, 0, 0, 0, 1, 0])
+WEIGHTS = np.array([0.5, 0.1, 0.2, 0.6, 0.4, 0.3])
 
 
 def random_ranker(settings: RankerSettings) -> TaskRanker:
@@ -34,7 +34,7 @@ def random_ranker(settings: RankerSettings) -> TaskRanker:
 
 def test_a_cross_layer_multiplies_by_the_input_and_adds_it():
     settings = RankerSettings(item_width=1, deep_layers=())
-    tensors = {"cross1_w": [[1, 1], [0, 1]], "cross1_b": [[0, 1]], "out_w": [[100], [1]], "out_b": 0}
+    tensors = {"cross1_w": [[1, 1], [0, 1]], "cross1_b": [0, 1], "out_w": [[100], [1]], "out_b": 0}
     network = Network(settings, {name: np.float64(values) for name, values in tensors.items()})
     assert network.logits(np.array([[1.0, 2.0]])) == [100 * 2 + 10]
 
@@ -47,14 +47,14 @@ def test_a_cross_layer_multiplies_by_the_input_and_adds_it():
 def test_gradients_match_finite_differences(structure, cross_rank, normalisation, training):
     settings = RankerSettings(structure, 2, 1, 2, 2, cross_rank, (4, 3), normalisation)
     ranker = random_ranker(settings)
-    _, gradients = ranker.differentiate(EXAMPLES, WEIGHTS, training)
+    _, gradients = ranker.differentiate(SLATES, CLICKS, WEIGHTS, training)
     assert set(gradients) == {name for name in ranker.tensors if not name.endswith(("mean", "var"))}
 
     def loss_with(name: str, place: tuple, change: float) -> float:
         ranker.tensors[name][place] += change
-        scores, _ = ranker.differentiate(EXAMPLES, WEIGHTS, training)
+        scores, _ = ranker.differentiate(SLATES, CLICKS, WEIGHTS, training)
         ranker.tensors[name][place] -= change
-        return -WEIGHTS @ np.log(np.where(EXAMPLES["click"], scores, 1 - scores))
+        return -WEIGHTS @ np.log(np.where(CLICKS, scores, 1 - scores))
 
     for name, (rows, values) in gradients.items():
         whole = np.zeros_like(ranker.tensors[name])
@@ -75,12 +75,12 @@ def test_padding_enters_the_mean_only_on_request():
 
 
 @pytest.mark.parametrize(
-    "options",
-    [{"normalisation": "group"}, {"structure": "ring"}, {"deep_layers": (0,)}, {"item_width": 9000}],
+    "setting, value",
+    [("normalisation", "row"), ("structure", "ring"), ("deep_layers", [0]), ("item_width", 9000)],
 )
-def test_impossible_settings_are_refused(options):
+def test_impossible_settings_are_refused(setting, value):
     with pytest.raises(ValueError):
-        RankerSettings(**options)
+        RankerSettings(**{setting: value})
 
 
 def test_settings_survive_json():

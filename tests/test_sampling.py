@@ -53,7 +53,8 @@ def test_sample_sizes_are_exact_with_halves_going_to_the_even_number(spark, eith
 
 def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark):
     def draw(table, seed):
-        return set(rows(sampling.stratified_sample(table, "stratum", "member", 0.5, seed), "member"))
+        drawn = sampling.stratified_sample(table, "stratum", "member", 0.5, seed)
+        return set(rows(drawn, "member"))
 
     table = strata(spark, 2000)
     first = draw(table, 1)
@@ -75,9 +76,10 @@ def test_batches_are_even_repeatable_and_new_in_each_epoch(spark):
     table = spark.range(30_000).selectExpr(
         "id DIV 10 AS slate_id", "int(id % 10) AS pos", "int(id % 10 = 0) AS click"
     )
+    key = ["epoch", "slate_id", "pos"]
     batches, again = (
-        examples.training_batches(rows).toPandas().set_index(["epoch", "slate_id", "pos"]).sort_index()
-        for rows in (table, table.repartition(3))
+        examples.training_batches(layout).toPandas().set_index(key).sort_index()
+        for layout in (table, table.repartition(3))
     )
     assert batches.equals(again)
     assert set(batches.batch_count) == {4}
@@ -101,7 +103,8 @@ def test_candidates_pair_the_two_samples(spark, sample_folder):
     test["bin"] = pd.cut(test.history_size, edges, labels=False) + 1
     firsts = test.drop_duplicates("user_id").set_index("user_id")
     users = plans.sample_users(spark, sample_folder).toPandas()
-    assert Counter(users.bin) == Counter({b: round(n / 100) for b, n in firsts.bin.value_counts().items()})
+    quotas = {number: round(size / 100) for number, size in firsts.bin.value_counts().items()}
+    assert Counter(users.bin) == Counter(quotas)
     for column in ("bin", "slate_id", "history_size"):
         assert users[column].tolist() == firsts[column][users.user_id].tolist()
 

@@ -62,7 +62,8 @@ def test_variants_match_the_formula_and_equal_inputs_tie_exactly(spark, sample_f
     scored = in_key_order(ranking.score_ranker_variants(spark, sample_folder))
     assert set(scored.model) == {"low_rank", "unnormalised"}
     for model, own in scored.groupby("model"):
-        np.testing.assert_allclose(own.score, PlainRanker.load(sample_folder, model).scores(expected))
+        plain = PlainRanker.load(sample_folder, model)
+        np.testing.assert_allclose(own.score, plain.scores(expected))
         assert own.score.groupby([bags.values, expected.item_id.values]).nunique().max() == 1
 
 
@@ -112,7 +113,8 @@ def test_sampled_users_get_their_best_sampled_items(spark, sample_folder):
 
 def test_a_small_catalogue_is_searched_exactly(spark, odd_folder, as_if_large):
     lists = ranking.recommend_full_catalogue(spark, odd_folder).toPandas()
-    assert_best_lists(lists, score_all_pairs(odd_folder, "unnormalised", None, news_ids(odd_folder)))
+    pairs = score_all_pairs(odd_folder, "unnormalised", None, news_ids(odd_folder))
+    assert_best_lists(lists, pairs)
 
 
 @pytest.fixture(scope="module")
@@ -130,12 +132,13 @@ def recommend_through_scouts(spark, folder: str, recall: float) -> pd.DataFrame:
 
 def test_shortlists_reach_the_recall_that_was_asked_for(spark, sample_folder, true_scores):
     lists = recommend_through_scouts(spark, sample_folder, recall=0.95)
-    assert lists.groupby("user_id").item_id.nunique().tolist() == [20] * true_scores.user_id.nunique()
+    lengths = lists.groupby("user_id").item_id.nunique()
+    assert lengths.to_dict() == dict.fromkeys(true_scores.user_id, 20)
     compared = lists.merge(true_scores, on=["user_id", "item_id"], suffixes=("", "_true"))
     np.testing.assert_allclose(compared.score, compared.score_true, atol=1e-9)
     assert 0.93 < (compared.rank_true <= 20).mean() < 1
 
 
-def test_every_pair_is_scored_if_no_shortlist_will_do(spark, sample_folder, true_scores, monkeypatch):
-    monkeypatch.setattr(recommend, "MAX_SHORTLIST", 20)
+def test_all_pairs_are_scored_if_shortlists_fail(spark, sample_folder, true_scores, monkeypatch):
+    monkeypatch.setattr(recommend, "FIRST_DEPTH", 20)
     assert_best_lists(recommend_through_scouts(spark, sample_folder, recall=1), true_scores)

@@ -21,7 +21,7 @@ from tests.support.odd_tables import write_raw_text
 
 
 def lines_of(folder: Path) -> list[str]:
-    return [line for file in sorted(folder.glob("part-*")) for line in file.read_text().splitlines()]
+    return "".join(file.read_text() for file in sorted(folder.glob("part-*"))).splitlines()
 
 
 def test_raw_files_are_read_character_for_character(spark, odd_folder, tmp_path):
@@ -42,8 +42,8 @@ def test_a_published_catalogue_reads_back_here_and_in_pandas(spark, odd_folder,
 def test_an_empty_history_survives_as_one_space(spark, tmp_path):
     prepared = small_log.prepared(spark)
     tsv.write_slates(prepared, str(tmp_path / "out"))
-    cold = "3\tU2\t11/12/2019 08:00:00 AM\t \tN1-1 N2-0\tsports finance\tfootball_nfl markets\tN3 N5"
-    assert cold in lines_of(tmp_path / "out")
+    cold = "3|U2|11/12/2019 08:00:00 AM| |N1-1 N2-0|sports finance|football_nfl markets|N3 N5"
+    assert cold.replace("|", "\t") in lines_of(tmp_path / "out")
     assert rows(tsv.read_slates(spark, str(tmp_path / "out"))) == rows(prepared)
 
 
@@ -61,7 +61,7 @@ def test_user_vectors_survive_text_exactly(spark, tmp_path):
     assert rows(text.read_user_vectors(spark, str(tmp_path / "out"), width=3)) == rows(vectors)
 
 
-def test_line_numbers_do_not_depend_on_how_files_are_divided(spark, tmp_path, configure, as_if_large):
+def test_line_numbers_ignore_how_files_are_divided(spark, tmp_path, configure, as_if_large):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     for name, numbers in (("a.vec", range(20)), ("b.vec", range(20, 300))):
         (tmp_path / name).write_text("".join(f"{number // 2:.6e},0e0\n" for number in numbers))

@@ -33,7 +33,8 @@ def bumpy_run(spark, odd_folder, tmp_path, configure):
 
         def job_after(number: int, delivery) -> jobs.StreamJob:
             pq.write_table(delivery, inbox / f"{number}.parquet")
-            return make_job(InputTables(spark, str(inbox.parent)).stream(name), str(tmp_path / "out"))
+            stream = InputTables(spark, str(inbox.parent)).stream(name)
+            return make_job(stream, str(tmp_path / "out"))
 
         assert job_after(0, table[2 * third :]).catch_up().count() > 0
         second = job_after(1, table[third : 2 * third + 20])
@@ -56,8 +57,8 @@ def test_each_slate_is_stored_once(spark, odd_folder, bumpy_run):
 
 
 def test_a_late_older_slate_never_replaces_a_users_vector(spark, odd_folder, bumpy_run):
-    vectors = inputs.table(spark, odd_folder, "pretrained_vectors")
-    stored = bumpy_run("slates_train", lambda raw, out: jobs.current_user_vectors(raw, vectors, out))
+    items = inputs.table(spark, odd_folder, "pretrained_vectors")
+    stored = bumpy_run("slates_train", lambda raw, out: jobs.current_user_vectors(raw, items, out))
     assert_same_rows(stored, run_sql(streams_sql.LATEST_USER_VECTORS, odd_folder))
 
 
@@ -73,11 +74,13 @@ def test_late_rows_count_once_and_in_their_own_hour(odd_folder, bumpy_run):
 
 
 def test_arriving_slates_are_scored_and_ranked_once(spark, odd_folder, bumpy_run):
-    model = inputs.articles(spark, odd_folder), inputs.saved_ranker(spark, odd_folder, "subcategories")
-    stored = bumpy_run("slates_test", lambda raw, out: jobs.scored_slates(raw, *model, out))
+    items = inputs.articles(spark, odd_folder)
+    ranker = inputs.saved_ranker(spark, odd_folder, "subcategories")
+    stored = bumpy_run("slates_test", lambda raw, out: jobs.scored_slates(raw, items, ranker, out))
     assert_same_rows(stored, streams.stream_score_slates(spark, odd_folder))
 
-    scored, expected = stored.toPandas().sort_values(["slate_id", "pos"]), examples_of(odd_folder, "test")
+    scored = stored.toPandas().sort_values(["slate_id", "pos"])
+    expected = examples_of(odd_folder, "test")
     columns = ["slate_id", "pos", "user_id", "item_id"]
     assert scored[columns].values.tolist() == expected[columns].values.tolist()
     true_scores = PlainRanker.load(odd_folder, "subcategories").scores(expected)

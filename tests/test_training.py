@@ -72,11 +72,11 @@ def test_side_data_ranks_for_users_without_history(planted):
 
 
 def test_training_depends_neither_on_layout_nor_on_broadcasting(planted, configure):
-    in_two_merges = Schedule(epochs=1, batch_size=512, local_steps=2)
-    broadcast, progress = train(planted, "topics", in_two_merges)
+    in_three_merges = Schedule(epochs=1, batch_size=512, local_steps=2)
+    broadcast, progress = train(planted, "topics", in_three_merges)
     assert rows(progress, "epoch", "examples") == [(1, 18_000)]
     configure(AS_IF_LARGE)
-    distributed, _ = train(planted, "topics", in_two_merges, partitions=7)
+    distributed, _ = train(planted, "topics", in_three_merges, partitions=7)
     assert_same_rows(distributed.weights, broadcast.weights)
 
 
@@ -93,7 +93,8 @@ def test_training_depends_neither_on_layout_nor_on_broadcasting(planted, configu
 def test_training_on_odd_rows_scores_every_test_example(spark, odd_folder, query):
     columns = ["slate_id", "pos", "item_id", "click"]
     scored = query(spark, odd_folder).toPandas().sort_values(columns)
-    assert scored[columns].values.tolist() == examples_of(odd_folder, "test")[columns].values.tolist()
+    expected = examples_of(odd_folder, "test")
+    assert scored[columns].values.tolist() == expected[columns].values.tolist()
     assert scored.score.between(0, 1).all()
     assert scored.score.nunique() > 1
 
@@ -122,8 +123,8 @@ def read_epoch(folder: Path, epoch: int, column: str) -> dict[str, np.ndarray]:
 @pytest.fixture
 def tune(spark, odd_folder, tmp_path):
     ranker = inputs.saved_ranker(spark, odd_folder, "unnormalised")
-    examples = build_examples(inputs.prepared_slates(spark, odd_folder))
-    return lambda epochs: fine_tune(ranker, examples, str(tmp_path), epochs)[1]
+    slates = inputs.prepared_slates(spark, odd_folder)
+    return lambda epochs: fine_tune(ranker, slates, str(tmp_path), epochs)[1]
 
 
 def test_each_epoch_is_one_adagrad_step_on_the_whole_loss(tune, odd_folder, tmp_path, as_if_large):
