@@ -54,8 +54,8 @@ def nearest_neighbours(
     """
     queries = _with_direction(items if queries is None else queries)
     # Ties go to the lowest id, so only the first copies of a vector can be anyone's neighbour.
-    first_copies = top_k(_with_direction(items), ["embedding"], ["item_id"], k + 1)
-    items = checkpoint(first_copies.drop("rank"))
+    hashed = _with_direction(items).withColumn("digest", F.xxhash64("embedding"))
+    items = checkpoint(top_k(hashed, ["digest"], ["item_id"], k + 1).drop("digest", "rank"))
     item_count = items.count()
     if item_count < max(exact_below, 4):
         return _search_cells(*(rows.withColumn("cell", F.lit(0)) for rows in (queries, items)), k)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from coldslate.defaults import TARGET_CATEGORY
 from coldslate.functions.text import shown_click, shown_id, shown_tokens, tokens
 from coldslate.operators.catalogue import main_catalogue
+from coldslate.operators.joins import join_table
 from coldslate.operators.ordering import top_k
 from coldslate.operators.sequences import collect_ordered, repack, unpack
 from coldslate.operators.slates import (
@@ -58,12 +59,12 @@ def restrict_history(
 ) -> DataFrame:
     """Every ``history`` cut down to ``category``, with its ``raw_size`` and ``history_size``."""
     key = slate_key(raw)
-    read = unpack(distinct_slates(raw), key, tokens("history"), {"token": F.col("token")})
-    targets = main_catalogue(catalogue, category).select("item_id")
+    read = unpack(distinct_slates(raw), key, tokens("history"), {"item_id": F.col("token")})
+    targets = main_catalogue(catalogue, category).selectExpr("item_id", "item_id AS target_id")
     restricted = repack(
-        read.join(targets, F.expr("token = item_id"), "left"),
+        join_table(read, targets, ["item_id"], "left"),
         key,
-        {"history": collect_ordered("item_id"), "raw_size": F.count("token").cast("int")},
+        {"history": collect_ordered("target_id"), "raw_size": F.count("item_id").cast("int")},
     )
     return restricted.withColumn("history_size", F.size("history"))
 
@@ -72,7 +73,8 @@ def restrict_impressions(
     raw: DataFrame, catalogue: DataFrame, category: str = TARGET_CATEGORY
 ) -> DataFrame:
     """The slates that show an item of ``category``, with ``impressions`` cut down to those."""
-    shown = explode_impressions(raw).join(main_catalogue(catalogue, category), "item_id", "semi")
+    targets = main_catalogue(catalogue, category).select("item_id")
+    shown = join_table(explode_impressions(raw), targets, ["item_id"], "semi")
     return shown.groupBy(slate_key(raw)).agg(
         collect_ordered(F.struct("item_id", "click")).alias("impressions"),
         F.count("*").cast("int").alias("shown_items"),
@@ -90,7 +92,8 @@ def enrich_history(raw: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.when(F.count(source) == F.count("*"), collect_ordered(source)).alias(name)
         for name, source in SIDE_DATA.items()
     ]
-    listed = explode_history(raw).join(catalogue, "item_id")
+    described = catalogue.select("item_id", *SIDE_DATA.values())
+    listed = join_table(explode_history(raw), described, ["item_id"])
     known_items = F.count("*").cast("int").alias("known_items")
     return listed.groupBy(slate_key(raw)).agg(known_items, *sequences)
 
@@ -111,26 +114,29 @@ def unpack_items(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def classify_slates(
-    raw: DataFrame, catalogue: DataFrame, category: str = TARGET_CATEGORY
+    raw: DataFrame, catalogue: DataFrame, category: str = TARGET_CATEGORY, details: bool = False
 ) -> DataFrame:
     """Every slate in prepared form, with a ``drop_reason`` that is null if it is kept.
 
-    Spark skips the sequences that the caller does not select, titles in particular.
+    ``details`` adds the raw impressions and the titles read. Spark skips the sequences that the
+    caller does not select.
     """
     originals = raw.selectExpr("*", "history AS history_text", "impressions AS impressions_all")
     items = unpack_items(originals, ["user_id", "shown_at", "history_text", "impressions_all"])
-    described = _with_completeness(catalogue).withColumn("target", F.col("category") == category)
+    described = _describe(catalogue, "category", "subcategory", *(["title"] if details else []))
+    joined = join_table(items, described, ["item_id"], "left")
     target_read = F.expr("click IS NULL AND target")
     target_shown = F.expr("click IS NOT NULL AND target")
     listed_read = F.expr("click IS NULL AND complete IS NOT NULL")
+    titles = {"history_all_title": collect_ordered("title", listed_read)} if details else {}
     slates = repack(
-        items.join(described, "item_id", "left"),
+        joined.withColumn("target", F.col("category") == category),
         slate_key(raw),
         {
             "history": collect_ordered("item_id", target_read),
             "impressions": collect_ordered(F.struct("item_id", "click"), target_shown),
             "topics": collect_ordered(F.struct("category", "subcategory"), listed_read),
-            "history_all_title": collect_ordered("title", listed_read),
+            **titles,
             "targets_shown": F.count_if(target_shown),
             "history_complete": F.expr("min(IF(click IS NULL, complete, NULL))"),
         },
@@ -148,7 +154,8 @@ def classify_slates(
             "drop_reason": F.coalesce(*reasons),
         }
     )
-    return finished.select(*split_key(raw), *PREPARED_COLUMNS, *DETAIL_COLUMNS, "drop_reason")
+    columns = PREPARED_COLUMNS + DETAIL_COLUMNS if details else PREPARED_COLUMNS
+    return finished.select(*split_key(raw), *columns, "drop_reason")
 
 
 def prepare_slates(
@@ -160,8 +167,8 @@ def prepare_slates(
     history token, and the side data describes the listed ones. Order and repeats stay.
     Preparing test slates against the training catalogue also removes items unknown to training.
     """
-    kept = classify_slates(raw, catalogue, category).where("drop_reason IS NULL")
-    return kept.drop("drop_reason", *(() if details else DETAIL_COLUMNS))
+    classified = classify_slates(raw, catalogue, category, details)
+    return classified.where("drop_reason IS NULL").drop("drop_reason")
 
 
 def preview_slates(
@@ -201,7 +208,7 @@ def sweep_categories(raw: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     items = unpack_items(raw.dropna(subset=["user_id", "shown_at"]), ["user_id"])
     usable = repack(
-        items.join(_with_completeness(catalogue), "item_id", "left"),
+        join_table(items, _describe(catalogue, "category"), ["item_id"], "left"),
         slate_key(raw),
         {
             "read": F.expr("collect_set(IF(click IS NULL, category, NULL))"),
@@ -229,7 +236,7 @@ def sweep_categories(raw: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _with_completeness(catalogue: DataFrame) -> DataFrame:
-    """Add ``complete``: whether the item has every value that side data needs."""
+def _describe(catalogue: DataFrame, *columns: str) -> DataFrame:
+    """Each item's ``columns``, and whether it is ``complete``: has all that side data needs."""
     complete = " AND ".join(f"{source} IS NOT NULL" for source in SIDE_DATA.values())
-    return catalogue.withColumn("complete", F.expr(complete))
+    return catalogue.selectExpr("item_id", *columns, f"{complete} AS complete")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from coldslate.operators.catalogue import VOCABULARIES
 from coldslate.operators.cold_start import unpack_items
 from coldslate.operators.exploration import explode_topics
-from coldslate.operators.frames import broadcast_if_small
+from coldslate.operators.joins import join_table
 from coldslate.operators.sequences import collect_ordered, repack
-from coldslate.operators.slates import first_slate_per_user, slate_key
+from coldslate.operators.slates import first_slate_per_user, slate_key, split_key
 from coldslate.runtime import checkpoint
 
 # Embedding ids: 0 is reserved for padding, 1 is any unknown token, known tokens follow.
@@ -41,8 +41,8 @@ def encode_tokens(raw: DataFrame, catalogue: DataFrame, vocabularies: DataFrame)
     items = vocabulary(vocabularies, "item").toDF("item_id", "item_ord")
     subcategories = vocabulary(vocabularies, "subcategory").toDF("subcategory", "subcategory_ord")
     encoded = (
-        catalogue.join(items, "item_id", "left")
-        .join(subcategories, "subcategory", "left")
+        join_table(catalogue, subcategories, ["subcategory"], "left", salt_by="item_id")
+        .join(items, "item_id", "left")
         .selectExpr("item_id", "item_ord", "subcategory_ord", "true AS listed")
     )
     item_code, topic_code = (
@@ -50,7 +50,7 @@ def encode_tokens(raw: DataFrame, catalogue: DataFrame, vocabularies: DataFrame)
         for name in ("item_ord", "subcategory_ord")
     )
     return repack(
-        unpack_items(raw).join(encoded, "item_id", "left"),
+        join_table(unpack_items(raw), checkpoint(encoded), ["item_id"], "left"),
         slate_key(raw),
         {
             "history_ids": collect_ordered(item_code, F.expr("click IS NULL AND pos IS NOT NULL")),
@@ -63,9 +63,8 @@ def encode_tokens(raw: DataFrame, catalogue: DataFrame, vocabularies: DataFrame)
 def multi_hot(raw: DataFrame, vocabularies: DataFrame) -> DataFrame:
     """Each raw slate's history and shown items as sorted sets of item numbers below ``width``."""
     items = vocabulary(vocabularies, "item").selectExpr("token AS item_id", "int(ord)")
-    width = items.count()
     bags = repack(
-        unpack_items(raw).join(broadcast_if_small(items, width), "item_id", "left"),
+        join_table(unpack_items(raw), items, ["item_id"], "left"),
         slate_key(raw),
         {
             "history_indices": F.expr("sort_array(collect_set(IF(click IS NULL, ord, NULL)))"),
@@ -73,19 +72,17 @@ def multi_hot(raw: DataFrame, vocabularies: DataFrame) -> DataFrame:
         },
         needed=F.isnotnull("ord"),
     )
-    return bags.select(*slate_key(raw), F.lit(width).alias("width"), *bags.columns[-2:])
+    width = F.lit(items.count()).alias("width")
+    return bags.select(*slate_key(raw), width, "history_indices", "shown_indices")
 
 
 def count_vectors(slates: DataFrame, vocabularies: DataFrame) -> DataFrame:
     """Prepared slates as sparse histograms: ``occurrences`` per ``vocabulary`` and ``ord``."""
     topics = vocabularies.where("vocabulary != 'item'")
     key = slate_key(slates)
-    return (
-        explode_topics(slates)
-        .groupBy(*key, F.col("level").alias("vocabulary"), "token")
-        .count()
-        .join(broadcast_if_small(topics, topics.count()), ["vocabulary", "token"])
-        .selectExpr(*reversed(key), "vocabulary", "int(ord)", "int(count) AS occurrences")
+    counts = explode_topics(slates).groupBy(*key, F.col("level").alias("vocabulary"), "token")
+    return join_table(counts.count(), topics, ["vocabulary", "token"]).selectExpr(
+        *split_key(slates), "slate_id", "vocabulary", "int(ord)", "int(count) AS occurrences"
     )
 
 
@@ -98,7 +95,7 @@ def subcategory_tfidf(slates: DataFrame) -> DataFrame:
     documents = checkpoint(first.selectExpr("user_id", "history_all_subcategories AS terms"))
     terms = documents.withColumn("subcategory", F.explode(F.array_distinct("terms")))
     readers = checkpoint(terms.groupBy("subcategory").agg(F.count("*").alias("df")))
-    return terms.join(broadcast_if_small(readers, readers.count()), "subcategory").selectExpr(
+    return join_table(terms, readers, ["subcategory"], salt_by="user_id").selectExpr(
         "user_id",
         "subcategory",
         "size(terms) - size(array_remove(terms, subcategory)) AS tf",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coldslate.defaults import BATCH_SIZE, SEED
 from coldslate.functions.hashing import random_bucket
 from coldslate.operators.ordering import number_rows
-from coldslate.operators.slates import slate_key, split_key
+from coldslate.operators.slates import pack_sequences, slate_key, split_key
 from coldslate.runtime import checkpoint
 
 # What an example inherits from its slate, as far as the slate has it.

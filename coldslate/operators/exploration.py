@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coldslate.defaults import SPLITS
 from coldslate.functions.vectors import is_non_zero
 from coldslate.operators.frames import report_rows, stack
+from coldslate.operators.joins import join_table
 from coldslate.operators.sequences import repack, unpack
 from coldslate.operators.slates import first_row_per_user, slate_key
 
@@ -159,7 +160,7 @@ def side_data_coverage(slates: DataFrame, item_vectors: DataFrame) -> DataFrame:
     read = unpack(described, key, "history_all", item, carry=["cold", "subcategories"])
     usable = item_vectors.where(is_non_zero("embedding")).selectExpr("item_id", "true AS covered")
     per_slate = repack(
-        read.join(usable, "item_id", "left"),
+        join_table(read, usable, ["item_id"], "left"),
         key,
         {"items": F.count("item_id"), "covered_items": F.count("covered")},
     )

@@ -8,9 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Narrow rows that may be broadcast, a few tens of megabytes in all.
-BROADCAST_ROWS = 500_000
-
 
 def stack(frames: Mapping[str, DataFrame] | Mapping[int, DataFrame], label: str) -> DataFrame:
     """Union the frames, with the name of each in a leading column ``label``."""
@@ -22,8 +19,3 @@ def report_rows(spark: SparkSession, **labels: Iterable) -> DataFrame:
     """One row per combination of fixed labels: the rows that a report has even without data."""
     rows = [dict(zip(labels, values)) for values in product(*labels.values())]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
-
-
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows for a broadcast join if there are few, and for a shuffle join otherwise."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows.hint("merge")

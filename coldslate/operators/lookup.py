@@ -25,13 +25,10 @@ from pyspark.sql.types import StructType
 
 from coldslate.functions.batches import ArrowColumn, to_matrix
 from coldslate.operators.frames import stack
-from coldslate.runtime import checkpoint
+from coldslate.operators.joins import broadcast_limit
+from coldslate.runtime import checkpoint, task_count
 
-BROADCAST_SETTING = "spark.coldslate.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 2**20
-
-# A block has 2**12 rows.
-BLOCK_BITS = 12
+BLOCK_ROWS = 4096
 
 
 class Lookup(NamedTuple):
@@ -66,16 +63,16 @@ def map_with_vectors(
     rows: DataFrame, lookups: Mapping[str, Lookup], kernel: Kernel, schema: StructType
 ) -> DataFrame:
     """Apply ``kernel`` to the rows in batches of any composition."""
-    tables, run = _combine(lookups, kernel, schema)
-    shared = _broadcast_if_small(tables, lookups)
+    runner, shared = _Runner.of(lookups, kernel, schema), _broadcast_if_small(lookups)
     if shared is None:
-        block = F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)
-        blocks = checkpoint(rows.withColumn("block", block))
-        return _cogroup(blocks, "block", tables, lookups, run, schema)
+        shards = task_count(rows.sparkSession)
+        group = ["shard", "origin", "block"]
+        return _cogroup(_in_blocks(rows, shards), group, shards, lookups, runner)
 
     def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = runner.split(shared.value)
         for batch in batches:
-            yield from run(pa.table(batch), shared.value).to_batches()
+            yield from runner.run(pa.table(batch), vectors).to_batches()
 
     return rows.mapInArrow(run_batches, schema)
 
@@ -108,30 +105,39 @@ def apply_to_shards(
 
     The caller chooses enough shards that one fits in memory.
     """
-    tables, run = _combine(lookups, kernel, schema)
-    shared = _broadcast_if_small(tables, lookups)
+    runner, shared = _Runner.of(lookups, kernel, schema), _broadcast_if_small(lookups)
     if shared is None:
-        return _cogroup(rows, "shard", tables, lookups, run, schema, partitions=shards)
+        return _cogroup(rows, ["shard"], shards, lookups, runner)
     grouped = rows.repartitionById(shards, "shard").groupBy("shard")
-    return grouped.applyInArrow(lambda shard: run(shard, shared.value), schema)
+    return grouped.applyInArrow(lambda shard: runner.run(shard, runner.split(shared.value)), schema)
 
 
-def _combine(
-    lookups: Mapping[str, Lookup], kernel: Kernel, schema: StructType
-) -> tuple[DataFrame, Callable[[pa.Table, pa.Table], pa.Table]]:
-    """All tables as one, and the kernel as a function of some rows and a part of that table."""
-    tables = {name: lookup.table.select("token", "vector") for name, lookup in lookups.items()}
-    widths = {name: lookup.width for name, lookup in lookups.items()}
-    arrow_schema = to_arrow_schema(schema)
+class _Runner(NamedTuple):
+    """What a task needs to run the kernel. The tables reach it as one, labelled by ``lookup``."""
+
+    kernel: Kernel
+    widths: Mapping[str, int]
+    schema: StructType
 
-    def run(rows: pa.Table, entries: pa.Table) -> pa.Table:
+    @classmethod
+    def of(cls, lookups: Mapping[str, Lookup], kernel: Kernel, schema: StructType) -> "_Runner":
+        return cls(kernel, {name: lookup.width for name, lookup in lookups.items()}, schema)
+
+    def split(self, entries: pa.Table) -> dict[str, Vectors]:
         vectors = {}
-        for name, width in widths.items():
+        for name, width in self.widths.items():
             own = entries.filter(pc.equal(entries["lookup"], name))
             vectors[name] = Vectors(own["token"].combine_chunks(), to_matrix(own["vector"], width))
-        return kernel(rows, vectors).select(arrow_schema.names).cast(arrow_schema)
+        return vectors
+
+    def run(self, rows: pa.Table, vectors: Mapping[str, Vectors]) -> pa.Table:
+        result = self.kernel(rows, vectors)
+        return result.select(self.schema.names).cast(to_arrow_schema(self.schema))
 
-    return stack(tables, "lookup"), run
+
+def _as_one_table(lookups: Mapping[str, Lookup]) -> DataFrame:
+    tables = {name: lookup.table.select("token", "vector") for name, lookup in lookups.items()}
+    return stack(tables, "lookup")
 
 
 def _total_size(lookups: Collection[Lookup]) -> int:
@@ -145,29 +151,34 @@ def _total_size(lookups: Collection[Lookup]) -> int:
     return reduce(DataFrame.union, sizes).selectExpr("coalesce(sum(size), 0)").first()[0]
 
 
-def _broadcast_if_small(tables: DataFrame, lookups: Mapping[str, Lookup]) -> Broadcast | None:
-    spark = tables.sparkSession
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _total_size(lookups.values()) > limit:
+def _broadcast_if_small(lookups: Mapping[str, Lookup]) -> Broadcast | None:
+    tables = _as_one_table(lookups)
+    if _total_size(lookups.values()) > broadcast_limit(tables.sparkSession):
         return None
-    return spark.sparkContext.broadcast(tables.toArrow())
+    return tables.sparkSession.sparkContext.broadcast(tables.toArrow())
+
+
+def _in_blocks(rows: DataFrame, shards: int) -> DataFrame:
+    """Cut each partition into consecutive blocks, and deal these out to the shards in turn."""
+    # The low 33 bits of the id count the rows of a partition.
+    block = f"(monotonically_increasing_id() % {2**33}) DIV {BLOCK_ROWS} AS block"
+    numbered = rows.selectExpr("*", "spark_partition_id() AS origin", block)
+    return checkpoint(numbered.selectExpr("*", f"int((origin + block) % {shards}) AS shard"))
 
 
 def _cogroup(
-    rows: DataFrame,
-    group: str,
-    tables: DataFrame,
-    lookups: Mapping[str, Lookup],
-    run: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
-    partitions: int | None = None,
+    rows: DataFrame, group: list[str], shards: int, lookups: Mapping[str, Lookup], runner: _Runner
 ) -> DataFrame:
+    """Run the kernel on each group of rows, in the task of its ``shard``, with its table slices."""
+    askers = [f"{column} AS for_{column}" for column in group]
     needs = {
-        name: rows.select(F.col(group).alias("needed_by"), F.explode(lookup.tokens).alias("token"))
+        name: rows.select(*map(F.expr, askers), F.explode(lookup.tokens).alias("token"))
         for name, lookup in lookups.items()
     }
-    slices = stack(needs, "lookup").distinct().join(tables.hint("merge"), ["lookup", "token"])
-    if partitions:
-        rows = rows.repartitionById(partitions, group)
-        slices = slices.repartitionById(partitions, "needed_by")
-    return rows.groupBy(group).cogroup(slices.groupBy("needed_by")).applyInArrow(run, schema)
+    tables = _as_one_table(lookups).hint("merge")
+    slices = stack(needs, "lookup").distinct().join(tables, ["lookup", "token"])
+    sliced = slices.repartitionById(shards, "for_shard").groupBy([f"for_{name}" for name in group])
+    paired = rows.repartitionById(shards, "shard").groupBy(group).cogroup(sliced)
+    return paired.applyInArrow(
+        lambda own, entries: runner.run(own, runner.split(entries)), runner.schema
+    )

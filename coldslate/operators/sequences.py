@@ -1,9 +1,8 @@
 """Taking a sequence apart, so that its tokens can be joined, and putting it together again.
 
 Between :func:`unpack` and :func:`repack` a row's other columns ride on its first token only, so
-they are neither copied per token nor joined back. Where Spark finds the joined table small enough
-to broadcast, rows already partitioned by their key are not shuffled at all; otherwise it shuffles
-the tokens and splits popular ones as a skewed join.
+they are neither copied per token nor joined back. If the joined table is broadcast, rows that are
+already partitioned by their key are not shuffled at all.
 """
 
 from collections.abc import Mapping, Sequence

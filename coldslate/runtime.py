@@ -44,6 +44,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the rows' size, which takes no job to find."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a compute-heavy stage: one per core, or the configured shuffle width if larger."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
@@ -61,10 +66,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """:func:`spread`, unless the rows are so many that they fill the cores without a shuffle."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    small = estimate < BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) >= BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
     # With the keys named once, Spark would take a preceding shuffle on them as good enough.
-    return spread(rows, *keys, *keys) if small else rows
+    return spread(rows, *keys, *keys)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

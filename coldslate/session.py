@@ -6,9 +6,7 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Broadcasting the catalogue's few needed columns halves the cost of preparing slates.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
-    # Beyond that size, popular items make the joins from tokens to the catalogue skewed.
+    # On a large cluster, even a salted part of a popular item can be too much for one task.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

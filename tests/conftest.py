@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from coldslate.operators.lookup import BROADCAST_SETTING
+from coldslate.operators.joins import BROADCAST_SETTING
 from coldslate.session import build_session
 from tests.support.odd_tables import write_odd_tables
 

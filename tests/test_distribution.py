@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coldslate.operators import centres, lookup, ordering, updates
+from coldslate.operators import centres, joins, lookup, ordering, updates
 from coldslate.runtime import checkpoint, run_together, scratch_folder, shared_folder
-from tests.support.compare import frame, rows
+from tests.support.compare import frame, plan_of, rows
 
 
 def test_running_totals_span_the_ranges_of_a_hot_group(spark, either_scale):
@@ -35,6 +35,23 @@ def test_no_rows_are_numbered_too(spark, either_scale):
     assert ordering.number_rows(spark.range(0), [], ["id"]).collect() == []
 
 
+def test_a_table_is_broadcast_only_within_its_measured_limit(spark, configure):
+    table = spark.range(1000).selectExpr("string(id) AS item_id", "repeat('x', 1000) AS title")
+    tokens = spark.range(10).selectExpr("id AS slate_id", "string(id % 2) AS item_id")
+    for limit, method in (("2000000", "BroadcastHashJoin"), ("500000", "SortMergeJoin")):
+        configure({"spark.sql.autoBroadcastJoinThreshold": "1", joins.BROADCAST_SETTING: limit})
+        assert method in plan_of(joins.join_table(tokens, table, ["item_id"]))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, as_if_large, how):
+    table = spark.range(50).selectExpr("id AS item_id", "id * 2 AS value")
+    tokens = spark.range(900).selectExpr("id AS slate_id", "IF(id < 90, id, 7) AS item_id")
+    joined = joins.join_table(tokens, table, ["item_id"], how)
+    assert rows(joined) == rows(tokens.join(table, "item_id", how))
+    assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 500
+
+
 def slice_sizes(spark):
     """For rows that need two tokens of a table of 1,000: each batch's rows and table slice."""
     table = spark.range(1000).selectExpr("string(id) AS token", "array(float(id)) AS vector")
@@ -53,7 +70,7 @@ def test_a_small_vector_table_is_broadcast_whole(spark):
 
 
 def test_beyond_the_limit_a_block_gets_only_its_own_vectors_once(spark, configure):
-    configure({lookup.BROADCAST_SETTING: "20000"})
+    configure({joins.BROADCAST_SETTING: "20000"})
     assert slice_sizes(spark) == [(1808, 2), (4096, 2), (4096, 2)]
 
 

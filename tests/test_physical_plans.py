@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 from coldslate.operators.cold_start import prepare_slates
 from coldslate.plans import dataset, evaluation, exploration, features, inputs
 from tests.support import small_log
-
-
-def plan_of(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+from tests.support.compare import plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -66,9 +63,10 @@ def test_a_large_log_is_prepared_with_a_single_shuffle(spark):
     assert "partial_first" in plan.partition("Exchange hashpartitioning")[2]
 
 
-def test_a_hot_item_is_split_when_the_catalogue_is_too_large_to_broadcast(spark, configure):
+def test_on_a_wide_cluster_the_salted_parts_of_a_hot_item_are_split_again(spark, configure):
     configure(
         {
+            "spark.sql.shuffle.partitions": "128",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",

@@ -72,7 +72,8 @@ def test_side_data_ranks_for_users_without_history(planted):
 
 
 def test_training_depends_neither_on_layout_nor_on_broadcasting(planted, configure):
-    in_three_merges = Schedule(epochs=1, batch_size=512, local_steps=2)
+    in_three_merges = Schedule(epochs=1, batch_size=128, local_steps=2)
+    assert in_three_merges.divide(18_000 // 128 + 1) == (3, 24)
     broadcast, progress = train(planted, "topics", in_three_merges)
     assert rows(progress, "epoch", "examples") == [(1, 18_000)]
     configure(AS_IF_LARGE)
