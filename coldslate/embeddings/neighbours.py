@@ -72,8 +72,7 @@ def _with_direction(vectors: DataFrame) -> DataFrame:
 def _fit_centres(items: DataFrame, item_count: int, seed: int) -> np.ndarray:
     """Cell centres of length 1, among which the nearest is also that of the highest cosine."""
     cells = min(isqrt(item_count), MAX_CENTRES)
-    stride = max(1, item_count // (cells * TRAINING_ITEMS_PER_CELL))
-    training = items.where(random_bucket(stride, seed, "item_id") == 0)
+    training = items.sample(min(1.0, cells * TRAINING_ITEMS_PER_CELL / item_count), seed)
     features = spread(training).select(array_to_vector(unit("embedding")).alias("features"))
     model = KMeans(k=cells, maxIter=5, initMode="random", seed=seed).fit(checkpoint(features))
     centres = np.array(model.clusterCenters())

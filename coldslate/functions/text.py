@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # A shown item is a whole token: a non-empty id, a last hyphen and the click flag, like N5-1.
 SHOWN_ITEM_PATTERN = r"(?<!\S)\S+-[01](?!\S)"
+CLICKED_ID_PATTERN = r"(?<!\S)(\S+)-1(?!\S)"
 
 # Month/day/year and 12-hour time, like 9/27/2023 1:05:58 PM.
 TIME_PATTERN = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (0?[1-9]|1[0-2]):([0-5]\d):([0-5]\d) [AP]M\z"
@@ -43,6 +44,11 @@ def shown_items(text: Column | str) -> Column:
     )
 
 
+def clicked_ids(text: Column | str) -> Column:
+    """The ids of the clicked items of an impressions field, in order."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CLICKED_ID_PATTERN), 1)
+
+
 def pack_shown_items(items: Column | str) -> Column:
     """The inverse of :func:`shown_items`."""
     packed = F.transform(items, lambda item: F.concat_ws("-", item["item_id"], item["click"]))

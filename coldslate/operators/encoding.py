@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from coldslate.operators.catalogue import VOCABULARIES
 from coldslate.operators.cold_start import unpack_items
-from coldslate.operators.exploration import explode_topics
 from coldslate.operators.joins import join_table
 from coldslate.operators.sequences import collect_ordered, repack
-from coldslate.operators.slates import first_slate_per_user, slate_key, split_key
+from coldslate.operators.slates import explode_topics, first_slate_per_user, slate_key, split_key
 from coldslate.runtime import checkpoint
 
 # Embedding ids: 0 is reserved for padding, 1 is any unknown token, known tokens follow.

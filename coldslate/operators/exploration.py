@@ -8,7 +8,7 @@ from coldslate.functions.vectors import is_non_zero
 from coldslate.operators.frames import report_rows, stack
 from coldslate.operators.joins import join_table
 from coldslate.operators.sequences import repack, unpack
-from coldslate.operators.slates import first_row_per_user, slate_key
+from coldslate.operators.slates import explode_topics, first_row_per_user, slate_key
 
 # The largest history that the size distribution takes in; it shares a bin with the size below.
 LARGEST_CHARTED_SIZE = 49
@@ -28,16 +28,6 @@ def profile(table: DataFrame) -> DataFrame:
     return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def explode_topics(slates: DataFrame) -> DataFrame:
-    """One row per side-data ``token`` of each slate, at ``level`` category and subcategory."""
-    levels = slates.selectExpr(
-        "*",
-        "stack(2, 'category', history_all_categories, 'subcategory', history_all_subcategories)"
-        " AS (level, tokens)",
-    )
-    return levels.withColumn("token", F.explode("tokens")).drop("tokens")
-
-
 def topic_distribution(slates: DataFrame) -> DataFrame:
     """``amount`` and ``share`` of each category and subcategory read, taking every user once."""
     counts = explode_topics(first_row_per_user(slates)).groupBy("level", "split", "token").count()

@@ -2,12 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from coldslate.defaults import SPLITS
 from coldslate.operators.binning import PERCENTS
 from coldslate.operators.slates import explode_history, mentioned_items
 
+# The sketches of all tasks are merged in this many groups first, so that no task gets them all.
+MERGE_GROUPS = 256
+
 
 def approx_history_quantiles(
     rows: DataFrame, percents: Sequence[int] = PERCENTS, rank_error: float = 0.0001
@@ -22,17 +26,17 @@ def approx_history_quantiles(
     return each.selectExpr("percent", "IF(percent = 100, largest, sizes[i]) AS history_size")
 
 
-def approx_item_overlap(raw: DataFrame, precision: int = 15) -> DataFrame:
+def approx_item_overlap(raw: DataFrame, precision: int = 14) -> DataFrame:
     """The ``estimate`` of distinct items in the ``train`` and ``test`` logs, ``either``, ``both``.
 
     Theta sketches of ``2**precision`` entries err by about ``2**(-precision / 2)``. Copies of a
-    slate change nothing, so the log is scanned once and not shuffled.
+    slate change nothing, so only sketches need to be shuffled.
     """
-    used = raw.select("split", F.explode(mentioned_items()).alias("item_id"))
-    sketches = used.selectExpr(
-        f"theta_sketch_agg(IF(split = 'train', item_id, NULL), {precision:d}) AS train",
-        f"theta_sketch_agg(IF(split = 'test', item_id, NULL), {precision:d}) AS test",
+    ids = {split: F.when(F.col("split") == split, F.col("item_id")) for split in SPLITS}
+    partial = _by_task_group(mentioned_items(raw)).agg(
+        *[F.theta_sketch_agg(ids[split], precision).alias(split) for split in SPLITS]
     )
+    sketches = partial.agg(*[F.theta_union_agg(split, precision).alias(split) for split in SPLITS])
     sizes = sketches.selectExpr(
         "theta_sketch_estimate(train) AS in_train",
         "theta_sketch_estimate(test) AS in_test",
@@ -56,8 +60,16 @@ def approx_popular_items(raw: DataFrame, min_share: float = 0.001) -> DataFrame:
     under a quarter of ``min_share``. Cutting at three quarters thus meets both bounds.
     """
     reported, counters = int(2 / min_share), int(16 / min_share)
-    summary = explode_history(raw).selectExpr(
-        f"approx_top_k(item_id, {reported}, {counters}) AS leaders", "count(*) AS total"
+    partial = _by_task_group(explode_history(raw)).agg(
+        F.expr(f"approx_top_k_accumulate(item_id, {counters}) AS sketch"), F.count("*").alias("n")
     )
-    leaders = summary.selectExpr("inline(leaders) AS (item_id, occurrences)", "total")
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})"
+    # Grouping by a constant gives no row for an empty log, where there is nothing to combine.
+    together = partial.groupBy(F.lit("all"))
+    summary = together.agg(F.expr(f"{merged} AS top"), F.sum("n").alias("total"))
+    leaders = summary.selectExpr("inline(top) AS (item_id, occurrences)", "total")
     return leaders.where(F.col("occurrences") >= F.col("total") * 0.75 * min_share).drop("total")
+
+
+def _by_task_group(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group")

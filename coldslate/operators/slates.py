@@ -5,10 +5,11 @@ A *raw* slate holds its history and impressions as packed text. A *prepared* sla
 which then is part of its key.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldslate.functions.text import (
+    clicked_ids,
     pack_shown_items,
     parse_time,
     shown_click,
@@ -69,9 +70,20 @@ def explode_impressions(raw: DataFrame) -> DataFrame:
     return rows.withColumns({"item_id": shown_id(token), "click": shown_click(token)}).drop("token")
 
 
-def mentioned_items() -> Column:
-    """All ids in a raw slate's history or among its shown items."""
-    return F.concat(tokens("history"), F.transform(shown_tokens("impressions"), shown_id))
+def explode_topics(slates: DataFrame) -> DataFrame:
+    """One row per side-data ``token`` of a prepared slate, by ``level``: category, subcategory."""
+    levels = slates.selectExpr(
+        "*",
+        "stack(2, 'category', history_all_categories, 'subcategory', history_all_subcategories)"
+        " AS (level, tokens)",
+    )
+    return levels.withColumn("token", F.explode("tokens")).drop("tokens")
+
+
+def mentioned_items(raw: DataFrame) -> DataFrame:
+    """One ``item_id`` per history token and shown item of the raw rows, copies included."""
+    ids = F.concat(tokens("history"), F.transform(shown_tokens("impressions"), shown_id))
+    return spread_if_small(raw).select(*split_key(raw), F.explode(ids).alias("item_id"))
 
 
 def first_slate_per_user(slates: DataFrame) -> DataFrame:
@@ -95,15 +107,13 @@ def click_sequence_pieces(raw: DataFrame) -> DataFrame:
 
     No piece is larger than a task, so this is the form to store for accounts of any size.
     """
-    shown = shown_items("impressions")
-    slates = distinct_slates(
-        raw.select(
-            "slate_id",
-            "user_id",
-            parse_time("shown_at").alias("ts"),
-            F.filter(shown, lambda item: item["click"] == 1)["item_id"].alias("clicked"),
-        ).where("user_id IS NOT NULL AND size(clicked) > 0")
-    ).withColumn("untimed", F.isnull("ts"))
+    clicks = raw.withColumn("clicked", clicked_ids("impressions"))
+    slates = (
+        distinct_slates(clicks.dropna(subset="user_id"))
+        .where("size(clicked) > 0")
+        .withColumn("ts", parse_time("shown_at"))
+        .withColumn("untimed", F.isnull("ts"))
+    )
     order = ["untimed", "ts", "slate_id"]
     return (
         cut_into_ranges(slates, ["user_id"], order)

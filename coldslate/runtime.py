@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 V = TypeVar("V")
 
-# By default Spark merges shuffle partitions until each has this many bytes.
-BYTES_PER_CORE = 2**20
+# Spark merges shuffle partitions below a megabyte, so fewer input bytes than this leave cores idle.
+BYTES_PER_CORE = 2 * 2**20
+
+# Less input than this is not worth a task of its own.
+MIN_TASK_BYTES = 64 * 2**10
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,11 +68,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
-    """:func:`spread`, unless the rows are so many that they fill the cores without a shuffle."""
-    if estimated_bytes(rows) >= BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism:
+    """Like :func:`spread`, unless the rows fill the cores anyway and would only pay a shuffle."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if size >= BYTES_PER_CORE * cores:
         return rows
     # With the keys named once, Spark would take a preceding shuffle on them as good enough.
-    return spread(rows, *keys, *keys)
+    return rows.repartition(min(cores, size // MIN_TASK_BYTES + 1), *keys, *keys)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

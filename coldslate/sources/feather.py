@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coldslate.runtime import spread
+from coldslate.runtime import task_count
 from coldslate.sources.files import Files
 from coldslate.sources.store import FileFormat
 
 MANIFEST = "manifest"
-MANIFEST_SCHEMA = "file string, batches int"
+MANIFEST_SCHEMA = "task bigint, file string, batches bigint"
 
 # A file without rows that every folder has, so that even an empty table has a schema.
 SCHEMA_FILE = "schema.feather"
@@ -41,9 +41,10 @@ def write_feather(rows: DataFrame, path: str, compression: str | None = "lz4") -
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is not None:
-            name = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.feather"
+            task = TaskContext.get().partitionId()
+            name = f"part-{task:05d}-{uuid.uuid4().hex}.feather"
             count = _write(f"{folder}/{name}", first.schema, chain([first], batches), compression)
-            yield pa.record_batch({"file": [name], "batches": pa.array([count], pa.int32())})
+            yield pa.record_batch({"task": [task], "file": [name], "batches": [count]})
 
     _write(f"{folder}/{SCHEMA_FILE}", to_arrow_schema(rows.schema), iter(()), compression)
     rows.mapInArrow(write_partition, MANIFEST_SCHEMA).write.json(f"{folder}/{MANIFEST}")
@@ -73,8 +74,9 @@ def read_feather(spark: SparkSession, path: str, columns: Sequence[str] | None =
                     yield reader.get_batch(number).select(names).cast(arrow_schema)
 
     starts = F.explode(F.sequence(F.lit(0), F.col("batches") - 1, F.lit(BATCHES_PER_READ)))
-    ranges = manifest.where("batches > 0").select("file", starts.alias("start"))
-    return spread(ranges).mapInArrow(read_ranges, schema)
+    ranges = manifest.where("batches > 0").withColumn("start", starts)
+    in_turn = F.expr(f"int(task + start DIV {BATCHES_PER_READ})")
+    return ranges.repartitionById(task_count(spark), in_turn).mapInArrow(read_ranges, schema)
 
 
 def read_features(
@@ -97,7 +99,7 @@ def _open_dataset(spark: SparkSession, path: str) -> tuple[str, pa.Schema, DataF
     folder, _, name = path.rpartition("/")
     with _open(path) as source:
         reader = pa.ipc.open_file(source)
-        manifest = spark.createDataFrame([(name, reader.num_record_batches)], MANIFEST_SCHEMA)
+        manifest = spark.createDataFrame([(0, name, reader.num_record_batches)], MANIFEST_SCHEMA)
         return folder, reader.schema, manifest
 
 

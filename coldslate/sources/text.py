@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coldslate.defaults import VECTOR_WIDTH
 from coldslate.functions.text import tokens
 from coldslate.operators.ordering import number_rows
+from coldslate.runtime import task_count
 from coldslate.sources.store import FileFormat
 
 
@@ -33,6 +34,16 @@ def read_user_vectors(spark: SparkSession, path: str, width: int = VECTOR_WIDTH)
     )
 
 
+def write_keyless_vectors(vectors: DataFrame, path: str) -> None:
+    """Bare numbers in exponent notation, for tools that match lines to slates by position.
+
+    The files in name order hold one line per slate in ascending ``slate_id``.
+    """
+    ranges = vectors.repartitionByRange(task_count(vectors.sparkSession), "slate_id")
+    numbers = F.transform("user_embedding", lambda value: F.format_string("%.8e", value))
+    ranges.sortWithinPartitions("slate_id").select(F.array_join(numbers, ",")).write.text(path)
+
+
 def read_keyless_vectors(spark: SparkSession, path: str, width: int = VECTOR_WIDTH) -> DataFrame:
     """Lines of bare numbers as ``(line_no, user_embedding)``."""
     lines = read_numbered_lines(spark, path)

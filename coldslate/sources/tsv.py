@@ -15,21 +15,27 @@ RAW_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Published files have a header, and quotes inside a field are doubled.
-PUBLISHED_DIALECT = {**RAW_DIALECT, "header": True, "quote": '"', "escape": '"'}
+# With quoting, a field may stand in quotes, and quotes inside it are doubled.
+QUOTING = {"quote": '"', "escape": '"'}
+
+PUBLISHED_DIALECT = {**RAW_DIALECT, **QUOTING, "header": True}
 
 # An empty history is stored as one space, because readers take an empty field for null.
 EMPTY_HISTORY = " "
 
 
 def read_raw_slates(spark: SparkSession, path: str) -> DataFrame:
-    """A headerless five-column slate log. A malformed line fails the job that reads it."""
+    """A headerless five-column slate log.
+
+    A malformed line fails the job that reads it; :mod:`coldslate.operators.ingest` is for logs
+    that have such lines.
+    """
     return _read(spark, path, schemas.RAW_SLATES, RAW_DIALECT)
 
 
-def read_raw_catalogue(spark: SparkSession, path: str) -> DataFrame:
-    """A headerless eight-column catalogue. A malformed line fails the job that reads it."""
-    return _read(spark, path, schemas.CATALOGUE, RAW_DIALECT)
+def read_raw_catalogue(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
+    """A headerless eight-column catalogue; ``quoted`` is for one that a CSV writer made."""
+    return _read(spark, path, schemas.CATALOGUE, RAW_DIALECT | (QUOTING if quoted else {}))
 
 
 def write_slates(slates: DataFrame, path: str) -> None:

@@ -30,6 +30,12 @@ def test_raw_files_are_read_character_for_character(spark, odd_folder, tmp_path)
         assert_same_rows(read(spark, write_raw_text(odd_folder, name, tmp_path)), tables.read(name))
 
 
+def test_a_raw_catalogue_from_a_csv_writer_is_unquoted_on_request(spark, odd_folder, tmp_path):
+    articles, path = InputTables(spark, odd_folder).read("articles"), str(tmp_path / "quoted.tsv")
+    articles.toPandas().to_csv(path, sep="\t", header=False, index=False)
+    assert_same_rows(tsv.read_raw_catalogue(spark, path, quoted=True), articles)
+
+
 def test_a_published_catalogue_reads_back_here_and_in_pandas(spark, odd_folder, tmp_path):
     articles = InputTables(spark, odd_folder).read("articles")
     tsv.write_catalogue(articles, str(tmp_path / "out"))
@@ -61,6 +67,15 @@ def test_user_vectors_survive_text_exactly(spark, tmp_path):
     assert rows(text.read_user_vectors(spark, str(tmp_path / "out"), width=3)) == rows(vectors)
 
 
+def test_keyless_vectors_are_written_in_slate_order(spark, tmp_path):
+    vectors = spark.range(200).selectExpr(
+        "id * 7 % 200 AS slate_id", "array(float(slate_id / 3), float(-1e-9)) AS user_embedding"
+    )
+    text.write_keyless_vectors(vectors, str(tmp_path / "out"))
+    assert lines_of(tmp_path / "out")[3] == "1.00000000e+00,-9.99999972e-10"
+    assert rows(text.read_keyless_vectors(spark, str(tmp_path / "out"), width=2)) == rows(vectors)
+
+
 def test_line_numbers_ignore_how_files_are_divided(spark, tmp_path, configure, as_if_large):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     for name, numbers in (("a.vec", range(20)), ("b.vec", range(20, 300))):
