@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def stack(frames: Mapping[str, DataFrame] | Mapping[int, DataFrame], label: str) -> DataFrame:
+def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Union the frames, with the name of each in a leading column ``label``."""
     labelled = [frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items()]
     return reduce(DataFrame.unionByName, labelled)

@@ -13,8 +13,8 @@ Order = Sequence[Column | str]
 def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
-    Spark applies the limit in every task before the shuffle too, so a large group sends at most
-    ``k`` rows per task.
+    Spark applies a limit of up to 1,000 in every task before the shuffle too, so a large group
+    sends at most ``k`` rows per task.
     """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("rank", rank).where(f"rank <= {k:d}")

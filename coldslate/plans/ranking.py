@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldslate.evaluation.report import auc_by_history_bin
 from coldslate.evaluation.scores import unpivot_scores
 from coldslate.jobs.end_to_end import evaluate_saved_rankers, train_and_evaluate
 from coldslate.jobs.train import train_and_save
@@ -25,6 +26,7 @@ from coldslate.ranking.model import Ranker, tensor_checksums
 from coldslate.ranking.recommend import recommend, recommend_from_catalogue
 from coldslate.ranking.scoring import score_slates
 from coldslate.ranking.settings import COMPARED_MODELS, PRESETS
+from coldslate.ranking.training import new_ranker, train_ranker
 from coldslate.runtime import run_each, scratch_folder
 
 SCORED_COLUMNS = ("slate_id", "pos", "item_id", "click", "score")
@@ -66,6 +68,13 @@ def score_ranker_variants(spark: SparkSession, folder: str) -> DataFrame:
     return unpivot_scores(scored).select("model", "slate_id", "pos", "score")
 
 
+def side_data_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """What the saved rankers with side data gain in AUC per history bin, coldest users included."""
+    rankers = [saved_ranker(spark, folder, name) for name in COMPARED_MODELS]
+    slates = with_pretrained_user_vectors(prepared_slates(spark, folder, "test"), folder)
+    return auc_by_history_bin(score_slates(slates, rankers), baseline="stacked")
+
+
 def recommend_sampled_users(spark: SparkSession, folder: str) -> DataFrame:
     """Each sampled user's 20 best sampled items under each of the three compared rankers."""
     users, items = evaluation_samples(spark, folder)
@@ -107,6 +116,14 @@ def train_parallel_ranker(spark: SparkSession, folder: str) -> DataFrame:
     return _train_and_score(spark, folder, "parallel")
 
 
+def ranker_training_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Class-weighted loss and accuracy per epoch while the ranker without side data is trained."""
+    vocabularies = build_vocabularies(articles(spark, folder))
+    examples = build_examples(prepared_slates(spark, folder, "train"))
+    _, progress = train_ranker(new_ranker("stacked", PRESETS["stacked"], vocabularies), examples)
+    return progress
+
+
 def resume_ranker_training(spark: SparkSession, folder: str) -> DataFrame:
     """Both splits' loss while the saved unnormalised ranker takes three more training steps."""
     ranker = saved_ranker(spark, folder, "unnormalised")

@@ -44,7 +44,8 @@ def fine_tune(
     """
     spark = slates.sparkSession
     saved = {n: VersionedFolder(spark, f"{folder}/epoch={n}") for n in range(1, epochs + 1)}
-    done = max((epoch for epoch in saved if saved[epoch].latest()), default=0)
+    made_from = [ranker.name, ranker.settings, learning_rate]
+    done = max((epoch for epoch in saved if saved[epoch].is_fresh(made_from)), default=0)
     losses = []
     if done:
         last = saved[done].current()
@@ -60,7 +61,7 @@ def fine_tune(
         found = sums.where(F.col("tensor") == LOSS).collect()
         losses.append({"epoch": epoch} | {f"{row.key}_loss": row.weights[0] for row in found})
         if epoch < epochs:
-            with saved[epoch + 1].new_version() as version:
+            with saved[epoch + 1].new_version(made_from) as version:
                 _adagrad_step(ranker, sums, learning_rate).write(version)
                 saved[epoch + 1].files.write_text(f"{version}/losses.json", json.dumps(losses))
             ranker = Ranker.read(spark, version, ranker.name)

@@ -41,6 +41,7 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background; ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        trigger = trigger or {"processingTime": "1 minute"}
         return (
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")

@@ -13,7 +13,7 @@ from coldslate.plans import examples, features, inputs, ranking
 from coldslate.ranking import recommend
 from coldslate.ranking.model import ModelStore
 from coldslate.ranking.settings import COMPARED_MODELS, PRESETS
-from tests.support.brute_force import PlainRanker, examples_of
+from tests.support.brute_force import PlainRanker, examples_of, pairwise_auc
 
 SCORING_QUERIES = {
     "stacked": ranking.score_stacked,
@@ -67,6 +67,19 @@ def test_variants_match_the_formula_and_equal_inputs_tie_exactly(spark, sample_f
         assert own.score.groupby([bags.values, expected.item_id.values]).nunique().max() == 1
 
 
+def test_side_data_gains_are_differences_of_pairwise_areas(spark, odd_folder):
+    test = examples_of(odd_folder, "test")
+    scores = {model: PlainRanker.load(odd_folder, model).scores(test) for model in COMPARED_MODELS}
+    result = ranking.side_data_gain(spark, odd_folder).fillna({"bin_lo": -1}).collect()
+    assert sum(row.examples for row in result) == len(test)
+    for row in result:
+        own = test.history_size.between(row.bin_lo, row.bin_hi, inclusive="right")
+        clicks = test.click[own]
+        areas = {model: pairwise_auc(clicks, scores[model][own].round(12)) for model in scores}
+        assert row.auc_subcategories == pytest.approx(areas["subcategories"])
+        assert row.gain_parallel == pytest.approx(areas["parallel"] - areas["stacked"])
+
+
 def test_pooled_inputs_are_plain_means(spark, odd_folder, either_scale):
     pooled = in_key_order(features.pool_embeddings(spark, odd_folder))
     blocks = ("history_vector", "item_vector", "subcategory_vector")

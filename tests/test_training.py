@@ -71,9 +71,18 @@ def test_side_data_ranks_for_users_without_history(planted):
     assert (progress.tp + progress.fn).tolist() == pytest.approx([9000] * 3)
 
 
+def test_the_number_of_merges_and_the_size_of_a_shard_stay_bounded():
+    schedule = Schedule()
+    assert schedule.divide(1) == (1, 1)
+    assert schedule.divide(10**6) == (8, 10_000)
+    merges, shards = schedule.divide(10**8)
+    assert merges == 8
+    assert 10**8 * schedule.batch_size / (merges * shards) <= 500_000
+
+
 def test_training_depends_neither_on_layout_nor_on_broadcasting(planted, configure):
-    in_three_merges = Schedule(epochs=1, batch_size=128, local_steps=2)
-    assert in_three_merges.divide(18_000 // 128 + 1) == (3, 24)
+    in_three_merges = Schedule(epochs=1, batch_size=256, local_steps=2)
+    assert in_three_merges.divide(18_000 // 256 + 1) == (3, 12)
     broadcast, progress = train(planted, "topics", in_three_merges)
     assert rows(progress, "epoch", "examples") == [(1, 18_000)]
     configure(AS_IF_LARGE)
@@ -100,6 +109,13 @@ def test_training_on_odd_rows_scores_every_test_example(spark, odd_folder, query
     assert scored.score.nunique() > 1
 
 
+def test_training_progress_covers_every_example_in_each_epoch(spark, sample_folder):
+    progress = ranking.ranker_training_progress(spark, sample_folder).orderBy("epoch").toPandas()
+    assert progress.examples.tolist() == [len(examples_of(sample_folder, "train"))] * 3
+    assert (progress.tp + progress.fn).tolist() == pytest.approx(progress.examples / 2)
+    assert progress.pr_auc[2] > progress.pr_auc[0]
+
+
 def test_a_saved_forest_finds_the_signal_without_seeing_test_clicks(spark, planted, tmp_path):
     vocabularies, train_slates, test_slates = planted
     SparseForest.fit(train_slates, SparseEncoder(vocabularies, ALL_BLOCKS)).save(str(tmp_path))
