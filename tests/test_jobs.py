@@ -17,6 +17,7 @@ from coldslate.plans import inputs, ranking
 from coldslate.plans.examples_sql import DAILY_EXAMPLE_COUNTS
 from coldslate.plans.exploration_sql import DATASET_REPORT
 from coldslate.ranking.settings import COMPARED_MODELS
+from coldslate.runtime import run_each
 from coldslate.sources.store import MARKER
 from tests.support.brute_force import PlainRanker, examples_of, pairwise_auc
 from tests.support.compare import assert_same_rows, rows, run_sql
@@ -135,16 +136,13 @@ def test_inputs_are_checked_before_anything_is_written(spark, odd_folder, tmp_pa
     assert not (tmp_path / "output").exists()
 
 
-@pytest.mark.parametrize(
-    "query",
-    [ranking.raw_logs_to_ranker_report, ranking.train_and_evaluate_rankers],
-    ids=lambda query: query.__name__,
-)
-def test_reports_on_odd_rows_and_an_empty_user_sample(spark, odd_folder, query):
-    overall = query(spark, odd_folder).where("bin = -1 AND auc BETWEEN 0 AND 1")
+def test_reports_on_odd_rows_and_an_empty_user_sample(spark, odd_folder):
     size = len(examples_of(odd_folder, "test"))
     expected = [(model, size, 0, None) for model in sorted(COMPARED_MODELS)]
-    assert rows(overall, "model", "examples", "users", "novelty") == expected
+    queries = [ranking.raw_logs_to_ranker_report, ranking.train_and_evaluate_rankers]
+    for report in run_each(spark, lambda query: query(spark, odd_folder), queries):
+        overall = report.where("bin = -1 AND auc BETWEEN 0 AND 1")
+        assert rows(overall, "model", "examples", "users", "novelty") == expected
 
 
 def test_the_command_line_leads_from_text_files_to_a_trained_ranker(spark, odd_folder, tmp_path):

@@ -18,7 +18,7 @@ from coldslate.ranking.forest import SparseForest
 from coldslate.ranking.scoring import score_slates
 from coldslate.ranking.settings import RankerSettings
 from coldslate.ranking.training import Schedule, new_ranker, train_ranker
-from coldslate.runtime import checkpoint
+from coldslate.runtime import checkpoint, run_each
 from coldslate.schemas import ITEM_VECTORS
 from tests.conftest import AS_IF_LARGE
 from tests.support import planted_log
@@ -54,9 +54,9 @@ def train(planted, name: str, schedule: Schedule, partitions: int = 4):
     return train_ranker(new_ranker(name, MODELS[name], vocabularies), examples, schedule)
 
 
-def test_side_data_ranks_for_users_without_history(planted):
+def test_side_data_ranks_for_users_without_history(spark, planted):
     schedule = Schedule(batch_size=256, local_steps=24)
-    trained = [train(planted, name, schedule) for name in MODELS]
+    trained = run_each(spark, lambda name: train(planted, name, schedule), MODELS)
     scored = score_slates(planted[2], [ranker for ranker, _ in trained]).toPandas()
     cold, warm = scored[scored.history_size == 0], scored[scored.history_size > 0]
     assert pairwise_auc(warm.click, warm.pred_plain) > 0.8
@@ -90,23 +90,20 @@ def test_training_depends_neither_on_layout_nor_on_broadcasting(planted, configu
     assert_same_rows(distributed.weights, broadcast.weights)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
+def test_training_on_odd_rows_scores_every_test_example(spark, odd_folder):
+    queries = [
         ranking.train_stacked_ranker,
         ranking.train_subcategory_ranker,
         ranking.train_parallel_ranker,
         ranking.train_sparse_forest,
-    ],
-    ids=lambda query: query.__name__,
-)
-def test_training_on_odd_rows_scores_every_test_example(spark, odd_folder, query):
+    ]
     columns = ["slate_id", "pos", "item_id", "click"]
-    scored = query(spark, odd_folder).toPandas().sort_values(columns)
-    expected = examples_of(odd_folder, "test")
-    assert scored[columns].values.tolist() == expected[columns].values.tolist()
-    assert scored.score.between(0, 1).all()
-    assert scored.score.nunique() > 1
+    expected = examples_of(odd_folder, "test")[columns].values.tolist()
+    results = run_each(spark, lambda query: query(spark, odd_folder).toPandas(), queries)
+    for query, scored in zip(queries, results):
+        assert sorted(scored[columns].values.tolist()) == expected, query.__name__
+        assert scored.score.between(0, 1).all(), query.__name__
+        assert scored.score.nunique() > 1, query.__name__
 
 
 def test_training_progress_covers_every_example_in_each_epoch(spark, sample_folder):
