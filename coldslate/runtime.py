@@ -72,8 +72,10 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     if size >= BYTES_PER_CORE * cores:
         return rows
+    # After a single partition Spark would plan no further shuffle and do the rest in one task.
+    tasks = max(2, min(cores, size // MIN_TASK_BYTES))
     # With the keys named once, Spark would take a preceding shuffle on them as good enough.
-    return rows.repartition(min(cores, size // MIN_TASK_BYTES + 1), *keys, *keys)
+    return rows.repartition(tasks, *keys, *keys)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
