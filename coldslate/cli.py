@@ -14,6 +14,7 @@ from coldslate.jobs.examples import DailyExamples
 from coldslate.jobs.explore import explore_dataset
 from coldslate.jobs.prepare import RawLogs, prepare_dataset
 from coldslate.jobs.workspace import Workspace
+from coldslate.operators.sampling import SampleFractions
 from coldslate.ranking.settings import COMPARED_MODELS, PRESETS
 from coldslate.ranking.training import Schedule
 from coldslate.schemas import ITEM_VECTORS
@@ -56,7 +57,8 @@ def _represent(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
 def _train(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Train rankers on the published dataset and its user vectors, and compare them."""
     schedule = Schedule(epochs=options.epochs, seed=options.seed)
-    return train_on_workspace(workspace, options.category, schedule, options.models)
+    fractions = SampleFractions(*options.sample)
+    return train_on_workspace(workspace, options.category, schedule, options.models, fractions)
 
 
 def _evaluate(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
@@ -69,6 +71,7 @@ def _evaluate(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
         options.seed,
         workspace.overwrite,
         options.models,
+        SampleFractions(*options.sample),
     )
 
 
@@ -107,6 +110,14 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--max-days", type=int, help="stop after this many days")
     for own in (train, evaluate):
         own.add_argument("--models", nargs="+", choices=PRESETS, default=COMPARED_MODELS)
+        own.add_argument(
+            "--sample",
+            nargs=2,
+            type=float,
+            default=SampleFractions(),
+            metavar=("USERS", "ITEMS"),
+            help="the fractions of users and of items that novelty is measured on",
+        )
     for own in (evaluate, backfill):
         own.add_argument("--tables", required=True, metavar="FOLDER", help="the input tables")
     return parser

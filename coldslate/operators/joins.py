@@ -13,7 +13,7 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
 # The parts into which the rows of each key are cut when the table cannot be broadcast. A log has
 # hundreds of tokens per catalogue row, so as many copies of the catalogue add little to a shuffle.
-SALTS = 16
+SALTS = 32
 
 # What a row costs in a hash table besides its values.
 ROW_OVERHEAD_BYTES = 48

@@ -84,6 +84,7 @@ class Ranker:
         for tensor, width in widths.collect():
             if expected.get(tensor) != width:
                 raise ValueError(f"{tensor} of ranker {self.name} must not be {width} wide")
+        # Collecting the dense tensors is what checks them.
         _ = self.dense
         return self
 

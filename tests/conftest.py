@@ -30,7 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # A zone with daylight saving, which must not affect zoneless times.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, as it does when its executor is lost.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -152,7 +152,7 @@ def test_the_command_line_leads_from_text_files_to_a_trained_ranker(spark, odd_f
     cli.main(["prepare", folder, *options])
     cli.main(["explore", folder])
     cli.main(["represent", folder, "--vectors", f"{odd_folder}/pretrained_vectors.parquet"])
-    cli.main(["train", folder, "--epochs", "2", "--models", "low_rank"])
+    cli.main(["train", folder, "--epochs", "2", "--models", "low_rank", "--sample", "1", "0.5"])
 
     workspace = Workspace(spark, folder)
     assert_same_rows(workspace.table("dataset_report").read(), run_sql(DATASET_REPORT, odd_folder))
@@ -162,3 +162,6 @@ def test_the_command_line_leads_from_text_files_to_a_trained_ranker(spark, odd_f
     assert rows(workspace.table("training_progress_low_rank").read(), "epoch") == [(1,), (2,)]
     assert workspace.models().load("low_rank").settings.cross_rank == 8
     assert workspace.table("test_scores").read().count() == len(examples_of(odd_folder, "test"))
+    users, items = workspace.sampled_users().read(), workspace.sampled_items().read()
+    assert workspace.candidates().read().count() == users.count() * items.count() > 0
+    assert rows(workspace.table("report_overall").read(), "users") == [(users.count(),)]
