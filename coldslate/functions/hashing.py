@@ -17,6 +17,11 @@ def random_bucket(buckets: int | Column, seed: int, *keys: Column | str) -> Colu
     return F.pmod(random_order(seed, *keys), F.lit(buckets)).cast("int")
 
 
+def random_share(seed: int, *keys: Column | str) -> Column:
+    """An evenly drawn fraction, from 0 and below 1."""
+    return F.shiftrightunsigned(random_order(seed, *keys), 11) / float(2**53)
+
+
 def random_vector(width: int, limit: float, seed: int, *keys: Column | str) -> Column:
     """``width`` 32-bit values drawn evenly between ``-limit`` and ``limit``."""
     return F.transform(

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldslate.functions.hashing import random_bucket
-from coldslate.runtime import estimated_bytes
+from coldslate.runtime import checkpoint, estimated_bytes
 
 BROADCAST_SETTING = "spark.coldslate.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
-# The parts into which the rows of each key are cut when the table cannot be broadcast. A log has
-# hundreds of tokens per catalogue row, so as many copies of the catalogue add little to a shuffle.
-SALTS = 32
+# A key with more rows than this is cut into parts of about this many.
+SALT_SETTING = "spark.coldslate.rowsPerSalt"
+DEFAULT_ROWS_PER_SALT = 250_000
+
+# The hottest keys are broadcast. Any further key holds less than one in so many of the rows.
+MAX_HOT_KEYS = 65_536
 
 # What a row costs in a hash table besides its values.
 ROW_OVERHEAD_BYTES = 48
@@ -33,14 +36,44 @@ def join_table(
 ) -> DataFrame:
     """An inner, left or semi join that broadcasts a small ``table`` and salts a large one.
 
-    Salting cuts each key's rows by the column ``salt_by``; adaptive execution cuts further what is
-    still too large. Select only the needed columns of the table, since all of them are measured.
+    Select only the needed columns of the table, since all of them are measured.
     """
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.withColumn("salt", random_bucket(SALTS, 0, salt_by))
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+    return salted_join(rows, table, on, how, salt_by)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, salt_by: str
+) -> DataFrame:
+    """Count the rows of each key, reduce ``table`` to the keys in use, and split the hot ones."""
+    uses = checkpoint(rows.groupBy(*on).agg(F.count("*").alias("key_uses")))
+    return _join_in_parts(rows, table.join(uses, list(on), "left_semi"), uses, on, how, salt_by)
+
+
+def join_totals(
+    rows: DataFrame, totals: DataFrame, on: Sequence[str], count: str, salt_by: str
+) -> DataFrame:
+    """Join rows to aggregates of their own groups, of which the column ``count`` is the size."""
+    uses = totals.select(*on, F.col(count).alias("key_uses"))
+    return _join_in_parts(rows, totals, uses, on, "inner", salt_by)
+
+
+def _join_in_parts(
+    rows: DataFrame, table: DataFrame, uses: DataFrame, on: Sequence[str], how: str, salt_by: str
+) -> DataFrame:
+    """Cut each hot key's rows by the column ``salt_by``, and copy its table row to every part."""
+    part_rows = int(rows.sparkSession.conf.get(SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    hot = uses.where(F.col("key_uses") > part_rows)
+    if hot.isEmpty():
+        return rows.join(table, list(on), how)
+    hot = hot.orderBy(F.desc("key_uses"), *on).limit(MAX_HOT_KEYS)
+    hot = F.broadcast(hot.select(*on, F.ceil(F.col("key_uses") / part_rows).alias("salts")))
+    salts = F.coalesce("salts", F.lit(1)).cast("int")
+    salted = rows.join(hot, list(on), "left").withColumn("salt", random_bucket(salts, 0, salt_by))
+    copies = table.join(hot, list(on), "left")
+    copies = copies.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("salts").join(copies.drop("salts"), [*on, "salt"], how).drop("salt")
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

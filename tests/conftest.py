@@ -6,13 +6,14 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from coldslate.operators.joins import BROADCAST_SETTING
+from coldslate.operators.joins import BROADCAST_SETTING, SALT_SETTING
 from coldslate.session import build_session
 from tests.support.odd_tables import write_odd_tables
 
 # Settings under which small inputs take the paths that very large ones do.
 AS_IF_LARGE = {
     BROADCAST_SETTING: "-1",
+    SALT_SETTING: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
@@ -68,7 +69,18 @@ def either_scale(request: pytest.FixtureRequest) -> None:
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_folder() -> str:
+    return _data_folder("sf0.1")
+
+
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
