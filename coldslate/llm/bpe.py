@@ -6,16 +6,18 @@ are stored packed, as little-endian unsigned 32-bit integers, which is how train
 
 import base64
 import os
+import re
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldslate.llm.arrays import from_bytes, offsets_of, to_bytes
+from coldslate.llm.arrays import from_bytes, to_bytes
 from coldslate.llm.frames import Kernel, map_values, whole_text, with_fields
 from coldslate.llm.prefix_encoder import Memo, PrefixEncoder
 
@@ -24,6 +26,11 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that the rank files were made with. No token crosses from one match to the next.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same for ASCII text, in which every other character has a stand-in of its class.
+ASCII_PIECES = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?\d+| ?[^\sA-Za-z\d]+|\s+(?!\S)|\s+", re.ASCII
+)
+
 # The bytes with which a white-space character can begin in UTF-8.
 SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
@@ -121,25 +128,32 @@ def _word_borders(data: np.ndarray) -> np.ndarray:
     return spaces[visible[data[spaces + 1]]]
 
 
+def _stand_in(code_point: int) -> str:
+    """The class comes from Arrow's Unicode tables, which are of the same version as tiktoken's.
+    Those of Python's regular expression engines differ from them in thousands of rare letters."""
+    character = chr(code_point)
+    if character.isascii():
+        return character
+    classes = {"a": pc.utf8_is_alpha, "0": pc.utf8_is_numeric, "\t": pc.utf8_is_space}
+    return next((name for name, holds in classes.items() if holds(character).as_py()), "!")
+
+
 class _Codec:
     """What a task needs to encode and decode slices of a column."""
 
     def __init__(self, tokens: Sequence[bytes]):
         self._encoder = PrefixEncoder(tokens)
         self._spellings = pa.array(tokens, pa.binary())
-        self._split = regex.compile(PIECES).findall
+        self._stand_ins = Memo(_stand_in)
         self._known_words = Memo(self._encode_word)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = to_bytes(texts)
         is_border = np.zeros(len(data) + 1, bool)
         is_border[offsets] = is_border[_word_borders(data)] = True
-        borders, known = np.flatnonzero(is_border), self._known_words
+        borders = np.flatnonzero(is_border)
         words = from_bytes(data, np.diff(borders)).dictionary_encode()
-        encoded = [
-            known[word] if len(word) <= LONGEST_CACHED_WORD else self._encode_word(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
+        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
         ids, word_offsets = to_bytes(pa.array(encoded, pa.binary()).take(words.indices))
         return from_bytes(ids, np.diff(word_offsets[np.searchsorted(borders, offsets)]))
 
@@ -157,8 +171,15 @@ class _Codec:
         middle = self._encode_word(before[head:] + insert + after[:tail])
         return before + insert + after, ids[: kept[0]] + middle + ids[kept[1] :]
 
+    def _look_up(self, words: Iterable[bytes]) -> list[bytes]:
+        known, encode = self._known_words, self._encode_word
+        return [known[word] if len(word) <= LONGEST_CACHED_WORD else encode(word) for word in words]
+
     def _encode_word(self, word: bytes) -> bytes:
-        ids = []
-        for piece in self._split(word.decode()):
-            ids += self._encoder.encode(piece.encode())
-        return struct.pack(f"<{len(ids)}I", *ids)
+        text = word.decode()
+        pieces = ASCII_PIECES.findall(text if text.isascii() else text.translate(self._stand_ins))
+        if len(pieces) == 1:
+            ids = self._encoder.encode(word)
+            return struct.pack(f"<{len(ids)}I", *ids)
+        borders = pairwise(accumulate(map(len, pieces), initial=0))
+        return b"".join(self._look_up(text[start:end].encode() for start, end in borders))

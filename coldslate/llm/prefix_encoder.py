@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from math import inf
 
 # Entries that a memo holds before it starts afresh.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 600_000
 
 
 class Memo(dict):
