@@ -42,22 +42,25 @@ class BayesianJaccard:
     """The Jaccard similarity of sets of ``width`` consecutive words, in lower case.
 
     A text of fewer words has one n-gram, made of them all. N-grams are told apart by 64-bit hashes.
-    A pair right at ``threshold`` shares no band with a chance of at most ``tolerance``, and more
-    similar pairs far less often.
+    A pair right at ``threshold`` shares no band with a chance of at most ``miss_chance``, and more
+    similar pairs far less often. A candidate goes when its posterior falls below ``tolerance``.
     """
 
     def __init__(
         self,
         threshold: float = 0.8,
         width: int = 5,
-        tolerance: float = 1e-5,
+        tolerance: float = 1e-9,
+        miss_chance: float = 1e-6,
         band_values: int = 5,
         seed: int = 42,
     ):
-        if not (0 < threshold < 1 and 0 < tolerance < 1 and width > 0 and band_values > 0):
-            raise ValueError("threshold and tolerance lie between 0 and 1; sizes are positive")
+        if not all(0 < share < 1 for share in (threshold, tolerance, miss_chance)):
+            raise ValueError("threshold, tolerance and miss_chance must lie between 0 and 1")
+        if min(width, band_values) < 1:
+            raise ValueError("width and band_values must be positive")
         self.threshold, self.width = threshold, width
-        self.bands = math.ceil(math.log(tolerance) / math.log1p(-(threshold**band_values)))
+        self.bands = math.ceil(math.log(miss_chance) / math.log1p(-(threshold**band_values)))
         self.band_bytes = band_values * VALUE.itemsize
         count = self.bands * band_values
         self.factors = np.random.default_rng(seed).integers(2**32, size=count, dtype=np.uint32) | 1
@@ -158,9 +161,9 @@ def jaccard_join(
 def near_duplicate_classes(
     docs: DataFrame, measure: BayesianJaccard | None = None, **options: int
 ) -> DataFrame:
-    """One row per document of :func:`jaccard_join`: ``class_id``, ``n_links`` and ``kept``."""
+    """One row per document of :func:`jaccard_join`: ``n_links``, ``class_id`` and ``kept``."""
     classes = jaccard_join(docs, measure, **options).classes()
-    return classes.select(F.col("id").alias("doc_id"), "class_id", "n_links", "kept")
+    return classes.withColumnRenamed("id", "doc_id")
 
 
 def drop_near_duplicates(
