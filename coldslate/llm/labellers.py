@@ -11,7 +11,8 @@ from coldslate.llm.arrays import heads, scramble, stretches
 from coldslate.llm.logistic import sigmoid
 from coldslate.llm.words import Words, gram_hashes
 
-BAD, GOOD, ABSTAIN = 0, 1, 2
+# An abstention can be evidence. That a text is too short for a labeller to look at is none.
+BAD, GOOD, ABSTAIN, TOO_SHORT = range(4)
 
 # What a word can look like, in any script that separates words. Each trait is a bit of its shape.
 TRAITS = {
@@ -65,7 +66,7 @@ class Labeller:
         for verdict, limits in ((GOOD, self.good), (BAD, self.bad)):
             if limits:
                 votes[(limits[0] <= values) & (values <= limits[1])] = verdict
-        votes[evidence.words.counts < self.min_words] = ABSTAIN
+        votes[evidence.words.counts < self.min_words] = TOO_SHORT
         return votes
 
 
@@ -117,7 +118,7 @@ class LabelModel:
         It starts from a vote in which objections count double. A few imagined texts, on which
         labellers are mostly right, settle which class is the good one and carry tiny corpora.
         """
-        cast = np.eye(3)[votes]
+        cast = np.eye(4, 3)[votes]
         imagined = np.array([[2.0, 0.5, 1.5], [0.05, 2.45, 1.5]])
         good = sigmoid(cast[:, :, GOOD].sum(axis=1) - 2 * cast[:, :, BAD].sum(axis=1))
         for _ in range(steps):
@@ -132,7 +133,7 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that each text is good."""
-        evidence = np.log(self.chances[:, GOOD] / self.chances[:, BAD])
+        evidence = np.pad(np.log(self.chances[:, GOOD] / self.chances[:, BAD]), [(0, 0), (0, 1)])
         prior = np.log(self.good_share / (1 - self.good_share))
         return sigmoid(prior + evidence[np.arange(len(evidence)), votes].sum(axis=1))
 

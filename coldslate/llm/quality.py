@@ -21,8 +21,8 @@ from coldslate.llm.labellers import LABELLERS, Evidence, Labeller, LabelModel, c
 from coldslate.llm.logistic import fit_logistic, sigmoid
 from coldslate.llm.words import gram_hashes
 
-# The label model is fitted on the distinct rows of votes, of which there are at most 3**12.
-MAX_LABELLERS = 12
+# The label model is fitted on the distinct rows of votes, of which there are at most 4**10.
+MAX_LABELLERS = 10
 
 # Words and shapes are hashed into separate ranges, so that words can be trusted less: a text is
 # not bad for being in a language that the sample lacked.
