@@ -12,6 +12,7 @@ from coldslate.llm.quality import classify_quality, fit_quality_model
 from coldslate.llm.sharding import shuffle_into_shards
 from coldslate.llm.suffixes import remove_repeats
 from coldslate.llm.toxicity import fit_toxicity_model, score_toxicity
+from coldslate.operators.joins import join_table
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,7 +47,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    scored = score_toxicity(docs, fit_toxicity_model(docs.join(labels, "doc_id")))
+    model = fit_toxicity_model(join_table(docs, labels, ["doc_id"], salt_by="doc_id"))
+    scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -58,7 +58,7 @@ SEPARATORS = b",.;:?()[]{}</\\|=_~-"
 LONGEST_TERM = 40
 
 # The scorer's weights without any labels: the bias, then one for each column of `Detector.features`.
-PRIOR_WEIGHTS = (-3.0, 3.5, 1.5, -0.3)
+PRIOR_WEIGHTS = (-3.5, 3.0, 2.0)
 
 
 @dataclass(frozen=True)
@@ -146,7 +146,7 @@ class Detector:
         self._model, self._match = model, LexiconAutomaton(model.terms).match
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the logarithms of: all weighted hits, those of its worst window, its words."""
+        """Per text, the logarithms of all its weighted hits and of those in its worst window."""
         words, bare = split_words(texts)
         strengths = np.zeros(len(bare))
         for code, word in enumerate(bare.to_numpy(zero_copy_only=False)):
@@ -165,7 +165,7 @@ class Detector:
         worst = np.zeros(len(texts))
         np.maximum.at(worst, owners, nearby)
         totals = np.bincount(owners, amounts, len(texts))
-        return np.log1p(np.column_stack([totals, worst, words.counts]))
+        return np.log1p(np.column_stack([totals, worst]))
 
     def listed_features(self, texts: pa.Array) -> pa.Array:
         return from_matrix(self.features(texts))
