@@ -30,6 +30,9 @@ from coldslate.runtime import checkpoint, task_count
 
 BLOCK_ROWS = 4096
 
+# Beyond this many shards, a task takes several in turn.
+MAX_SHARD_TASKS = 100_000
+
 
 class Lookup(NamedTuple):
     """A table of unique ``token`` and ``vector``, and the array of tokens that a row needs."""
@@ -101,14 +104,15 @@ def add_with_vectors(
 def apply_to_shards(
     rows: DataFrame, shards: int, lookups: Mapping[str, Lookup], kernel: Kernel, schema: StructType
 ) -> DataFrame:
-    """Apply ``kernel`` once to all rows of each ``shard``, numbered from 0, in a task of its own.
+    """Apply ``kernel`` once to all rows of each ``shard``, numbered from 0.
 
     The caller chooses enough shards that one fits in memory.
     """
     runner, shared = _Runner.of(lookups, kernel, schema), _broadcast_if_small(lookups)
+    tasks = min(shards, MAX_SHARD_TASKS)
     if shared is None:
-        return _cogroup(rows, ["shard"], shards, lookups, runner)
-    grouped = rows.repartitionById(shards, "shard").groupBy("shard")
+        return _cogroup(rows, ["shard"], tasks, lookups, runner)
+    grouped = rows.repartitionById(tasks, "shard").groupBy("shard")
     return grouped.applyInArrow(lambda shard: runner.run(shard, runner.split(shared.value)), schema)
 
 
@@ -145,7 +149,7 @@ def _total_size(lookups: Collection[Lookup]) -> int:
     if all(lookup.size is not None for lookup in lookups):
         return sum(lookup.size for lookup in lookups)
     sizes = [
-        lookup.table.selectExpr(f"octet_length(token) + {32 + 8 * lookup.width} AS size")
+        lookup.table.selectExpr(f"octet_length(string(token)) + {32 + 8 * lookup.width} AS size")
         for lookup in lookups
     ]
     return reduce(DataFrame.union, sizes).selectExpr("coalesce(sum(size), 0)").first()[0]

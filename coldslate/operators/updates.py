@@ -6,11 +6,13 @@ sorts them by key, and they stream through the sum, so no key has to fit in memo
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +20,9 @@ from coldslate.functions.batches import list_sizes, to_lists
 
 Batches = Iterator[pa.RecordBatch]
 
+# The changes of more shards than this are summed in groups first.
+DIRECT_SHARDS = 256
+
 
 def sum_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per non-null key with the sum of every other column, arrays element by element."""
@@ -26,7 +31,7 @@ def sum_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def apply_changes(
-    state: DataFrame, changes: DataFrame, keys: Sequence[str], saturation: float
+    state: DataFrame, changes: DataFrame, keys: Sequence[str], saturation: float, shards: int = 1
 ) -> DataFrame:
     """Add to ``state`` the changes that shards made to their own copies of its rows.
 
@@ -35,12 +40,15 @@ def apply_changes(
     are small steps that add up, as they would on one machine. Changes to a busy row each go most
     of the way and are averaged, as are those whose ``uses`` is null. Plain averaging would
     starve the long tail as shards are added, and plain adding would overshoot on popular rows.
+
+    With many ``shards`` the sum takes two levels, so that a row which all of them changed does not
+    bring one change from each to a single task.
     """
     columns = state.columns
 
     def take_share(totals: pa.RecordBatch) -> pa.RecordBatch:
-        uses, shards = np.asarray(totals["uses"]), np.asarray(totals["shards"])
-        share = np.where(uses > 0, (uses / shards + saturation) / (uses + saturation), 1 / shards)
+        uses, parts = np.asarray(totals["uses"]), np.asarray(totals["shards"])
+        share = np.where(uses > 0, (uses / parts + saturation) / (uses + saturation), 1 / parts)
         scaled = [totals[name] if name in keys else _scale(totals[name], share) for name in columns]
         return pa.record_batch(scaled, columns)
 
@@ -48,7 +56,11 @@ def apply_changes(
         return _sum_sorted(keys, map(take_share, _sum_sorted([*keys, "is_change"], batches)))
 
     old = state.selectExpr(*columns, "false AS is_change", "0D AS uses", "1D AS shards")
-    rows = old.union(changes.selectExpr(*columns, "true", "uses", "1D"))
+    new = changes.selectExpr(*columns, "uses", "1D AS shards")
+    if shards > DIRECT_SHARDS:
+        grouped = new.withColumn("group", F.spark_partition_id() % isqrt(shards))
+        new = sum_by_key(grouped, [*keys, "group"])
+    rows = old.union(new.selectExpr(*columns, "true", "uses", "shards"))
     in_order = rows.repartition(*keys).sortWithinPartitions(*keys, "is_change")
     return _map_in_doubles(in_order, merge, rows.select(columns).schema)
 

@@ -81,12 +81,13 @@ def test_vectors_of_any_width_are_summed_across_batches(spark, as_if_large):
     assert rows(summed) == [("hot", [400, 79_800], 400), ("wide", [2, 4, 6], 0)]
 
 
-def test_changes_add_up_for_rare_rows_and_average_for_busy_ones(spark, as_if_large):
+@pytest.mark.parametrize("shards", [150, 1000], ids=["one level", "two levels"])
+def test_changes_add_up_for_rare_rows_and_average_for_busy_ones(spark, as_if_large, shards):
     uses = {"rare": 1e-6, "busy": 1e12, "dense": None}
     state = frame(spark, [(key, [10]) for key in [*uses, "idle"]], "key string, v array<float>")
     changes = [(key, [2], count) for key, count in uses.items()] * 150
     schema = "key string, v array<float>, uses double"
-    merged = updates.apply_changes(state, frame(spark, changes, schema), ["key"], saturation=100)
+    merged = updates.apply_changes(state, frame(spark, changes, schema), ["key"], 100, shards)
     values = {key: value for key, (value,) in rows(merged)}
     assert values == pytest.approx({"rare": 310, "busy": 12, "dense": 12, "idle": 10}, rel=1e-4)
 
