@@ -1,36 +1,42 @@
 """Nearest neighbours by cosine, through an inverted-file index that checks its own recall.
 
 Items are clustered into about ``sqrt(n)`` cells, and each query searches the cells nearest to it.
-How many it needs is measured: a few queries are answered exactly, and the search is widened until
-it finds the wanted share of their true neighbours, up to all cells.
+How many it needs is measured: a few items are answered exactly, and the search is widened until it
+finds the wanted share of their true neighbours. The method is the same at every size.
 """
 
+import json
+import logging
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldslate.defaults import SEED
-from coldslate.functions.batches import to_matrix
-from coldslate.functions.hashing import random_bucket
+from coldslate.functions.batches import from_matrix, list_sizes, to_matrix
+from coldslate.functions.hashing import random_bucket, random_share
 from coldslate.functions.vectors import is_non_zero, unit
 from coldslate.operators.centres import MAX_CENTRES, centre_order, with_nearest_centres
 from coldslate.operators.frames import stack
 from coldslate.operators.ordering import top_k
 from coldslate.operators.sampling import draw_rows
+from coldslate.operators.updates import sum_by_key
 from coldslate.runtime import checkpoint, spread
+from coldslate.sources.files import Files
+
+log = logging.getLogger(__name__)
 
 # A task compares about this many queries with as many items at a time.
 TILE_ROWS = 1024
 
 AUDITED_QUERIES = 256
 TRAINING_ITEMS_PER_CELL = 64
+CLUSTERING_STEPS = 3
 
 # Cosines are compared at this many decimals, so that equal vectors tie exactly.
 DECIMALS = 12
@@ -38,57 +44,100 @@ DECIMALS = 12
 PAIR_SCHEMA = "item_id string, neighbour_id string, cosine double, cell int"
 
 
-def nearest_neighbours(
-    items: DataFrame,
-    k: int = 15,
-    queries: DataFrame | None = None,
-    recall: float = 0.98,
-    exact_below: int = 10_000,
-    seed: int = SEED,
-) -> DataFrame:
-    """``item_id, rank, neighbour_id, cosine`` and the neighbour's ``cell``, ``k`` rows per query.
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """The ``items`` by ``cell``, the cells that a query ``probes``, and the audited ``recall``.
 
-    Both frames have ``item_id`` and ``embedding``; the queries default to the items. Zero vectors
-    take no part, and an item is not its own neighbour. Fewer than ``exact_below`` items need no
-    index and are searched exactly.
+    Items and queries have ``item_id`` and ``embedding``. Zero vectors take no part.
     """
-    queries = _with_direction(items if queries is None else queries)
-    # Ties go to the lowest id, so only the first copies of a vector can be anyone's neighbour.
-    hashed = _with_direction(items).withColumn("digest", F.xxhash64("embedding"))
-    items = checkpoint(top_k(hashed, ["digest"], ["item_id"], k + 1).drop("digest", "rank"))
-    item_count = items.count()
-    if item_count < max(exact_below, 4):
-        return _search_cells(*(rows.withColumn("cell", F.lit(0)) for rows in (queries, items)), k)
-    centres = _fit_centres(items, item_count, seed)
-    items = _place_in_cells(items, centres, 1)
-    probes = _probes_needed(queries, items, centres, k, recall, seed)
-    return _search_cells(_place_in_cells(queries, centres, probes), items, k)
+
+    items: DataFrame
+    centres: np.ndarray
+    k: int
+    probes: int
+    recall: float
+
+    @classmethod
+    def fit(
+        cls, items: DataFrame, k: int = 15, recall: float = 0.98, seed: int = SEED
+    ) -> "NeighbourIndex":
+        # Ties go to the lowest id, so only the first copies of a vector can be anyone's neighbour.
+        items = top_k(_with_direction(items), ["embedding"], ["item_id"], k + 1).drop("rank")
+        items = checkpoint(items)
+        centres = _fit_centres(items, seed)
+        items = _place_in_cells(items, centres, 1)
+
+        places = _audit(items, centres, k, seed)
+        # So many cells hold k other items, whichever of them are empty.
+        enough = k + 1 + len(centres) - items.select("cell").distinct().count()
+        wanted = int(np.quantile(places, recall, method="higher")) + 1
+        probes = min(max(enough, wanted), len(centres))
+        index = cls(items, centres, k, probes, float((places < probes).mean()))
+        log.info("%d of %d cells give a recall of %.3f", probes, len(centres), index.recall)
+        return index
+
+    def search(self, queries: DataFrame) -> DataFrame:
+        """``item_id, rank, neighbour_id, cosine`` and the neighbour's ``cell``, ``k`` per query.
+
+        An item is not its own neighbour, and no query affects another.
+        """
+        probing = _place_in_cells(_with_direction(queries), self.centres, self.probes)
+        return _search_cells(probing, self.items, self.k)
+
+    def write(self, folder: str) -> None:
+        spark = self.items.sparkSession
+        centres = {"cell": np.arange(len(self.centres)), "embedding": from_matrix(self.centres)}
+        spark.createDataFrame(pa.table(centres)).write.parquet(f"{folder}/centres")
+        self.items.write.parquet(f"{folder}/items")
+        settings = {"k": self.k, "probes": self.probes, "recall": self.recall}
+        Files(spark, folder).write_text(f"{folder}/settings.json", json.dumps(settings))
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "NeighbourIndex":
+        centres = _matrix(spark.read.parquet(f"{folder}/centres").toArrow().sort_by("cell"))
+        settings = json.loads(Files(spark, folder).read_text(f"{folder}/settings.json"))
+        return cls(spark.read.parquet(f"{folder}/items"), centres, **settings)
+
+
+def nearest_neighbours(
+    items: DataFrame, k: int = 15, recall: float = 0.98, seed: int = SEED
+) -> DataFrame:
+    """Index the items and search for all of them; ``audited_recall`` says how well that went."""
+    index = NeighbourIndex.fit(items, k, recall, seed)
+    return index.search(items).withColumn("audited_recall", F.lit(index.recall))
 
 
 def _with_direction(vectors: DataFrame) -> DataFrame:
     return vectors.select("item_id", "embedding").where(is_non_zero("embedding"))
 
 
-def _fit_centres(items: DataFrame, item_count: int, seed: int) -> np.ndarray:
-    """Cell centres of length 1, among which the nearest is also that of the highest cosine."""
+def _fit_centres(items: DataFrame, seed: int) -> np.ndarray:
+    """Spherical k-means. Among centres of length 1, the nearest has the highest cosine."""
+    item_count = items.count()
+    if not item_count:
+        return np.zeros((0, 0))
     cells = min(isqrt(item_count), MAX_CENTRES)
-    training = items.sample(min(1.0, cells * TRAINING_ITEMS_PER_CELL / item_count), seed)
-    features = spread(training).select(array_to_vector(unit("embedding")).alias("features"))
-    model = KMeans(k=cells, maxIter=5, initMode="random", seed=seed).fit(checkpoint(features))
-    centres = np.array(model.clusterCenters())
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    drawn = random_share(seed, "item_id") * item_count < cells * TRAINING_ITEMS_PER_CELL
+    training = checkpoint(items.where(drawn).withColumn("embedding", unit("embedding")))
+    centres = _unit_rows(draw_rows(training, "item_id", cells, seed).toArrow())
+    for _ in range(CLUSTERING_STEPS):
+        routed = with_nearest_centres(training, "embedding", centres)
+        sums = sum_by_key(routed.selectExpr("centres[0] AS cell", "embedding"), ["cell"])
+        # Rounding removes what the order of adding leaves in the last digits.
+        centres = _unit_rows(sums.toArrow().sort_by("cell")).round(6)
+    return centres
 
 
 def _place_in_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+    if not len(centres):
+        return vectors.withColumn("cell", F.lit(0)).where("false")
     routed = checkpoint(with_nearest_centres(spread(vectors), "embedding", centres, count))
     return routed.select("item_id", "embedding", F.explode("centres").alias("cell"))
 
 
-def _probes_needed(
-    queries: DataFrame, items: DataFrame, centres: np.ndarray, k: int, recall: float, seed: int
-) -> int:
-    """How many cells the audited queries must search to find ``recall`` of their neighbours."""
-    audited = draw_rows(queries, "item_id", AUDITED_QUERIES, seed).toArrow()
+def _audit(items: DataFrame, centres: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """For each true neighbour of some random items, how many cells are probed before its own."""
+    audited = draw_rows(items, "item_id", AUDITED_QUERIES, seed + 1).toArrow()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,11 +145,10 @@ def _probes_needed(
 
     truth = _best_pairs(items.mapInArrow(search, PAIR_SCHEMA), k).toArrow()
     if not len(truth):
-        return 1
-    order = centre_order(to_matrix(audited["embedding"], centres.shape[1]), centres, len(centres))
+        return np.zeros(1)
+    order = centre_order(_matrix(audited), centres, len(centres))
     asked_by = np.asarray(pc.index_in(truth["item_id"], audited["item_id"]))
-    places = order.argsort(axis=1)[asked_by, np.asarray(truth["cell"])]
-    return int(np.quantile(places, recall, method="higher")) + 1
+    return order.argsort(axis=1)[asked_by, np.asarray(truth["cell"])]
 
 
 def _search_cells(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
@@ -154,6 +202,11 @@ def _closest(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     )
 
 
+def _matrix(vectors: pa.Table) -> np.ndarray:
+    width = list_sizes(vectors["embedding"]).max(initial=0)
+    return to_matrix(vectors["embedding"], width).astype(np.float64)
+
+
 def _unit_rows(vectors: pa.Table) -> np.ndarray:
-    matrix = np.float64(to_matrix(vectors["embedding"], len(vectors["embedding"][0])))
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix = _matrix(vectors)
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)

@@ -31,7 +31,7 @@ def with_nearest_centres(
     if len(centres) > MAX_CENTRES:
         raise ValueError(f"at most {MAX_CENTRES} centres can be broadcast")
     shared = rows.sparkSession.sparkContext.broadcast(centres)
-    step, width = DISTANCES_AT_ONCE // len(centres), centres.shape[1]
+    step, width = DISTANCES_AT_ONCE // max(len(centres), 1), centres.shape[1]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

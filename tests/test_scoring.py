@@ -135,23 +135,27 @@ def true_scores(sample_folder) -> pd.DataFrame:
     return score_all_pairs(sample_folder, "unnormalised", None, news_ids(sample_folder))
 
 
-def recommend_through_scouts(spark, folder: str, recall: float) -> pd.DataFrame:
-    users = first_row_per_user(inputs.prepared_slates(spark, folder, "test"))
-    items = main_catalogue(inputs.articles(spark, folder))
-    ranker = inputs.saved_ranker(spark, folder, "unnormalised")
-    lists = recommend.recommend_from_catalogue(users, items, ranker, recall=recall, exact_pairs=0)
-    return lists.toPandas()
-
-
-def test_shortlists_reach_the_recall_that_was_asked_for(spark, sample_folder, true_scores):
-    lists = recommend_through_scouts(spark, sample_folder, recall=0.95)
+def checked_recall(lists: pd.DataFrame, true_scores: pd.DataFrame) -> float:
+    """Assert that every user has 20 true scores, and return the share that are among the best."""
     lengths = lists.groupby("user_id").item_id.nunique()
     assert lengths.to_dict() == dict.fromkeys(true_scores.user_id, 20)
     compared = lists.merge(true_scores, on=["user_id", "item_id"], suffixes=("", "_true"))
     np.testing.assert_allclose(compared.score, compared.score_true, atol=1e-9)
-    assert 0.93 < (compared.rank_true <= 20).mean() < 1
+    return (compared.rank_true <= 20).mean()
+
+
+def test_the_catalogue_query_keeps_its_recall_through_shortlists(spark, sample_folder, true_scores):
+    lists = ranking.recommend_full_catalogue(spark, sample_folder).toPandas()
+    assert 0.93 < checked_recall(lists, true_scores) < 1
 
 
-def test_all_pairs_are_scored_if_shortlists_fail(spark, sample_folder, true_scores, monkeypatch):
-    monkeypatch.setattr(recommend, "FIRST_DEPTH", 20)
-    assert_best_lists(recommend_through_scouts(spark, sample_folder, recall=1), true_scores)
+def test_shortlists_widen_to_the_recall_asked_for(spark, sample_folder, true_scores, monkeypatch):
+    for name, value in (("FIRST_DEPTH", 20), ("SHORTLIST_FACTOR", 1), ("BLOCK_ITEMS", 32)):
+        monkeypatch.setattr(recommend, name, value)
+    users = first_row_per_user(inputs.prepared_slates(spark, sample_folder, "test"))
+    items = main_catalogue(inputs.articles(spark, sample_folder))
+    ranker = inputs.saved_ranker(spark, sample_folder, "unnormalised")
+    lists = recommend.recommend_from_catalogue(users, items, ranker, recall=1).toPandas()
+    assert checked_recall(lists, true_scores) > 0.995 and set(lists.audited_recall) == {1}
+    for nobody in ((users.limit(0), items), (users, items.limit(0))):
+        assert recommend.recommend_from_catalogue(*nobody, ranker).isEmpty()
