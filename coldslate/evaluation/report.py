@@ -4,12 +4,13 @@ A *scored* table has one row per example with ``history_size``, ``click`` and on
 per model.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldslate.evaluation.lists import list_metrics, novelty, perplexity
+from coldslate.evaluation.custom import ScoreMetric, score_metrics
+from coldslate.evaluation.lists import ListMetric, list_metrics, novelty, perplexity
 from coldslate.evaluation.scores import (
     classification_metrics,
     model_names,
@@ -33,7 +34,7 @@ def evaluation_report(
     A list takes the bin of its user's first scored row. Users without one count only overall,
     as do empty histories unless ``include_empty`` is set.
     """
-    binned, _ = _bin_scores(scored, "slate_id", "pos", "user_id")
+    binned, _ = bin_scores(scored, "slate_id", "pos", "user_id")
     lowest = EMPTY_HISTORY_BIN if include_empty else EMPTY_HISTORY_BIN + 1
     bins = F.expr(f"explode(IF(bin >= {lowest}, array({OVERALL_BIN}, bin), array({OVERALL_BIN})))")
     by = ["model", "bin"]
@@ -55,7 +56,7 @@ def side_by_side(
 def auc_by_history_bin(scored: DataFrame, baseline: str) -> DataFrame:
     """Every model's AUC per bin, bin 0 included, and its gain over the ``baseline`` model."""
     models = model_names(scored)
-    binned, bins = _bin_scores(scored)
+    binned, bins = bin_scores(scored)
     areas = side_by_side(roc_auc(unpivot_scores(binned), ["model", "bin"]), "auc", models)
     sizes = bins.describe(binned).groupBy("bin", "bin_lo", "bin_hi")
     gains = {
@@ -68,7 +69,7 @@ def auc_by_history_bin(scored: DataFrame, baseline: str) -> DataFrame:
 
 def score_metrics_by_history_bin(scored: DataFrame) -> DataFrame:
     """:func:`classification_metrics` per model and bin, bin 0 included."""
-    binned, _ = _bin_scores(scored)
+    binned, _ = bin_scores(scored)
     return classification_metrics(unpivot_scores(binned), ["model", "bin"])
 
 
@@ -80,6 +81,38 @@ def list_metrics_by_history_bin(scored: DataFrame, lists: DataFrame) -> DataFram
     return metrics.where("users > 0").drop("distinct_items")
 
 
+def metrics_by_bin(
+    binned: DataFrame,
+    lists: DataFrame,
+    of_scores: Mapping[str, ScoreMetric],
+    of_lists: Mapping[str, ListMetric],
+    titles: Mapping[str, str],
+    bin_column: str = "bin",
+) -> DataFrame:
+    """The caller's metrics with a row per non-null bin and a column ``<metric>_<title>`` each.
+
+    ``titles`` maps the models to compare to their names in the columns. A list takes the bin of its
+    user's first scored row. A metric is null where a model has no scores or no lists.
+    """
+    by, models = ["model", bin_column], list(titles)
+    user_bins = first_row_per_user(binned).select("user_id", bin_column)
+    sources = [
+        (of_scores, score_metrics, unpivot_scores(binned)),
+        (of_lists, list_metrics, lists.join(user_bins, "user_id")),
+    ]
+    report = binned.select(bin_column).dropna().distinct()
+    for metrics, measure, rows in sources:
+        if metrics:
+            results = measure(rows.where(F.col("model").isin(models)), by, **metrics)
+            columns = [
+                F.max(F.when(F.col("model") == model, F.col(metric))).alias(f"{metric}_{title}")
+                for metric in metrics
+                for model, title in titles.items()
+            ]
+            report = report.join(results.groupBy(bin_column).agg(*columns), bin_column, "left")
+    return report
+
+
 def click_rate_baseline(examples: DataFrame) -> DataFrame:
     """AUC per bin when test examples are scored by their item's smoothed train click rate.
 
@@ -99,7 +132,7 @@ def click_rate_baseline(examples: DataFrame) -> DataFrame:
     return areas.select("bin", "bin_lo", "bin_hi", "examples", "clicks", "auc")
 
 
-def _bin_scores(scored: DataFrame, *kept: str) -> tuple[DataFrame, HistoryBins]:
+def bin_scores(scored: DataFrame, *kept: str) -> tuple[DataFrame, HistoryBins]:
     """The columns that metrics need, computed once, with each row's bin."""
     scores = [f"`{SCORE_PREFIX}{model}`" for model in model_names(scored)]
     narrow = checkpoint(scored.select(*kept, "history_size", "click", *scores))

@@ -6,12 +6,13 @@ that was not clicked.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldslate.operators.frames import report_rows
 from coldslate.operators.ordering import cut_into_ranges, sum_before, window_totals
-from coldslate.runtime import checkpoint
+from coldslate.runtime import checkpoint, scratch_table
 from coldslate.schemas import SCORE_PREFIX
 
 # A click is predicted if the score is strictly above this.
@@ -25,6 +26,12 @@ PR_THRESHOLDS = 200
 
 CONFUSION_COUNTS = ("tp", "fp", "tn", "fn")
 
+# What is summed over the scores between two thresholds.
+BAND_SUMS = ("clicks", "flagged_clicks", "click_loss", "skips", "flagged_skips", "skip_loss")
+
+# The most buckets of a histogram that one further pass splits. They are broadcast.
+REFINED_BUCKETS = 1024
+
 _CLIPPED = f"least(greatest(double(score), {CLIP}), 1 - {CLIP})"
 
 
@@ -84,23 +91,44 @@ def approx_roc_auc(
     """:func:`roc_auc` from a histogram with ``steps`` buckets per unit of log-odds.
 
     Pairs within a bucket count half, so those in buckets of unequal scores bound the error.
-    Should that bound exceed ``relative_error`` in any group, the exact area is computed instead.
+    While that bound exceeds ``relative_error`` in a group, a further pass splits its most crowded
+    buckets into ``steps`` each.
     """
     bucket = f"IF(score IS NULL, NULL, floor({steps:d} * ln({_CLIPPED} / (1 - {_CLIPPED}))))"
-    buckets = rows.groupBy(*by, F.expr(f"{bucket} AS range_no")).agg(
+    # As a struct the key also joins where a grouping column is null.
+    keyed = rows.withColumn("bucket", F.struct(*by, F.expr(f"{bucket} AS bucket_no")))
+    buckets = _histogram(keyed)
+    while True:
+        buckets = scratch_table(buckets, "histogram")
+        ranges = buckets.select("*", "bucket.*", F.col("lowest").alias("range_no"))
+        error = F.expr("try_divide(sum(doubt), double(sum(clicks)) * sum(skips)) AS error")
+        estimates = _auc_over_ranges(ranges, by, error)
+        unsure = estimates.where(F.col("error") > F.expr("auc - error") * relative_error)
+        if unsure.isEmpty():
+            return estimates.drop("error")
+
+        group = F.struct(F.lit(0), *by).alias("group")
+        doubtful = ranges.select("*", group).join(unsure.select(group), "group", "semi")
+        crowded = doubtful.where("doubt > 0").orderBy(F.desc("doubt"), "bucket", "lowest")
+        crowded = checkpoint(crowded.limit(REFINED_BUCKETS).select("bucket", "lowest", "highest"))
+        inside = keyed.join(F.broadcast(crowded), "bucket")
+        inside = inside.where("score BETWEEN lowest AND highest")
+        parts = [f"width_bucket(score, lowest, highest, {steps:d})", "score = lowest", "lowest"]
+        settled = buckets.join(F.broadcast(crowded), ["bucket", "lowest"], "anti")
+        buckets = settled.unionByName(_histogram(inside, *parts, "score = highest"))
+
+
+def _histogram(keyed: DataFrame, *parts: str) -> DataFrame:
+    """The score range and label counts of each part of a ``bucket``; ``doubt`` is wins guessed."""
+    part = F.struct(F.lit(0), *map(F.expr, parts)).alias("part")
+    counts = keyed.groupBy("bucket", part).agg(
+        F.min("score").alias("lowest"),
+        F.max("score").alias("highest"),
         F.expr("count_if(score IS NOT NULL AND click = 1) AS clicks"),
         F.expr("count_if(score IS NOT NULL AND click = 0) AS skips"),
-        F.expr("min(score) < max(score) AS mixed"),
     )
-    estimates = _auc_over_ranges(
-        buckets.withColumn("wins", F.expr("clicks / 2 * skips")),
-        by,
-        F.expr("try_divide(sum(IF(mixed, wins, 0)), double(sum(clicks)) * sum(skips)) AS error"),
-    )
-    estimates = checkpoint(estimates)
-    if estimates.where(F.col("error") > F.expr("auc - error") * relative_error).isEmpty():
-        return estimates.drop("error")
-    return roc_auc(rows, by)
+    wins = ("clicks / 2 * skips AS wins", "IF(lowest < highest, wins, 0) AS doubt")
+    return counts.drop("part").selectExpr("*", *wins)
 
 
 def cross_entropy() -> Column:
@@ -115,8 +143,27 @@ def classification_metrics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame
     two thresholds of the precision-recall curve, hits are taken to grow in proportion to
     predicted clicks (Davis and Goadrich, ICML 2006).
     """
+    return metrics_of_bands(_threshold_bands(rows, by), by)
+
+
+def sum_bands(scores: np.ndarray, clicks: np.ndarray) -> np.ndarray:
+    """The ``BAND_SUMS`` of scores that a task holds, with a column per band."""
+    bands = np.searchsorted(np.arange(1, PR_THRESHOLDS - 1) / (PR_THRESHOLDS - 1), scores)
+    losses = -np.log(np.where(clicks, scores, 1 - scores).clip(CLIP, 1 - CLIP))
+    return np.array(
+        [
+            np.bincount(bands, (clicks == label) * amounts, PR_THRESHOLDS - 1)
+            for label in (1, 0)
+            for amounts in (1, scores > DECISION_THRESHOLD, losses)
+        ]
+    )
+
+
+def metrics_of_bands(bands: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`classification_metrics` from the ``BAND_SUMS`` of each group and ``band``."""
     balanced = "coalesce(try_divide(clicks_total + skips_total, 2 * {}_total), 0)"
-    weighted = _threshold_bands(rows, by).selectExpr(
+    totals = window_totals(["clicks", "skips"], by, [F.desc("band")])
+    weighted = bands.withColumns(totals).selectExpr(
         "*",
         f"stack(2, 'none', 1D, 1D, 'balanced', {balanced.format('clicks')},"
         f" {balanced.format('skips')}) AS (weighting, click_weight, skip_weight)",
@@ -168,7 +215,7 @@ def pr_auc(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _threshold_bands(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sums over the scores between each two thresholds, with running totals from the top.
+    """Sums over the scores between each two thresholds.
 
     The outer thresholds lie just beyond 0 and 1, so every score is in a band.
     """
@@ -183,8 +230,7 @@ def _threshold_bands(rows: DataFrame, by: Sequence[str]) -> DataFrame:
             f"coalesce(sum(IF(click = {label}, loss, 0)), 0) AS {name}_loss",
         ]
     banded = rows.withColumns({"band": band, "loss": cross_entropy()})
-    bands = banded.groupBy(*by, "band").agg(*map(F.expr, sums))
-    return bands.withColumns(window_totals(["clicks", "skips"], by, [F.desc("band")]))
+    return banded.groupBy(*by, "band").agg(*map(F.expr, sums))
 
 
 def _auc_over_ranges(ranges: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:

@@ -21,7 +21,7 @@ BASELINE_MODEL = "control"
 def evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return ROC AUC and novelty of the trial's models, overall and per history bin."""
     scored, recommended = trial_examples(spark, folder), trial_lists(spark, folder)
-    return store_report(Workspace.scratch(spark), scored, recommended)
+    return store_report(Workspace.scratch(spark), scored, recommended, made_from=[folder])
 
 
 def first_row_per_user(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,6 +111,19 @@ def custom_group_metric(spark: SparkSession, folder: str) -> DataFrame:
     return custom.score_metrics(rows, ["model", "user_id"], metric_value=custom.average_precision)
 
 
+def custom_metrics_by_history_bin(spark: SparkSession, folder: str) -> DataFrame:
+    """Caller-defined metrics side by side per history bin, here average precision and coverage."""
+    binned, bins = report.bin_scores(trial_examples(spark, folder), "slate_id", "pos", "user_id")
+    wide = report.metrics_by_bin(
+        binned,
+        trial_lists(spark, folder),
+        of_scores={"average_precision": custom.average_precision},
+        of_lists={"coverage": lists.coverage},
+        titles={model: model for model in scores.model_names(binned)},
+    )
+    return bins.describe(wide).select("bin", "bin_lo", "bin_hi", *wide.columns[1:])
+
+
 def click_rate_baseline_auc(spark: SparkSession, folder: str) -> DataFrame:
     """How well train click rates alone rank test clicks per history bin: the baseline to beat."""
     return report.click_rate_baseline(build_examples(prepared_slates(spark, folder)))

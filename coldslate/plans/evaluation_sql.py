@@ -222,3 +222,30 @@ FROM (
 )
 GROUP BY model, user_id
 """
+
+_METRIC_COLUMNS = ", ".join(
+    f"max({metric}) FILTER (model = '{model}') AS {metric}_{model}"
+    for metric in ("average_precision", "coverage")
+    for model in ("control", "topical", "dense")
+)
+
+PRECISION_AND_COVERAGE_BY_BIN = f"""
+WITH {TRIAL},
+precisions AS (
+    SELECT model, bin, avg(precision_here) FILTER (click = 1) AS average_precision
+    FROM (
+        SELECT *, avg(click) OVER (PARTITION BY model, bin ORDER BY score DESC) AS precision_here
+        FROM scores WHERE score IS NOT NULL
+    )
+    GROUP BY model, bin
+),
+coverages AS (
+    SELECT model, bin, count(DISTINCT item_id) / count(*) AS coverage
+    FROM (SELECT model, bin, unnest(item_ids) AS item_id FROM lists)
+    GROUP BY model, bin
+)
+SELECT bin, bin_lo, bin_hi, {_METRIC_COLUMNS}
+FROM (SELECT DISTINCT bin, bin_lo, bin_hi FROM binned)
+    LEFT JOIN (FROM precisions UNION ALL BY NAME FROM coverages) USING (bin)
+GROUP BY bin, bin_lo, bin_hi
+"""

@@ -2,6 +2,7 @@
 
 import pytest
 
+from coldslate.evaluation import scores
 from coldslate.evaluation.scores import approx_roc_auc, roc_auc
 from coldslate.operators import sketches
 from coldslate.plans import evaluation, exploration
@@ -40,6 +41,19 @@ def test_auc_of_spread_scores_comes_from_the_histogram(spark):
     assert 0 < abs(estimate - exact) < 1e-4
 
 
+def test_crowded_buckets_are_refined_and_never_sorted(spark, monkeypatch):
+    scored = spark.range(60_000).selectExpr(
+        "nullif(id % 2, 0) AS model",
+        "rand(1) AS chance",
+        "int(rand(2) < chance) AS click",
+        "0.5 + chance * IF(id % 99 = 0, 1e-4, IF(id % 2 = 0, 1e-10, 0.4)) AS score",
+    )
+    exact = rows(roc_auc(scored, ["model"]))
+    monkeypatch.delattr(scores, "cut_into_ranges")
+    for estimate, truth in zip(rows(approx_roc_auc(scored, ["model"])), exact, strict=True):
+        assert estimate[:3] == truth[:3] and 0 < abs(estimate[3] / truth[3] - 1) < 0.002
+
+
 def test_overlap_of_the_raw_logs(spark, folder):
     used = f"""WITH {RAW}
         SELECT split, item_id FROM read_items UNION SELECT split, item_id FROM shown_items"""
