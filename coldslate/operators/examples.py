@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from coldslate.defaults import BATCH_SIZE, SEED
 from coldslate.functions.hashing import random_bucket
 from coldslate.operators.ordering import number_rows
+from coldslate.operators.sequences import collect_ordered
 from coldslate.operators.slates import pack_sequences, slate_key, split_key
 from coldslate.runtime import checkpoint
 
@@ -53,6 +54,13 @@ def build_examples(slates: DataFrame, also: Sequence[str] = (), packed: bool = F
     )
 
 
+def regroup_examples(examples: DataFrame) -> DataFrame:
+    """The inverse of :func:`build_examples`, for training on stored examples."""
+    inherited = [F.first(name).alias(name) for name in USER_COLUMNS if name in examples.columns]
+    impressions = collect_ordered(F.struct("item_id", "click")).alias("impressions")
+    return examples.groupBy(slate_key(examples)).agg(impressions, *inherited)
+
+
 def class_weights(examples: DataFrame) -> DataFrame:
     """Per label: its ``examples``, their ``share`` and the ``weight`` that balances the labels."""
     counts = examples.selectExpr(

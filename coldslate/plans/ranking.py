@@ -9,7 +9,6 @@ from coldslate.jobs.train import train_and_save
 from coldslate.jobs.workspace import Workspace
 from coldslate.operators.catalogue import build_vocabularies, main_catalogue
 from coldslate.operators.design_matrix import ALL_BLOCKS, SparseEncoder
-from coldslate.operators.examples import build_examples
 from coldslate.operators.frames import stack
 from coldslate.operators.slates import first_row_per_user
 from coldslate.plans.examples import evaluation_samples
@@ -25,9 +24,9 @@ from coldslate.ranking.forest import SparseForest
 from coldslate.ranking.model import Ranker, tensor_checksums
 from coldslate.ranking.recommend import recommend, recommend_from_catalogue
 from coldslate.ranking.scoring import score_slates
-from coldslate.ranking.settings import COMPARED_MODELS, PRESETS
+from coldslate.ranking.settings import COMPARED_MODELS, PRESETS, SIDE_DATA_MODELS
 from coldslate.ranking.training import new_ranker, train_ranker
-from coldslate.runtime import run_each, scratch_folder
+from coldslate.runtime import checkpoint, run_each, scratch_folder
 
 SCORED_COLUMNS = ("slate_id", "pos", "item_id", "click", "score")
 
@@ -88,7 +87,8 @@ def recommend_full_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     users = first_row_per_user(prepared_slates(spark, folder, "test"))
     items = main_catalogue(articles(spark, folder))
     lists = recommend_from_catalogue(users, items, saved_ranker(spark, folder, "unnormalised"))
-    return Workspace.scratch(spark).table("recommendations").write(lists.drop("model")).read()
+    stored = Workspace.scratch(spark).table("recommendations").write(lists.drop("model"))
+    return stored.read().drop("audited_recall")
 
 
 def raw_logs_to_ranker_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,11 +116,25 @@ def train_parallel_ranker(spark: SparkSession, folder: str) -> DataFrame:
     return _train_and_score(spark, folder, "parallel")
 
 
+def train_side_data_rankers(spark: SparkSession, folder: str) -> DataFrame:
+    """Train rankers on the shown item and side data alone, and score the test examples.
+
+    Their ROC AUC per history bin is stored beside them.
+    """
+    workspace = Workspace.scratch(spark)
+    rankers = run_each(spark, lambda name: _train(workspace, folder, name), SIDE_DATA_MODELS)
+    slates = with_pretrained_user_vectors(prepared_slates(spark, folder, "test"), folder)
+    scored = checkpoint(score_slates(slates, rankers))
+    workspace.table("report_auc_by_bin").write(auc_by_history_bin(scored, SIDE_DATA_MODELS[0]))
+    columns = ("model", "slate_id", "pos", "item_id", "click", "history_size", "score")
+    return unpivot_scores(scored).select(*columns)
+
+
 def ranker_training_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Class-weighted loss and accuracy per epoch while the ranker without side data is trained."""
     vocabularies = build_vocabularies(articles(spark, folder))
-    examples = build_examples(prepared_slates(spark, folder, "train"))
-    _, progress = train_ranker(new_ranker("stacked", PRESETS["stacked"], vocabularies), examples)
+    slates = prepared_slates(spark, folder, "train")
+    _, progress = train_ranker(new_ranker("stacked", PRESETS["stacked"], vocabularies), slates)
     return progress
 
 
@@ -143,10 +157,10 @@ def train_sparse_forest(spark: SparkSession, folder: str) -> DataFrame:
 def _slates_for(spark: SparkSession, folder: str, split: str, model: str) -> DataFrame:
     """A split's prepared slates, with user vectors if the ranker reads them."""
     slates, settings = prepared_slates(spark, folder, split), PRESETS[model]
-    if not settings.user_vector_width:
+    if all(feature.table for feature in settings.features):
         return slates
-    sequences = [feature.column for feature in settings.user_features if feature.table]
-    needed = slates.select("slate_id", "user_id", "impressions", "history_all", *sequences)
+    sequences = {"history", *(part.column for part in settings.user_features if part.table)}
+    needed = slates.select("slate_id", "user_id", "impressions", "history_all", *sorted(sequences))
     return with_pretrained_user_vectors(needed, folder)
 
 
@@ -155,8 +169,11 @@ def _score_test_split(ranker: Ranker, folder: str) -> DataFrame:
     return unpivot_scores(score_slates(slates, [ranker])).select(*SCORED_COLUMNS)
 
 
+def _train(workspace: Workspace, folder: str, name: str) -> Ranker:
+    slates = _slates_for(workspace.spark, folder, "train", name)
+    vocabularies = build_vocabularies(articles(workspace.spark, folder))
+    return train_and_save(workspace, name, PRESETS[name], slates, vocabularies, [folder])
+
+
 def _train_and_score(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    examples = build_examples(_slates_for(spark, folder, "train", name))
-    vocabularies = build_vocabularies(articles(spark, folder))
-    ranker = train_and_save(Workspace.scratch(spark), name, examples, vocabularies)
-    return _score_test_split(ranker, folder)
+    return _score_test_split(_train(Workspace.scratch(spark), folder, name), folder)

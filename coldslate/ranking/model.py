@@ -53,7 +53,7 @@ class Ranker:
         )
         items = tables.read("ranker_item_weights").where(own)
         weights = weights.union(items.selectExpr("'item_table'", "item_id", "weights"))
-        if settings.subcategory_width:
+        if "subcategory" in settings.tables:
             topics = tables.read("ranker_subcategory_weights")
             weights = weights.union(topics.selectExpr("'subcategory_table'", "*"))
         return cls(name, settings, weights)

@@ -21,6 +21,7 @@ from coldslate.schemas import SCORE_PREFIX
 POOLED_COLUMNS = {
     SHOWN: "item_vector",
     "history": "history_vector",
+    "history_all_categories": "category_vector",
     "history_all_subcategories": "subcategory_vector",
 }
 
@@ -94,7 +95,7 @@ def with_profiles(users: DataFrame, ranker: Ranker) -> DataFrame:
     def pool(batch: pa.Table, vectors: Mapping[str, Vectors]) -> pa.Table:
         local = shared.in_task(vectors, np.float32)
         parts = [local.pool(part, batch[part.column]) for part in shared.settings.user_features]
-        return pa.table({"profile": from_matrix(np.hstack(parts))})
+        return pa.table({"profile": from_matrix(np.hstack(parts or [np.zeros((len(batch), 1))]))})
 
     rows = users.withColumn(SHOWN, F.array().cast("array<string>"))
     added = StructType.fromDDL("profile array<float>")

@@ -11,6 +11,15 @@ STRUCTURES = ("stacked", "parallel")
 # The input column with the ids of the items to score for a user.
 SHOWN = "item_ids"
 
+# What a ranker can take as input: the shown item, and the slate's columns about its user.
+INPUTS = (
+    "history",
+    "item_id",
+    "history_all_categories",
+    "history_all_subcategories",
+    "user_embedding",
+)
+
 # The tensors that each kind of normalisation adds to a layer.
 NORMALISATION_TENSORS = {
     None: (),
@@ -35,8 +44,8 @@ class RankerSettings:
     """Inputs and layers of a ranker.
 
     ``stacked`` feeds the cross layers into the deep layers; ``parallel`` runs both on the input
-    and joins their results. Side data is left out where its width is 0. With ``cross_rank`` a
-    cross layer's matrix is the product of two thin ones.
+    and joins their results. Of the ``inputs``, side data is left out where its width is 0. With
+    ``cross_rank`` a cross layer's matrix is the product of two thin ones.
     """
 
     structure: str = "stacked"
@@ -47,8 +56,14 @@ class RankerSettings:
     cross_rank: int | None = None
     deep_layers: tuple[int, ...] = (128, 64)
     normalisation: str | None = None
+    category_width: int = 0
+    inputs: tuple[str, ...] = INPUTS
 
     def __post_init__(self) -> None:
+        if unknown := set(self.inputs) - set(INPUTS):
+            raise ValueError(f"unknown inputs {sorted(unknown)}; choose from {INPUTS}")
+        if "item_id" not in self.inputs or len(set(self.inputs)) < len(self.inputs):
+            raise ValueError("the inputs must include item_id, and none may be listed twice")
         if self.structure not in STRUCTURES:
             raise ValueError(f"unknown structure {self.structure!r}")
         if self.normalisation not in NORMALISATION_TENSORS:
@@ -57,16 +72,28 @@ class RankerSettings:
         if min(sizes) <= 0 or sum(sizes) > MAX_DENSE_WEIGHTS:
             raise ValueError(f"layers must not be empty or exceed {MAX_DENSE_WEIGHTS} weights")
 
+    def with_inputs(self, *inputs: str) -> "RankerSettings":
+        """The same layers on exactly these inputs. Side data without a width gets the usual one."""
+        return replace(
+            self,
+            inputs=inputs,
+            category_width=self.category_width or 8,
+            subcategory_width=self.subcategory_width or 16,
+            user_vector_width=self.user_vector_width or VECTOR_WIDTH,
+        )
+
     @property
     def features(self) -> list[Feature]:
         """The input blocks in order. One with a table is the mean embedding of its tokens."""
-        features = [
+        blocks = [
             Feature("history", self.item_width, "item"),
             Feature(SHOWN, self.item_width, "item"),
+            Feature("history_all_categories", self.category_width, "category"),
             Feature("history_all_subcategories", self.subcategory_width, "subcategory"),
             Feature("user_embedding", self.user_vector_width),
         ]
-        return [feature for feature in features if feature.width]
+        chosen = [blocks[INPUTS.index(name)] for name in self.inputs]
+        return [feature for feature in chosen if feature.width]
 
     @property
     def user_features(self) -> list[Feature]:
@@ -116,7 +143,8 @@ class RankerSettings:
     @classmethod
     def from_json(cls, text: str) -> "RankerSettings":
         values = json.loads(text)
-        return cls(**values | {"deep_layers": tuple(values["deep_layers"])})
+        sequences = {key: tuple(value) for key, value in values.items() if isinstance(value, list)}
+        return cls(**values | sequences)
 
 
 _LARGE = RankerSettings(deep_layers=(512, 256), normalisation="batch")
@@ -129,5 +157,8 @@ PRESETS = {
     "parallel": replace(_LARGE, structure="parallel", user_vector_width=VECTOR_WIDTH),
     "low_rank": replace(_SMALL, cross_layers=2, cross_rank=8, normalisation="layer"),
     "unnormalised": _SMALL,
+    "subcategories_only": _LARGE.with_inputs("item_id", "history_all_subcategories"),
+    "vector_only": replace(_LARGE, structure="parallel").with_inputs("item_id", "user_embedding"),
 }
 COMPARED_MODELS = ("stacked", "subcategories", "parallel")
+SIDE_DATA_MODELS = ("subcategories_only", "vector_only")

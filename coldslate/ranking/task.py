@@ -21,8 +21,7 @@ from coldslate.ranking.model import STATE_COLUMNS, TABLE_SUFFIX, Ranker, Tensors
 from coldslate.ranking.network import Network, sigmoid
 from coldslate.ranking.settings import SHOWN, Feature, RankerSettings
 
-# Items that go through the network together, few enough to stay in the processor's cache. In
-# training they also share batch statistics ("ghost batches", Hoffer et al., NIPS 2017).
+# Items that go through the network together, few enough to stay in the processor's cache.
 CHUNK_ROWS = 256
 
 # Log-odds are kept to this many decimals. That removes the noise of summation order, so that equal
@@ -110,11 +109,11 @@ class TaskRanker:
     ) -> tuple[np.ndarray, dict[str, Gradient]]:
         """The listed items' scores, and the gradient of their weighted, clipped cross-entropy.
 
-        With ``training``, batch normalisation follows the batch and stores its statistics.
+        With ``training``, batch normalisation follows the whole batch and stores its statistics.
         """
-        blocks, chunks = self.blocks(batch), _chunks(len(clicks))
-        scores, input_gradients = np.empty(len(clicks)), []
-        sums, statistics = defaultdict(float), defaultdict(float)
+        together = training and self.settings.normalisation == "batch"
+        blocks, chunks = self.blocks(batch), [slice(None)] if together else _chunks(len(clicks))
+        scores, input_gradients, sums = np.empty(len(clicks)), [], defaultdict(float)
         for chunk in chunks:
             network = Network(self.settings, self.tensors, training)
             score = scores[chunk] = sigmoid(network.logits(_inputs(blocks, chunk)).astype(float))
@@ -122,9 +121,7 @@ class TaskRanker:
             input_gradients.append(network.backward(slope.astype(self.dtype)))
             for name, values in network.gradients.items():
                 sums[name] += values
-            for name, values in network.statistics.items():
-                statistics[name] += values / len(chunks)
-        self.tensors.update(statistics)
+            self.tensors.update(network.statistics)
         gradients = {name: Gradient(slice(None), values) for name, values in sums.items()}
         return scores, gradients | self._embedding_gradients(batch, np.vstack(input_gradients))
 

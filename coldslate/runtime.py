@@ -47,14 +47,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+def scratch_table(rows: DataFrame, label: str, folders_by: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder as Parquet and read them back.
 
     Unlike a checkpoint, the table is compressed, can be read by column, and has a true size for
     the optimiser, whose estimates would otherwise multiply with every join of a loop.
     """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=folders_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

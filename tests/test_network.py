@@ -83,5 +83,12 @@ def test_impossible_settings_are_refused(setting, value):
         RankerSettings(**{setting: value})
 
 
+def test_inputs_come_in_the_order_given_and_unknown_ones_are_refused():
+    chosen = RankerSettings().with_inputs("user_embedding", "item_id")
+    assert [block[:2] for block in chosen.features] == [("user_embedding", 100), ("item_ids", 64)]
+    with pytest.raises(ValueError, match="unknown inputs"):
+        RankerSettings().with_inputs("item_id", "shoe_size")
+
+
 def test_settings_survive_json():
     assert all(RankerSettings.from_json(own.to_json()) == own for own in PRESETS.values())
