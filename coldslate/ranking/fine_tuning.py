@@ -26,7 +26,7 @@ from coldslate.ranking.scoring import slate_inputs
 from coldslate.ranking.task import SharedRanker, TaskRanker
 from coldslate.ranking.training import with_accumulators
 from coldslate.runtime import checkpoint
-from coldslate.sources.store import VersionedFolder
+from coldslate.sources.store import VersionedFolder, content_digest
 
 # Each split's loss is summed along with the gradient, as a tensor of this name keyed by split.
 LOSS = "loss"
@@ -40,11 +40,14 @@ def fine_tune(
     """The ranker after ``epochs`` steps, and both splits' loss after each step from 0.
 
     The prepared ``slates`` have a column ``split``. Weights, optimiser state and the losses so far
-    are saved under ``folder`` after every epoch; a new run continues from the last complete one.
+    are saved under ``folder`` after every epoch; a new run continues from the last complete one
+    that was made from the same starting weights and slates.
     """
     spark = slates.sparkSession
     saved = {n: VersionedFolder(spark, f"{folder}/epoch={n}") for n in range(1, epochs + 1)}
-    made_from = [ranker.name, ranker.settings, learning_rate]
+    rows = checkpoint(slate_inputs(slates, [ranker], "split"))
+    digests = [content_digest(table) for table in (ranker.weights, rows)]
+    made_from = [ranker.name, ranker.settings, learning_rate, *digests]
     done = max((epoch for epoch in saved if saved[epoch].is_fresh(made_from)), default=0)
     losses = []
     if done:
@@ -53,7 +56,6 @@ def fine_tune(
         losses = json.loads(saved[done].files.read_text(f"{last}/losses.json"))
     ranker = with_accumulators(ranker, "double")
 
-    rows = checkpoint(slate_inputs(slates, [ranker], "split"))
     labels = rows.selectExpr("split", "explode(clicks) AS click")
     balances = {name: LabelBalance.measure(labels.where(labels.split == name)) for name in SPLITS}
     for epoch in range(done, epochs + 1):

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coldslate.sources.files import Files
 
@@ -72,6 +73,12 @@ class VersionedFolder:
         self.files.write_text(f"{folder}/{MARKER}", description)
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A short text for ``made_from`` that changes with the rows, but not with their order."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()
+    return f"{count} rows, digest {total}"
+
+
 def _describe(made_from: Sequence) -> str:
     """Settings by their value, and other outputs by their current version."""
     return json.dumps(

@@ -120,3 +120,10 @@ def test_candidates_pair_the_two_samples(spark, sample_folder):
     assert pairs.history.tolist() == own.history.tolist()
     for vector, pooled in zip(pairs.user_embedding, own.user_embedding):
         assert vector == pytest.approx(pooled, abs=1e-7)
+
+
+def test_an_absolute_size_holds_a_sample_down_only_where_it_would_be_larger(spark):
+    members = spark.range(1000).selectExpr("id", "id % 4 = 0 AS stratum")
+    for size, expected in ((40, [30, 10]), (900, [150, 50])):
+        drawn = sampling.stratified_sample(members, "stratum", "id", 0.2, size=size)
+        assert [count for _, count in rows(drawn.groupBy("stratum").count())] == expected

@@ -1,5 +1,7 @@
 """Rankers learn a planted signal, repeatably, and fine-tuning takes exact, resumable steps."""
 
+import random
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -8,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from coldslate.embeddings.pooling import with_user_vectors
+from coldslate.evaluation.scores import roc_auc
 from coldslate.operators.catalogue import build_vocabularies
 from coldslate.operators.cold_start import prepare_slates
 from coldslate.operators.design_matrix import ALL_BLOCKS, SparseEncoder
-from coldslate.operators.examples import build_examples
+from coldslate.operators.examples import build_examples, regroup_examples
 from coldslate.plans import inputs, ranking
 from coldslate.ranking.fine_tuning import fine_tune
 from coldslate.ranking.forest import SparseForest
@@ -19,7 +22,7 @@ from coldslate.ranking.scoring import score_slates
 from coldslate.ranking.settings import RankerSettings
 from coldslate.ranking.training import Schedule, new_ranker, train_ranker
 from coldslate.runtime import checkpoint, run_each
-from coldslate.schemas import ITEM_VECTORS
+from coldslate.schemas import CATALOGUE, ITEM_VECTORS, RAW_SLATES
 from tests.conftest import AS_IF_LARGE
 from tests.support import planted_log
 from tests.support.brute_force import PlainRanker, examples_of, pairwise_auc
@@ -30,6 +33,9 @@ MODELS = {
     "plain": RankerSettings(**SMALL),
     "topics": RankerSettings(**SMALL, subcategory_width=4),
     "towers": RankerSettings(**SMALL, structure="parallel", user_vector_width=planted_log.TOPICS),
+    "no_history": RankerSettings(**SMALL).with_inputs(
+        "history_all_subcategories", "history_all_categories", "item_id"
+    ),
 }
 
 
@@ -48,10 +54,11 @@ def planted(spark):
     return build_vocabularies(catalogue), slates(3000, seed=1), slates(600, seed=2)
 
 
-def train(planted, name: str, schedule: Schedule, partitions: int = 4):
+def train(planted, name: str, schedule: Schedule, from_examples: bool = False):
     vocabularies, slates, _ = planted
-    examples = build_examples(slates).repartition(partitions)
-    return train_ranker(new_ranker(name, MODELS[name], vocabularies), examples, schedule)
+    if from_examples:
+        slates = regroup_examples(build_examples(slates).repartition(7))
+    return train_ranker(new_ranker(name, MODELS[name], vocabularies), slates, schedule)
 
 
 def test_side_data_ranks_for_users_without_history(spark, planted):
@@ -63,6 +70,7 @@ def test_side_data_ranks_for_users_without_history(spark, planted):
     assert pairwise_auc(cold.click, cold.pred_plain) < 0.6
     assert pairwise_auc(cold.click, cold.pred_topics) > 0.8
     assert pairwise_auc(cold.click, cold.pred_towers) > 0.8
+    assert pairwise_auc(cold.click, cold.pred_no_history) > 0.8
 
     progress = trained[1][1].toPandas().set_index("epoch").sort_index()
     assert progress.examples.to_dict() == {1: 18_000, 2: 18_000, 3: 18_000}
@@ -71,22 +79,21 @@ def test_side_data_ranks_for_users_without_history(spark, planted):
     assert (progress.tp + progress.fn).tolist() == pytest.approx([9000] * 3)
 
 
-def test_the_number_of_merges_and_the_size_of_a_shard_stay_bounded():
+@pytest.mark.parametrize("batches", [1, 26, 2544, 10**8])
+def test_merges_grow_with_the_batches_and_shards_stay_bounded(batches):
     schedule = Schedule()
-    assert schedule.divide(1) == (1, 1)
-    assert schedule.divide(10**6) == (8, 10_000)
-    merges, shards = schedule.divide(10**8)
-    assert merges == 8
-    assert 10**8 * schedule.batch_size / (merges * shards) <= 500_000
+    merges, shards = schedule.divide(batches)
+    assert merges == -(-batches // (schedule.shards * schedule.local_steps))
+    assert shards <= schedule.shards and batches <= merges * shards * schedule.local_steps
 
 
 def test_training_depends_neither_on_layout_nor_on_broadcasting(planted, configure):
-    in_three_merges = Schedule(epochs=1, batch_size=256, local_steps=2)
+    in_three_merges = Schedule(epochs=1, batch_size=256, local_steps=2, shards=16)
     assert in_three_merges.divide(18_000 // 256 + 1) == (3, 12)
     broadcast, progress = train(planted, "topics", in_three_merges)
     assert rows(progress, "epoch", "examples") == [(1, 18_000)]
     configure(AS_IF_LARGE)
-    distributed, _ = train(planted, "topics", in_three_merges, partitions=7)
+    distributed, _ = train(planted, "topics", in_three_merges, from_examples=True)
     assert_same_rows(distributed.weights, broadcast.weights)
 
 
@@ -106,6 +113,29 @@ def test_training_on_odd_rows_scores_every_test_example(spark, odd_folder):
         assert scored.score.nunique() > 1, query.__name__
 
 
+def test_the_training_queries_beat_chance_on_many_examples(spark, large_folder):
+    bounds = {
+        ranking.train_stacked_ranker: 0.55,
+        ranking.train_subcategory_ranker: 0.55,
+        ranking.train_parallel_ranker: 0.55,
+        ranking.train_sparse_forest: 0.52,
+    }
+    assert build_examples(inputs.prepared_slates(spark, large_folder, "train")).count() >= 100_000
+    areas = run_each(spark, lambda query: roc_auc(query(spark, large_folder)).first().auc, bounds)
+    for (query, bound), auc in zip(bounds.items(), areas):
+        assert auc > bound, query.__name__
+
+
+def test_side_data_alone_tells_apart_the_readers_of_one_item(spark, large_folder):
+    scored = ranking.train_side_data_rankers(spark, large_folder)
+    for examples in (scored, scored.where("history_size = 0")):
+        assert rows(roc_auc(examples, ["model"]).selectExpr("auc > 0.55")) == [(True,)] * 2
+    pairs = "clicks * (examples - clicks)"
+    by_item = roc_auc(scored, ["model", "item_id"]).groupBy("model")
+    shares_won = dict(rows(by_item.agg(F.expr(f"sum(auc * {pairs}) / sum({pairs})"))))
+    assert min(shares_won.values()) > 0.6
+
+
 def test_training_progress_covers_every_example_in_each_epoch(spark, sample_folder):
     progress = ranking.ranker_training_progress(spark, sample_folder).orderBy("epoch").toPandas()
     assert progress.examples.tolist() == [len(examples_of(sample_folder, "train"))] * 3
@@ -125,6 +155,20 @@ def test_a_saved_forest_finds_the_signal_without_seeing_test_clicks(spark, plant
     assert_same_rows(blind.drop("click"), scored.drop("click"))
 
 
+def test_the_forest_finds_one_history_item_among_thousands(spark):
+    dice, items = random.Random(0), [f"N{number}" for number in range(4000)]
+    catalogue = frame(spark, [(item, "news", "local", "Title") for item in items], CATALOGUE)
+    raw = []
+    for slate_id in range(3000):
+        history = [*dice.sample(items[1:], 40), dice.choice([items[0], dice.choice(items[1:])])]
+        shown = f"{dice.choice(items)}-{dice.random() < (0.8 if items[0] in history else 0.1):d}"
+        raw.append((slate_id, "U1", "unknown", " ".join(history), shown))
+    slates = checkpoint(prepare_slates(frame(spark, raw, RAW_SLATES), catalogue))
+    encoder = SparseEncoder(build_vocabularies(catalogue), ALL_BLOCKS)
+    forest = SparseForest.fit(slates.where("slate_id < 2000"), encoder, depth=4)
+    assert roc_auc(forest.score(slates.where("slate_id >= 2000"))).first().auc > 0.8
+
+
 def read_epoch(folder: Path, epoch: int, column: str) -> dict[str, np.ndarray]:
     """A saved epoch's values under the names that the plain ranker uses."""
     saved = pd.read_parquet(max(folder.glob(f"epoch={epoch}/v*")) / "weights")
@@ -172,3 +216,13 @@ def test_a_resumed_run_gives_the_losses_of_an_unbroken_one(spark, tune, odd_fold
     (tmp_path / "epoch=2" / "v000001" / "weights").mkdir(parents=True)
     assert_same_rows(tune(3), ranking.resume_ranker_training(spark, odd_folder))
     assert [path.name for path in (tmp_path / "epoch=1").glob("v*")] == ["v000001"]
+
+
+def test_other_slates_or_starting_weights_do_not_continue_an_old_run(spark, odd_folder, tmp_path):
+    ranker = inputs.saved_ranker(spark, odd_folder, "unnormalised")
+    slates = checkpoint(inputs.prepared_slates(spark, odd_folder))
+    other = replace(ranker, weights=ranker.weights.withColumn("weights", F.reverse("weights")))
+    runs = [(ranker, slates), (ranker, slates.where("slate_id % 2 = 0")), (other, slates)]
+    losses = [tuple(rows(fine_tune(*run, str(tmp_path), epochs=1)[1])) for run in [*runs, runs[0]]]
+    assert len({found[0] for found in losses}) == 3
+    assert losses[3][1] == pytest.approx(losses[0][1])
