@@ -27,6 +27,7 @@ class Workspace:
     spark: SparkSession
     root: str
     overwrite: bool = False
+    user_vector_format: FileFormat = USER_VECTORS_TEXT
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
@@ -59,7 +60,7 @@ class Workspace:
         return self.table("word_vectors", VECTOR_TABLE)
 
     def user_vectors(self, split: str) -> StoredTable:
-        return self.table(f"user_vectors_{split}", USER_VECTORS_TEXT)
+        return self.table(f"user_vectors_{split}", self.user_vector_format)
 
     def examples(self, split: str) -> StoredTable:
         return self.table(f"examples_{split}", FEATHER)

@@ -27,6 +27,7 @@ PACKED_SLATES = (
 )
 
 ITEM_VECTORS = "item_id string, embedding array<float>"
+USER_VECTORS = "slate_id bigint, known_items int, user_embedding array<float>"
 
 # Exported rankers: the rows of their dense tensors, and their two kinds of embedding table.
 RANKER_LAYERS = "model string, tensor string, row_no int, weights array<float>"

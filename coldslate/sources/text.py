@@ -1,6 +1,8 @@
 """Plain text files: comma-delimited user vectors and the corpus of user histories."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from math import inf
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldslate.defaults import VECTOR_WIDTH
@@ -27,11 +29,12 @@ def write_user_vectors(vectors: DataFrame, path: str) -> None:
 
 def read_user_vectors(spark: SparkSession, path: str, width: int = VECTOR_WIDTH) -> DataFrame:
     lines = spark.read.text(path).select(F.split("value", ",", 3).alias("fields"))
-    return lines.select(
+    keyed = lines.select(
         F.get("fields", 0).cast("bigint").alias("slate_id"),
         F.get("fields", 1).cast("int").alias("known_items"),
-        _parse_vector(F.get("fields", 2), width).alias("user_embedding"),
+        F.get("fields", 2).alias("value"),
     )
+    return _parse_vectors(keyed, width)
 
 
 def write_keyless_vectors(vectors: DataFrame, path: str) -> None:
@@ -46,8 +49,7 @@ def write_keyless_vectors(vectors: DataFrame, path: str) -> None:
 
 def read_keyless_vectors(spark: SparkSession, path: str, width: int = VECTOR_WIDTH) -> DataFrame:
     """Lines of bare numbers as ``(line_no, user_embedding)``."""
-    lines = read_numbered_lines(spark, path)
-    return lines.select("line_no", _parse_vector(F.col("value"), width).alias("user_embedding"))
+    return _parse_vectors(read_numbered_lines(spark, path), width)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -66,16 +68,15 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(F.col("row_no").alias("line_no"), "value")
 
 
-def _parse_vector(text: Column, width: int) -> Column:
-    """Comma-delimited numbers as 32-bit floats; anything but ``width`` numbers fails the job."""
-    problem = F.concat_ws(" ", F.lit(f"expected {width} numbers but found:"), text)
-
-    def checked(values: Column) -> Column:
-        finite = F.forall(values, lambda value: F.abs(value) < float("inf"))
-        return F.when((F.size(values) == width) & finite, values).otherwise(F.raise_error(problem))
-
-    # Passing the values through a one-element array parses them once for all three uses.
-    return F.transform(F.array(F.split(text, ",").try_cast("array<float>")), checked)[0]
+def _parse_vectors(lines: DataFrame, width: int) -> DataFrame:
+    """Turn ``value`` into ``user_embedding``; anything but ``width`` numbers fails the job."""
+    problem = F.concat_ws(" ", F.lit(f"expected {width} numbers but found:"), "value")
+    values = F.col("user_embedding")
+    # The search gives null if a value is null, and not-a-number counts as the largest value.
+    finite = ~F.array_contains(values, F.lit("-inf").cast("float")) & (F.array_max(values) < inf)
+    checked = F.when((F.size(values) == width) & finite, values).otherwise(F.raise_error(problem))
+    parsed = lines.withColumn("user_embedding", F.split("value", ",").try_cast("array<float>"))
+    return parsed.withColumn("user_embedding", checked).drop("value")
 
 
 CORPUS_TEXT = FileFormat(write_corpus, read_corpus)

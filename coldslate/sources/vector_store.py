@@ -1,8 +1,9 @@
-"""Item or word vectors as a keyed Parquet table that later jobs load."""
+"""Item, word or user vectors as a keyed Parquet table that later jobs load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldslate.schemas import USER_VECTORS
 from coldslate.sources.store import PARQUET, FileFormat
 
 
@@ -21,4 +22,9 @@ def write_vectors(vectors: DataFrame, path: str) -> None:
     PARQUET.write(vectors, path)
 
 
+def read_user_vectors(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(USER_VECTORS).parquet(path)
+
+
 VECTOR_TABLE = FileFormat(write_vectors, PARQUET.read)
+USER_VECTOR_TABLE = FileFormat(PARQUET.write, read_user_vectors)
