@@ -13,6 +13,7 @@ from coldslate.jobs.end_to_end import evaluate_saved_rankers, train_on_workspace
 from coldslate.jobs.examples import DailyExamples
 from coldslate.jobs.explore import explore_dataset
 from coldslate.jobs.prepare import RawLogs, prepare_dataset
+from coldslate.jobs.refresh import refresh_dataset
 from coldslate.jobs.workspace import Workspace
 from coldslate.operators.sampling import SampleFractions
 from coldslate.ranking.settings import COMPARED_MODELS, PRESETS
@@ -34,8 +35,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _prepare(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Publish the cold-start dataset from raw tab-separated logs."""
-    logs = RawLogs.from_text(workspace.spark, options.train, options.test, options.catalogue)
-    return prepare_dataset(workspace, logs, options.category)
+    return prepare_dataset(workspace, _raw_logs(workspace, options), options.category)
+
+
+def _refresh(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    """Merge a new delivery of the catalogue into the published dataset."""
+    logs = _raw_logs(workspace, options)
+    changes = refresh_dataset(workspace, logs.slates, logs.catalogue, options.category)
+    return changes.groupBy("split", "outcome").count()
+
+
+def _raw_logs(workspace: Workspace, options: argparse.Namespace) -> RawLogs:
+    paths = (options.train, options.test, options.catalogue)
+    return RawLogs.from_text(workspace.spark, *paths, options.quoted)
 
 
 def _explore(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
@@ -56,8 +68,8 @@ def _represent(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
 
 def _train(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Train rankers on the published dataset and its user vectors, and compare them."""
-    schedule = Schedule(epochs=options.epochs, seed=options.seed)
-    fractions = SampleFractions(*options.sample)
+    schedule = Schedule(epochs=options.epochs, seed=options.seed, shards=options.shards)
+    fractions = SampleFractions(*options.sample, *options.sample_sizes)
     return train_on_workspace(workspace, options.category, schedule, options.models, fractions)
 
 
@@ -71,7 +83,7 @@ def _evaluate(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
         options.seed,
         workspace.overwrite,
         options.models,
-        SampleFractions(*options.sample),
+        SampleFractions(*options.sample, *options.sample_sizes),
     )
 
 
@@ -79,7 +91,7 @@ def _backfill(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Write the missing days of the train examples."""
     logs = RawLogs.from_tables(InputTables(workspace.spark, options.tables))
     path = f"{workspace.root}/daily_examples"
-    daily = DailyExamples(logs.slates["train"], logs.catalogue, path, options.category)
+    daily = DailyExamples(logs.slates["train"], logs.catalogue, path, logs.origin, options.category)
     daily.backfill(workspace.overwrite, options.max_days)
     return daily.summary()
 
@@ -98,14 +110,16 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         return own
 
-    prepare = command("prepare", _prepare)
-    for name in ("train", "test", "catalogue"):
-        prepare.add_argument(f"--{name}", required=True, metavar="PATH", help="a file or folder")
+    for own in (command("prepare", _prepare), command("refresh", _refresh)):
+        for name in ("train", "test", "catalogue"):
+            own.add_argument(f"--{name}", required=True, metavar="PATH", help="a file or folder")
+        own.add_argument("--quoted", action="store_true", help="the catalogue has quoted fields")
     command("explore", _explore)
     vectors = command("represent", _represent)
     vectors.add_argument("--vectors", metavar="PATH", help="Parquet rows of item_id and embedding")
     train, evaluate = command("train", _train), command("evaluate", _evaluate)
     train.add_argument("--epochs", type=int, default=Schedule.epochs)
+    train.add_argument("--shards", type=int, default=Schedule.shards, help="tasks per merge")
     backfill = command("backfill", _backfill)
     backfill.add_argument("--max-days", type=int, help="stop after this many days")
     for own in (train, evaluate):
@@ -114,10 +128,18 @@ def _parser() -> argparse.ArgumentParser:
             "--sample",
             nargs=2,
             type=float,
-            default=SampleFractions(),
+            default=SampleFractions()[:2],
             metavar=("USERS", "ITEMS"),
             help="the fractions of users and of items that novelty is measured on",
         )
+        own.add_argument(
+            "--sample-sizes",
+            nargs=2,
+            type=int,
+            default=(),
+            metavar=("USERS", "ITEMS"),
+            help="lower those fractions to give about so many users and items",
+        )
     for own in (evaluate, backfill):
         own.add_argument("--tables", required=True, metavar="FOLDER", help="the input tables")
     return parser

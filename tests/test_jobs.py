@@ -1,5 +1,6 @@
 """Jobs write what they promise, and finish or repeat cleanly after a stop."""
 
+import csv
 import shutil
 from pathlib import Path
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from coldslate import cli
 from coldslate.jobs import compare, end_to_end, intake
 from coldslate.jobs.examples import DailyExamples
+from coldslate.jobs.prepare import RawLogs
+from coldslate.jobs.refresh import refresh_dataset
 from coldslate.jobs.workspace import Workspace
 from coldslate.plans import inputs, ranking
 from coldslate.plans.examples_sql import DAILY_EXAMPLE_COUNTS
@@ -19,6 +22,7 @@ from coldslate.plans.exploration_sql import DATASET_REPORT
 from coldslate.ranking.settings import COMPARED_MODELS
 from coldslate.runtime import run_each
 from coldslate.sources.store import MARKER
+from tests.support import small_log
 from tests.support.brute_force import PlainRanker, examples_of, pairwise_auc
 from tests.support.compare import assert_same_rows, rows, run_sql
 from tests.support.odd_tables import write_raw_text
@@ -60,7 +64,7 @@ def test_a_delivery_merges_once_and_a_stopped_merge_changes_nothing(spark, odd_f
 
 def test_a_backfill_writes_only_missing_and_half_written_days(spark, odd_folder, tmp_path):
     raw = inputs.raw_slates(spark, odd_folder, "train")
-    daily = DailyExamples(raw, inputs.articles(spark, odd_folder), str(tmp_path))
+    daily = DailyExamples(raw, inputs.articles(spark, odd_folder), str(tmp_path), odd_folder)
     left = daily.backfill(max_days=2)
     first_run = complete_versions(tmp_path)
     assert len(first_run) == 2
@@ -81,6 +85,62 @@ def test_a_backfill_writes_only_missing_and_half_written_days(spark, odd_folder,
     assert_same_rows(daily.summary(), run_sql(DAILY_EXAMPLE_COUNTS, odd_folder))
 
 
+def test_a_backfill_refuses_the_days_of_another_category_or_source(spark, odd_folder, tmp_path):
+    tables = inputs.raw_slates(spark, odd_folder, "train"), inputs.articles(spark, odd_folder)
+    DailyExamples(*tables, str(tmp_path), odd_folder, "sports").backfill()
+    news = DailyExamples(*tables, str(tmp_path), odd_folder, "news")
+    for other in (news, DailyExamples(*tables, str(tmp_path), "elsewhere", "sports")):
+        with pytest.raises(ValueError, match="another source or category"):
+            other.backfill()
+    news.backfill(overwrite=True)
+    assert_same_rows(news.summary(), run_sql(DAILY_EXAMPLE_COUNTS, odd_folder))
+
+
+def test_a_report_from_other_scores_is_made_anew(spark, odd_folder, tmp_path):
+    workspace, lists = Workspace(spark, str(tmp_path)), inputs.trial_lists(spark, odd_folder)
+    scored = inputs.trial_examples(spark, odd_folder)
+    flipped = scored.withColumn("click", 1 - scored.click)
+    areas = [
+        compare.store_report(workspace, table, lists, [name]).orderBy("bin", "model").first().auc
+        for name, table in (("logged", scored), ("flipped", flipped))
+    ]
+    assert sum(areas) == pytest.approx(1) and areas[0] != pytest.approx(0.5)
+
+
+def test_a_quoted_delivery_refreshes_the_dataset_once(spark, tmp_path):
+    def write(name: str, records: list[tuple]) -> str:
+        with open(tmp_path / name, "w") as file:
+            csv.writer(file, delimiter="\t", lineterminator="\n").writerows(records)
+        return str(tmp_path / name)
+
+    title = ' "Zeta" \\ '
+    later = [("N9", "sports", "golf", title), ("N5", "finance", "markets", None)]
+    later.append(small_log.ARTICLES[3])
+    old, new = (
+        write(name, [(*article, *[None] * 4) for article in articles])
+        for name, articles in (("old", small_log.ARTICLES), ("new", later))
+    )
+    log, workspace = write("log", small_log.SLATES), Workspace(spark, str(tmp_path / "workspace"))
+    options = [workspace.root, f"--train={log}", f"--test={log}", "--quoted"]
+    cli.main(["prepare", *options, f"--catalogue={old}"])
+
+    logs = RawLogs.from_text(spark, log, log, new, quoted=True)
+    changes = refresh_dataset(workspace, logs.slates, logs.catalogue).where("split = 'test'")
+    assert rows(changes, "slate_id", "outcome", "history_all_title")[1:] == [
+        (2, "unchanged", "Gamma; final;Beta;Alpha;Beta"),
+        (3, "removed", None),
+        (6, "added", title),
+        (7, "changed", f'{title};Delta "quoted"'),
+    ]
+    assert rows(workspace.slates("train").read(), "slate_id") == [(1,), (2,), (6,), (7,)]
+    assert ("golf",) in rows(workspace.vocabulary("subcategory").read(), "token")
+    assert (title,) in rows(workspace.catalogue("auxiliary").read(), "title")
+
+    versions = complete_versions(tmp_path)
+    cli.main(["refresh", *options, f"--catalogue={new}"])
+    assert complete_versions(tmp_path) == versions
+
+
 def test_a_stopped_report_resumes_and_is_right(spark, sample_folder, tmp_path, monkeypatch):
     def stop(*arguments):
         raise InterruptedError
