@@ -1,7 +1,7 @@
 """Streaming jobs whose stored result is that of the batch job over everything that has arrived.
 
 Copies and late rows may come days apart and must still count once and in the right place, so no
-job sets a watermark. State holds keys and running aggregates only; use the RocksDB state store
+job sets a watermark. State holds keys and at most one slate per user; use the RocksDB state store
 for it, as :func:`coldslate.session.build_session` does.
 """
 
@@ -9,39 +9,54 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from coldslate.defaults import MIN_OCCURRENCES, TARGET_CATEGORY
 from coldslate.embeddings.pooling import with_user_vectors
 from coldslate.evaluation.scores import DECISION_THRESHOLD, cross_entropy, unpivot_scores
 from coldslate.functions.text import parse_time, tokens
 from coldslate.operators.cold_start import prepare_slates
-from coldslate.operators.slates import first_slate_per_user
+from coldslate.operators.slates import first_slate_per_user, pack_sequences
 from coldslate.ranking.model import Ranker
 from coldslate.ranking.scoring import score_slates
-from coldslate.runtime import checkpoint
 from coldslate.schemas import PREPARED_SLATES
 from coldslate.streaming.tables import AppendTable, KeyedTable, amounts_add_up, latest_wins
 
+COUNTED_SLATE = "time string, slate_id bigint, history_all string"
+COUNT_CHANGES = "history_all string, occurrences bigint"
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what to do with each micro-batch of it, and how to read the stored result.
 
-    Progress is kept beside the result under ``folder``; a job on the same folder resumes.
+    Progress is kept beside the result under ``folder``; a job on the same folder resumes. A
+    ``feeder`` is another job whose output this one reads.
     """
 
     rows: DataFrame
     folder: str
     store_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
+    feeder: "StreamJob | None" = None
 
-    def start(self, **trigger) -> StreamingQuery:
+    def start(self, **trigger) -> list[StreamingQuery]:
         """Run in the background; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        trigger = trigger or {"processingTime": "1 minute"}
+        earlier = self.feeder.start(**trigger) if self.feeder else []
+        return [*earlier, self._start(trigger or {"processingTime": "1 minute"})]
+
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived, stop, and return the result."""
+        if self.feeder:
+            self.feeder.catch_up()
+        self._start({"availableNow": True}).awaitTermination()
+        return self.result()
+
+    def _start(self, trigger: dict) -> StreamingQuery:
         return (
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
@@ -50,11 +65,6 @@ class StreamJob:
             .start()
         )
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the result."""
-        self.start(availableNow=True).awaitTermination()
-        return self.result()
-
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch from the caller's session.
 
@@ -73,15 +83,11 @@ class StreamJob:
 def drop_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
     """The first row of each key, however long ago it came.
 
-    Spark's streaming deduplication shuffles every row. Dropping the copies within each input
-    batch first keeps a row that was resent very often from flooding one task.
+    Spark's streaming deduplication sends all rows of a key to one task. A first round that also
+    keys on the reading task spreads a row that was resent very often, and lets few copies through.
     """
-
-    def drop_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
-
-    return stream.mapInArrow(drop_nearby, stream.schema).dropDuplicates(keys)
+    salted = stream.withColumn("reader", F.spark_partition_id())
+    return salted.dropDuplicates([*keys, "reader"]).drop("reader").dropDuplicates(keys)
 
 
 def cold_start_slates(
@@ -151,14 +157,13 @@ def current_user_vectors(raw: DataFrame, item_vectors: DataFrame, folder: str) -
 def item_popularity(
     raw: DataFrame, catalogue: DataFrame, folder: str, category: str = TARGET_CATEGORY
 ) -> StreamJob:
-    """Keep item counts over users' first slates; an earlier slate takes back the later one's."""
+    """Keep item counts over users' first slates; an earlier slate takes back the later one's.
+
+    One stream prepares the slates and passes on each user's earliest of a batch. A second keeps the
+    counted slate of every user in the state store, so a batch touches only its own users.
+    """
     spark = raw.sparkSession
-    firsts = KeyedTable(
-        spark,
-        f"{folder}/first_slates",
-        "user_id string, slate_id bigint, ts timestamp_ntz, history_all array<string>",
-        latest_wins(["user_id"]),
-    )
+    candidates = AppendTable(spark, f"{folder}/candidates", f"user_id string, {COUNTED_SLATE}")
     counts = KeyedTable(
         spark,
         f"{folder}/counts",
@@ -166,19 +171,25 @@ def item_popularity(
         amounts_add_up(["item_id"], "occurrences"),
     )
 
+    def propose(batch: DataFrame, batch_id: int) -> None:
+        arrived = pack_sequences(first_slate_per_user(prepare_slates(batch, catalogue, category)))
+        # As text, times sort in their own order and before any letter.
+        time = "coalesce(string(ts), 'unreadable') AS time"
+        candidates.add(batch_id, arrived.selectExpr("user_id", time, "slate_id", "history_all"))
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = first_slate_per_user(prepare_slates(batch, catalogue, category))
-        arrived = checkpoint(arrived.select("user_id", "slate_id", "ts", "history_all"))
-        earlier = checkpoint(_earlier_slates(arrived, firsts.read(before=batch_id)))
-        added = earlier.selectExpr("explode(history_all) AS item_id", "1L AS occurrences")
-        taken_back = earlier.selectExpr("explode(replaced) AS item_id", "-1L AS occurrences")
-        counts.add(batch_id, counts.merge(added.union(taken_back)))
-        firsts.add(batch_id, earlier.drop("replaced"))
+        changes = batch.select(F.explode(tokens("history_all")).alias("item_id"), "occurrences")
+        counts.add(batch_id, counts.merge(changes))
 
     def result() -> DataFrame:
         return counts.read().withColumn("long_tail", F.col("occurrences") < MIN_OCCURRENCES)
 
-    return StreamJob(raw, folder, store, result)
+    by_user = candidates.stream().groupBy("user_id")
+    changes = by_user.applyInPandasWithState(
+        _keep_earliest, COUNT_CHANGES, COUNTED_SLATE, "update", "NoTimeout"
+    )
+    feeder = StreamJob(raw, f"{folder}/preparation", propose, candidates.read)
+    return StreamJob(changes, folder, store, result, feeder)
 
 
 def hourly_model_quality(scored: DataFrame, folder: str) -> StreamJob:
@@ -205,12 +216,13 @@ def hourly_model_quality(scored: DataFrame, folder: str) -> StreamJob:
     return StreamJob(hours, folder, lambda batch, batch_id: table.add(batch_id, batch), table.read)
 
 
-def _earlier_slates(arrived: DataFrame, counted: DataFrame) -> DataFrame:
-    """The arrived first slates that are new or precede the counted one, which is ``replaced``."""
-    place = "struct(isnull(ts) AS untimed, ts, slate_id)"
-    # Spark pushes the semi join down to the files, so only this batch's users are merged.
-    previous = counted.join(arrived, "user_id", "semi").selectExpr(
-        "user_id", f"{place} AS counted_place", "history_all AS replaced"
-    )
-    compared = arrived.join(previous, "user_id", "left")
-    return compared.where(f"counted_place IS NULL OR {place} < counted_place").drop("counted_place")
+def _keep_earliest(
+    user: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """If a slate precedes the user's counted one, count its history and take the other back."""
+    earliest = min(min(zip(rows.time, rows.slate_id, rows.history_all)) for rows in arrivals)
+    counted = state.getOption
+    if counted is None or earliest < counted:
+        state.update(earliest)
+        changes = [(earliest[-1], 1)] + ([(counted[-1], -1)] if counted else [])
+        yield pd.DataFrame(changes, columns=["history_all", "occurrences"])

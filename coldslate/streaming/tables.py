@@ -28,6 +28,11 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self.parts.read()
 
+    def stream(self) -> DataFrame:
+        """The rows as they are added. Those of a replayed batch come once per attempt."""
+        parts = self.parts
+        return parts.spark.readStream.schema(parts.schema).parquet(f"{parts.path}/*/v*/*.parquet")
+
 
 class KeyedTable:
     """One row per key, merged on reading from the changes that batches wrote.
