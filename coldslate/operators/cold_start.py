@@ -9,11 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldslate.defaults import TARGET_CATEGORY
+from coldslate.defaults import SPLITS, TARGET_CATEGORY
 from coldslate.functions.text import shown_click, shown_id, shown_tokens, tokens
 from coldslate.operators.catalogue import main_catalogue
 from coldslate.operators.joins import join_table
-from coldslate.operators.ordering import top_k
 from coldslate.operators.sequences import collect_ordered, repack, unpack
 from coldslate.operators.slates import (
     distinct_slates,
@@ -53,6 +52,9 @@ PREPARED_COLUMNS = (
 # Further columns of a prepared slate that the stored dataset leaves out.
 DETAIL_COLUMNS = ("impressions_all", "history_all_title")
 
+# The ids that a preview tries first.
+FIRST_PREVIEW_RANGE = 64
+
 
 def restrict_history(
     raw: DataFrame, catalogue: DataFrame, category: str = TARGET_CATEGORY
@@ -175,10 +177,25 @@ def preview_slates(
     raw: DataFrame, catalogue: DataFrame, category: str = TARGET_CATEGORY, size: int = 5
 ) -> DataFrame:
     """Each split's first ``size`` prepared slates, with details gathered for these alone."""
-    key = slate_key(raw)
-    first = top_k(prepare_slates(raw, catalogue, category), split_key(raw), ["slate_id"], size)
-    chosen = raw.join(F.broadcast(first.select(key)), key, "semi")
-    return prepare_slates(chosen, catalogue, category, details=True)
+    chosen, splits = F.lit(False), [F.lit(True)]
+    if split_key(raw):
+        splits = [F.col("split") == name for name in SPLITS]
+    for in_split in splits:
+        ids = _first_kept_ids(raw.where(in_split), catalogue, category, size)
+        chosen |= in_split & F.col("slate_id").isin(ids)
+    return prepare_slates(raw.where(chosen), catalogue, category, details=True)
+
+
+def _first_kept_ids(raw: DataFrame, catalogue: DataFrame, category: str, size: int) -> list[int]:
+    """Prepare ever wider ranges of ascending ids, until ``size`` slates are kept or all seen."""
+    kept, rest, span = [], raw, FIRST_PREVIEW_RANGE
+    while len(kept) < size and (first := rest.agg(F.min("slate_id")).first()[0]) is not None:
+        last = min(first + span, 2**63 - 1)
+        slates = prepare_slates(rest.where(F.col("slate_id") <= last), catalogue, category)
+        found = slates.select("slate_id").orderBy("slate_id").take(size - len(kept))
+        kept += [slate_id for (slate_id,) in found]
+        rest, span = raw.where(F.col("slate_id") > last), 16 * span
+    return kept
 
 
 def slate_outcomes(

@@ -5,7 +5,7 @@ A *raw* slate holds its history and impressions as packed text. A *prepared* sla
 which then is part of its key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldslate.functions.text import (
@@ -103,7 +103,7 @@ def first_row_per_user(rows: DataFrame) -> DataFrame:
 
 
 def click_sequence_pieces(raw: DataFrame) -> DataFrame:
-    """Each user's clicks in time order, as packed pieces that follow each other by ``range_no``.
+    """Each user's clicks in time order, in packed pieces that are numbered from 0 by ``piece_no``.
 
     No piece is larger than a task, so this is the form to store for accounts of any size.
     """
@@ -115,6 +115,7 @@ def click_sequence_pieces(raw: DataFrame) -> DataFrame:
         .withColumn("untimed", F.isnull("ts"))
     )
     order = ["untimed", "ts", "slate_id"]
+    piece_no = F.row_number().over(Window.partitionBy("user_id").orderBy("range_no")) - 1
     return (
         cut_into_ranges(slates, ["user_id"], order)
         .groupBy("user_id", "range_no")
@@ -123,6 +124,7 @@ def click_sequence_pieces(raw: DataFrame) -> DataFrame:
             F.sum(F.size("clicked")).alias("clicks"),
             F.count("*").alias("slates"),
         )
+        .select("user_id", piece_no.alias("piece_no"), "clicked", "clicks", "slates")
     )
 
 
@@ -136,7 +138,7 @@ def click_sequences(raw: DataFrame) -> DataFrame:
         click_sequence_pieces(raw)
         .groupBy("user_id")
         .agg(
-            F.array_join(collect_ordered("clicked", order=["range_no"]), " ").alias("clicked"),
+            F.array_join(collect_ordered("clicked", order=["piece_no"]), " ").alias("clicked"),
             F.sum("clicks").alias("clicks"),
             F.sum("slates").alias("slates"),
         )

@@ -7,6 +7,7 @@ from coldslate.jobs.intake import CatalogueStore, ingest_lines
 from coldslate.jobs.prepare import store_vocabularies
 from coldslate.jobs.workspace import Workspace
 from coldslate.operators import cold_start, slates
+from coldslate.operators.labelling import LABELS, ArticleClassifier
 from coldslate.operators.slates import pack_sequences
 from coldslate.plans.inputs import articles, prepared_slates, raw_slates, table
 from coldslate.runtime import checkpoint, scratch_folder
@@ -39,6 +40,15 @@ def upsert_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return store.merge(table(spark, folder, "articles_later"))
 
 
+def classify_new_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn and save a classifier of the catalogue's texts, and label the newly delivered items."""
+    catalogue, path = articles(spark, folder), scratch_folder(spark, "article-classifier")
+    ArticleClassifier.fit(catalogue).save(path)
+    new = table(spark, folder, "articles_later").join(catalogue, "item_id", "anti")
+    labelled = ArticleClassifier.load(spark, path).predict(new)
+    return labelled.select("item_id", *LABELS, *(f"predicted_{name}" for name in LABELS))
+
+
 def explode_history(spark: SparkSession, folder: str) -> DataFrame:
     """One row per clicked item of each raw history, in order."""
     rows = slates.explode_history(raw_slates(spark, folder))
@@ -88,6 +98,11 @@ def user_click_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return slates.click_sequences(raw_slates(spark, folder, "train"))
 
 
+def click_sequence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The same sequences in numbered pieces, so that an account of any size fits."""
+    return slates.click_sequence_pieces(raw_slates(spark, folder, "train"))
+
+
 def first_slate_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's earliest prepared slate per split; the train histories are stored as a corpus."""
     first = slates.first_slate_per_user(prepared_slates(spark, folder))

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from coldslate.operators import cold_start, examples, exploration, popularity, slates
 from coldslate.operators.slates import pack_sequences
+from coldslate.plans import dataset
+from coldslate.plans.dataset_sql import CLICK_SEQUENCES
 from tests.support import small_log
-from tests.support.compare import frame, rows
+from tests.support.compare import frame, rows, run_sql
 
 NUMBERED_LINES = "line_no bigint, user_embedding array<float>"
 
@@ -89,3 +91,12 @@ def test_a_dominant_account_is_packed_in_several_pieces(spark, as_if_large):
     assert slates.click_sequence_pieces(raw).where("user_id = 'shared'").count() > 1
     whole = slates.click_sequences(raw).where("user_id = 'shared'").first()
     assert whole.clicked == " ".join(f"N{number}" for number in range(600) if number % 10)
+
+
+def test_the_pieces_of_a_click_sequence_add_up_to_it(spark, sample_folder, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    pieces = dataset.click_sequence_pieces(spark, sample_folder).toPandas().sort_values("piece_no")
+    by_user = pieces.groupby("user_id")
+    assert pieces.piece_no.max() > 1 and (pieces.piece_no == by_user.cumcount()).all()
+    whole = run_sql(CLICK_SEQUENCES, sample_folder).to_pandas().set_index("user_id")
+    assert by_user.clicked.agg(" ".join).to_dict() == whole.clicked.to_dict()

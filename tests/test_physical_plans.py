@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldslate.operators.cold_start import prepare_slates
+from coldslate.operators.cold_start import prepare_slates, preview_slates
+from coldslate.operators.joins import SALT_SETTING
 from coldslate.plans import dataset, evaluation, exploration, features, inputs
 from tests.support import small_log
-from tests.support.compare import plan_of
+from tests.support.compare import plan_of, rows
 
 
 @pytest.fixture(autouse=True)
@@ -67,6 +68,7 @@ def test_on_a_wide_cluster_the_salted_parts_of_a_hot_item_are_split_again(spark,
     configure(
         {
             "spark.sql.shuffle.partitions": "128",
+            SALT_SETTING: "5000",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -78,6 +80,22 @@ def test_on_a_wide_cluster_the_salted_parts_of_a_hot_item_are_split_again(spark,
     assert "skew=true" in plan_of(total)
 
 
+def test_few_slates_do_not_multiply_a_catalogue_that_cannot_be_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    raw, catalogue = small_log.raw(spark), small_log.catalogue(spark)
+    for slates in (prepare_slates(raw, catalogue), preview_slates(raw, catalogue)):
+        assert "LeftSemi" in plan_of(slates) and "salt" not in plan_of(slates)
+
+
+def test_a_preview_never_looks_at_late_histories(spark):
+    log = large_log(spark, 100_000)
+    trap = F.when(F.col("slate_id") < 30_000, F.col("history")).otherwise(F.raise_error("too far"))
+    users = F.when(F.col("slate_id") > 60, F.col("user_id"))
+    raw = log.withColumns({"history": trap, "user_id": users})
+    preview = preview_slates(raw, small_log.catalogue(spark), size=3)
+    assert rows(preview, "slate_id") == [(63,), (70,), (77,)]
+
+
 @pytest.mark.parametrize("query", [evaluation.top_k_per_user, exploration.item_popularity])
 def test_per_user_limits_apply_before_the_shuffle(spark, odd_folder, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, odd_folder)))
