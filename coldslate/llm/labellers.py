@@ -11,8 +11,9 @@ from coldslate.llm.arrays import heads, scramble, stretches
 from coldslate.llm.logistic import sigmoid
 from coldslate.llm.words import Words, gram_hashes
 
-# An abstention can be evidence. That a text is too short for a labeller to look at is none.
-BAD, GOOD, ABSTAIN, TOO_SHORT = range(4)
+# That a one-sided labeller abstains can be evidence. That a text is too short for a labeller, or
+# lies between its two ranges, is none.
+BAD, GOOD, ABSTAIN, UNSURE = range(4)
 
 # What a word can look like, in any script that separates words. Each trait is a bit of its shape.
 TRAITS = {
@@ -62,11 +63,11 @@ class Labeller:
 
     def vote(self, evidence: Evidence) -> np.ndarray:
         values = self.measure(evidence)
-        votes = np.full(len(values), ABSTAIN, np.int8)
+        votes = np.full(len(values), UNSURE if self.good and self.bad else ABSTAIN, np.int8)
         for verdict, limits in ((GOOD, self.good), (BAD, self.bad)):
             if limits:
                 votes[(limits[0] <= values) & (values <= limits[1])] = verdict
-        votes[evidence.words.counts < self.min_words] = TOO_SHORT
+        votes[evidence.words.counts < self.min_words] = UNSURE
         return votes
 
 
