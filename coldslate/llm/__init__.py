@@ -1,7 +1,7 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 Nothing else in the library depends on this package. Its operators expect documents with a
-``doc_id`` and a ``text``, or vectors with a ``vec_id`` and an ``embedding``. They share these rules:
+``doc_id`` and a ``text``, or vectors with a ``vec_id`` and an ``embedding``. Their rules are:
 
 - A null text is an empty text, and every text is processed whole.
 - Other columns pass through, except that an added column replaces one of the same name.

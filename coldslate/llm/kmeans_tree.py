@@ -16,8 +16,8 @@ LLOYD_STEPS = 12
 class KMeansTree:
     """Nodes are numbered level by level from the root, 0, so that siblings are neighbours.
 
-    The children of a node are ``first_child[node]`` up to ``first_child[node + 1]``. ``reach`` is how
-    much better than a node's own centre its best leaf is likely to score with a unit query.
+    The children of a node are ``first_child[node]`` up to ``first_child[node + 1]``. ``reach`` is
+    how much better than a node's own centre its best leaf is likely to score with a unit query.
     """
 
     centres: np.ndarray

@@ -6,8 +6,8 @@ A :class:`Measure` supplies the sketches, the test that prunes on them and the e
 2. Representatives meet in a *bucket* wherever one band of their sketches agrees. A large bucket is
    cut into parts, and each pair of parts is a *tile* of bounded size.
 3. A tile prunes its pairs on the sketches alone. A pair counts only in its first agreeing band.
-4. For the exact test, representatives that share buckets live in *blocks* of bounded size. An item's
-   content travels once to each *meeting* of its block with a partner's, and not once per partner.
+4. For the exact test, representatives that share buckets live in *blocks* of bounded size. An
+   item's content travels once to each *meeting* of its block with another, not once per partner.
 5. A meeting returns a count of links per item and a spanning forest, from which the classes follow.
 """
 
@@ -27,7 +27,6 @@ from coldslate.llm.arrays import (
     HASH_BASE,
     columns,
     expand,
-    heads,
     powers,
     scramble,
     slices,
@@ -106,10 +105,10 @@ def similarity_join(
 ) -> SimilarityJoin:
     """Prepare the join of ``items`` with themselves.
 
-    ``items`` have a unique ``id``, a ``sketch``, the ``bytes`` of their content, a ``scope`` outside
-    which they never link, and a ``fingerprint`` that copies share. Items without an id or a sketch
-    link with nothing. ``contents`` has each id's ``content``. Parts of buckets and blocks hold about
-    ``part_rows`` items at most, which does not affect the result.
+    ``items`` have a unique ``id``, a ``sketch``, the ``bytes`` of their content, a ``scope``
+    outside which they never link, and a ``fingerprint`` that copies share. Items without an id or a
+    sketch link with nothing. ``contents`` has each id's ``content``. Parts of buckets and blocks
+    hold about ``part_rows`` items at most, which does not affect the result.
     """
     items = scratch_table(items, "sketches")
     comparable = F.col("id").isNotNull() & F.col("sketch").isNotNull()

@@ -65,8 +65,8 @@ def rake(
 ) -> Mixture:
     """Fit weights under which the ``n_tokens`` of all documents meet the target of every column.
 
-    Null is a value like any other. Values that a mapping leaves out get no tokens, and the shares of
-    named values that have none go to the rest in proportion. Rows count as often as they occur.
+    Null is a value like any other. Values that a mapping leaves out get no tokens, and the shares
+    of named values that have none go to the rest in proportion. Rows count as often as they occur.
     """
     if not targets or max_sweeps < 1:
         raise ValueError("raking needs a target and at least one sweep")
@@ -122,7 +122,7 @@ def mixing_decisions(
     token_budget: int | None = None,
     seed: int = 42,
 ) -> DataFrame:
-    """:func:`describe_documents`, :func:`rake` and :func:`draw_mixture`, with one pass over texts."""
+    """:func:`describe_documents`, :func:`rake` and :func:`draw_mixture`, reading texts once."""
     described = scratch_table(describe_documents(docs), "described")
     return draw_mixture(described, rake(described, targets), token_budget, seed)
 

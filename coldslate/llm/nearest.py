@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample and every vector is filed under a leaf. A query walks the tree
-best bin first, and goes only to the leaves that it visits. How many it visits is calibrated: sample
+The tree is fitted on a bounded sample and every vector is filed under a leaf. A query walks the
+tree best bin first, and goes only to the leaves that it visits. Their number is calibrated: sample
 queries are answered by brute force, and the visits widen until they hold enough true neighbours.
 
 Leaves are stored on *shelves* of bounded size, over several of which a crowded leaf is spread. A
@@ -66,7 +66,7 @@ class TreeIndex:
     ) -> DataFrame:
         """Each query's ``k`` nearest vectors found, or all if there are fewer, ties to smaller ids.
 
-        ``queries`` have ``vec_id`` and ``embedding`` and obey the rules of :func:`build_index`; none
+        ``queries`` have ``vec_id`` and ``embedding`` under the rules of :func:`build_index`; none
         finds its own id. The result has ``query_id``, ``rank`` from 1, ``vec_id``, the exact inner
         product as ``score``, and the ``leaf_visits`` and ``measured_recall`` of the calibration.
         """
@@ -82,7 +82,7 @@ class TreeIndex:
         )
 
     def calibrate(self, sample: pa.Table, k: int, target_recall: float) -> Calibration:
-        """Widen the visits until the sample's recall, less two standard errors, meets the target."""
+        """Widen the visits until the sample's recall, less two standard errors, is on target."""
         if not 0 < target_recall <= 1:
             raise ValueError("target_recall must be above 0 and at most 1")
         tree = KMeansTree(*self.tree.value)

@@ -2,7 +2,7 @@
 
 
 def _classes(table: str, key: str, class_column: str) -> str:
-    """From directed ``links(a, b)``, each row's number of links and the least id that it reaches."""
+    """From directed ``links(a, b)``, each row's number of links and the least id it reaches."""
     return f"""
     reach(a, b) AS (
         SELECT {key}, {key} FROM {table}
@@ -71,7 +71,8 @@ BYTES_WITHOUT_REPEATS = """
     )
     SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (removed) AS n_removed,
            count(*) FILTER (opens) AS n_spans,
-           sha256(unhex(coalesce(string_agg(hex(byte), '' ORDER BY place) FILTER (NOT removed), '')))
-           AS kept_sha256
+           sha256(unhex(
+               coalesce(string_agg(hex(byte), '' ORDER BY place) FILTER (NOT removed), '')
+           )) AS kept_sha256
     FROM texts LEFT JOIN spans USING (doc_id) GROUP BY doc_id
 """

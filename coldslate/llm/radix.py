@@ -26,8 +26,8 @@ def leading_digits(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Runs of consecutive suffixes with the same leading digit: their starts, sizes and digits.
 
-    A suffix's leading digit is the least hash of any substring of two fifths of ``depth`` within its
-    first ``depth`` bytes. Equal windows therefore have equal digits, and neighbours mostly share
+    A suffix's leading digit is the least hash of any substring of two fifths of ``depth`` within
+    its first ``depth`` bytes. Equal windows therefore have equal digits, and neighbours mostly share
     theirs. Suffixes that have less than ``depth`` bytes before their text ends are left out.
     """
     anchor = max(1, depth * 2 // 5)

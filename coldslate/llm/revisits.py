@@ -5,7 +5,7 @@ earlier full response with the same canonical URL. If their validators agree, it
 response's payload and headers, updated as an HTTP cache would (RFC 9111, 3.2 and 4.3.4).
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldslate.llm.warc import canonical_url
@@ -82,8 +82,9 @@ def _fill_in_latest(timeline: DataFrame) -> DataFrame:
     # At equal times revisits come first, so that only strictly earlier responses count.
     order, piece = ["captured_at", F.desc("is_revisit")], ["canonical_url", "range_no"]
     ranged = scratch_table(cut_into_ranges(timeline, piece[:1], [*order, "record_id"]), "timeline")
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy(piece[0]).orderBy(piece[1]).rowsBetween(Window.unboundedPreceding, -1)
+    start = Window.unboundedPreceding
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(start, 0)
+    before = Window.partitionBy("canonical_url").orderBy("range_no").rowsBetween(start, -1)
 
     latest = ranged.groupBy(piece).agg(F.max("original").alias("latest"))
     carried = latest.select(*piece, F.max("latest").over(before).alias("carried"))
@@ -94,9 +95,8 @@ def _fill_in_latest(timeline: DataFrame) -> DataFrame:
 
 def _judge(joined: DataFrame) -> DataFrame:
     """Compare the revisits' ``headers`` with the ``stored`` ones, and merge them if they agree."""
-    own, stored = (
-        F.coalesce(name, F.create_map().cast("map<string, string>")) for name in ("headers", "stored")
-    )
+    empty = F.create_map().cast("map<string, string>")
+    own, stored = F.coalesce("headers", empty), F.coalesce("stored", empty)
     # Entity tags take precedence over dates, and a weak tag matches its strong form.
     tags = [F.regexp_replace(headers["etag"], "^W/", "") for headers in (own, stored)]
     agree = F.coalesce(tags[0] == tags[1], own["last-modified"] == stored["last-modified"])
@@ -108,9 +108,8 @@ def _judge(joined: DataFrame) -> DataFrame:
     )
 
     per_connection = F.split(F.lower(F.coalesce(own["connection"], F.lit(""))), r"\s*,\s*")
-    updates = F.map_filter(
-        own, lambda name, _: ~name.isin(*PROTECTED_HEADERS) & ~F.array_contains(per_connection, name)
-    )
+    protected = F.concat(F.lit(list(PROTECTED_HEADERS)), per_connection)
+    updates = F.map_filter(own, lambda name, _: ~F.array_contains(protected, name))
     merged = F.map_zip_with(stored, updates, lambda _, old, new: F.coalesce(new, old))
     resolved = F.col("outcome") == "resolved"
     return joined.withColumn("outcome", outcome).select(

@@ -59,13 +59,14 @@ def parse_records(records: DataFrame) -> DataFrame:
     status = F.nullif(F.regexp_extract("http", r"^HTTP/\S+ +(\d{3})", 1), F.lit("")).cast("int")
     start = F.length("warc") + F.length("http") + 2 * len(BLANK_LINE)
     size = field("Content-Length").try_cast("int") - F.length("http") - len(BLANK_LINE)
+    truncated = field("WARC-Truncated").isNotNull() | (F.length("record") - start < size)
     return cut.select(
         field("WARC-Record-ID").alias("record_id"),
         F.lower(field("WARC-Type")).alias("warc_type"),
         F.btrim(field("WARC-Target-URI"), F.lit("<>")).alias("url"),
         field("WARC-Date").try_cast("timestamp").alias("captured_at"),
         field("WARC-Profile").alias("profile"),
-        (field("WARC-Truncated").isNotNull() | (F.length("record") - start < size)).alias("truncated"),
+        truncated.alias("truncated"),
         status.alias("status"),
         F.when(status.isNotNull(), _header_map(F.col("http"))).alias("headers"),
         F.when(status.isNotNull(), F.substring("record", start + 1, size)).alias("payload"),
@@ -88,7 +89,8 @@ def canonical_url(url: Column) -> Column:
 
 
 def _header_map(head: Column) -> Column:
-    lines = F.regexp_extract_all(F.regexp_replace(head, "\r\n[ \t]+", " "), F.lit(r"\n([^:\r]+:[^\r]*)"))
+    unfolded = F.regexp_replace(head, "\r\n[ \t]+", " ")
+    lines = F.regexp_extract_all(unfolded, F.lit(r"\n([^:\r]+:[^\r]*)"))
 
     def add(headers: Column, line: Column) -> Column:
         name = F.lower(F.trim(F.substring_index(line, ":", 1)))

@@ -49,7 +49,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in CLASHING_NAMES})
 
 
-def classes_of(items: Mapping[int, object], linked: Callable[[object, object], bool]) -> list[tuple]:
+def classes_of(items: Mapping[int, object], linked: Callable[..., bool]) -> list[tuple]:
     """``(id, links, class, kept)`` from comparing all pairs."""
     partners = {key: [] for key in items}
     for left, right in combinations(items, 2):

@@ -51,7 +51,8 @@ def test_any_ranks_even_with_tokens_that_no_merge_reaches(merged, text, cut):
     tokens, piece = SINGLE_BYTES + [token.encode() for token in merged], text.encode()
     encoder = PrefixEncoder(tokens)
     assert encoder.encode(piece) == encoding_of(tokens).encode_ordinary(text)
-    assert encoder.last_tokens(piece, encoder.last_tokens(piece[:cut])) == encoder.last_tokens(piece)
+    known = encoder.last_tokens(piece[:cut])
+    assert encoder.last_tokens(piece, known) == encoder.last_tokens(piece)
 
 
 def test_odd_texts_encode_and_decode(spark, tokenizer, packed_ids):

@@ -102,8 +102,8 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared, sur
 
 
 def close(left: tuple, right: tuple) -> bool:
-    (a, label), (b, other) = ((np.array(v or [], np.float32).astype(float), x) for v, x in (left, right))
-    if label is None or label != other or len(a) != len(b):
+    a, b = (np.array(vector or [], np.float32).astype(float) for vector, _ in (left, right))
+    if left[1] is None or left[1] != right[1] or len(a) != len(b):
         return False
     usable = np.isfinite([a, b]).all() and a.any() and b.any()
     return usable and a @ b / np.sqrt((a @ a) * (b @ b)) >= 0.98

@@ -82,9 +82,10 @@ def test_only_permitted_headers_are_updated(spark):
 def test_a_url_that_spans_all_tasks(spark, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": "12"})
     dice = random.Random(0)
+    paths = [dice.choice(["/hot", f"/{number % 40}"]) for number in range(1500)]
     visits = [
-        (f"r{n:04}", dice.choice(["/hot", f"/{n % 40}"]), dice.randrange(300), 304 if n % 150 else 200)
-        for n in range(1500)
+        (f"r{number:04}", path, dice.randrange(300), 304 if number % 150 else 200)
+        for number, path in enumerate(paths)
     ]
     expected = []
     for name, path, second, status in visits:

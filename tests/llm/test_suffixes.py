@@ -67,8 +67,8 @@ def test_the_passes_leave_exactly_the_later_equal_windows(text, depth):
 @given(st.lists(st.text("abc", max_size=60), min_size=1, max_size=6), st.integers(1, 12))
 def test_runs_cover_all_windows_and_equal_windows_share_their_digit(texts, depth):
     joined, offsets = "".join(texts), offsets_of(list(map(len, texts)))
-    digits, covered = {}, []
-    for starts, sizes, found in leading_digits(np.frombuffer(joined.encode(), "u1"), offsets, depth):
+    data, digits, covered = np.frombuffer(joined.encode(), np.uint8), {}, []
+    for starts, sizes, found in leading_digits(data, offsets, depth):
         for start, digit in zip(expand(starts, sizes), np.repeat(found, sizes)):
             assert digits.setdefault(joined[start : start + depth], digit) == digit
             covered.append(start)
