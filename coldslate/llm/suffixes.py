@@ -18,6 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,9 @@ from coldslate.llm.arrays import (
     expand,
     from_bytes,
     heads,
+    offsets_of,
     powers,
+    rows_as_bytes,
     scramble,
     slices,
     stretches,
@@ -46,6 +49,7 @@ TEXT_BYTES_PER_RANGE = 8 * 2**20
 
 # Bytes of runs that a task reduces together before sending them, and that it sorts in one go.
 RUN_BYTES_PER_SEND = 8 * 2**20
+WINDOW_BYTES_PER_SEND = 4 * 2**20
 RUN_BYTES_PER_SORT = 2**18
 
 # A run as it is counted. It is ``shared`` once another run with its digit is known.
@@ -176,41 +180,56 @@ def _run_columns(
 
 
 def _send_runs(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """Runs with their bytes; windows that the task itself finds repeated go without any."""
+    """Runs with their bytes. Those of crowded buckets fall apart into single windows."""
     for batch in batches:
-        batch = batch.filter(batch["runs"].is_valid())
-        for runs in _cut_runs(batch, depth):
-            digits, ids, starts = columns(runs, "digit", "doc_id", "start")
-            for repeats, rest in _sort_runs([runs.take(np.lexsort((starts, ids, digits)))], depth):
-                ids, starts, sizes = columns(repeats, "doc_id", "start", "size")
-                settled = _run_columns(scramble(ids) + starts.astype(np.uint64), ids, starts, sizes)
-                yield pa.record_batch({**settled, "content": pa.nulls(len(ids), pa.binary())})
-                yield rest
+        for runs in _cut_runs(batch.filter(batch["runs"].is_valid()), depth):
+            settled, rest = _sort_locally(runs, depth)
+            yield settled
+            yield rest.filter(pc.invert(rest["split"])).drop_columns("split")
+            crowded = rest.filter(rest["split"])
+            for part in slices(np.asarray(crowded["size"]) * depth, WINDOW_BYTES_PER_SEND):
+                yield from _sort_locally(_single_windows(crowded[part], depth), depth)
 
 
 def _cut_runs(docs: pa.RecordBatch, depth: int) -> Iterator[pa.RecordBatch]:
-    """Copy runs out of their texts. Those of crowded buckets fall apart into single windows."""
+    """Copy the listed runs out of their texts."""
     data, offsets = to_bytes(docs["content"])
     listed, owners = flatten(docs["runs"])
-    fields = [np.asarray(field) for field in listed.flatten()]
-    order = np.lexsort((fields[1], owners))
-    digits, starts, sizes, split = (field[order] for field in fields)
-    pieces, sizes = np.where(split, sizes, 1), np.where(split, 1, sizes)
-
-    def copy(part: np.ndarray) -> pa.RecordBatch:
-        runs, firsts = np.repeat(part, pieces[part]), expand(starts[part], pieces[part])
-        places, lengths = offsets[owners[runs]] + firsts, sizes[runs] + depth - 1
-        keys, single = digits[runs], split[runs]
-        windows = data[places[single, None] + np.arange(depth)]
-        keys[single] = scramble(windows @ powers(HASH_BASE, depth)).view(np.int64)
-        described = _run_columns(keys, np.asarray(docs["doc_id"])[owners[runs]], firsts, sizes[runs])
-        content = from_bytes(data[expand(places, lengths)], lengths)
-        return pa.record_batch({**described, "content": content})
-
-    numbers, weights = np.arange(len(sizes)), pieces * (sizes + depth - 1)
-    for send in slices(weights, RUN_BYTES_PER_SEND):
-        parts = slices(weights[send], RUN_BYTES_PER_SORT)
-        yield pa.concat_batches([copy(numbers[send][part]) for part in parts])
+    runs = pa.RecordBatch.from_struct_array(listed)
+    runs = runs.add_column(1, "doc_id", docs["doc_id"].take(owners))
+    places = offsets[owners] + np.asarray(runs["start"])
+    runs, places = runs.take(np.argsort(places)), np.sort(places)
+    lengths = np.asarray(runs["size"]) + depth - 1
+    for send in slices(lengths, RUN_BYTES_PER_SEND):
+        parts = slices(lengths[send], RUN_BYTES_PER_SORT)
+        copied = [data[expand(places[send][part], lengths[send][part])] for part in parts]
+        yield runs[send].append_column("content", from_bytes(np.concatenate(copied), lengths[send]))
+
+
+def _single_windows(runs: pa.RecordBatch, depth: int) -> pa.RecordBatch:
+    """A run for each window, whose digit is taken from all of its bytes."""
+    (data, offsets), sizes = to_bytes(runs["content"]), np.asarray(runs["size"])
+    windows = sliding_window_view(data, depth)[expand(offsets[:-1], sizes)]
+    ids, starts = np.repeat(runs["doc_id"], sizes), expand(np.asarray(runs["start"]), sizes)
+    digits = scramble(windows @ powers(HASH_BASE, depth))
+    described = _run_columns(digits, ids, starts, np.ones(len(ids)))
+    return pa.record_batch({**described, "content": rows_as_bytes(windows)})
+
+
+def _sort_locally(runs: pa.RecordBatch, depth: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The stretches that are repeats even among these runs, and the runs that are still needed.
+
+    The former need no bytes and no bucket, so they are joined up and dealt out at random.
+    """
+    runs = runs.take(np.lexsort(columns(runs, "start", "doc_id", "digit")))
+    repeats, rest = map(pa.concat_batches, zip(*_sort_runs([runs], depth)))
+    repeats = repeats.take(np.lexsort(columns(repeats, "start", "doc_id")))
+    ids, starts, sizes = columns(repeats, "doc_id", "start", "size")
+    before = offsets_of(sizes)
+    firsts, counts = stretches(ids, starts - before[:-1])
+    ids, starts, sizes = ids[firsts], starts[firsts], before[firsts + counts] - before[firsts]
+    settled = _run_columns(scramble(ids) + starts.astype(np.uint64), ids, starts, sizes)
+    return pa.record_batch({**settled, "content": pa.nulls(len(ids), pa.binary())}), rest
 
 
 def _sort_buckets(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
