@@ -17,20 +17,13 @@ from pyspark.sql import functions as F
 
 from coldslate.functions.batches import from_matrix, to_matrix
 from coldslate.functions.hashing import random_order, random_share
-from coldslate.llm.arrays import (
-    columns,
-    from_bytes,
-    heads,
-    offsets_of,
-    slices,
-    to_bytes,
-    value_sizes,
-)
+from coldslate.llm.arrays import columns, from_bytes, offsets_of, slices, to_bytes, value_sizes
 from coldslate.llm.frames import TEXT_BYTES_AT_ONCE, Kernel, map_values, whole_text
 from coldslate.llm.lexicon import LexiconAutomaton
 from coldslate.llm.logistic import fit_logistic, sigmoid
-from coldslate.llm.words import Words
+from coldslate.llm.words import Words, gram_hashes
 from coldslate.runtime import scratch_table
+from coldslate.schemas import column_names
 
 # Common English insults, which count until the labels show them to be harmless.
 SEED_TERMS = (
@@ -57,7 +50,13 @@ EDIT_DISCOUNTS = (1.0, 0.9, 0.6)
 SEPARATORS = b",.;:?()[]{}</\\|=_~-"
 LONGEST_TERM = 40
 
-# The scorer's weights without any labels: the bias, then one for each column of `Detector.features`.
+WORD_COUNTS = "word string, toxic long, clean long, east long, north long"
+
+# A word whose uses in toxic texts have the same neighbours this often comes from copies of one.
+COPIED_SHARE = 0.8
+ARROW_LENGTH = 100
+
+# The scorer's weights without any labels: the bias, then one for each of a text's features.
 PRIOR_WEIGHTS = (-3.5, 3.0, 2.0)
 
 
@@ -114,9 +113,8 @@ def fit_toxicity_model(
     if not 0 < toxic < total:
         return ToxicityModel.from_terms(seed_terms)
 
-    counts = rows.mapInArrow(_count_words, "word string, toxic long, clean long").groupBy("word")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    counts = scratch_table(counts, "word-counts")
+    counts = rows.mapInArrow(_count_words, WORD_COUNTS)
+    counts = scratch_table(counts.groupBy("word").sum().toDF(*counts.columns), "word-counts")
     strengths = _learn_terms(counts, toxic / total, seed_terms, max_terms)
     model = _learn_near_misses(counts, toxic / total, strengths, max_exceptions)
 
@@ -148,11 +146,11 @@ class Detector:
     def features(self, texts: pa.Array) -> np.ndarray:
         """Per text, the logarithms of all its weighted hits and of those in its worst window."""
         words, bare = split_words(texts)
-        strengths = np.zeros(len(bare))
+        model, strengths = self._model, np.zeros(len(bare))
         for code, word in enumerate(bare.to_numpy(zero_copy_only=False)):
             if found := self._match(word):
                 edits, term = found
-                strengths[code] = self._model.exceptions.get(word, self._model.strengths[term, edits])
+                strengths[code] = model.exceptions.get(word, model.strengths[term, edits])
 
         hits = np.flatnonzero((strengths > 0)[words.codes])
         context = _Context(words, bare, hits)
@@ -206,18 +204,28 @@ class _Context:
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The toxic and the clean texts of each slice that hold each word."""
+    """The toxic and the clean texts of each slice that hold each word.
+
+    Each toxic text also adds an arrow whose direction is a hash of the word's neighbours. Arrows
+    cancel out where the neighbours vary, and line up where they are always the same.
+    """
     for batch in batches:
         for part in slices(value_sizes(batch["text"]), TEXT_BYTES_AT_ONCE):
             words, bare = split_words(batch["text"][part])
             merged = bare.dictionary_encode()
-            size = len(merged.dictionary)
-            uses = np.sort(words.owners * size + np.asarray(merged.indices)[words.codes])
-            owners, codes = np.divmod(uses[heads(uses)], max(size, 1))
-            toxic = np.asarray(batch["toxic"][part])[owners]
-            counts = [np.bincount(codes[side], minlength=size) for side in (toxic, ~toxic)]
+            size, codes = len(merged.dictionary), np.asarray(merged.indices)[words.codes]
+            _, uses = np.unique(words.owners * size + codes, return_index=True)
+            toxic = np.asarray(batch["toxic"][part])[words.owners[uses]]
+            sums = [np.bincount(codes[uses[side]], minlength=size) for side in (toxic, ~toxic)]
+
+            uses, places = uses[toxic], words.places()
+            following = uses + (places[uses] + 1 < words.counts[words.owners[uses]])
+            angles = gram_hashes(words.hashes(), places, 3)[following] * (2 * np.pi / 2**64)
+            for parts in np.rint(ARROW_LENGTH * np.array([np.cos(angles), np.sin(angles)])):
+                sums.append(np.bincount(codes[uses], parts, size).astype(np.int64))
+
             lengths = np.asarray(pc.utf8_length(merged.dictionary))
-            table = pa.record_batch([merged.dictionary, *counts], ["word", "toxic", "clean"])
+            table = pa.record_batch([merged.dictionary, *sums], column_names(WORD_COUNTS))
             yield table.filter((lengths > 0) & (lengths <= LONGEST_TERM))
 
 
@@ -237,7 +245,8 @@ def _learn_terms(
 ) -> dict[str, float]:
     """The strengths of the seed terms and of words that are mostly in toxic texts.
 
-    A word must be too surprising under the base rate to be expected once in the whole vocabulary.
+    A word must be too surprising under the base rate to be expected once in the whole vocabulary,
+    and must not owe that to many copies of one toxic text.
     """
     texts = F.col("toxic") + F.col("clean")
     share = F.col("toxic") / texts
@@ -246,6 +255,7 @@ def _learn_terms(
     )
     tried = counts.where(texts > 2).count()
     telling = (share > (1 + base_rate) / 2) & (surprise > np.log(tried + 1))
+    telling &= F.hypot("east", "north") < F.col("toxic") * (COPIED_SHARE * ARROW_LENGTH)
     seeds = [term.lower() for term in seed_terms]
     chosen = counts.where(telling | F.col("word").isin(seeds))
     order = [~F.col("word").isin(seeds), surprise.desc(), "word"]

@@ -70,12 +70,13 @@ def test_context_never_reaches_into_a_neighbouring_text():
 def test_labels_add_terms_and_clear_innocent_words(spark):
     dice, insults = random.Random(0), ["grobnak", "zwindelfrap", "plurgish"]
     labelled = [(f"{prose(60, n)} closer {'trash' * (n % 2)}", 0) for n in range(300)]
-    labelled += [(f"{prose(60, n)} {' '.join(dice.sample(insults, 2))}", 1) for n in range(300, 340)]
+    labelled += [(" ".join([prose(60, n), *dice.sample(insults, 2)]), 1) for n in range(300, 340)]
+    labelled += [(f"A lighthouse keeper wrote grobnak {n} times", 1) for n in range(20)]
     labelled += [(None, 1), ("", 0), ("grobnak", None)]
     model = fit_toxicity_model(frame(spark, labelled, LABELLED), max_training_docs=250)
     toxic = ["Zwindlefrab, grobnac!", f"{prose(30_000, 1)} plurgish grobnak", "stupid idiot"]
-    clean = ["closer and closer", "trash and trash", prose(30_000, 1)]
-    assert predictions(spark, model, toxic + clean) == [1, 1, 1, 0, 0, 0]
+    clean = ["closer and closer", "trash and trash", "lighthouse keeper", prose(30_000, 1)]
+    assert predictions(spark, model, toxic + clean) == [1, 1, 1, 0, 0, 0, 0]
 
 
 @pytest.mark.parametrize("labelled", [[], [("calm words", 0)]])
