@@ -62,8 +62,7 @@ def _represent(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
         represent.import_item_vectors(workspace, vectors, options.vectors)
     else:
         represent.learn_item_vectors(workspace, SkipGram(seed=options.seed))
-    represent.store_item_map(workspace, options.category)
-    return represent.represent_users(workspace)
+    return represent.represent_users(workspace, map_without=options.category)
 
 
 def _train(workspace: Workspace, options: argparse.Namespace) -> DataFrame:

@@ -11,6 +11,7 @@ its rows and, once each, the vectors that they need:
 """
 
 from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -101,19 +102,25 @@ def add_with_vectors(
     return map_with_vectors(rows, lookups, append, StructType(kept + added.fields))
 
 
+@contextmanager
 def apply_to_shards(
     rows: DataFrame, shards: int, lookups: Mapping[str, Lookup], kernel: Kernel, schema: StructType
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """Apply ``kernel`` once to all rows of each ``shard``, numbered from 0.
 
-    The caller chooses enough shards that one fits in memory.
+    The caller chooses enough shards that one fits in memory, and stores what it needs of the result
+    within the block. A broadcast is released after that, so that a loop does not pile them up.
     """
     runner, shared = _Runner.of(lookups, kernel, schema), _broadcast_if_small(lookups)
     tasks = min(shards, MAX_SHARD_TASKS)
     if shared is None:
-        return _cogroup(rows, ["shard"], tasks, lookups, runner)
+        yield _cogroup(rows, ["shard"], tasks, lookups, runner)
+        return
     grouped = rows.repartitionById(tasks, "shard").groupBy("shard")
-    return grouped.applyInArrow(lambda shard: runner.run(shard, runner.split(shared.value)), schema)
+    try:
+        yield grouped.applyInArrow(lambda own: runner.run(own, runner.split(shared.value)), schema)
+    finally:
+        shared.destroy()
 
 
 class _Runner(NamedTuple):
