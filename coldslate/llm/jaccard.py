@@ -15,14 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldslate.llm.arrays import (
-    heads,
-    offsets_of,
-    rows_as_bytes,
-    scramble,
-    slices,
-    value_sizes,
-)
+from coldslate.functions.batches import scramble
+from coldslate.llm.arrays import heads, offsets_of, rows_as_bytes, slices, value_sizes
 from coldslate.llm.frames import TEXT_BYTES_AT_ONCE, one_row_per_id, spare_name, whole_text
 from coldslate.llm.linking import SimilarityJoin, similarity_join
 from coldslate.llm.words import Words, gram_hashes

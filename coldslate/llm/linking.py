@@ -1,13 +1,14 @@
-"""A similarity self-join that never lists the pairs of a group as rows.
+"""A similarity self-join in which pairs exist only inside tasks, and never as rows or lists.
 
 A :class:`Measure` supplies the sketches, the test that prunes on them and the exact similarity.
 
 1. Exact copies collapse into a *representative*, the copy of least id.
-2. Representatives meet in a *bucket* wherever one band of their sketches agrees. A large bucket is
-   cut into parts, and each pair of parts is a *tile* of bounded size.
-3. A tile prunes its pairs on the sketches alone. A pair counts only in its first agreeing band.
-4. For the exact test, representatives that share buckets live in *blocks* of bounded size. An
-   item's content travels once to each *meeting* of its block with another, not once per partner.
+2. Representatives fall into a *bucket* for each band of their sketches. A large bucket is cut into
+   parts, and each two parts are a *tile* of bounded size.
+3. Representatives that share buckets live in *blocks* of bounded size. A tile prunes its pairs on
+   the sketches alone, and reports only which blocks each item still has to meet.
+4. An item's content travels once to each such *meeting* of two blocks, however many partners it has
+   there. The meeting finds the surviving pairs again and tests them exactly.
 5. A meeting returns a count of links per item and a spanning forest, from which the classes follow.
 """
 
@@ -18,17 +19,16 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldslate.functions.batches import flatten, to_lists
-from coldslate.functions.hashing import random_bucket
+from coldslate.functions.batches import scramble
+from coldslate.functions.hashing import random_share
 from coldslate.llm.arrays import (
     HASH_BASE,
     columns,
     expand,
     powers,
-    scramble,
     slices,
     stretches,
     to_bytes,
@@ -43,6 +43,12 @@ from coldslate.runtime import scratch_table
 PAIRS_AT_ONCE = 2**15
 BLOCK_BYTES = 2 * 2**20
 
+# A bucket of more parts than this takes parts up to so many times as large, and is copied less.
+PART_GROWTH = 8
+
+# A block holds the items of about so many parts.
+PARTS_PER_BLOCK = 4
+
 
 class Measure(Protocol):
     """A similarity whose sketches begin with ``bands`` keys of ``band_bytes`` each."""
@@ -88,6 +94,7 @@ class SimilarityJoin:
             .select("representative", "copies")
             .join(linked.join(roots, "representative", "left"), "representative", "left")
         )
+        per_copy = scratch_table(per_copy, "classes")
         named = self.members.where("id IS NOT NULL").drop("copies")
         rows = join_totals(named, per_copy, ["representative"], "copies", salt_by="id")
         rows = rows.unionByName(self.members.where("id IS NULL"), allowMissingColumns=True)
@@ -101,14 +108,14 @@ class SimilarityJoin:
 
 
 def similarity_join(
-    items: DataFrame, contents: DataFrame, measure: Measure, part_rows: int = 512
+    items: DataFrame, contents: DataFrame, measure: Measure, part_rows: int = 256
 ) -> SimilarityJoin:
     """Prepare the join of ``items`` with themselves.
 
     ``items`` have a unique ``id``, a ``sketch``, the ``bytes`` of their content, a ``scope``
     outside which they never link, and a ``fingerprint`` that copies share. Items without an id or a
-    sketch link with nothing. ``contents`` has each id's ``content``. Parts of buckets and blocks
-    hold about ``part_rows`` items at most, which does not affect the result.
+    sketch link with nothing. ``contents`` has each id's ``content``. ``part_rows`` is the size
+    from which a bucket is cut, and does not affect the result.
     """
     items = scratch_table(items, "sketches")
     comparable = F.col("id").isNotNull() & F.col("sketch").isNotNull()
@@ -123,19 +130,18 @@ def similarity_join(
     loners = items.where(~comparable).selectExpr("id", "id AS representative", "1L AS copies")
     members = scratch_table(members.drop("fingerprint").unionByName(loners), "members")
 
-    tiles = _tiles(_crowded(originals, measure, part_rows), part_rows)
-    wishes = sorted_by_group(tiles, "tile", "side", "id").mapInArrow(
-        partial(_prune_tiles, measure=measure),
-        "meeting long, id long, copies long, partners array<long>",
+    crowded = _crowded(originals, measure)
+    tiles = _tiles(_with_blocks(crowded, PARTS_PER_BLOCK * part_rows), part_rows)
+    invitations = sorted_by_group(tiles, "tile", "side", "id").mapInArrow(
+        partial(_invite, measure=measure), "meeting long, side byte, id long"
     )
-    guests = wishes.repartition("id").groupBy("id", "meeting", "copies")
-    guests = guests.agg(F.flatten(F.collect_list("partners")).alias("partners"))
-    meetings = sorted_by_group(guests.join(contents, "id"), "meeting", "id")
+    guests = invitations.distinct().join(crowded.select("id", "copies", "sketch"), "id")
+    meetings = sorted_by_group(guests.join(contents, "id"), "meeting", "side", "id")
     return SimilarityJoin(members, meetings, measure)
 
 
-def _crowded(originals: DataFrame, measure: Measure, part_rows: int) -> DataFrame:
-    """The representatives that share a bucket, each with those ``buckets`` and its ``block``."""
+def _crowded(originals: DataFrame, measure: Measure) -> DataFrame:
+    """The representatives that share ``buckets``, and the least id in those as ``anchor``."""
     width = measure.band_bytes
     keys = [
         F.xxhash64("scope", F.lit(band), F.substring("sketch", band * width + 1, width))
@@ -150,71 +156,80 @@ def _crowded(originals: DataFrame, measure: Measure, part_rows: int) -> DataFram
         F.collect_list(F.struct("band", "bucket", "size")).alias("buckets"),
     )
     crowded = crowded.join(originals.select("id", "copies", "sketch", "bytes"), "id")
-    crowded = scratch_table(crowded, "crowded")
+    return scratch_table(crowded, "crowded")
+
 
-    load = F.greatest(F.lit(BLOCK_BYTES // part_rows), F.least("bytes", F.lit(BLOCK_BYTES)))
+def _with_blocks(crowded: DataFrame, block_rows: int) -> DataFrame:
+    """Deal the items of each anchor into blocks that are bounded in both rows and bytes."""
+    load = F.greatest(F.lit(BLOCK_BYTES // block_rows), F.least("bytes", F.lit(BLOCK_BYTES)))
     blocks = F.ceil(F.sum(load) / BLOCK_BYTES).alias("blocks")
     anchors = crowded.groupBy("anchor").agg(blocks, F.count("*").alias("anchored"))
+    anchors = scratch_table(anchors, "anchors")
     housed = join_totals(crowded, anchors, ["anchor"], "anchored", salt_by="id")
-    return housed.withColumn("block", F.xxhash64("anchor", random_bucket(F.col("blocks"), 1, "id")))
+    return housed.withColumn("block", F.xxhash64("anchor", _own_part(F.col("blocks"))))
+
+
+def _own_part(parts: Column) -> Column:
+    """Parts and blocks are ranges of the same draw, so that a part spans only a few blocks."""
+    return F.floor(random_share(0, "id") * parts).cast("int")
 
 
 def _tiles(crowded: DataFrame, part_rows: int) -> DataFrame:
     """Send each entry of a bucket to the tile of its own part with every part."""
-    item = ["id", "copies", "sketch", "block"]
-    parts = F.ceil(F.col("size") / part_rows).cast("int")
+    item, wanted = ["id", "sketch", "block"], F.col("size") / part_rows
+    parts = F.ceil(F.greatest(F.least(wanted, F.lit(PART_GROWTH)), wanted / PART_GROWTH))
+    parts = parts.cast("int")
     dealt = crowded.select(*item, F.inline("buckets")).withColumns(
-        {"own": random_bucket(parts, 2, "id"), "other": F.explode(F.sequence(F.lit(0), parts - 1))}
+        {"own": _own_part(parts), "other": F.explode(F.sequence(F.lit(0), parts - 1))}
     )
     tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
     side = F.signum(F.col("own") - F.col("other")).cast("byte")
     return dealt.select(tile.alias("tile"), side.alias("side"), "band", *item)
 
 
-def _tile_pairs(tiles: np.ndarray, sides: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of all pairs within side 0 of a tile, or between its sides -1 and 1."""
-    starts, sizes = stretches(tiles)
+def _pairs(groups: np.ndarray, sides: np.ndarray) -> Iterator[np.ndarray]:
+    """Row numbers of all pairs within side 0 of a group, or between its sides -1 and 1."""
+    starts, sizes = stretches(groups)
     ends = np.repeat(starts + sizes, sizes)
-    starts, sizes = stretches(tiles, sides)
-    rows = np.arange(len(tiles))
+    starts, sizes = stretches(groups, sides)
+    rows = np.arange(len(groups))
     firsts = np.where(sides == 0, rows + 1, np.repeat(starts + sizes, sizes))
     counts = ends - firsts
     for part in slices(counts, PAIRS_AT_ONCE):
-        yield np.repeat(rows[part], counts[part]), expand(firsts[part], counts[part])
-
-
-def _prune_tiles(batches: Iterable[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "tile"):
-        tiles, sides, bands, ids = columns(batch, "tile", "side", "band", "id")
-        sketches = to_bytes(batch["sketch"])[0].reshape(len(batch), -1)
-        banded = sketches[:, : measure.bands * measure.band_bytes]
-        keys = banded.reshape(len(batch), measure.bands, -1) @ powers(HASH_BASE, measure.band_bytes)
-        waiting, count = [], 0
-        for left, right in _tile_pairs(tiles, sides):
-            new = (keys[left] == keys[right]).argmax(axis=1) == bands[left]
-            pairs = np.stack([left[new], right[new]])
-            pairs = np.where(ids[pairs[0]] < ids[pairs[1]], pairs, pairs[::-1])
-            waiting.append(pairs[:, measure.may_link(sketches, *pairs)])
-            count += waiting[-1].shape[1]
-            if count >= 8 * PAIRS_AT_ONCE:
-                yield _wishes(batch, *np.hstack(waiting))
-                waiting, count = [], 0
-        if count:
-            yield _wishes(batch, *np.hstack(waiting))
-
-
-def _wishes(batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    """One row per item and meeting that it must attend, with its partners of larger id there."""
-    ids, copies, blocks = columns(batch, "id", "copies", "block")
-    blocks = scramble(blocks)
-    meetings = np.tile(blocks[left] + blocks[right], 2).view(np.int64)
-    rows = np.concatenate([left, right])
-    order = np.lexsort((ids[rows], meetings))
-    starts, _ = stretches(meetings[order], ids[rows[order]])
-    asks, firsts = order < len(left), order[starts]
-    partners = to_lists(ids[right[order[asks]]], np.add.reduceat(asks, starts, dtype=np.int64))
-    guests = {"meeting": meetings[firsts], "id": ids[rows[firsts]], "copies": copies[rows[firsts]]}
-    return pa.record_batch({**guests, "partners": partners})
+        yield np.stack([np.repeat(rows[part], counts[part]), expand(firsts[part], counts[part])])
+
+
+def _survivors(batch: pa.RecordBatch, group: str, measure: Measure) -> Iterator[np.ndarray]:
+    """The pairs, smaller id first, that share a band and survive pruning.
+
+    In a tile, a pair counts only if no earlier band brings it together as well.
+    """
+    ids, sketches = np.asarray(batch["id"]), to_bytes(batch["sketch"])[0].reshape(len(batch), -1)
+    banded = sketches[:, : measure.bands * measure.band_bytes]
+    keys = banded.reshape(len(batch), measure.bands, -1) @ powers(HASH_BASE, measure.band_bytes)
+    for pairs in _pairs(*columns(batch, group, "side")):
+        agree = keys[pairs[0]] == keys[pairs[1]]
+        if group == "tile":
+            pairs = pairs[:, agree.argmax(axis=1) == np.asarray(batch["band"])[pairs[0]]]
+        else:
+            pairs = pairs[:, agree.any(axis=1)]
+        pairs = np.where(ids[pairs[0]] < ids[pairs[1]], pairs, pairs[::-1])
+        yield pairs[:, measure.may_link(sketches, *pairs)]
+
+
+def _invite(batches: Iterable[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
+    """One row per item and block in which it has a partner."""
+    for tiles in whole_groups(batches, "tile"):
+        _, firsts, items = np.unique(tiles["id"], return_index=True, return_inverse=True)
+        blocks, homes = np.unique(scramble(np.asarray(tiles["block"])), return_inverse=True)
+        visits = [
+            pa.array((firsts[items[pairs]] * len(blocks) + homes[pairs[::-1]]).ravel()).unique()
+            for pairs in _survivors(tiles, "tile", measure)
+        ]
+        rows, others = np.divmod(pa.chunked_array(visits).unique(), len(blocks))
+        meetings = (blocks[homes[rows]] + blocks[others]).view(np.int64)
+        sides = np.sign(homes[rows] - others).astype(np.int8)
+        yield pa.record_batch({"meeting": meetings, "side": sides, "id": tiles["id"].take(rows)})
 
 
 def _verified(
@@ -222,14 +237,19 @@ def _verified(
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
     """Each meeting's rows, and the row numbers and similarities of the pairs that link."""
     for batch in whole_groups(batches, "meeting"):
-        for start, size in zip(*stretches(np.asarray(batch["meeting"]))):
-            guests = batch.slice(start, size)
-            partners, left = flatten(guests["partners"])
-            right = np.searchsorted(np.asarray(guests["id"]), np.asarray(partners))
-            values = measure.similarity(guests["content"], left, right)
-            linked = values >= measure.threshold
-            if linked.any():
-                yield guests, left[linked], right[linked], values[linked]
+        starts, sizes = stretches(np.asarray(batch["meeting"]))
+        # Most meetings are tiny, so several are pruned together.
+        for part in slices(sizes**2, PAIRS_AT_ONCE):
+            together = batch.slice(starts[part][0], sizes[part].sum())
+            pairs = np.hstack(list(_survivors(together, "meeting", measure))) + starts[part][0]
+            meetings = np.searchsorted(starts, pairs[0], "right") - 1
+            for first, count in zip(*stretches(meetings)):
+                start, size = starts[meetings[first]], sizes[meetings[first]]
+                guests = batch.slice(start, size)
+                left, right = pairs[:, first : first + count] - start
+                values = measure.similarity(guests["content"], left, right)
+                if (linked := values >= measure.threshold).any():
+                    yield guests, left[linked], right[linked], values[linked]
 
 
 def _list_links(batches: Iterable[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
@@ -243,7 +263,8 @@ def _tally_links(batches: Iterable[pa.RecordBatch], measure: Measure) -> Iterato
         ids, copies = columns(guests, "id", "copies")
         ends, others = np.concatenate([left, right]), np.concatenate([right, left])
         links = np.bincount(ends, copies[others], len(ids)).astype(np.int64)
-        lower = ids[_least_connected(len(ids), ends, others)]
+        ascending, ranks = np.unique(ids, return_inverse=True)
+        lower = ascending[_least_connected(len(ids), ranks[ends], ranks[others])[ranks]]
         tallies = pa.record_batch({"representative": ids, "links": links, "lower": lower})
         yield tallies.filter(links > 0)
 
