@@ -4,15 +4,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from coldslate.llm.arrays import (
-    HASH_BASE,
-    INVERSE_BASE,
-    expand,
-    heads,
-    powers,
-    scramble,
-    stretches,
-)
+from coldslate.functions.batches import scramble
+from coldslate.llm.arrays import HASH_BASE, INVERSE_BASE, expand, heads, powers, stretches
 
 # Suffixes whose leading digits are found at once; their arrays fit the processor's cache.
 SEGMENT_BITS = 15
@@ -27,8 +20,8 @@ def leading_digits(
     """Runs of consecutive suffixes with the same leading digit: their starts, sizes and digits.
 
     A suffix's leading digit is the least hash of any substring of two fifths of ``depth`` within
-    its first ``depth`` bytes. Equal windows therefore have equal digits, and neighbours mostly share
-    theirs. Suffixes that have less than ``depth`` bytes before their text ends are left out.
+    its first ``depth`` bytes. Equal windows therefore have equal digits, and neighbours mostly
+    share theirs. Suffixes that have less than ``depth`` bytes before their text ends are left out.
     """
     anchor = max(1, depth * 2 // 5)
     choices, step = depth - anchor + 1, 2**SEGMENT_BITS

@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldslate.functions.batches import flatten
+from coldslate.functions.batches import flatten, scramble
 from coldslate.llm.arrays import (
     HASH_BASE,
     columns,
@@ -32,13 +32,12 @@ from coldslate.llm.arrays import (
     offsets_of,
     powers,
     rows_as_bytes,
-    scramble,
     slices,
     stretches,
     to_bytes,
     value_sizes,
 )
-from coldslate.llm.frames import one_row_per_id, spare_name
+from coldslate.llm.frames import TEXT_BYTES_AT_ONCE, one_row_per_id, spare_name
 from coldslate.llm.radix import leading_digits, repeats_in_runs
 from coldslate.operators.joins import join_table
 from coldslate.runtime import scratch_table, task_count
@@ -58,7 +57,7 @@ RUN_COLUMNS = "digit long, doc_id long, start int, size int"
 
 
 def repeated_spans(
-    docs: DataFrame, min_bytes: int = 100, bucket_suffixes: int = 1_000_000
+    docs: DataFrame, min_bytes: int = 100, bucket_suffixes: int = 100_000
 ) -> DataFrame:
     """Add ``removed_spans``: the maximal ranges of UTF-8 bytes, from 0 and with an open ``end``,
     that are covered by a string of ``min_bytes`` which also starts earlier in the corpus.
@@ -76,9 +75,10 @@ def repeated_spans(
     crowded = scratch_table(sizes.where("split"), "crowded-buckets")
     runs = join_table(runs, crowded, ["digit"], "left", salt_by="doc_id").fillna({"split": False})
     listed = F.collect_list(F.struct("digit", "start", "size", "split")).alias("runs")
+    lists = runs.groupBy("doc_id").agg(listed)
 
     # Both joins keep all documents, so that Spark can shuffle the texts once for the two of them.
-    wanted = docs.select("doc_id", "text").join(runs.groupBy("doc_id").agg(listed), "doc_id", "left")
+    wanted = docs.select("doc_id", "text").join(lists, "doc_id", "left")
     sent = _in_id_order(wanted, "runs").mapInArrow(
         partial(_send_runs, depth=min_bytes), f"{RUN_COLUMNS}, content binary"
     )
@@ -96,7 +96,7 @@ def repeated_spans(
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, **options: int) -> DataFrame:
     """Add the :func:`repeated_spans` and ``kept_bytes``, all bytes outside them in order."""
     marked = repeated_spans(docs, min_bytes, **options)
-    return _with_remainder(marked, "kept_bytes", whole_characters=False)
+    return marked.withColumn("kept_bytes", _remainder(whole_characters=False))
 
 
 def cut_repeats(docs: DataFrame, min_bytes: int = 100, **options: int) -> DataFrame:
@@ -106,16 +106,19 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 100, **options: int) -> DataFr
     """
     own = spare_name("removed_spans")
     marked = repeated_spans(docs.withColumnRenamed("removed_spans", own), min_bytes, **options)
-    rest = spare_name("rest")
-    cut = _with_remainder(marked, rest, whole_characters=True)
-    cut = cut.withColumn("text", F.when(F.col("text").isNotNull(), F.col(rest).cast("string")))
-    return cut.drop(rest, "removed_spans").withColumnRenamed(own, "removed_spans")
+    rest = F.when(F.col("text").isNotNull(), _remainder(whole_characters=True).cast("string"))
+    cut = marked.withColumn("text", rest).drop("removed_spans")
+    return cut.withColumnRenamed(own, "removed_spans")
+
+
+def _content() -> Column:
+    return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
 
 def _in_id_order(docs: DataFrame, *others: str) -> DataFrame:
     """Ids and bytes in a fixed order, so that a retried task reduces the same runs together."""
-    content = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("content")
-    return docs.select(F.col("doc_id").cast("long"), content, *others).sortWithinPartitions("doc_id")
+    rows = docs.select(F.col("doc_id").cast("long"), _content().alias("content"), *others)
+    return rows.sortWithinPartitions("doc_id")
 
 
 def _shared_runs(docs: DataFrame, depth: int) -> DataFrame:
@@ -287,24 +290,26 @@ def _merge_spans(repeats: DataFrame, depth: int) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list("bounds")))
 
 
-def _with_remainder(marked: DataFrame, name: str, whole_characters: bool) -> DataFrame:
-    """Add the bytes between the spans, end to end."""
-    marked = marked.withColumn(name, F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
-    content, spans = F.col(name), F.col("removed_spans")
-
-    def on_border(place: Column, direction: int) -> Column:
-        """Move a cut past the up to three continuation bytes of a UTF-8 character."""
-        if not whole_characters:
-            return place
-        tries = [place + direction * step for step in range(4)]
-        inside = [F.substring(content, at + 1, 1).between(b"\x80", b"\xbf") for at in tries]
-        return F.coalesce(*[F.when(~cuts, at) for cuts, at in zip(inside, tries)], place)
-
-    def piece(start: Column, end: Column) -> Column:
-        start, end = on_border(start, 1), on_border(end, -1)
-        return F.substring(content, start + 1, end - start).cast("string")
-
-    starts = F.array_prepend(spans["end"], 0)
-    ends = F.array_append(spans["start"], F.octet_length(content))
-    # Casts between bytes and text neither check nor change them, and only text can be joined.
-    return marked.withColumn(name, F.array_join(F.zip_with(starts, ends, piece), "").cast("binary"))
+def _remainder(whole_characters: bool) -> Column:
+    """The bytes of ``text`` between its ``removed_spans``, end to end."""
+
+    def cut(contents: pa.Array, spans: pa.Array) -> pa.Array:
+        (data, offsets), (bounds, owners) = to_bytes(contents), flatten(spans)
+        starts, ends = (offsets[owners] + places for places in bounds.flatten())
+        if whole_characters:
+            # A UTF-8 character has up to three continuation bytes.
+            continues = np.append(data & 0xC0 == 0x80, False)
+            continues[offsets] = False
+            for _ in range(3):
+                starts, ends = starts - continues[starts], ends + continues[ends]
+        kept = np.ones(len(data), bool)
+        kept[expand(starts, ends - starts)] = False
+        return from_bytes(data[kept], np.diff(offsets_of(kept)[offsets]))
+
+    @F.arrow_udf("binary")
+    def in_slices(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for contents, spans in batches:
+            for part in slices(value_sizes(contents), TEXT_BYTES_AT_ONCE):
+                yield cut(contents[part], spans[part])
+
+    return in_slices(_content(), "removed_spans")
