@@ -1,9 +1,9 @@
 """Scoring texts for abuse with a lexicon that also catches misspellings and minds the context.
 
-The lexicon is a list of known insults plus the words that labelled toxic documents use far more
-than the others. Every word of a text runs through the lexicon's Levenshtein automaton. A hit counts
-less the more edits it needs, less inside a quotation or after a word of reporting or denial, and
-more near a "you". A logistic model turns a text's hits into a probability.
+The lexicon is a list of known insults plus the words, and families of words, that labelled toxic
+documents use far more than the others. Every word of a text runs through the lexicon's Levenshtein
+automaton. A hit counts less the more edits it needs, less inside a quotation or after a word of
+reporting or denial, and more near a "you". A logistic model turns a text's hits into a probability.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldslate.functions.batches import from_matrix, to_matrix
@@ -56,6 +56,10 @@ WORD_COUNTS = "word string, toxic long, clean long, east long, north long"
 COPIED_SHARE = 0.8
 ARROW_LENGTH = 100
 
+# Words that begin with the same so many letters are a family, if it has enough members.
+STEM_LENGTHS = (5, 6, 7, 8)
+MIN_FAMILY_WORDS = 3
+
 # The scorer's weights without any labels: the bias, then one for each of a text's features.
 PRIOR_WEIGHTS = (-3.5, 3.0, 2.0)
 
@@ -240,29 +244,46 @@ def _strengths(counts: pa.Table, base_rate: float, prior: np.ndarray | float) ->
     return ((excess + np.sqrt(prior)) / (toxic + clean + 1)).clip(0) ** 2
 
 
+def _surprise(base_rate: float) -> Column:
+    """How unlikely the counts are under the base rate, as a log-likelihood ratio; 0 unless they lie
+    more than halfway towards being all toxic."""
+    share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    of_clean = F.coalesce(F.col("clean") * F.log((1 - share) / (1 - base_rate)), F.lit(0.0))
+    ratio = F.col("toxic") * F.log(share / base_rate) + of_clean
+    return F.when(share > (1 + base_rate) / 2, ratio).otherwise(0.0)
+
+
 def _learn_terms(
     counts: DataFrame, base_rate: float, seed_terms: Sequence[str], limit: int
 ) -> dict[str, float]:
     """The strengths of the seed terms and of words that are mostly in toxic texts.
 
-    A word must be too surprising under the base rate to be expected once in the whole vocabulary,
-    and must not owe that to many copies of one toxic text.
+    A word, or its family, must be too surprising to be expected once in the whole vocabulary. Many
+    copies of one toxic text count as one.
     """
-    texts = F.col("toxic") + F.col("clean")
-    share = F.col("toxic") / texts
-    surprise = F.col("toxic") * F.log(share / base_rate) + F.coalesce(
-        F.col("clean") * F.log((1 - share) / (1 - base_rate)), F.lit(0.0)
-    )
-    tried = counts.where(texts > 2).count()
-    telling = (share > (1 + base_rate) / 2) & (surprise > np.log(tried + 1))
-    telling &= F.hypot("east", "north") < F.col("toxic") * (COPIED_SHARE * ARROW_LENGTH)
+    copied = F.hypot("east", "north") >= F.col("toxic") * (COPIED_SHARE * ARROW_LENGTH)
+    toxic = F.when(copied, F.least("toxic", F.lit(1))).otherwise(F.col("toxic"))
+    counts = counts.select("word", toxic.alias("toxic"), "clean")
+    surprise, by_chance = _surprise(base_rate), np.log(counts.count() + 1)
+
+    stems = counts.withColumn("stem", F.explode(F.lit(list(STEM_LENGTHS))))
+    stems = stems.where("stem <= length(word)").withColumn("stem", F.left("word", "stem"))
+    sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
+    families = stems.groupBy("stem").agg(*sums, F.expr("count_if(toxic > 0) AS members"))
+    # One text can hold several members, so a family has to be twice as surprising as a word.
+    families = families.where((F.col("members") >= MIN_FAMILY_WORDS) & (surprise > 2 * by_chance))
+    families = families.orderBy(surprise.desc(), "stem").limit(limit).toArrow()
+    priors = pa.table({"stem": families["stem"], "prior": _strengths(families, base_rate, 0.0)})
+    priors = F.broadcast(counts.sparkSession.createDataFrame(priors))
+    members = stems.where("toxic > 0").join(priors, "stem")
+
     seeds = [term.lower() for term in seed_terms]
-    chosen = counts.where(telling | F.col("word").isin(seeds))
-    order = [~F.col("word").isin(seeds), surprise.desc(), "word"]
-    found = chosen.orderBy(*order).limit(limit + len(seeds)).toArrow()
-    words = found["word"].to_pylist()
-    strengths = _strengths(found, base_rate, np.array([word in seeds for word in words], float))
-    return dict.fromkeys(seeds, 1.0) | dict(zip(words, strengths.tolist()))
+    is_seed = F.col("word").isin(seeds)
+    telling = counts.where(is_seed | (surprise > by_chance)).select("*", is_seed.cast("double"))
+    chosen = members.drop("stem").union(telling).groupBy(counts.columns).max("prior")
+    found = chosen.orderBy(~is_seed, surprise.desc(), "word").limit(limit + len(seeds)).toArrow()
+    strengths = _strengths(found, base_rate, np.asarray(found["max(prior)"]))
+    return dict.fromkeys(seeds, 1.0) | dict(zip(found["word"].to_pylist(), strengths.tolist()))
 
 
 def _learn_near_misses(
