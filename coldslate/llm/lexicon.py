@@ -1,58 +1,82 @@
 """Finding the term of a lexicon that a word is, or is a misspelling of."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-# States that are remembered before the automaton is built afresh.
+# States that are remembered before an automaton is built afresh.
 MAX_STATES = 100_000
 
 # A place in the search: a node of the trie, the edits spent, and a letter owed by a swap or "".
 Place = tuple[int, int, str]
 
+# The edits to a term, and the term's number.
+Match = tuple[int, int]
+
 
 def edits_allowed(term: str) -> int:
     """Short terms have too many innocent neighbours to be matched loosely."""
     return 0 if len(term) < 4 else 1 if len(term) < 8 else 2
 
 
+class LexiconAutomaton:
+    """The intersection of a trie of terms with the Levenshtein automaton.
+
+    An edit inserts, deletes or replaces a letter, or swaps two neighbours. Early edits would open
+    the whole trie, so a word is read from both ends (Mihov and Schulz, 2004): forwards with at most
+    half of a term's edits in its first half, and backwards with none in its second.
+    """
+
+    def __init__(self, terms: Sequence[str]):
+        forward, backward = [], []
+        for term in terms:
+            edits, first = edits_allowed(term), len(term) // 2 + 1
+            second = len(term) + 1 - first
+            forward.append((term, [edits // 2] * first + [edits] * second))
+            backward.append((term[::-1], [0] * second + [edits] * first))
+        self._forward, self._backward = _Reader(forward).read, _Reader(backward).read
+
+    def match(self, word: str) -> Match | None:
+        """The nearest term within its allowance, if any. Of equally near ones, the first wins."""
+        forward, backward = self._forward(word), self._backward(word[::-1])
+        return min(forward, backward) if forward and backward else forward or backward
+
+
 class _State(dict):
     """The places that the letters so far can lead to. It maps a letter to the next state."""
 
-    def __init__(self, automaton: "LexiconAutomaton", places: frozenset[Place]):
-        self.automaton, self.places = automaton, places
-        self.found = automaton.nearest_term(places)
+    __slots__ = ("found", "places", "reader")
+
+    def __init__(self, reader: "_Reader", places: tuple[Place, ...]):
+        self.reader, self.places, self.found = reader, places, reader.nearest_term(places)
 
     def __missing__(self, letter: str) -> "_State | None":
-        state = self[letter] = self.automaton.advance(self.places, letter)
+        state = self[letter] = self.reader.advance(self.places, letter)
         return state
 
 
-class LexiconAutomaton:
-    """The intersection of a trie of terms with the Levenshtein automaton.
+class _Reader:
+    """The automaton for one direction, from terms with the edits allowed up to each depth.
 
-    A word is read once, a lookup per letter, however many terms there are, and most words fall out
-    after a few letters. The deterministic states are built when a word first reaches them. An edit
-    inserts, deletes or replaces a letter, or swaps two neighbours.
+    A word costs a lookup per letter however many terms there are, and most words fall out after a
+    few letters. The deterministic states are built when a word first reaches them.
     """
 
-    def __init__(self, terms: Sequence[str]):
-        self._children, self._budgets, self._terms = [{}], [0], {}
-        for number, term in enumerate(terms):
+    def __init__(self, terms: Iterable[tuple[str, list[int]]]):
+        self._children, self._terms = [{}], {}
+        # The edits allowed at a node, and the most that the next edit from it can land within.
+        self._budgets, self._ahead = {0: 0}, {0: 0}
+        for number, (term, budgets) in enumerate(terms):
             path = [0]
             for letter in term:
                 path.append(self._children[path[-1]].setdefault(letter, len(self._children)))
                 if path[-1] == len(self._children):
                     self._children.append({})
-                    self._budgets.append(0)
-            for node in path:
-                self._budgets[node] = max(self._budgets[node], edits_allowed(term))
-            self._terms.setdefault(path[-1], (number, edits_allowed(term)))
+            for depth, node in enumerate(path):
+                self._budgets[node] = max(self._budgets.get(node, 0), budgets[depth])
+                self._ahead[node] = max(self._ahead.get(node, 0), *budgets[depth : depth + 3])
+            self._terms.setdefault(path[-1], (number, budgets[-1]))
         self._reset()
 
-    def match(self, word: str) -> tuple[int, int] | None:
-        """The edits to the nearest term within its allowance and that term's number, if any.
-
-        Of equally near terms, the first listed wins.
-        """
+    def read(self, word: str) -> Match | None:
         if len(self._states) > MAX_STATES:
             self._reset()
         state = self._start
@@ -61,11 +85,12 @@ class LexiconAutomaton:
                 return None
         return state.found
 
-    def nearest_term(self, places: frozenset[Place]) -> tuple[int, int] | None:
+    def nearest_term(self, places: Iterable[Place]) -> Match | None:
         ends = [(edits, self._terms.get(node)) for node, edits, owed in places if not owed]
-        return min(((edits, end[0]) for edits, end in ends if end and edits <= end[1]), default=None)
+        matches = [(edits, end[0]) for edits, end in ends if end and edits <= end[1]]
+        return min(matches, default=None)
 
-    def advance(self, places: frozenset[Place], letter: str) -> _State | None:
+    def advance(self, places: Iterable[Place], letter: str) -> _State | None:
         reached = []
         for node, edits, owed in places:
             if owed:
@@ -73,7 +98,7 @@ class LexiconAutomaton:
                 continue
             if letter in self._children[node]:
                 reached.append((self._children[node][letter], edits, ""))
-            if edits < self._budgets[node]:
+            if edits < self._ahead[node]:
                 reached.append((node, edits + 1, ""))
                 for skipped, child in self._children[node].items():
                     reached.append((child, edits + 1, ""))
@@ -92,9 +117,9 @@ class LexiconAutomaton:
             node, edits, owed = waiting.pop()
             if edits < cheapest.get((node, owed), self._budgets[node] + 1):
                 cheapest[node, owed] = edits
-                if not owed and edits < self._budgets[node]:
+                if not owed and edits < self._ahead[node]:
                     waiting += [(child, edits + 1, "") for child in self._children[node].values()]
-        places = frozenset((node, edits, owed) for (node, owed), edits in cheapest.items())
+        places = tuple(sorted((node, edits, owed) for (node, owed), edits in cheapest.items()))
         if places and places not in self._states:
             self._states[places] = _State(self, places)
         return self._states.get(places)
