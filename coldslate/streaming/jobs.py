@@ -83,7 +83,7 @@ class StreamJob:
 def drop_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
     """The first row of each key, however long ago it came.
 
-    Spark's streaming deduplication sends all rows of a key to one task. A first round that also
+    Spark's streaming deduplication sends all rows of a key to one task. A first step that also
     keys on the reading task spreads a row that was resent very often, and lets few copies through.
     """
     salted = stream.withColumn("reader", F.spark_partition_id())
