@@ -10,17 +10,17 @@ from coldslate.runtime import scratch_table
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges ``node > lower``, find for each ``node`` the least one it can reach, its ``root``.
 
-    Roots themselves get no row. Each round hangs all lower neighbours of a node on the least of
+    Roots themselves get no row. Each pass hangs all lower neighbours of a node on the least of
     them, and then moves every edge on to the least neighbour of its lower end (the small-star and
-    large-star steps of Kiveris et al., 2014). Paths halve, the edges never multiply, and the rounds
+    large-star steps of Kiveris et al., 2014). Paths halve, the edges never multiply, and the passes
     go on until only stars are left.
     """
     while True:
         edges = scratch_table(edges.select("node", "lower").distinct(), "edges")
-        parents = edges.groupBy("node").agg(F.min("lower").alias("root"), F.count("*").alias("fan"))
         if _are_stars(edges):
             return edges.withColumnRenamed("lower", "root")
 
+        parents = edges.groupBy("node").agg(F.min("lower").alias("root"), F.count("*").alias("fan"))
         parents = scratch_table(parents, "parents")
         moved = F.when(F.col("lower") == F.col("root"), F.col("node")).otherwise(F.col("lower"))
         hung = join_totals(edges, parents, ["node"], "fan", salt_by="lower")

@@ -22,6 +22,9 @@ from coldslate.llm.vectors import has_direction, padded_matrix, paired_products,
 
 FACTOR = np.dtype("<f4")
 
+# The two rotations are sent to every task, so the width of the vectors has a fixed bound.
+MAX_WIDTH = 4096
+
 # Bands are made so wide that a vector shares one with at most so many unrelated others.
 STRANGERS_PER_BUCKET = 16
 
@@ -45,6 +48,8 @@ class RotatedCodes:
     ):
         if not (0 < threshold < 1 and 0 < tolerance < 1):
             raise ValueError("threshold and tolerance must lie between 0 and 1")
+        if width > MAX_WIDTH:
+            raise ValueError(f"vectors may have at most {MAX_WIDTH} values")
         self.width, self.threshold, self.deviations = width, threshold, deviations
         band_agrees = (1 - math.acos(threshold) / math.pi) ** (8 * band_bytes)
         self.bands = math.ceil(math.log(tolerance) / math.log1p(-band_agrees))
@@ -92,7 +97,7 @@ class RotatedCodes:
 def _random_rotation(bits: int, width: int, random: np.random.Generator) -> np.ndarray:
     """The first columns of a uniformly drawn rotation, which are all that padded vectors meet."""
     rotation, triangle = np.linalg.qr(random.standard_normal((bits, width)))
-    return rotation * np.sign(np.diag(triangle))
+    return (rotation * np.sign(np.diag(triangle))).astype(np.float32)
 
 
 def cosine_join(

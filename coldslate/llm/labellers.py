@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coldslate.llm.arrays import heads, scramble, stretches
+from coldslate.functions.batches import scramble
+from coldslate.llm.arrays import heads, stretches
 from coldslate.llm.logistic import sigmoid
 from coldslate.llm.words import Words, gram_hashes
 
@@ -64,9 +65,9 @@ class Labeller:
     def vote(self, evidence: Evidence) -> np.ndarray:
         values = self.measure(evidence)
         votes = np.full(len(values), UNSURE if self.good and self.bad else ABSTAIN, np.int8)
-        for verdict, limits in ((GOOD, self.good), (BAD, self.bad)):
+        for vote, limits in ((GOOD, self.good), (BAD, self.bad)):
             if limits:
-                votes[(limits[0] <= values) & (values <= limits[1])] = verdict
+                votes[(limits[0] <= values) & (values <= limits[1])] = vote
         votes[evidence.words.counts < self.min_words] = UNSURE
         return votes
 

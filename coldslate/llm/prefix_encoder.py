@@ -33,7 +33,7 @@ class PrefixEncoder:
         self.tokens = tokens
         self.ranks = {token: rank for rank, token in enumerate(tokens) if token}
         self._stems = {token[:size] for token in tokens for size in range(len(token) + 1)}
-        self._no_token = len(tokens)
+        self._no_token, self._longest_token = len(tokens), max(map(len, tokens))
         self._histories = Memo(self._merge_history)
         self._may_follow = Memo(self._stay_apart)
         self._states = {}
@@ -69,7 +69,7 @@ class PrefixEncoder:
 
     def _longest_stem(self, text: bytes) -> bytes:
         """The longest end of ``text`` that some token begins with."""
-        text = text[-max(map(len, self.tokens)) :] if len(text) > 256 else text
+        text = text[-self._longest_token :]
         while text not in self._stems:
             text = text[1:]
         return text

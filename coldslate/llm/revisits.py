@@ -68,7 +68,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     stored = responses.select(*key, F.col("headers").alias("stored"), "payload")
     found = F.col("original").isNotNull()
     joined = salted_join(
-        matched.where(found), first_per_group(stored, key, key), key, "inner", salt_by="captured_at"
+        matched.where(found), first_per_group(stored, key, key), key, "inner", salt_by="record_id"
     )
     return _judge(joined.unionByName(matched.where(~found), allowMissingColumns=True))
 

@@ -65,7 +65,8 @@ def repeated_spans(
     Earlier means in a document of smaller id, or further left in the same one. Occurrences may
     overlap, but never cross documents. Null texts, texts shorter than ``min_bytes`` and rows
     without an id have no spans; rows that share an id become one. ``bucket_suffixes`` is the size
-    above which a bucket is split, and does not affect the result.
+    above which a bucket is split. It does not affect the result; on a very large corpus, raise it
+    to a few million, which shuffles less and takes about 100 bytes of a task's memory per suffix.
     """
     if not 0 < min_bytes < 2**15:
         raise ValueError("min_bytes must be between 1 and 32,767")

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coldslate.functions.batches import flatten
-from coldslate.llm.arrays import HASH_BASE, expand, scramble, to_bytes, value_sizes
+from coldslate.functions.batches import flatten, scramble
+from coldslate.llm.arrays import HASH_BASE, expand, to_bytes, value_sizes
 
 
 @dataclass(frozen=True)
