@@ -11,15 +11,6 @@ HASH_BASE = 0x9E3779B97F4A7C15
 INVERSE_BASE = pow(HASH_BASE, -1, 2**64)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a one-to-one map of 64-bit values that looks random."""
-    values = values.astype(np.uint64)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        values ^= values >> np.uint64(shift)
-        values *= np.uint64(factor)
-    return values ^ (values >> np.uint64(31))
-
-
 def powers(base: int, count: int) -> np.ndarray:
     """The first ``count`` powers of ``base`` modulo 2**64, from ``base`` itself."""
     return np.cumprod(np.full(count, base, np.uint64))

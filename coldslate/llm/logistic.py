@@ -1,7 +1,8 @@
 """Logistic regression on a bounded sample, with soft labels and a Gaussian prior."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,25 +14,39 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+class Examples(NamedTuple):
+    """A block of sparse rows: each row's chance of being positive and its number of entries, and
+    the entries' columns and values."""
+
+    labels: np.ndarray
+    sizes: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def dense(cls, matrix: np.ndarray, labels: np.ndarray) -> "Examples":
+        filled = matrix != 0
+        return cls(labels, filled.sum(axis=1), np.nonzero(filled)[1], matrix[filled])
+
+
 def fit_logistic(
-    entries: tuple[np.ndarray, np.ndarray, np.ndarray],
-    labels: np.ndarray,
-    prior: np.ndarray,
-    penalty: float | np.ndarray,
+    blocks: Sequence[Examples], prior: np.ndarray, penalty: float | np.ndarray
 ) -> np.ndarray:
     """The weights of least cross-entropy plus ``penalty / 2 * (weights - prior)**2``.
 
-    ``entries`` are the rows, columns and values of a sparse matrix, and ``labels`` the rows'
-    chances of being positive. Without rows the result is the prior.
+    Working memory is that of one block. Without examples the result is the prior.
     """
-    rows, features, values = entries
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = np.bincount(rows, values * weights[features], len(labels))
-        pull = penalty * (weights - prior)
-        loss = (np.logaddexp(0, margins) - labels * margins).sum() + pull @ (weights - prior) / 2
-        errors = sigmoid(margins) - labels
-        return loss, np.bincount(features, values * errors[rows], len(prior)) + pull
+        gradient = penalty * (weights - prior)
+        loss = gradient @ (weights - prior) / 2
+        for labels, sizes, features, values in blocks:
+            rows = np.repeat(np.arange(len(sizes)), sizes)
+            margins = np.bincount(rows, values * weights.take(features), len(sizes))
+            loss += (np.logaddexp(0, margins) - labels * margins).sum()
+            errors = sigmoid(margins) - labels
+            gradient += np.bincount(features, values * errors[rows], len(prior))
+        return loss, gradient
 
     return _minimise(objective, prior.astype(float))
 

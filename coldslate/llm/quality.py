@@ -5,20 +5,20 @@ agreement how accurate each is, and the resulting soft labels train a linear sco
 and word-shape features, which also judges the texts on which the heuristics are silent or split.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldslate.functions.batches import flatten, from_matrix, to_lists, to_matrix
+from coldslate.functions.batches import from_matrix, list_sizes, scramble, to_lists, to_matrix
 from coldslate.functions.hashing import random_order, random_share
-from coldslate.llm.arrays import scramble
 from coldslate.llm.frames import map_values, whole_text
-from coldslate.llm.labellers import LABELLERS, Evidence, Labeller, LabelModel, cast_votes
-from coldslate.llm.logistic import fit_logistic, sigmoid
+from coldslate.llm.labellers import LABELLERS, TRAITS, Evidence, Labeller, LabelModel, cast_votes
+from coldslate.llm.logistic import Examples, fit_logistic, sigmoid
 from coldslate.llm.words import gram_hashes
 
 # The label model is fitted on the distinct rows of votes, of which there are at most 4**10.
@@ -30,6 +30,8 @@ WORD_SLOTS, SHAPE_SLOTS = 2**13, 2**12
 WORD_PENALTY, SHAPE_PENALTY = 1.0, 0.02
 BIAS_SLOT = WORD_SLOTS + SHAPE_SLOTS
 
+EXAMPLES_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -97,14 +99,20 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
 
 
 def _slots(evidence: Evidence) -> list[np.ndarray]:
-    """Three features of every word: itself, its shape, and its shape after the one before."""
-    shapes = np.minimum(evidence.lengths // 4, 4) + 1
-    for flag in evidence.flags.values():
-        shapes = shapes << 1 | flag
-    shapes = scramble(shapes)
-    pairs = gram_hashes(shapes, evidence.places, 2)
+    """The features of a word: itself, its looks, what it repeats, and its shape after the last.
+
+    Looks and repetition also count apart, so that a new mixture of known faults is still caught.
+    """
+    looks = _bits(evidence.flags[name] for name in TRAITS)
+    repeats = _bits(flag for name, flag in evidence.flags.items() if name not in TRAITS)
+    shapes = scramble(looks << 16 | repeats << 8 | np.minimum(evidence.lengths // 4, 4))
+    hashed = [scramble(looks), scramble(-repeats), gram_hashes(shapes, evidence.places, 2)]
     words = evidence.hashes.view(np.int64) & WORD_SLOTS - 1
-    return [words, *(WORD_SLOTS + (x.view(np.int64) & SHAPE_SLOTS - 1) for x in (shapes, pairs))]
+    return [words, *(WORD_SLOTS + (hashes.view(np.int64) & SHAPE_SLOTS - 1) for hashes in hashed)]
+
+
+def _bits(flags: Iterable[np.ndarray]) -> np.ndarray:
+    return reduce(lambda bits, flag: bits << 1 | flag, flags, np.int64(1))
 
 
 def _examples(
@@ -114,9 +122,10 @@ def _examples(
 
     def describe(batch: pa.Array) -> pa.Array:
         evidence = Evidence(batch)
-        cells = np.concatenate([evidence.words.owners * BIAS_SLOT + x for x in _slots(evidence)])
+        rows = evidence.words.owners * (BIAS_SLOT + 1)
+        cells = np.concatenate([rows + slots for slots in (*_slots(evidence), BIAS_SLOT)])
         cells, counts = np.unique(cells, return_counts=True)
-        owners, slots = np.divmod(cells, BIAS_SLOT)
+        owners, slots = np.divmod(cells, BIAS_SLOT + 1)
         sizes = np.bincount(owners, minlength=len(batch))
         fields = {
             "label": pa.array(label_model.posterior(cast_votes(evidence, labellers))),
@@ -132,13 +141,14 @@ def _examples(
 
 
 def _fit_scorer(examples: pa.Table) -> np.ndarray:
-    (slots, rows), (shares, _) = flatten(examples["slots"]), flatten(examples["shares"])
-    count = len(examples)
-    entries = (
-        np.concatenate([rows, np.arange(count)]),
-        np.concatenate([slots, np.full(count, BIAS_SLOT)]),
-        np.concatenate([shares, np.ones(count, np.float32)]),
-    )
+    blocks = [
+        Examples(
+            np.asarray(block["label"]),
+            list_sizes(block["slots"]),
+            *(np.asarray(block[name].flatten()) for name in ("slots", "shares")),
+        )
+        for block in examples.to_batches(EXAMPLES_AT_ONCE)
+    ]
     prior = np.append(np.zeros(BIAS_SLOT), 1.0)
     penalty = np.repeat([WORD_PENALTY, SHAPE_PENALTY], [WORD_SLOTS, SHAPE_SLOTS + 1])
-    return fit_logistic(entries, np.asarray(examples["label"]), prior, penalty)
+    return fit_logistic(blocks, prior, penalty)

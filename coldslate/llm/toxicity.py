@@ -20,7 +20,7 @@ from coldslate.functions.hashing import random_order, random_share
 from coldslate.llm.arrays import columns, from_bytes, offsets_of, slices, to_bytes, value_sizes
 from coldslate.llm.frames import TEXT_BYTES_AT_ONCE, Kernel, map_values, whole_text
 from coldslate.llm.lexicon import LexiconAutomaton
-from coldslate.llm.logistic import fit_logistic, sigmoid
+from coldslate.llm.logistic import Examples, fit_logistic, sigmoid
 from coldslate.llm.words import Words, gram_hashes
 from coldslate.runtime import scratch_table
 from coldslate.schemas import column_names
@@ -127,9 +127,8 @@ def fit_toxicity_model(
     drawn = drawn.select(random_order(seed, "text").alias("draw"), features.alias("x"), "toxic")
     examples = drawn.orderBy("draw", "toxic").limit(max_training_docs).toArrow()
     matrix = np.insert(to_matrix(examples["x"], len(PRIOR_WEIGHTS) - 1), 0, 1.0, axis=1)
-    entries = (*np.nonzero(matrix), matrix[matrix != 0])
-    labels = np.asarray(examples["toxic"]).astype(float)
-    return replace(model, weights=fit_logistic(entries, labels, model.weights, penalty=1.0))
+    block = Examples.dense(matrix, np.asarray(examples["toxic"]).astype(float))
+    return replace(model, weights=fit_logistic([block], model.weights, penalty=1.0))
 
 
 def split_words(texts: pa.Array) -> tuple[Words, pa.Array]:

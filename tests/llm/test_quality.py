@@ -5,7 +5,7 @@ import pytest
 
 from coldslate.llm import queries
 from coldslate.llm.labellers import ABSTAIN, LABELLERS, LabelModel
-from coldslate.llm.logistic import fit_logistic, sigmoid
+from coldslate.llm.logistic import Examples, fit_logistic, sigmoid
 from coldslate.llm.quality import classify_quality, drop_low_quality, fit_quality_model
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support.compare import rows
@@ -47,8 +47,8 @@ def test_expectation_maximisation_recovers_accuracies_without_labels():
 
 def test_soft_labels_give_back_the_weights_behind_them():
     matrix, weights = np.random.default_rng(1).normal(size=(300, 4)), np.array([2, -1, 0, 0.5])
-    entries = (*np.nonzero(matrix), matrix.ravel())
-    fitted = fit_logistic(entries, sigmoid(matrix @ weights), np.zeros(4), penalty=1e-6)
+    blocks = [Examples.dense(part, sigmoid(part @ weights)) for part in np.split(matrix, 3)]
+    fitted = fit_logistic(blocks, np.zeros(4), penalty=1e-6)
     np.testing.assert_allclose(fitted, weights, atol=0.01)
 
 
