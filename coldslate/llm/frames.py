@@ -1,5 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -67,6 +68,9 @@ def map_values(values: Column, make_kernel: Callable[[], Kernel], result_type: s
         for batch in batches:
             for part in slices(value_sizes(batch), TEXT_BYTES_AT_ONCE):
                 yield kernel(batch[part])
+        # Workers outlive their tasks, and a kernel's caches refer to each other in cycles.
+        del kernel
+        gc.collect()
 
     return in_slices(values)
 

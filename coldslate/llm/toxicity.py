@@ -294,13 +294,16 @@ def _learn_near_misses(
     """
     names = tuple(term for term, strength in terms.items() if strength > 0)
 
-    def make_kernel() -> Kernel:
-        match, kind = LexiconAutomaton(names).match, pa.list_(pa.int32())
-        return lambda words: pa.array([match(word) for word in words.to_pylist()], kind)
-
-    near = counts.withColumn("found", map_values(F.col("word"), make_kernel, "array<int>"))
-    near = near.selectExpr("word", "toxic", "clean", "found[0] AS edits", "found[1] AS term")
-    near = scratch_table(near.where("edits > 0"), "near-misses")
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        match = LexiconAutomaton(names).match
+        for batch in filter(len, batches):
+            edits, term = np.array([match(word) or (0, 0) for word in batch["word"].to_pylist()]).T
+            found = batch.append_column("edits", edits).append_column("term", term)
+            yield found.filter(edits > 0)
+
+    schema = "word string, toxic long, clean long, edits long, term long"
+    near = counts.select("word", "toxic", "clean").mapInArrow(find, schema)
+    near = scratch_table(near, "near-misses")
     texts = F.col("toxic") + F.col("clean")
 
     strengths = np.outer([terms[name] for name in names], EDIT_DISCOUNTS)
