@@ -80,6 +80,14 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert rows(kept, "doc_id", "kept") == [(1, "mine"), (2, "mine"), (None, "mine")]
 
 
+def test_a_bucket_of_all_rows_is_spread_over_bounded_meetings(spark):
+    text = prose(300, 6)
+    docs = documents(spark, [(number, f"{text} Page {number}.") for number in range(400)])
+    join = jaccard_join(docs, part_rows=10)
+    assert max(size for _, size in rows(join.meetings.groupBy("meeting").count())) < 120
+    assert rows(join.classes()) == [(number, 399, 0, number == 0) for number in range(400)]
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(200_000) + 0.5) / 200_000
     for matches in (0, 9, 26, 32):

@@ -9,6 +9,7 @@ from coldslate.llm.kmeans_tree import KMeansTree
 from coldslate.llm.nearest import build_index
 from tests.llm.support import VECTORS, with_clashing_columns
 from tests.support.compare import frame, rows
+from tests.test_retries import dying_once
 
 
 def checked_recall(found: list[tuple], points: np.ndarray, k: int) -> float:
@@ -32,11 +33,11 @@ def clustered(count: int) -> np.ndarray:
     return points.astype(np.float32).astype(float)
 
 
-def test_unequal_lengths_and_a_vector_that_makes_up_a_third(spark, as_if_large):
+def test_lost_tasks_unequal_lengths_and_a_vector_that_makes_up_a_third(spark, as_if_large):
     points = clustered(3000)
     points[::3] = points[0]
     vectors = frame(spark, [(n, point, 0) for n, point in enumerate(points.tolist())], VECTORS)
-    index = build_index(vectors, sample_rows=1500, branching=6, leaf_sample_rows=8)
+    index = build_index(dying_once(vectors), sample_rows=1500, branching=6, leaf_sample_rows=8)
     found = rows(index.search(vectors.where("vec_id % 10 = 0"), 10, 0.95, 100, shelf_rows=64))
     assert index.leaf_sizes.sum() == 3000 and len(found) == 3000
     assert checked_recall(found, points, 10) >= 0.9

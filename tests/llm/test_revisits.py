@@ -12,6 +12,7 @@ from coldslate.llm.revisits import resolve_revisits
 from coldslate.llm.warc import canonical_url, parse_records, read_records
 from tests.llm.support import with_clashing_columns
 from tests.support.compare import frame, rows
+from tests.test_retries import dying_once
 
 SITE = "http://example.org"
 
@@ -28,8 +29,8 @@ def record(name: str, path: str, second: int, status: int, headers="", body=b"",
 
 
 def resolve(spark, records: list[bytes | None]):
-    captures = parse_records(frame(spark, [(item,) for item in records], "record binary"))
-    return resolve_revisits(with_clashing_columns(captures))
+    table = dying_once(frame(spark, zip(records), "record binary").coalesce(2))
+    return resolve_revisits(with_clashing_columns(parse_records(table)))
 
 
 def test_validators_and_odd_records(spark):
