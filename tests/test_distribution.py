@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldslate.operators import centres, joins, lookup, ordering, updates
-from coldslate.runtime import checkpoint, run_together, scratch_folder, shared_folder
+from coldslate.runtime import (
+    SHUFFLE_CLEANUP,
+    checkpoint,
+    run_together,
+    scratch_folder,
+    scratch_table,
+    shared_folder,
+)
 from tests.support.compare import frame, plan_of, rows
 
 
@@ -105,6 +112,13 @@ def test_scratch_space_and_checkpoints_lie_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_scratch_table_is_shared_and_leaves_the_settings_as_they_were(spark):
+    stored = scratch_table(spark.range(9).groupBy(F.expr("id % 2 AS odd")).count(), "test", "odd")
+    assert rows(stored, "odd", "count") == [(0, 5), (1, 4)]
+    assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
+    assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
 def test_concurrent_steps_keep_their_order_and_their_errors(spark):
     assert run_together(spark, spark.range(5).count, lambda: "done") == [5, "done"]
     with pytest.raises(ZeroDivisionError):
