@@ -8,9 +8,8 @@ DataFrame functions are used.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldslate.functions.hashing import random_share
@@ -23,6 +22,10 @@ Target = Mapping[object, float] | float
 
 DEFAULT_TARGETS = {"source": 0.7, "lang": 0.7, "topic": 0.7}
 
+# Documents are first summed per combination of values. The sums that share one value then meet in a
+# window, so the number of combinations has a fixed bound.
+MAX_CELLS = 10_000_000
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -77,18 +80,17 @@ def rake(
         if isinstance(target, Mapping):
             cells = cells.where(_named_share(F.col("cell")[name], target) > 0)
     cells = scratch_table(cells.withColumn("weight", F.lit(1.0)), "cells")
-    total = cells.agg(F.sum("tokens")).first()[0] or 1
-    margins = {name: _wanted_tokens(cells, name, target, total) for name, target in targets.items()}
+    count, total = cells.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(1))).first()
+    if count > MAX_CELLS:
+        raise ValueError(f"{dimensions} have more than {MAX_CELLS} combinations; group some values")
+    cells, wanted = _with_wanted_tokens(cells, targets, total)
 
     for sweep in range(1, max_sweeps + 1):
-        for name, wanted in margins.items():
-            factors = _marginal(cells, name).join(wanted, "value")
-            cells = cells.withColumn("value", _value(name)).join(factors, "value")
-            cells = cells.selectExpr("cell", "tokens", "weight * wanted / mass AS weight")
-        cells = scratch_table(cells, "cells")
-        reached = [_marginal(cells, name).join(margins[name], "value") for name in dimensions]
-        gaps = reduce(DataFrame.union, [x.selectExpr("abs(mass - wanted) AS gap") for x in reached])
-        gap = (gaps.agg(F.max("gap")).first()[0] or 0.0) / total
+        for name in dimensions:
+            cells = cells.withColumn("weight", F.col("weight") * wanted[name] / _marginal(name))
+        gaps = [F.abs(_marginal(name) - wanted[name]) for name in reversed(dimensions)]
+        cells = scratch_table(cells.withColumn("gap", F.array_max(F.array(*gaps))), "cells")
+        gap = (cells.agg(F.max("gap")).first()[0] or 0.0) / total
         if gap <= tolerance:
             break
     return Mixture(dimensions, cells, gap, sweep)
@@ -143,17 +145,13 @@ def mix_corpus(
 
 
 def _cell(dimensions: tuple[str, ...]) -> Column:
-    """As structs, cells and values also join where a column is null."""
+    """As structs, cells also join where a column is null."""
     return F.struct(*dimensions)
 
 
-def _value(name: str) -> Column:
-    return F.struct(F.col("cell")[name].alias("of_column"))
-
-
-def _marginal(cells: DataFrame, name: str) -> DataFrame:
-    mass = F.sum(F.col("tokens") * F.col("weight")).alias("mass")
-    return cells.groupBy(_value(name).alias("value")).agg(mass)
+def _marginal(name: str) -> Column:
+    """The weighted tokens of all cells that have this cell's value in one column."""
+    return F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(F.col("cell")[name]))
 
 
 def _named_share(value: Column, shares: Mapping[object, float]) -> Column:
@@ -163,12 +161,22 @@ def _named_share(value: Column, shares: Mapping[object, float]) -> Column:
     return F.coalesce(*cases, F.lit(0.0))
 
 
-def _wanted_tokens(cells: DataFrame, name: str, target: Target, total: int) -> DataFrame:
-    """The tokens ``wanted`` for each ``value`` of a column, adding up to ``total``."""
-    if isinstance(target, Mapping):
-        share = _named_share(F.col("value.of_column"), target)
-    else:
-        share = F.pow("mass", F.lit(float(target)))
-    shares = scratch_table(_marginal(cells, name).select("value", share.alias("share")), "shares")
-    whole = shares.agg(F.sum("share")).first()[0] or 1
-    return shares.select("value", (F.col("share") * (total / whole)).alias("wanted"))
+def _with_wanted_tokens(
+    cells: DataFrame, targets: Mapping[str, Target], total: int
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The cells with their targets, and per column the part of ``total`` due to a cell's value."""
+    shares, parts = [], []
+    for name, target in targets.items():
+        if isinstance(target, Mapping):
+            shares.append(_named_share(F.col("cell")[name], target))
+        else:
+            shares.append(F.pow(_marginal(name), float(target)))
+        # Divided among its cells, a value's share enters their sum once.
+        parts.append(shares[-1] * F.col("tokens") / _marginal(name))
+    cells = cells.withColumns({"shares": F.array(*shares), "parts": F.array(*parts)})
+    cells = scratch_table(cells, "cells")
+    wholes = cells.agg(*[F.sum(F.col("parts")[place]) for place in range(len(targets))]).first()
+    return cells, {
+        name: F.col("shares")[place] * (total / (whole or 1))
+        for place, (name, whole) in enumerate(zip(targets, wholes))
+    }
