@@ -33,7 +33,9 @@ def row_hash(rows: DataFrame, seed: int = 0) -> Column:
     for name, kind in rows.dtypes:
         column = F.col(f"`{name.replace('`', '``')}`")
         hashable = column.cast("string") if "map<" in kind or "variant" in kind else column
-        columns += [column.isNull(), hashable]
+        # Spark's hash skips nulls, so where they stand has to be hashed besides.
+        nulls = F.to_json(column) if "<" in kind else column.isNull()
+        columns += [nulls, hashable]
     return F.xxhash64(F.lit(seed), *columns)
 
 

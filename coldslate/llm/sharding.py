@@ -6,6 +6,7 @@ multivariate hypergeometric matrix. So that matrix is drawn first; each partitio
 and dealt out by its row of the matrix, and each cell permutes what it received (Gustedt, 2003).
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,32 +17,36 @@ from pyspark.sql import functions as F
 from coldslate.functions.hashing import random_order
 from coldslate.llm.arrays import columns, offsets_of, stretches
 from coldslate.llm.frames import row_hash, spare_name
+from coldslate.runtime import checkpoint, spread
 
 # The sizes of the partitions and of the cells are sent to every task, so their number is bounded.
 MAX_PARTS = 2**18
 
+# Only repeated rows make a partition so many times as large as the mean.
+CROWDING = 4
+
 
 def shuffle_into_shards(
     rows: DataFrame, shards: int = 16, seed: int = 42, rows_per_part: int = 256
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, both from 0 without gaps. Shard sizes differ by at most one.
 
-    Every row gets a place of its own, repeated rows and rows with nulls too; equal texts are not
-    kept together. Places depend on the rows' content, ``seed`` and ``rows_per_part``, and not on
-    how the input is ordered or divided, so a retried task repeats itself.
+    Every row gets a place of its own, rows with nulls too. Equal texts and repeated rows scatter
+    like any others, however many there are. Places depend on the rows' content, ``seed`` and
+    ``rows_per_part``, and not on how the input is ordered or divided, so a retried task repeats
+    itself. An empty table stays empty, and columns named ``shard`` or ``slot`` are replaced.
     """
     if not 0 < shards <= MAX_PARTS:
         raise ValueError(f"shards must be between 1 and {MAX_PARTS}")
-    parts = min(MAX_PARTS, rows.count() // rows_per_part + 1)
+    # With more partitions than the square root, the matrix would have more entries than the table.
+    count = rows.count()
+    parts = max(1, min(MAX_PARTS, math.isqrt(count), count // rows_per_part))
     draw, source, rank, cell = map(spare_name, ("draw", "source", "rank", "cell"))
-    drawn = rows.withColumn(draw, row_hash(rows, seed)).withColumn(source, F.pmod(draw, parts))
-
-    sizes = np.zeros(parts, np.int64)
-    numbers, counts = columns(drawn.groupBy(source).count().toArrow(), source, "count")
-    sizes[numbers] = counts
+    drawn, sizes = even_partitions(rows, draw, parts, seed)
 
-    permuted = Window.partitionBy(source).orderBy(random_order(seed, draw))
-    ranked = drawn.withColumn(rank, F.row_number().over(permuted) - 1)
+    in_order = Window.partitionBy(source).orderBy(draw)
+    drawn = drawn.withColumn(source, F.pmod(draw, parts))
+    ranked = drawn.withColumn(rank, F.row_number().over(in_order) - 1)
     dealt = ranked.withColumn(cell, _destination(F.col(source), F.col(rank), sizes, shards, seed))
     again = Window.partitionBy(cell).orderBy(random_order(seed, source, rank), source, rank)
     slot = F.col(cell)["first_slot"] + F.row_number().over(again) - 1
@@ -54,6 +59,24 @@ def write_shards(placed: DataFrame, path: str) -> None:
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def even_partitions(
+    rows: DataFrame, draw: str, parts: int, seed: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Add a hash ``draw`` whose remainder by ``parts`` is the partition, and count the partitions.
+
+    The repeats of a row share a hash. Where they crowd a partition, each gets one of its own.
+    """
+    drawn = rows.withColumn(draw, row_hash(rows, seed))
+    sizes = _partition_sizes(drawn, draw, parts)
+    limit = CROWDING * math.ceil(sizes.mean())
+    if sizes.max() <= limit:
+        return drawn, sizes
+    crowded = F.pmod(draw, parts).isin(np.flatnonzero(sizes > limit).tolist())
+    redrawn = _draw_each_repeat(drawn.where(crowded).drop(draw), draw, limit, seed)
+    sizes = np.where(sizes > limit, 0, sizes) + _partition_sizes(redrawn, draw, parts)
+    return drawn.where(~crowded).union(redrawn), sizes
+
+
 def matrix_row(source: int, sizes: np.ndarray, capacities: np.ndarray, seed: int) -> np.ndarray:
     """How many rows one partition sends to each cell.
 
@@ -87,29 +110,51 @@ def draw_hypergeometric(urn: np.ndarray, count: int, random: np.random.Generator
     return drawn - np.sign(surplus) * moved
 
 
+def _partition_sizes(drawn: DataFrame, draw: str, parts: int) -> np.ndarray:
+    counted = drawn.groupBy(F.pmod(draw, parts).alias("part")).count().toArrow()
+    return np.bincount(*columns(counted, "part", "count"), parts).astype(np.int64)
+
+
+def _draw_each_repeat(rows: DataFrame, draw: str, step: int, seed: int) -> DataFrame:
+    """Reduce repeated rows to a count, and write them out again, numbered, ``step`` at a time."""
+    hashes = [row_hash(rows, seed).alias("hash"), row_hash(rows, ~seed).alias("other_hash")]
+    distinct = rows.select(F.struct("*").alias("row"), *hashes).groupBy("hash", "other_hash")
+    distinct = checkpoint(distinct.agg(F.first("row").alias("row"), F.count("*").alias("repeats")))
+    first = F.explode(F.sequence(F.lit(1), "repeats", F.lit(step)))
+    pieces = spread(distinct.withColumn("first", first), "hash", "first")
+    number = F.explode(F.sequence("first", F.least(F.col("first") + step - 1, "repeats")))
+    numbered = pieces.withColumn("number", number)
+    return numbered.select("row.*", random_order(seed, "hash", "number").alias(draw))
+
+
 def _even_parts(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)
 
 
 def _destination(source: Column, rank: Column, sizes: np.ndarray, shards: int, seed: int) -> Column:
-    """The cell of the row at ``rank`` in its permuted partition: its shard and its first slot."""
+    """The cell of the row at ``rank``, once its partition is permuted: a shard and first slot."""
     per_shard = max(1, len(sizes) // shards)
     cells = [_even_parts(size, per_shard) for size in _even_parts(int(sizes.sum()), shards)]
     capacities = np.concatenate(cells)
     first_slots = np.concatenate([offsets_of(of_shard)[:-1] for of_shard in cells])
 
+    def deal(partition: int) -> np.ndarray:
+        sent = matrix_row(partition, sizes, capacities, seed)
+        targets = np.repeat(np.arange(len(sent)), sent)
+        return np.random.default_rng([seed % 2**64, partition, partition + 1]).permutation(targets)
+
     @F.arrow_udf("shard int, first_slot long")
     def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        current, ends = None, None
+        current, targets = None, None
         for batch in batches:
             sources, ranks = map(np.asarray, batch)
             found = np.empty(len(ranks), np.int32)
             for start, size in zip(*stretches(sources)):
                 if sources[start] != current:
                     current = int(sources[start])
-                    ends = np.cumsum(matrix_row(current, sizes, capacities, seed))
+                    targets = deal(current)
                 part = slice(start, start + size)
-                found[part] = np.searchsorted(ends, ranks[part], "right")
+                found[part] = targets[ranks[part]]
             fields = [found // np.int32(per_shard), first_slots[found]]
             yield pa.StructArray.from_arrays(fields, ["shard", "first_slot"])
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coldslate.llm import queries
 from coldslate.llm.sharding import (
     draw_hypergeometric,
+    even_partitions,
     matrix_row,
     shuffle_into_shards,
     write_shards,
@@ -58,6 +59,29 @@ def test_odd_and_repeated_rows_each_get_a_place(spark, copies):
     assert rows(placed, "doc_id", "text", "rank") == rows(docs, "doc_id", "text", "rank")
 
 
+def test_a_few_repeats_of_a_row_scatter_like_other_rows(spark):
+    pairs = spark.range(6000).select((F.col("id") % 3000).alias("id"))
+    shards = np.array(rows(shuffle_into_shards(pairs, 6), "id", "shard"))[:, 1]
+    assert (shards[::2] == shards[1::2]).mean() == pytest.approx(1 / 6, abs=0.03)
+
+
+def test_a_row_that_makes_up_a_third_is_spread_over_partitions_and_shards(spark, as_if_large):
+    number = F.when(F.col("id") % 3 > 0, F.col("id"))
+    gaps = F.when(F.col("id") % 2 == 0, F.lit([1, None])).otherwise(F.lit([None, 1]))
+    table = spark.range(6000).select(number.alias("row"), gaps.alias("odd.name"))
+    drawn, sizes = even_partitions(table, "draw", 60, seed=42)
+    assert sizes.max() < 150
+    assert (np.bincount(np.array(rows(drawn, "draw"))[:, 0] % 60) == sizes).all()
+
+    result = shuffle_into_shards(table, 6, rows_per_part=100).collect()
+    assert sorted((row.shard, row.slot) for row in result) == all_places(6000, 6)
+    assert Counter(repr(row[:2]) for row in result) == Counter(repr(r[:2]) for r in table.collect())
+    repeats = np.bincount([row.shard for row in result if row.row is None])
+    np.testing.assert_allclose(repeats, 2000 / 6, atol=50)
+    again = shuffle_into_shards(table.repartition(5), 6, rows_per_part=100).collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, result))
+
+
 def test_written_shards_hold_all_rows(spark, tmp_path):
     placed, path = shuffle_into_shards(spark.range(100), 3), str(tmp_path / "shards")
     write_shards(placed, path)
