@@ -8,7 +8,7 @@ import base64
 import os
 import re
 import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -50,16 +50,25 @@ def read_ranks(path: str | None = None) -> list[bytes]:
 
 
 class Tokenizer:
-    """Adds token columns to documents. Each row is treated alone, and null counts as empty."""
+    """Adds token columns to documents. Each row is treated alone, and null counts as empty.
 
-    def __init__(self, spark: SparkSession, tokens: Sequence[bytes]):
+    With ``keep_prefixes``, encoded rows also carry ``last_tokens``: for each byte of the text, the
+    packed id of the valid last token of its piece up to there. That takes four bytes per byte, and
+    lets edits resume inside a word, which pays for texts that are written without spaces.
+    """
+
+    def __init__(self, spark: SparkSession, tokens: Sequence[bytes], keep_prefixes: bool = False):
         if len({token for token in tokens if len(token) == 1}) < 256:
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
         self._tokens = spark.sparkContext.broadcast(list(tokens))
+        self._keep_prefixes = keep_prefixes
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the packed ``token_ids`` of the whole ``text``, and ``n_tokens``."""
         tokens = self._tokens
+        if self._keep_prefixes:
+            last = map_values(whole_text(), lambda: _Codec(tokens.value).last_tokens, "binary")
+            docs = docs.withColumn("last_tokens", last)
         ids = map_values(whole_text(), lambda: _Codec(tokens.value).encode, "binary")
         return _counted(docs.withColumn("token_ids", ids))
 
@@ -89,24 +98,29 @@ class Tokenizer:
     def edit(self, encoded: DataFrame, start: Column, end: Column, insert: Column) -> DataFrame:
         """Replace the characters from ``start`` (from 0) up to ``end`` of ``text`` by ``insert``.
 
-        Only the words at the edit are encoded again, and ``token_ids`` then equal those of the new
-        text. A null or too large position means the end of the text, so that the edit appends.
+        Only the words at the edit are encoded again, or with ``keep_prefixes`` only the bytes near
+        it, and ``token_ids`` then equal those of the new text. A null or too large position means
+        the end of the text, so that the edit appends.
         """
         tokens, text = self._tokens, whole_text()
         start = F.greatest(F.least(start, F.length(text)), F.lit(0))
         end = F.greatest(F.least(end, F.length(text)), start)
-        before, after = F.left(text, start), F.substr(text, end + 1)
+        parts = F.left(text, start), F.substr(text, start + 1, end - start), F.substr(text, end + 1)
 
-        @F.arrow_udf("text string, token_ids binary")
+        @F.arrow_udf("text string, token_ids binary, last_tokens binary")
         def splice(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            codec = _Codec(tokens.value)
-            kind = pa.struct({"text": pa.string(), "token_ids": pa.binary()})
+            codec, packed = _Codec(tokens.value), pa.binary()
+            kind = pa.struct({"text": pa.string(), "token_ids": packed, "last_tokens": packed})
             for batch in batches:
                 rows = zip(*(column.cast(pa.binary()).to_pylist() for column in batch))
                 yield pa.array([codec.splice(*row) for row in rows], kind)
 
         ids, insert = F.coalesce("token_ids", F.lit(b"")), F.coalesce(insert, F.lit(""))
-        return _counted(with_fields(encoded, splice(ids, before, insert, after)))
+        last = F.coalesce("last_tokens", F.lit(b"")) if self._keep_prefixes else F.lit(b"")
+        edited = splice(ids, last, F.make_valid_utf8(insert), *parts)
+        if not self._keep_prefixes:
+            edited = edited.dropFields("last_tokens")
+        return _counted(with_fields(encoded, edited))
 
     def append(self, encoded: DataFrame, more: Column) -> DataFrame:
         """An :meth:`edit` at the end of each text."""
@@ -128,6 +142,26 @@ def _word_borders(data: np.ndarray) -> np.ndarray:
     return spaces[visible[data[spaces + 1]]]
 
 
+def _by_word(texts: pa.Array, convert: Callable[[Iterable[bytes]], list[bytes]]) -> pa.Array:
+    """Convert each distinct word once, and join the results up again for each text."""
+    data, offsets = to_bytes(texts)
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[offsets] = is_border[_word_borders(data)] = True
+    borders = np.flatnonzero(is_border)
+    words = from_bytes(data, np.diff(borders)).dictionary_encode()
+    converted = convert(words.dictionary.to_numpy(zero_copy_only=False))
+    ids, word_offsets = to_bytes(pa.array(converted, pa.binary()).take(words.indices))
+    return from_bytes(ids, np.diff(word_offsets[np.searchsorted(borders, offsets)]))
+
+
+def _pack(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _spans(pieces: Iterable[Sized]) -> Iterator[tuple[int, int]]:
+    return pairwise(accumulate(map(len, pieces), initial=0))
+
+
 def _stand_in(code_point: int) -> str:
     """The class comes from Arrow's Unicode tables, which are of the same version as tiktoken's.
     Those of Python's regular expression engines differ from them in thousands of rare letters."""
@@ -148,38 +182,71 @@ class _Codec:
         self._known_words = Memo(self._encode_word)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        data, offsets = to_bytes(texts)
-        is_border = np.zeros(len(data) + 1, bool)
-        is_border[offsets] = is_border[_word_borders(data)] = True
-        borders = np.flatnonzero(is_border)
-        words = from_bytes(data, np.diff(borders)).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
-        ids, word_offsets = to_bytes(pa.array(encoded, pa.binary()).take(words.indices))
-        return from_bytes(ids, np.diff(word_offsets[np.searchsorted(borders, offsets)]))
+        return _by_word(texts, self._look_up)
+
+    def last_tokens(self, texts: pa.Array) -> pa.Array:
+        def of_word(word: bytes) -> bytes:
+            return b"".join(_pack(self._encoder.last_tokens(piece)) for piece in self._split(word))
+
+        return _by_word(texts, lambda words: list(map(of_word, words)))
 
     def decode(self, packed: pa.Array) -> pa.Array:
         ids, offsets = to_bytes(packed)
         data, token_offsets = to_bytes(self._spellings.take(ids.view(TOKEN_ID)))
         return from_bytes(data, np.diff(token_offsets[offsets // TOKEN_ID.itemsize]))
 
-    def splice(self, ids: bytes, before: bytes, insert: bytes, after: bytes) -> tuple[bytes, bytes]:
-        """The new text and its ids, given the old ids and what the edit leaves on either side."""
+    def splice(
+        self, ids: bytes, last: bytes, insert: bytes, before: bytes, removed: bytes, after: bytes
+    ) -> tuple[bytes, bytes, bytes]:
+        """The edited text, its ids and its last tokens, from the old; ``last`` may be empty."""
         head = _word_borders(np.frombuffer(before, np.uint8)).max(initial=0)
         tail = _word_borders(np.frombuffer(after, np.uint8)).min(initial=len(after))
+        touched = np.array([head, len(before) + len(removed) + tail])
         _, starts = to_bytes(self._spellings.take(np.frombuffer(ids, TOKEN_ID)))
-        kept = TOKEN_ID.itemsize * np.searchsorted(starts, [head, starts[-1] - len(after) + tail])
-        middle = self._encode_word(before[head:] + insert + after[:tail])
-        return before + insert + after, ids[: kept[0]] + middle + ids[kept[1] :]
+        first_id, next_id = TOKEN_ID.itemsize * np.searchsorted(starts, touched)
+        low, high = TOKEN_ID.itemsize * touched
+
+        old = np.frombuffer(last[low:high], TOKEN_ID).tolist()
+        new_ids, new_last = [], []
+        for piece, mended in self._mend(old, before[head:], removed, insert, after[:tail]):
+            new_ids += self._encoder.encode(piece, mended)
+            new_last += mended
+        return (
+            before + insert + after,
+            ids[:first_id] + _pack(new_ids) + ids[next_id:],
+            last[:low] + _pack(new_last) + last[high:],
+        )
+
+    def _mend(
+        self, old: list[int], before: bytes, removed: bytes, insert: bytes, after: bytes
+    ) -> Iterator[tuple[bytes, list[int]]]:
+        """Each piece after an edit with its last tokens, which build on those of the ``old`` pieces
+        that started or ended at the same place."""
+        old_ends = dict(_spans(self._split(before + removed + after)))
+        old_starts = {end: start for start, end in old_ends.items()}
+        shift, resumed = len(insert) - len(removed), len(before) + len(removed)
+        pieces = self._split(before + insert + after)
+        for piece, (start, end) in zip(pieces, _spans(pieces)):
+            front = old[start : min(end, old_ends.get(start, 0), len(before))]
+            start, end = start - shift, end - shift
+            if start >= resumed:
+                front = old[start : min(end, old_ends.get(start, 0))]
+            first = max(start + len(front), old_starts.get(end, end), resumed)
+            yield piece, self._encoder.mend(piece, front, old[first:end] if first < end else [])
 
     def _look_up(self, words: Iterable[bytes]) -> list[bytes]:
         known, encode = self._known_words, self._encode_word
         return [known[word] if len(word) <= LONGEST_CACHED_WORD else encode(word) for word in words]
 
     def _encode_word(self, word: bytes) -> bytes:
+        pieces = self._split(word)
+        if len(pieces) == 1:
+            return _pack(self._encoder.encode(word))
+        return b"".join(self._look_up(pieces))
+
+    def _split(self, word: bytes) -> list[bytes]:
         text = word.decode()
         pieces = ASCII_PIECES.findall(text if text.isascii() else text.translate(self._stand_ins))
         if len(pieces) == 1:
-            ids = self._encoder.encode(word)
-            return struct.pack(f"<{len(ids)}I", *ids)
-        borders = pairwise(accumulate(map(len, pieces), initial=0))
-        return b"".join(self._look_up(text[start:end].encode() for start, end in borders))
+            return [word]
+        return [text[start:end].encode() for start, end in _spans(pieces)]

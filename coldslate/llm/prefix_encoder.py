@@ -38,11 +38,14 @@ class PrefixEncoder:
         self._may_follow = Memo(self._stay_apart)
         self._states = {}
 
-    def encode(self, piece: bytes) -> list[int]:
-        """The tokens of a whole piece. A piece that is a token needs no merges to become one."""
+    def encode(self, piece: bytes, last: Sequence[int] = ()) -> list[int]:
+        """The tokens of a whole piece, read from its :meth:`last_tokens` if those are given.
+
+        A piece that is a token needs no merges to become one.
+        """
         if piece in self.ranks:
             return [self.ranks[piece]]
-        return self.read_tokens(self.last_tokens(piece))
+        return self.read_tokens(last or self.last_tokens(piece))
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The valid last token of each non-empty prefix of ``piece``.
@@ -59,6 +62,20 @@ class PrefixEncoder:
                     break
         return last[1:]
 
+    def mend(self, piece: bytes, front: list[int], back: list[int]) -> list[int]:
+        """The :meth:`last_tokens` of an edited piece, from the old ones of its unchanged ends.
+
+        Those of the ``front`` still hold. No entry looks further back than the longest token, so
+        those of the ``back`` hold again as soon as that many in a row come out as before.
+        """
+        last, changed, memory = front, len(piece) - len(back), self._longest_token
+        reach = 2 * memory
+        while len(last := self.last_tokens(piece[: changed + reach], last)) < len(piece):
+            if last[-memory:] == back[reach - memory : reach]:
+                return last + back[reach:]
+            reach *= 2
+        return last
+
     def read_tokens(self, last: Sequence[int]) -> list[int]:
         """Follow the last tokens back from the end."""
         found, end, tokens = [], len(last), self.tokens

@@ -55,6 +55,35 @@ def test_any_ranks_even_with_tokens_that_no_merge_reaches(merged, text, cut):
     assert encoder.last_tokens(piece, known) == encoder.last_tokens(piece)
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=25),
+    st.lists(st.text("abc", max_size=60).map(str.encode), min_size=4, max_size=4),
+)
+def test_mending_equals_starting_afresh(merged, parts):
+    encoder = PrefixEncoder(SINGLE_BYTES + [token.encode() for token in merged])
+    before, removed, insert, after = parts
+    old = encoder.last_tokens(before + removed + 3 * after)
+    piece = before + insert + 3 * after
+    front, back = old[: len(before)], old[len(before + removed) :]
+    assert encoder.mend(piece, front, back) == encoder.last_tokens(piece)
+
+
+def test_mending_a_long_piece_works_only_near_the_edit(monkeypatch):
+    encoder = PrefixEncoder(read_ranks())
+    piece = "".join(filter(str.isalpha, prose(20_000, 2))).encode()
+    edited, old, afresh = piece[:500] + b"new" + piece[505:], encoder.last_tokens(piece), []
+    expected, last_tokens = encoder.last_tokens(edited), encoder.last_tokens
+
+    def counting(prefix: bytes, known: list[int]) -> list[int]:
+        afresh.append(len(prefix) - len(known))
+        return last_tokens(prefix, known)
+
+    monkeypatch.setattr(encoder, "last_tokens", counting)
+    assert encoder.mend(edited, old[:500], old[505:]) == expected
+    assert sum(afresh) < len(piece) / 100
+
+
 def test_odd_texts_encode_and_decode(spark, tokenizer, packed_ids):
     dice = random.Random(0)
     texts = [None, "", " ", "a" * 30_000, " " * 5000 + "x", "語" * 4000, prose(40_000, 1), "\0"]
@@ -87,6 +116,25 @@ def test_edits_and_appends_give_the_ids_of_the_new_text(spark, tokenizer, packed
     assert result == [(number, text, packed_ids(text)) for number, text in expected]
 
 
+def test_edits_resume_from_stored_prefixes_and_keep_them_true(spark, packed_ids):
+    dice, edits = random.Random(2), [(0, None, None, None, None)]
+    for number in range(1, 1500):
+        unspaced = "".join(filter(str.isalpha, prose(dice.choice([0, 3, 80]), number)))
+        text = jumble(dice, 10) + unspaced + jumble(dice, 10)
+        start = dice.randrange(len(text) + 2)
+        insert = dice.choice([jumble(dice, 4), "er", ""])
+        edits.append((number, text, start, start + dice.choice([0, 1, 3, 50]), insert))
+    docs = frame(spark, edits, "doc_id long, text string, a int, b int, new string").coalesce(1)
+    keeping = Tokenizer(spark, read_ranks(), keep_prefixes=True)
+    edited = keeping.edit(keeping.encode(docs), *map(F.col, ["a", "b", "new"]))
+    result = rows(keeping.append(edited, F.lit("e")), "doc_id", "text", "token_ids", "last_tokens")
+
+    texts = [(0, "e"), *((n, text[:a] + new + text[b:] + "e") for n, text, a, b, new in edits[1:])]
+    fresh = dict(rows(keeping.encode(documents(spark, texts).coalesce(1)), "doc_id", "last_tokens"))
+    assert result == [(number, text, packed_ids(text), fresh[number]) for number, text in texts]
+    assert all(len(fresh[number]) == 4 * len(text.encode()) for number, text in texts)
+
+
 def test_an_empty_table_and_an_incomplete_vocabulary(spark, tokenizer):
     assert tokenizer.round_trip(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="every single byte"):
