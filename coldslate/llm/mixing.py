@@ -26,6 +26,9 @@ DEFAULT_TARGETS = {"source": 0.7, "lang": 0.7, "topic": 0.7}
 # window, so the number of combinations has a fixed bound.
 MAX_CELLS = 10_000_000
 
+# The fractions of the heaviest weight that are tried as the weight of a certain draw.
+CEILINGS = tuple(0.95**step for step in range(256))
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -97,15 +100,27 @@ def rake(
 
 
 def draw_mixture(
-    docs: DataFrame, mixture: Mixture, token_budget: int | None = None, seed: int = 42
+    docs: DataFrame,
+    mixture: Mixture,
+    token_budget: int | None = None,
+    seed: int = 42,
+    shortfall: float = 0.0,
 ) -> DataFrame:
     """Add each document's ``weight``, its expected number of draws as ``rate``, and ``copies``.
 
     The expected tokens are ``token_budget``. By default that is the most for which no document is
     needed twice, and the rate is a probability. Documents without tokens or outside the mixture are
     never drawn. The draw depends on ``seed`` and ``doc_id`` alone, so rows with one id go together.
+
+    Under that default the scarcest combination, even a single stray document, thins out all others.
+    ``shortfall`` is the share of the wanted tokens that may be missing instead: scarce combinations
+    are then taken whole, and no marginal share is off by more than about that much.
     """
+    if not 0 <= shortfall < 1:
+        raise ValueError("shortfall must be at least 0 and below 1")
     total, heaviest = mixture.cells.agg(F.sum("tokens"), F.max("weight")).first()
+    if token_budget is None and shortfall and total:
+        heaviest = _lowest_ceiling(mixture.cells, heaviest, shortfall * total)
     scale = 1 / (heaviest or 1) if token_budget is None else token_budget / (total or 1)
     cell, found = spare_name("cell"), spare_name("weight")
     row = spare_name("row")
@@ -123,10 +138,11 @@ def mixing_decisions(
     targets: Mapping[str, Target] = DEFAULT_TARGETS,
     token_budget: int | None = None,
     seed: int = 42,
+    shortfall: float = 0.0,
 ) -> DataFrame:
     """:func:`describe_documents`, :func:`rake` and :func:`draw_mixture`, reading texts once."""
     described = scratch_table(describe_documents(docs), "described")
-    return draw_mixture(described, rake(described, targets), token_budget, seed)
+    return draw_mixture(described, rake(described, targets), token_budget, seed, shortfall)
 
 
 def mix_corpus(
@@ -134,11 +150,12 @@ def mix_corpus(
     targets: Mapping[str, Target] = DEFAULT_TARGETS,
     token_budget: int | None = None,
     seed: int = 42,
+    shortfall: float = 0.0,
 ) -> DataFrame:
     """Each row as often as :func:`mixing_decisions` draws it. Rows without an id are not drawn, and
     rows that share an id all come as often as the most drawn of them."""
     key, copies = spare_name("doc_id"), spare_name("copies")
-    decisions = mixing_decisions(docs, targets, token_budget, seed).where("copies > 0")
+    decisions = mixing_decisions(docs, targets, token_budget, seed, shortfall).where("copies > 0")
     drawn = decisions.groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(copies))
     joined = docs.join(drawn, F.col("doc_id") == F.col(key))
     return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
@@ -149,6 +166,14 @@ def _cell(dimensions: tuple[str, ...]) -> Column:
     return F.struct(*dimensions)
 
 
+def _lowest_ceiling(cells: DataFrame, heaviest: float, spare_tokens: float) -> float:
+    """The lowest bound on the weights that takes away at most ``spare_tokens`` weighted tokens."""
+    tried = cells.withColumn("ceiling", F.explode(F.lit([heaviest * part for part in CEILINGS])))
+    excess = F.col("tokens") * F.greatest(F.col("weight") - F.col("ceiling"), F.lit(0.0))
+    costs = tried.groupBy("ceiling").agg(F.sum(excess).alias("cost"))
+    return costs.where(F.col("cost") <= spare_tokens).agg(F.min("ceiling")).first()[0]
+
+
 def _marginal(name: str) -> Column:
     """The weighted tokens of all cells that have this cell's value in one column."""
     return F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(F.col("cell")[name]))
