@@ -33,8 +33,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that large sources, languages and topics weigh less. Empty ones go."""
-    return mix_corpus(docs)
+    """Draw documents so that large sources, languages and topics weigh less. Empty ones go.
+
+    Shares may be off by half a percent, so that a few stray documents do not thin out the rest.
+    """
+    return mix_corpus(docs, shortfall=0.005)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
