@@ -26,6 +26,7 @@ from coldslate.llm.arrays import columns, expand, offsets_of, stretches
 from coldslate.llm.frames import one_row_per_id, sorted_by_group
 from coldslate.llm.kmeans_tree import KMeansTree
 from coldslate.llm.vectors import has_direction, padded_matrix, paired_products, unit_rows
+from coldslate.operators.joins import join_totals
 from coldslate.operators.ordering import top_k
 from coldslate.runtime import scratch_table, spread
 
@@ -126,9 +127,10 @@ class TreeIndex:
 
         schema = "vec_id long, embedding array<double>, shelf long, leaves array<int>"
         trips = scratch_table(spread(queries, "vec_id").mapInArrow(route, schema), "trips")
-        copies = trips.groupBy("shelf").agg(F.ceil(F.count("*") / shelf_rows).alias("copies"))
-        trips = trips.join(copies, "shelf")
-        trips = trips.withColumn("copy", random_bucket(F.col("copies"), 0, "vec_id"))
+        demand = scratch_table(trips.groupBy("shelf").count(), "demand")
+        copies = demand.withColumn("copies", F.ceil(F.col("count") / shelf_rows))
+        trips = join_totals(trips, copies, ["shelf"], "count", salt_by="vec_id")
+        trips = trips.withColumn("copy", random_bucket(F.col("copies"), 2, "vec_id"))
 
         # One row per node of the tree, whose size the sample bounds.
         layout = {"leaf": np.arange(len(sizes)), "first": first_shelves, "count": shelf_counts}
