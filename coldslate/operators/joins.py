@@ -70,7 +70,10 @@ def _join_in_parts(
     hot = hot.orderBy(F.desc("key_uses"), *on).limit(MAX_HOT_KEYS)
     hot = F.broadcast(hot.select(*on, F.ceil(F.col("key_uses") / part_rows).alias("salts")))
     salts = F.coalesce("salts", F.lit(1)).cast("int")
-    salted = rows.join(hot, list(on), "left").withColumn("salt", random_bucket(salts, 0, salt_by))
+    # Rows with a null key match nothing, so they can go to any part.
+    keyless = F.array_contains(F.array(*(F.isnull(key) for key in on)), True)
+    salt = random_bucket(F.when(keyless, MAX_HOT_KEYS).otherwise(salts), 0, salt_by)
+    salted = rows.join(hot, list(on), "left").withColumn("salt", salt)
     copies = table.join(hot, list(on), "left")
     copies = copies.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("salts").join(copies.drop("salts"), [*on, "salt"], how).drop("salt")
