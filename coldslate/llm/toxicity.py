@@ -50,11 +50,7 @@ EDIT_DISCOUNTS = (1.0, 0.9, 0.6)
 SEPARATORS = b",.;:?()[]{}</\\|=_~-"
 LONGEST_TERM = 40
 
-WORD_COUNTS = "word string, toxic long, clean long, east long, north long"
-
-# A word whose uses in toxic texts have the same neighbours this often comes from copies of one.
-COPIED_SHARE = 0.8
-ARROW_LENGTH = 100
+WORD_USES = "word string, toxic boolean, context long"
 
 # Words that begin with the same so many letters are a family, if it has enough members.
 STEM_LENGTHS = (5, 6, 7, 8)
@@ -105,26 +101,30 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from rows with a ``text`` and a label ``toxic``; rows with a null label are ignored.
 
-    Word counts cover all rows. The model holds the ``max_terms`` most telling words and the
-    ``max_exceptions`` most frequent near misses, and its final weights are fitted on at most
-    ``max_training_docs`` rows. Without both labels it is that of the seed terms alone.
+    Word counts cover all rows, and copies of a text count as one. The model holds the ``max_terms``
+    most telling words and the ``max_exceptions`` most frequent near misses, and its final weights
+    are fitted on at most ``max_training_docs`` different texts. Without both labels it is that of
+    the seed terms alone.
     """
     rows = labelled.where(F.col("toxic").isNotNull()).select(
         whole_text().alias("text"), (F.col("toxic").cast("int") > 0).alias("toxic")
     )
     rows = scratch_table(rows, "labelled")
-    total, toxic = rows.agg(F.count("*"), F.count_if("toxic")).first()
-    if not 0 < toxic < total:
+    counts = scratch_table(_count_words(rows), "word-counts")
+    toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
+    if not toxic or not clean:
         return ToxicityModel.from_terms(seed_terms)
 
-    counts = rows.mapInArrow(_count_words, WORD_COUNTS)
-    counts = scratch_table(counts.groupBy("word").sum().toDF(*counts.columns), "word-counts")
-    strengths = _learn_terms(counts, toxic / total, seed_terms, max_terms)
-    model = _learn_near_misses(counts, toxic / total, strengths, max_exceptions)
+    # Taken from the counts and not from the rows, the base rate is as free of copies as they are.
+    base_rate = toxic / (toxic + clean)
+    strengths = _learn_terms(counts, base_rate, seed_terms, max_terms)
+    model = _learn_near_misses(counts, base_rate, strengths, max_exceptions)
 
     features = map_values(F.col("text"), lambda: Detector(model).listed_features, "array<double>")
+    draw = random_order(seed, "text").alias("draw")
+    total = rows.select(draw, "toxic").distinct().count()
     drawn = rows.where(random_share(seed, "text") * total < max_training_docs)
-    drawn = drawn.select(random_order(seed, "text").alias("draw"), features.alias("x"), "toxic")
+    drawn = drawn.select(draw, features.alias("x"), "toxic").distinct()
     examples = drawn.orderBy("draw", "toxic").limit(max_training_docs).toArrow()
     matrix = np.insert(to_matrix(examples["x"], len(PRIOR_WEIGHTS) - 1), 0, 1.0, axis=1)
     block = Examples.dense(matrix, np.asarray(examples["toxic"]).astype(float))
@@ -206,30 +206,33 @@ class _Context:
         return np.where(latest >= np.maximum(self._hits + low, self._first), latest, -1)
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The toxic and the clean texts of each slice that hold each word.
+def _count_words(rows: DataFrame) -> DataFrame:
+    """Between how many different neighbours each word stands in ``toxic`` and in ``clean`` texts.
 
-    Each toxic text also adds an arrow whose direction is a hash of the word's neighbours. Arrows
-    cancel out where the neighbours vary, and line up where they are always the same.
+    Copies of a text or a passage thus count as one, and take nothing from a word's other uses.
     """
+    uses = rows.mapInArrow(_list_uses, WORD_USES).distinct()
+    toxic, clean = F.count_if("toxic"), F.count_if(~F.col("toxic"))
+    return uses.groupBy("word").agg(toxic.alias("toxic"), clean.alias("clean"))
+
+
+def _list_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's first use of each of its words, with the label and a hash of the neighbours."""
     for batch in batches:
         for part in slices(value_sizes(batch["text"]), TEXT_BYTES_AT_ONCE):
             words, bare = split_words(batch["text"][part])
             merged = bare.dictionary_encode()
-            size, codes = len(merged.dictionary), np.asarray(merged.indices)[words.codes]
-            _, uses = np.unique(words.owners * size + codes, return_index=True)
-            toxic = np.asarray(batch["toxic"][part])[words.owners[uses]]
-            sums = [np.bincount(codes[uses[side]], minlength=size) for side in (toxic, ~toxic)]
+            codes = np.asarray(merged.indices).astype(np.int64)[words.codes]
+            # In the order of their words, the uses compress better when they are shuffled.
+            _, uses = np.unique(codes * len(words.counts) + words.owners, return_index=True)
+            lengths = np.asarray(pc.utf8_length(merged.dictionary))[codes[uses]]
+            uses, places = uses[(lengths > 0) & (lengths <= LONGEST_TERM)], words.places()
 
-            uses, places = uses[toxic], words.places()
             following = uses + (places[uses] + 1 < words.counts[words.owners[uses]])
-            angles = gram_hashes(words.hashes(), places, 3)[following] * (2 * np.pi / 2**64)
-            for parts in np.rint(ARROW_LENGTH * np.array([np.cos(angles), np.sin(angles)])):
-                sums.append(np.bincount(codes[uses], parts, size).astype(np.int64))
-
-            lengths = np.asarray(pc.utf8_length(merged.dictionary))
-            table = pa.record_batch([merged.dictionary, *sums], column_names(WORD_COUNTS))
-            yield table.filter((lengths > 0) & (lengths <= LONGEST_TERM))
+            contexts = gram_hashes(words.hashes(), places, 3)[following].view(np.int64)
+            toxic = np.asarray(batch["toxic"][part])[words.owners[uses]]
+            listed = [merged.dictionary.take(codes[uses]), toxic, contexts]
+            yield pa.record_batch(listed, column_names(WORD_USES))
 
 
 def _strengths(counts: pa.Table, base_rate: float, prior: np.ndarray | float) -> np.ndarray:
@@ -257,12 +260,8 @@ def _learn_terms(
 ) -> dict[str, float]:
     """The strengths of the seed terms and of words that are mostly in toxic texts.
 
-    A word, or its family, must be too surprising to be expected once in the whole vocabulary. Many
-    copies of one toxic text count as one.
+    A word, or its family, must be too surprising to be expected once in the whole vocabulary.
     """
-    copied = F.hypot("east", "north") >= F.col("toxic") * (COPIED_SHARE * ARROW_LENGTH)
-    toxic = F.when(copied, F.least("toxic", F.lit(1))).otherwise(F.col("toxic"))
-    counts = counts.select("word", toxic.alias("toxic"), "clean")
     surprise, by_chance = _surprise(base_rate), np.log(counts.count() + 1)
 
     stems = counts.withColumn("stem", F.explode(F.lit(list(STEM_LENGTHS))))
@@ -302,7 +301,7 @@ def _learn_near_misses(
             yield found.filter(edits > 0)
 
     schema = "word string, toxic long, clean long, edits long, term long"
-    near = counts.select("word", "toxic", "clean").mapInArrow(find, schema)
+    near = counts.mapInArrow(find, schema)
     near = scratch_table(near, "near-misses")
     texts = F.col("toxic") + F.col("clean")
 

@@ -79,6 +79,21 @@ def test_labels_add_terms_and_clear_innocent_words(spark):
     assert predictions(spark, model, toxic + clean) == [1, 1, 1, 0, 0, 0, 0]
 
 
+@pytest.mark.parametrize("label", [1, 0])
+def test_a_text_copied_into_a_third_of_the_rows_counts_once(spark, label):
+    labelled = [(prose(60, n), 0) for n in range(300)]
+    labelled += [(f"{prose(30, n)} grobnak {prose(30, n + 100)}", 1) for n in range(300, 320)]
+    copied = ("The lighthouse keeper yelled grobnak at the gulls", label)
+    once, often = (
+        fit_toxicity_model(frame(spark, labelled + [copied] * copies, LABELLED).repartition(3))
+        for copies in (1, 160)
+    )
+    assert "grobnak" in often.terms and often.terms == once.terms
+    np.testing.assert_allclose(often.strengths, once.strengths)
+    np.testing.assert_allclose(often.weights, once.weights)
+    assert predictions(spark, often, ["What a grobnak", "The lighthouse keeper"]) == [1, 0]
+
+
 @pytest.mark.parametrize("labelled", [[], [("calm words", 0)]])
 def test_without_both_labels_the_seed_terms_decide(spark, labelled):
     model = fit_toxicity_model(frame(spark, labelled, LABELLED))
