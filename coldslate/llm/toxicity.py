@@ -94,17 +94,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_toxicity_model(
     labelled: DataFrame,
     seed_terms: Sequence[str] = SEED_TERMS,
-    max_terms: int = 2_000,
-    max_exceptions: int = 100_000,
+    max_terms: int | None = None,
+    max_exceptions: int | None = None,
     max_training_docs: int = 50_000,
     seed: int = 42,
 ) -> ToxicityModel:
     """Learn from rows with a ``text`` and a label ``toxic``; rows with a null label are ignored.
 
-    Word counts cover all rows, and copies of a text count as one. The model holds the ``max_terms``
-    most telling words and the ``max_exceptions`` most frequent near misses, and its final weights
-    are fitted on at most ``max_training_docs`` different texts. Without both labels it is that of
-    the seed terms alone.
+    Word counts cover all rows, and copies of a text count as one. The model holds every telling
+    word and every near miss, and its final weights are fitted on at most ``max_training_docs``
+    different texts. Without both labels it is that of the seed terms alone.
+
+    Each task holds the whole model. To guard its memory, give ``max_terms`` or ``max_exceptions``:
+    more learned words or near misses than that raise a ``ValueError`` before they are collected.
     """
     rows = labelled.where(F.col("toxic").isNotNull()).select(
         whole_text().alias("text"), (F.col("toxic").cast("int") > 0).alias("toxic")
@@ -256,7 +258,7 @@ def _surprise(base_rate: float) -> Column:
 
 
 def _learn_terms(
-    counts: DataFrame, base_rate: float, seed_terms: Sequence[str], limit: int
+    counts: DataFrame, base_rate: float, seed_terms: Sequence[str], limit: int | None
 ) -> dict[str, float]:
     """The strengths of the seed terms and of words that are mostly in toxic texts.
 
@@ -270,22 +272,22 @@ def _learn_terms(
     families = stems.groupBy("stem").agg(*sums, F.expr("count_if(toxic > 0) AS members"))
     # One text can hold several members, so a family has to be twice as surprising as a word.
     families = families.where((F.col("members") >= MIN_FAMILY_WORDS) & (surprise > 2 * by_chance))
-    families = families.orderBy(surprise.desc(), "stem").limit(limit).toArrow()
-    priors = pa.table({"stem": families["stem"], "prior": _strengths(families, base_rate, 0.0)})
-    priors = F.broadcast(counts.sparkSession.createDataFrame(priors))
-    members = stems.where("toxic > 0").join(priors, "stem")
+    excess = F.col("toxic") - F.col("clean") * (base_rate / (1 - base_rate))
+    prior = (excess / (F.col("toxic") + F.col("clean") + 1)) ** 2
+    members = stems.where("toxic > 0").join(families.select("stem", prior.alias("prior")), "stem")
 
     seeds = [term.lower() for term in seed_terms]
     is_seed = F.col("word").isin(seeds)
     telling = counts.where(is_seed | (surprise > by_chance)).select("*", is_seed.cast("double"))
     chosen = members.drop("stem").union(telling).groupBy(counts.columns).max("prior")
-    found = chosen.orderBy(~is_seed, surprise.desc(), "word").limit(limit + len(seeds)).toArrow()
+    _check_size(chosen.where(~is_seed), limit, "max_terms")
+    found = chosen.orderBy(~is_seed, surprise.desc(), "word").toArrow()
     strengths = _strengths(found, base_rate, np.asarray(found["max(prior)"]))
     return dict.fromkeys(seeds, 1.0) | dict(zip(found["word"].to_pylist(), strengths.tolist()))
 
 
 def _learn_near_misses(
-    counts: DataFrame, base_rate: float, terms: dict[str, float], limit: int
+    counts: DataFrame, base_rate: float, terms: dict[str, float], limit: int | None
 ) -> ToxicityModel:
     """Run the labelled vocabulary through the automaton to see what near misses are worth.
 
@@ -310,7 +312,13 @@ def _learn_near_misses(
     rare = rare.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow()
     strengths[tuple(columns(rare, "term", "edits"))] *= _strengths(rare, base_rate, 1.0)
 
-    seen = near.orderBy(texts.desc(), "word").limit(limit).toArrow()
+    _check_size(near, limit, "max_exceptions")
+    seen = near.toArrow()
     own = _strengths(seen, base_rate, strengths[tuple(columns(seen, "term", "edits"))])
     exceptions = dict(zip(seen["word"].to_pylist(), own.tolist()))
     return ToxicityModel(names, strengths, exceptions, np.array(PRIOR_WEIGHTS))
+
+
+def _check_size(words: DataFrame, limit: int | None, name: str) -> None:
+    if limit is not None and (count := words.count()) > limit:
+        raise ValueError(f"the model needs {count} words where {name} allows {limit}")

@@ -1,6 +1,7 @@
 """Lexicon matching and toxicity scores. All insults here are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,22 @@ def test_a_text_copied_into_a_third_of_the_rows_counts_once(spark, label):
     assert predictions(spark, often, ["What a grobnak", "The lighthouse keeper"]) == [1, 0]
 
 
+def test_every_telling_word_enters_a_large_lexicon(spark):
+    dice = random.Random(0)
+    insults = ["".join(dice.choices(ascii_lowercase, k=6)) for _ in range(2_100)]
+    labelled = [(" ".join(dice.sample(insults, len(insults))), 1) for _ in range(15)]
+    labelled += [(prose(500, n), 0) for n in range(200)]
+    assert set(insults) <= set(fit_toxicity_model(frame(spark, labelled, LABELLED)).terms)
+
+
+@pytest.mark.parametrize("bound", ["max_terms", "max_exceptions"])
+def test_a_model_over_its_bound_is_refused_and_not_shortened(spark, bound):
+    labelled = [(prose(60, n), 0) for n in range(50)] + [("grobnac plurgesh", 0)]
+    labelled += [(f"grobnak {n} plurgish", 1) for n in range(20)]
+    with pytest.raises(ValueError, match=f"2 words where {bound} allows 1"):
+        fit_toxicity_model(frame(spark, labelled, LABELLED), ["idiot"], **{bound: 1})
+
+
 @pytest.mark.parametrize("labelled", [[], [("calm words", 0)]])
 def test_without_both_labels_the_seed_terms_decide(spark, labelled):
     model = fit_toxicity_model(frame(spark, labelled, LABELLED))
