@@ -105,6 +105,7 @@ def draw_mixture(
     token_budget: int | None = None,
     seed: int = 42,
     shortfall: float = 0.0,
+    strays_only: bool = False,
 ) -> DataFrame:
     """Add each document's ``weight``, its expected number of draws as ``rate``, and ``copies``.
 
@@ -114,13 +115,17 @@ def draw_mixture(
 
     Under that default the scarcest combination, even a single stray document, thins out all others.
     ``shortfall`` is the share of the wanted tokens that may be missing instead: scarce combinations
-    are then taken whole, and no marginal share is off by more than about that much.
+    are then taken whole, and no marginal share is off by more than about that much. With
+    ``strays_only`` it is spent only on values whose whole target share lies within it, so a corpus
+    without such values still meets its targets exactly.
     """
     if not 0 <= shortfall < 1:
         raise ValueError("shortfall must be at least 0 and below 1")
     total, heaviest = mixture.cells.agg(F.sum("tokens"), F.max("weight")).first()
     if token_budget is None and shortfall and total:
         heaviest = _lowest_ceiling(mixture.cells, heaviest, shortfall * total)
+        if strays_only:
+            heaviest = max(heaviest, _heaviest_common(mixture, shortfall * total))
     scale = 1 / (heaviest or 1) if token_budget is None else token_budget / (total or 1)
     cell, found = spare_name("cell"), spare_name("weight")
     row = spare_name("row")
@@ -139,10 +144,12 @@ def mixing_decisions(
     token_budget: int | None = None,
     seed: int = 42,
     shortfall: float = 0.0,
+    strays_only: bool = False,
 ) -> DataFrame:
     """:func:`describe_documents`, :func:`rake` and :func:`draw_mixture`, reading texts once."""
     described = scratch_table(describe_documents(docs), "described")
-    return draw_mixture(described, rake(described, targets), token_budget, seed, shortfall)
+    mixture = rake(described, targets)
+    return draw_mixture(described, mixture, token_budget, seed, shortfall, strays_only)
 
 
 def mix_corpus(
@@ -174,6 +181,13 @@ def _lowest_ceiling(cells: DataFrame, heaviest: float, spare_tokens: float) -> f
     return costs.where(F.col("cost") <= spare_tokens).agg(F.min("ceiling")).first()[0]
 
 
+def _heaviest_common(mixture: Mixture, stray_tokens: float) -> float:
+    """The largest weight of a cell whose values each have over ``stray_tokens`` weighted tokens."""
+    rarest = F.array_min(F.array(*map(_marginal, mixture.dimensions)))
+    common = mixture.cells.withColumn("rarest", rarest).where(F.col("rarest") > stray_tokens)
+    return common.agg(F.max("weight")).first()[0] or 0.0
+
+
 def _marginal(name: str) -> Column:
     """The weighted tokens of all cells that have this cell's value in one column."""
     return F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(F.col("cell")[name]))

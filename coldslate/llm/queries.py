@@ -89,8 +89,13 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's raked weight, its probability of being drawn, and whether it was."""
-    decisions = mixing_decisions(read_table(spark, folder, "documents"))
+    """Every document's raked weight, its probability of being drawn, and whether it was.
+
+    Stray sources, languages and topics may together miss half a percent of the tokens, so that
+    they do not thin out the rest.
+    """
+    docs = read_table(spark, folder, "documents")
+    decisions = mixing_decisions(docs, shortfall=0.005, strays_only=True)
     decisions = decisions.withColumn("kept", F.col("copies") > 0).drop("copies")
     return decisions.withColumnRenamed("rate", "probability")
 
