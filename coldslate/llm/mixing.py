@@ -6,6 +6,8 @@ the corpus that meets them. Documents are then drawn at those calibrated rates.
 DataFrame functions are used.
 """
 
+import itertools
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -17,6 +19,8 @@ from coldslate.llm.frames import spare_name, whole_text
 from coldslate.operators.joins import join_table
 from coldslate.runtime import scratch_table
 
+log = logging.getLogger(__name__)
+
 # The shares of named values, or an exponent: 1 keeps the corpus's shares and 0 makes them equal.
 Target = Mapping[object, float] | float
 
@@ -67,15 +71,20 @@ def rake(
     docs: DataFrame,
     targets: Mapping[str, Target] = DEFAULT_TARGETS,
     tolerance: float = 1e-4,
-    max_sweeps: int = 50,
+    max_sweeps: int | None = None,
 ) -> Mixture:
     """Fit weights under which the ``n_tokens`` of all documents meet the target of every column.
 
     Null is a value like any other. Values that a mapping leaves out get no tokens, and the shares
     of named values that have none go to the rest in proportion. Rows count as often as they occur.
+
+    Sweeps go on until the targets are met or prove to contradict each other in this corpus, or up
+    to ``max_sweeps`` if that is given. A gap that stays above ``tolerance`` is logged as a warning.
     """
-    if not targets or max_sweeps < 1:
+    if not targets or (max_sweeps is not None and max_sweeps < 1):
         raise ValueError("raking needs a target and at least one sweep")
+    if tolerance <= 0 and max_sweeps is None:
+        raise ValueError("raking needs a positive tolerance or max_sweeps")
     dimensions = tuple(targets)
     cells = docs.where("n_tokens > 0").groupBy(_cell(dimensions).alias("cell"))
     cells = cells.agg(F.sum("n_tokens").alias("tokens"))
@@ -88,14 +97,22 @@ def rake(
         raise ValueError(f"{dimensions} have more than {MAX_CELLS} combinations; group some values")
     cells, wanted = _with_wanted_tokens(cells, targets, total)
 
-    for sweep in range(1, max_sweeps + 1):
+    for sweep in itertools.count(1):
+        cells = cells.withColumn("previous", F.col("weight"))
         for name in dimensions:
             cells = cells.withColumn("weight", F.col("weight") * wanted[name] / _marginal(name))
         gaps = [F.abs(_marginal(name) - wanted[name]) for name in reversed(dimensions)]
         cells = scratch_table(cells.withColumn("gap", F.array_max(F.array(*gaps))), "cells")
-        gap = (cells.agg(F.max("gap")).first()[0] or 0.0) / total
-        if gap <= tolerance:
+        gap, growth = cells.agg(F.max("gap"), F.max(F.try_divide("weight", "previous"))).first()
+        gap = (gap or 0.0) / total
+        if gap <= tolerance or sweep == max_sweeps:
+            break
+        # While the targets can be met, every sweep raises some weight by a share of at least
+        # 2 * gap**2 / len(dimensions), by Pinsker's inequality.
+        if growth - 1 < 2 * gap * tolerance / len(dimensions):
             break
+    if gap > tolerance:
+        log.warning("%s miss a target share by %.3g after %d sweeps", dimensions, gap, sweep)
     return Mixture(dimensions, cells, gap, sweep)
 
 
