@@ -27,6 +27,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def rows_per_salt(spark: SparkSession) -> int:
+    """The most rows of one key that are left to a single task."""
+    return int(spark.conf.get(SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+
+
 def join_table(
     rows: DataFrame,
     table: DataFrame,
@@ -63,7 +68,7 @@ def _join_in_parts(
     rows: DataFrame, table: DataFrame, uses: DataFrame, on: Sequence[str], how: str, salt_by: str
 ) -> DataFrame:
     """Cut each hot key's rows by the column ``salt_by``, and copy its table row to every part."""
-    part_rows = int(rows.sparkSession.conf.get(SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    part_rows = rows_per_salt(rows.sparkSession)
     hot = uses.where(F.col("key_uses") > part_rows)
     if hot.isEmpty():
         return rows.join(table, list(on), how)
