@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldslate.llm.arrays import slices, value_sizes
+from coldslate.operators.joins import join_table
 from coldslate.runtime import task_count
 
 # Text that a task works on at once; its arrays take some tens of times as much memory.
@@ -61,6 +62,19 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns(fields).drop(packed)
 
 
+def with_matching_row(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """Add the columns of the one row of ``table`` that has the same ``key``, or else nulls.
+
+    The caller's columns go through the join under spare names, so none can clash with its own.
+    """
+    added = [name for name in table.columns if name != key]
+    rows = rows.drop(*added)
+    spares = [key if name == key else spare_name("own") for name in rows.columns]
+    salt = spares[rows.columns.index(salt_by)]
+    joined = join_table(rows.toDF(*spares), table, [key], "left", salt)
+    return joined.select(*spares, *added).toDF(*rows.columns, *added)
+
+
 def map_values(values: Column, make_kernel: Callable[[], Kernel], result_type: str) -> Column:
     """Apply a kernel, made once per task, to bounded slices of a text or binary column."""
 

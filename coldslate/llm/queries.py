@@ -1,18 +1,35 @@
-"""Ready-made queries: each applies one corpus operator to a whole table of an input folder."""
+"""Ready-made queries: each applies one corpus operator to a whole table, given or in a folder."""
+
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldslate.llm.bpe import Tokenizer, read_ranks
+from coldslate.llm.digests import id_list_digests
 from coldslate.llm.embedding_dedup import embedding_duplicates
 from coldslate.llm.jaccard import near_duplicate_classes
 from coldslate.llm.mixing import mixing_decisions
 from coldslate.llm.nearest import build_index
+from coldslate.llm.prefix_trie import build_prefix_trie
 from coldslate.llm.quality import classify_quality, fit_quality_model
 from coldslate.llm.sharding import shuffle_into_shards
 from coldslate.llm.suffixes import remove_repeats
 from coldslate.llm.toxicity import fit_toxicity_model, score_toxicity
+from coldslate.llm.url_filter import judge_pages, listed_rules
+from coldslate.llm.vectors import is_finite
+from coldslate.llm.whitening import fit_whitening, identity_error
 from coldslate.operators.joins import join_table
+from coldslate.runtime import scratch_table
+
+# The verdicts on sites and sections that pages are filtered by.
+URL_RULES = (
+    "allow org/",
+    "block example.org/es/",
+    "block example.org/en/1",
+    "allow com/fr/",
+    "block com/de/",
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,5 +117,63 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return decisions.withColumnRenamed("rate", "probability")
 
 
+def url_verdicts(pages: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+    """Every page's verdict under ``URL_RULES``, and the rule or the alias that decided it."""
+    judged = judge_pages(pages, listed_rules(pages.sparkSession, URL_RULES), redirects)
+    columns = ("page_id", "host", "path", "rule", "verdict", "alias_group", "blocked_alias")
+    return judged.select(*columns)
+
+
+def whitening_report(vectors: DataFrame, components: int = 8) -> DataFrame:
+    """A row per whole-number vector and principal ``component`` from 1, to audit a whitening.
+
+    It has the ``whitened`` value, the share of the variance that the component has ``explained``,
+    and the ``identity_error`` that is measured on the result. ``deviation`` is the exact squared
+    distance from the mean times ``n`` squared, or null where that does not fit 64 bits.
+    """
+    vectors = vectors.where(is_finite("embedding")).select("vec_id", "embedding")
+    whitening = fit_whitening(vectors, components)
+    deviation = _deviation(vectors, whitening.size).alias("deviation")
+    rows = scratch_table(whitening.apply(vectors).select("vec_id", deviation, "whitened"), "white")
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return rows.select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.size).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )
+
+
+def prefix_trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' trie, with a digest of the ids of those that end in it."""
+    trie = build_prefix_trie(turns, conversations)
+    digests = id_list_digests(trie.ends.where("maybe_shared"), "node", "conv_id")
+    shared = trie.nodes.where("n_convs > 1").join(digests, "node", "left")
+    own_id = F.when(F.col("n_ends") > 0, F.col("conv_id").cast("string"))
+    single = trie.nodes.where("n_convs = 1").withColumn("sha256", F.sha2(own_id, 256))
+    nodes = shared.unionByName(single)
+    nodes = nodes.withColumn("ends_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256)))
+    return nodes.drop("node", "parent", "n_ends", "sha256")
+
+
+def _deviation(vectors: DataFrame, size: int) -> Column:
+    by_place = vectors.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(by_place.collect())]).cast("array<long>")
+    largest = 2**63 - 1
+
+    def gap(value: Column, total: Column) -> Column:
+        scaled = F.try_multiply(F.coalesce(value, F.lit(0)), F.lit(size).cast("long"))
+        return F.try_subtract(scaled, total)
+
+    def add_square(total: Column, value: Column) -> Column:
+        square = F.when(value.between(-isqrt(largest), isqrt(largest)), value * value)
+        return F.when(total <= largest - square, total + square)
+
+    return F.aggregate(F.zip_with("embedding", sums, gap), F.lit(0).cast("long"), add_square)
+
+
 def _text_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")

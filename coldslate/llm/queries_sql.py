@@ -76,3 +76,48 @@ BYTES_WITHOUT_REPEATS = """
            )) AS kept_sha256
     FROM texts LEFT JOIN spans USING (doc_id) GROUP BY doc_id
 """
+
+
+def prefix_nodes(turns: str, conversations: str) -> str:
+    """The trie of a query of turns and one of conversation ids, by spelling out every prefix."""
+    return f"""
+    WITH spelled AS (
+        SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM ({turns})
+    ),
+    numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, text)
+                  AS depth
+        FROM spelled
+    ),
+    prefixes AS (
+        SELECT conv_id, depth, length(text) AS tokens,
+               string_agg(md5(to_json([role, text])), '')
+               OVER (PARTITION BY conv_id ORDER BY depth) AS prefix
+        FROM numbered
+        UNION ALL SELECT DISTINCT conv_id, 0, 0, '' FROM ({conversations})
+    ),
+    nodes AS MATERIALIZED (
+        SELECT prefix, depth, tokens, min(conv_id) AS conv_id, count(*) AS n_convs,
+               string_agg(conv_id::TEXT, ',' ORDER BY conv_id) FILTER (depth = n_turns) AS ends
+        FROM (SELECT *, max(depth) OVER (PARTITION BY conv_id) AS n_turns FROM prefixes)
+        GROUP BY ALL
+    ),
+    linked AS MATERIALIZED (
+        SELECT node.*, parent.conv_id AS parent_conv_id, parent.prefix AS parent
+        FROM nodes node LEFT JOIN nodes parent
+        ON parent.depth = node.depth - 1 AND parent.prefix = node.prefix[:32 * (node.depth - 1)]
+    ),
+    counted AS MATERIALIZED (
+        SELECT *, (SELECT count(*) FROM linked child WHERE child.parent = node.prefix) AS n_children
+        FROM linked node
+    )
+    SELECT top.conv_id, top.depth, top.parent_conv_id, top.n_convs, top.n_children,
+           count(*) FILTER (below.n_children = 0) AS n_leaves,
+           sum((below.n_convs - 1) * below.tokens)::BIGINT AS saved_tokens,
+           sha256(coalesce(top.ends, '')) AS ends_sha256
+    FROM counted top JOIN counted below ON starts_with(below.prefix, top.prefix)
+    GROUP BY ALL
+    """
+
+
+PREFIX_NODES = prefix_nodes("FROM conversations", "FROM conversations")

@@ -9,10 +9,14 @@ from coldslate.functions.batches import flatten, list_sizes
 from coldslate.llm.arrays import expand
 
 
+def is_finite(vector: str) -> Column:
+    """Whether a vector is not null and holds only finite values."""
+    return F.coalesce(F.forall(vector, lambda value: F.abs(value) < float("inf")), F.lit(False))
+
+
 def has_direction(vector: str) -> Column:
     """Whether a vector is neither null nor zero and holds only finite values."""
-    finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
-    return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
+    return is_finite(vector) & F.exists(vector, lambda value: value != 0)
 
 
 def padded_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -68,6 +68,6 @@ def classes_of(items: Mapping[int, object], linked: Callable[..., bool]) -> list
 
 def run_corpus_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "conversations"):
             database.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         return pa.table(database.sql(sql))
