@@ -143,7 +143,8 @@ class _Twisted:
     def __init__(self, form: Bidiagonal, shifts: np.ndarray):
         q, e = np.square(form.diagonal), np.square(form.above)
         from_top, falling = _eliminate(-shifts, q[:-1], e, shifts)
-        from_bottom, rising = (x[::-1] for x in _eliminate(q[-1] - shifts, e[::-1], q[-2::-1], shifts))
+        upwards = _eliminate(q[-1] - shifts, e[::-1], q[-2::-1], shifts)
+        from_bottom, rising = (rows[::-1] for rows in upwards)
         meeting = from_top + from_bottom + shifts
         beyond = np.arange(len(q))[:, None] - np.abs(meeting).argmin(axis=0)
         coupling = (form.diagonal[:-1] * form.above)[:, None]

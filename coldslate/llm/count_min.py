@@ -1,7 +1,7 @@
 """Count-min screening: proving for most keys that they occur once, without grouping the rows.
 
 A count-min sketch never counts a key too low (Cormode and Muthukrishnan, 2005), so an estimate of
-one is a proof. Only that is asked here, so the counters stop at two and are sent back as a bit each.
+one is a proof. Only that is asked here, so counters stop at two and come back as a bit each.
 
 The sketch grows with the number of rows. Where it would pass the broadcast limit, the keys are cut
 into *slices* with a sketch each, so that screening is equally sharp at any size. Within a sketch,
@@ -42,8 +42,8 @@ class _Sketch:
 
     def counters_of(self, keys: pa.Array) -> np.ndarray:
         """A row per key with the place of its counter in each row of the sketch."""
-        hashes = scramble(np.asarray(keys).view(np.uint64)[:, None] + powers(HASH_BASE, SKETCH_ROWS))
-        columns = (hashes % np.uint64(self.width)).astype(np.int64)
+        seeded = np.asarray(keys).view(np.uint64)[:, None] + powers(HASH_BASE, SKETCH_ROWS)
+        columns = (scramble(seeded) % np.uint64(self.width)).astype(np.int64)
         return columns + self.width * np.arange(SKETCH_ROWS)
 
     def count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +65,8 @@ class _Sketch:
             for _, content in own:
                 entries = np.frombuffer(content.as_buffer(), np.uint32)
                 counts[entries >> 1] = np.minimum(counts[entries >> 1] + 1 + (entries & 1), 2)
-            yield pa.record_batch({"strip": [strip], "content": [np.packbits(counts > 1).tobytes()]})
+            bits = np.packbits(counts > 1).tobytes()
+            yield pa.record_batch({"strip": [strip], "content": [bits]})
 
 
 def screen_repeats(
@@ -87,8 +88,9 @@ def screen_repeats(
 def _screen(rows: DataFrame, key: str, sketch: _Sketch) -> DataFrame:
     schema = "strip long, content binary"
     counted = rows.select(F.xxhash64(key)).mapInArrow(sketch.count, schema)
+    strips = sorted_by_group(counted, "strip").mapInArrow(sketch.add_up, schema)
     bits = np.zeros(math.ceil(SKETCH_ROWS * sketch.width / 8), np.uint8)
-    for strip, content in sorted_by_group(counted, "strip").mapInArrow(sketch.add_up, schema).collect():
+    for strip, content in strips.collect():
         bits[strip * STRIP_COUNTERS // 8 :][: len(content)] = np.frombuffer(content, np.uint8)
     shared = rows.sparkSession.sparkContext.broadcast(bits)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldslate.llm.urls import once, resolve_link
+from coldslate.llm.urls import lower_ascii, once, resolve_link
 
 # Comments and elements of raw text are matched only to be passed over. Whatever is left open runs
 # to the end of the page, so that no part of it is read twice.
@@ -47,8 +47,8 @@ def _read_tag(tag: Column) -> Column:
             return F.regexp_extract(found, r"""(?s)=\s*+(['"]?)(.*)\1\z""", 2)
 
         canonical = value("rel").rlike(r"(?i)(?<!\S)canonical(?!\S)")
-        refresh = F.lower(F.trim(value("http-equiv"))) == "refresh"
-        element = F.lower(F.left(tag, F.lit(4)))
+        refresh = value("http-equiv").rlike(r"(?i)^\s*refresh\s*$")
+        element = lower_ascii(F.left(tag, F.lit(4)))
         kind = (
             F.when(element == "base", "base")
             .when((element == "link") & canonical, "canonical")

@@ -80,7 +80,8 @@ def build_prefix_trie(
     steps = _steps(ordered)
     if conversations is not None:
         listed = conversations.select(F.col("conv_id").cast("long")).dropna().distinct()
-        steps = steps.unionByName(_empty_steps(listed.join(ordered.conversations, "conv_id", "anti")))
+        turnless = listed.join(ordered.conversations, "conv_id", "anti")
+        steps = steps.unionByName(_empty_steps(turnless))
 
     count = ordered.conversations.agg(F.sum(F.col("n_turns") + 1)).first()[0] or 0
     steps = screen_repeats(steps, "parent", count, sketch_bytes)

@@ -107,8 +107,8 @@ def judge_urls(
         F.min(F.when(F.col("verdict") == BLOCK, F.col("url"))).alias("blocked_alias"),
         F.bool_or(F.col("verdict") == ALLOW).alias("has_allow"),
     )
-    blocks = blocks.where(F.isnotnull("blocked_alias") & ~(F.col("has_allow") & allow_covers_aliases))
-    judged = salted_join(grouped, blocks, ["alias_group"], "left", salt_by="url")
+    spreads = F.isnotnull("blocked_alias") & ~(F.col("has_allow") & allow_covers_aliases)
+    judged = salted_join(grouped, blocks.where(spreads), ["alias_group"], "left", salt_by="url")
     inherited = F.when(F.isnull("rule"), F.col("blocked_alias"))
     verdict = F.coalesce("verdict", F.when(inherited.isNotNull(), BLOCK), F.lit(ALLOW))
     return judged.select(

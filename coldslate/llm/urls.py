@@ -83,9 +83,9 @@ def _unless_empty(text: Column) -> Column:
 def _normal_parts(url: Column) -> tuple[Column, Column, Column, Column]:
     parts = (F.regexp_extract(F.rtrim(url), WEB_ADDRESS, group) for group in (1, 2, 3, 4))
     scheme, host, path, query = parts
-    host = F.regexp_replace(F.lower(host), r"\.?(:80|:443|:)?\z", "")
+    host = F.regexp_replace(lower_ascii(host), r"\.?(:80|:443|:)?\z", "")
     path = once(_normal_escapes(path), _without_dot_segments)
-    return F.lower(scheme), host, path, _normal_escapes(query)
+    return lower_ascii(scheme), host, path, _normal_escapes(query)
 
 
 def _normal_escapes(text: Column) -> Column:
@@ -95,7 +95,7 @@ def _normal_escapes(text: Column) -> Column:
         return (
             F.when(~piece.rlike(r"^%\p{XDigit}{2}"), piece)
             .when(piece.rlike(NEEDLESS_ESCAPE), F.concat(character, rest))
-            .otherwise(F.concat(F.lit("%"), F.upper(digits), rest))
+            .otherwise(F.concat(F.lit("%"), F.translate(digits, "abcdef", "ABCDEF"), rest))
         )
 
     return F.array_join(F.transform(F.split(text, "(?=%)"), respell), "")

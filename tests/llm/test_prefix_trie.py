@@ -74,7 +74,8 @@ def test_hot_prefixes_and_long_conversations_with_lost_tasks(spark, as_if_large)
 def test_a_crowded_sketch_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(count_min, "COUNTERS_PER_KEY", 0.3)
     turns = branching_turns()
-    assert rows(prefix_trie_report(frame(spark, turns, TURNS))) == plain_trie(plain_conversations(turns))
+    report = prefix_trie_report(frame(spark, turns, TURNS))
+    assert rows(report) == plain_trie(plain_conversations(turns))
 
 
 ODD_TURNS = [

@@ -145,8 +145,8 @@ def test_links_are_read_as_a_browser_would(spark):
 
 def test_links_resolve_as_in_the_standard_library(spark):
     bases = ["http://a.net/b/c/d;p?q", "https://a.net", "http://a.net/b/?x=/y"]
-    links = "g ./g g/ /g //g.net/ ?y g?y #s . ./ .. ../g ../.. ../../../g /./g g. ..g g/../h".split()
-    cases = [(base, link, urljoin(base, link)) for base in bases for link in links]
+    links = "g ./g g/ /g //g.net/ ?y g?y #s . ./ .. ../g ../.. ../../../g /./g g. ..g g/../h"
+    cases = [(base, link, urljoin(base, link)) for base in bases for link in links.split()]
     table = frame(spark, cases, "base string, link string, wanted string")
     found = normal_url(resolve_link(F.col("base"), F.col("link")))
     for wanted, resolved in rows(table.select("wanted", found)):

@@ -16,6 +16,8 @@ from tests.support.compare import frame, rows
 from tests.test_retries import dying_once
 
 DOUBLES = "vec_id long, embedding array<double>"
+WHOLE_NUMBERS = "vec_id long, embedding array<long>"
+HARD_VALUES = (0, 1e-8, 1e-4, 0.5, 1, 1, 1 + 1e-15, 1 + 1e-12, 1 + 1e-9)
 
 
 def rotation(size: int, seed: int) -> np.ndarray:
@@ -36,13 +38,13 @@ def assert_solved(square: np.ndarray) -> None:
 
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(
-    st.lists(st.sampled_from([0, 1e-8, 1e-4, 0.5, 1, 1, 1 + 1e-15, 1 + 1e-12, 1 + 1e-9]), min_size=1),
+    st.lists(st.sampled_from(HARD_VALUES), min_size=1),
     st.sampled_from([1e-200, 1.0, 1e200]),
     st.booleans(),
 )
 def test_equal_close_tiny_and_zero_singular_values(values, scale, turned):
-    square = np.diag(np.array(values) * scale)
-    assert_solved(rotation(len(values), 1) @ square @ rotation(len(values), 2) if turned else square)
+    square, size = np.diag(np.array(values) * scale), len(values)
+    assert_solved(rotation(size, 1) @ square @ rotation(size, 2) if turned else square)
 
 
 @pytest.mark.parametrize("glue", [1.0, 1e-5, 1e-12, 0.0])
@@ -53,7 +55,7 @@ def test_weakly_coupled_copies_of_one_block(glue):
 
 
 def test_the_least_singular_values_keep_their_digits():
-    diagonal, above = 10.0 ** -np.array([0, 40, 8, 60, 24, 16]), 10.0 ** -np.array([3, 30, 9, 50, 20])
+    diagonal, above = 0.1 ** np.array([0, 40, 8, 60, 24, 16]), 0.1 ** np.array([3, 30, 9, 50, 20])
     values = Bidiagonal.of(np.diag(diagonal) + np.diag(above, 1)).singular_values()
 
     def values_below(bound: float) -> int:
@@ -64,7 +66,8 @@ def test_the_least_singular_values_keep_their_digits():
         return sum(pivot < 0 for pivot in pivots)
 
     for place, value in enumerate(values[::-1]):
-        assert (values_below(value * (1 - 1e-14)), values_below(value * (1 + 1e-14))) == (place, place + 1)
+        assert values_below(value * (1 - 1e-14)) == place
+        assert values_below(value * (1 + 1e-14)) == place + 1
 
 
 def test_the_report_on_the_sample_vectors(spark, sample_folder):
@@ -115,13 +118,13 @@ def test_odd_vectors_and_lost_tasks(spark):
 
 @pytest.mark.parametrize(
     ("vectors", "components"),
-    [([], 0), ([[]], 0), ([[3, 4]] * 3, 0), ([[10**5, 7, 1], [10**5 + 1, 8, 3], [10**5, 7, 1]], 1)],
+    [([], 0), ([[]], 0), ([[3, 4]] * 3, 0), ([[99_999, 7, 1], [100_000, 8, 3]] * 3, 1)],
 )
 def test_directions_without_variance_are_no_components(spark, vectors, components):
-    table = frame(spark, enumerate(vectors), "vec_id long, embedding array<long>")
+    table = frame(spark, enumerate(vectors), WHOLE_NUMBERS)
     assert whitening_report(table).count() == components * len(vectors)
 
 
 def test_a_deviation_beyond_64_bits_is_null(spark):
-    table = frame(spark, enumerate([[0], [10**10], [-(10**10)]]), "vec_id long, embedding array<long>")
+    table = frame(spark, enumerate([[0], [10**10], [-(10**10)]]), WHOLE_NUMBERS)
     assert rows(whitening_report(table), "vec_id", "deviation") == [(0, 0), (1, None), (2, None)]
