@@ -2,15 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from coldslate.session import free_shuffles_promptly
+
 T = TypeVar("T")
 V = TypeVar("V")
 
@@ -20,8 +21,6 @@ BYTES_PER_CORE = 2 * 2**20
 # Less input than this is not worth a task of its own.
 MIN_TASK_BYTES = 64 * 2**10
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -56,25 +55,12 @@ def scratch_table(rows: DataFrame, label: str, folders_by: str | None = None) ->
     Unlike a checkpoint, the table is compressed, can be read by column, and has a true size for
     the optimiser, whose estimates would otherwise multiply with every join of a loop.
     """
+    free_shuffles_promptly(rows.sparkSession)
     path = scratch_folder(rows.sparkSession, label)
-    with _freeing_shuffles(rows.sparkSession):
-        rows.write.parquet(path, partitionBy=folders_by, compression="zstd")
+    rows.write.parquet(path, partitionBy=folders_by, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of a query when it ends, not at some garbage collection."""
-    if spark.conf.get(SHUFFLE_CLEANUP) == "true":
-        yield
-        return
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, "false")
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's estimate of the rows' size, which takes no job to find."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # On a large cluster, even a salted part of a popular item can be too much for one task.
@@ -12,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs and streams checkpoint often; Spark can clear what has gone out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A query's shuffle files go when it ends, and not at some later garbage collection.
+    SHUFFLE_CLEANUP: "true",
     # Streams remember every key that they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,3 +34,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def free_shuffles_promptly(spark: SparkSession) -> None:
+    """Give a session from elsewhere the recommended shuffle cleanup, unless its owner chose."""
+    if spark.conf.get(SHUFFLE_CLEANUP, None) is None:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")

@@ -10,13 +10,13 @@ from pyspark.sql.types import StructType
 
 from coldslate.operators import centres, joins, lookup, ordering, updates
 from coldslate.runtime import (
-    SHUFFLE_CLEANUP,
     checkpoint,
     run_together,
     scratch_folder,
     scratch_table,
     shared_folder,
 )
+from coldslate.session import SHUFFLE_CLEANUP
 from tests.support.compare import frame, plan_of, rows
 
 
@@ -112,11 +112,15 @@ def test_scratch_space_and_checkpoints_lie_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_scratch_table_is_shared_and_leaves_the_settings_as_they_were(spark):
+def test_a_scratch_table_is_shared_and_leaves_a_chosen_setting_as_it_was(spark, configure):
+    configure({SHUFFLE_CLEANUP: "false"})
     stored = scratch_table(spark.range(9).groupBy(F.expr("id % 2 AS odd")).count(), "test", "odd")
     assert rows(stored, "odd", "count") == [(0, 5), (1, 4)]
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
     assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
+    spark.conf.unset(SHUFFLE_CLEANUP)
+    scratch_table(stored, "test")
+    assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
 
 
 def test_concurrent_steps_keep_their_order_and_their_errors(spark):
