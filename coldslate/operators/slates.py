@@ -5,7 +5,7 @@ A *raw* slate holds its history and impressions as packed text. A *prepared* sla
 which then is part of its key.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldslate.functions.text import (
@@ -18,12 +18,15 @@ from coldslate.functions.text import (
     shown_tokens,
     tokens,
 )
-from coldslate.operators.ordering import cut_into_ranges, first_per_group
+from coldslate.operators.ordering import first_per_group, running_totals
 from coldslate.operators.sequences import collect_ordered
 from coldslate.runtime import spread_if_small
 
 TOKEN_SEQUENCES = ("history", "history_all", "history_all_categories", "history_all_subcategories")
 
+# The clicks in a stored piece of a sequence, and in one that is only a step towards the whole.
+PIECE_CLICKS, LARGE_PIECE_CLICKS = 128, 65_536
+
 
 def slate_key(slates: DataFrame) -> list[str]:
     """The columns that identify a slate."""
@@ -102,29 +105,29 @@ def first_row_per_user(rows: DataFrame) -> DataFrame:
     return first_per_group(rows, ["user_id", *split_key(rows)], order)
 
 
-def click_sequence_pieces(raw: DataFrame) -> DataFrame:
+def click_sequence_pieces(raw: DataFrame, piece_clicks: int = PIECE_CLICKS) -> DataFrame:
     """Each user's clicks in time order, in packed pieces that are numbered from 0 by ``piece_no``.
 
-    No piece is larger than a task, so this is the form to store for accounts of any size.
+    Every piece but a user's last has ``piece_clicks`` clicks, so this is the form to store for
+    accounts of any size. ``slates`` counts those whose first click is in the piece.
     """
     clicks = raw.withColumn("clicked", clicked_ids("impressions"))
     slates = (
         distinct_slates(clicks.dropna(subset="user_id"))
         .where("size(clicked) > 0")
         .withColumn("ts", parse_time("shown_at"))
-        .withColumn("untimed", F.isnull("ts"))
+        .select("user_id", "ts", "slate_id", "clicked", F.size("clicked").alias("clicks"))
     )
-    order = ["untimed", "ts", "slate_id"]
-    piece_no = F.row_number().over(Window.partitionBy("user_id").orderBy("range_no")) - 1
+    counted = running_totals(slates, ["user_id"], [F.asc_nulls_last("ts"), "slate_id"], ["clicks"])
     return (
-        cut_into_ranges(slates, ["user_id"], order)
-        .groupBy("user_id", "range_no")
+        counted.select("user_id", "clicks_before", F.posexplode("clicked").alias("pos", "item_id"))
+        .withColumn("click_no", F.col("clicks_before") + F.col("pos"))
+        .groupBy("user_id", F.expr(f"int(click_no DIV {piece_clicks:d}) AS piece_no"))
         .agg(
-            F.array_join(F.flatten(collect_ordered("clicked", order=order)), " ").alias("clicked"),
-            F.sum(F.size("clicked")).alias("clicks"),
-            F.count("*").alias("slates"),
+            F.array_join(collect_ordered("item_id", order=["click_no"]), " ").alias("clicked"),
+            F.count("*").alias("clicks"),
+            F.expr("count_if(pos = 0) AS slates"),
         )
-        .select("user_id", piece_no.alias("piece_no"), "clicked", "clicks", "slates")
     )
 
 
@@ -135,7 +138,7 @@ def click_sequences(raw: DataFrame) -> DataFrame:
     finished pieces of text meet in that account's row.
     """
     return (
-        click_sequence_pieces(raw)
+        click_sequence_pieces(raw, LARGE_PIECE_CLICKS)
         .groupBy("user_id")
         .agg(
             F.array_join(collect_ordered("clicked", order=["piece_no"]), " ").alias("clicked"),

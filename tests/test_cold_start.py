@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from coldslate.operators import cold_start, examples, exploration, popularity, slates
 from coldslate.operators.slates import pack_sequences
-from coldslate.plans import dataset
+from coldslate.plans import dataset, inputs
 from coldslate.plans.dataset_sql import CLICK_SEQUENCES
+from tests.conftest import AS_IF_LARGE
 from tests.support import small_log
 from tests.support.compare import frame, rows, run_sql
 
@@ -100,3 +101,15 @@ def test_the_pieces_of_a_click_sequence_add_up_to_it(spark, sample_folder, as_if
     assert pieces.piece_no.max() > 1 and (pieces.piece_no == by_user.cumcount()).all()
     whole = run_sql(CLICK_SEQUENCES, sample_folder).to_pandas().set_index("user_id")
     assert by_user.clicked.agg(" ".join).to_dict() == whole.clicked.to_dict()
+
+
+def test_click_pieces_have_their_size_under_any_shuffle(spark, sample_folder, configure):
+    raw, found = inputs.raw_slates(spark, sample_folder, "train"), []
+    for partitions in ("1", "5", "17"):
+        configure(AS_IF_LARGE | {"spark.sql.shuffle.partitions": partitions})
+        found.append(rows(slates.click_sequence_pieces(raw, piece_clicks=3)))
+    assert found[0] == found[1] == found[2]
+    last_piece = {user: number for user, number, *_ in found[0]}
+    for user, number, clicked, clicks, _ in found[0]:
+        assert len(clicked.split()) == clicks <= 3
+        assert clicks == 3 or number == last_piece[user]
