@@ -56,15 +56,30 @@ def apply_changes(
         return _sum_sorted(keys, map(take_share, _sum_sorted([*keys, "is_change"], batches)))
 
     old = state.selectExpr(*columns, "false AS is_change", "0D AS uses", "1D AS shards")
-    new = changes.selectExpr(*columns, "uses", "1D AS shards")
-    if shards > DIRECT_SHARDS:
-        grouped = new.withColumn("group", F.spark_partition_id() % isqrt(shards))
-        new = sum_by_key(grouped, [*keys, "group"])
+    new = _subtotals(changes.select(*columns, "uses"), keys, shards)
     rows = old.union(new.selectExpr(*columns, "true", "uses", "shards"))
     in_order = rows.repartition(*keys).sortWithinPartitions(*keys, "is_change")
     return _map_in_doubles(in_order, merge, rows.select(columns).schema)
 
 
+def sum_changes(
+    changes: DataFrame, keys: Sequence[str], saturation: float, shards: int = 1
+) -> DataFrame:
+    """Each changed row's summed changes, and the ``share`` that :func:`apply_changes` would add."""
+    totals = sum_by_key(_subtotals(changes, keys, shards), keys)
+    share = f"IF(uses > 0, (uses / shards + {saturation}) / (uses + {saturation}), 1 / shards)"
+    return totals.withColumn("share", F.expr(share)).drop("uses", "shards")
+
+
+def _subtotals(changes: DataFrame, keys: Sequence[str], shards: int) -> DataFrame:
+    """The changes with the number of ``shards`` behind each, summed in groups if there are many."""
+    counted = changes.withColumn("shards", F.lit(1.0))
+    if shards <= DIRECT_SHARDS:
+        return counted
+    grouped = counted.withColumn("group", F.spark_partition_id() % isqrt(shards))
+    return sum_by_key(grouped, [*keys, "group"]).drop("group")
+
+
 def _map_in_doubles(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType
 ) -> DataFrame:

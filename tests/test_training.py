@@ -18,9 +18,10 @@ from coldslate.operators.examples import build_examples, regroup_examples
 from coldslate.plans import inputs, ranking
 from coldslate.ranking.fine_tuning import fine_tune
 from coldslate.ranking.forest import SparseForest
+from coldslate.ranking.schedule import Schedule
 from coldslate.ranking.scoring import score_slates
 from coldslate.ranking.settings import RankerSettings
-from coldslate.ranking.training import Schedule, new_ranker, train_ranker
+from coldslate.ranking.training import new_ranker, train_ranker
 from coldslate.runtime import checkpoint, run_each
 from coldslate.schemas import CATALOGUE, ITEM_VECTORS, RAW_SLATES
 from tests.conftest import AS_IF_LARGE
@@ -79,12 +80,12 @@ def test_side_data_ranks_for_users_without_history(spark, planted):
     assert (progress.tp + progress.fn).tolist() == pytest.approx([9000] * 3)
 
 
-@pytest.mark.parametrize("batches", [1, 26, 2544, 10**8])
-def test_merges_grow_with_the_batches_and_shards_stay_bounded(batches):
+@pytest.mark.parametrize("batches", [1, 26, 100, 2544, 10**8])
+def test_shards_grow_with_the_batches_and_merges_stay_bounded(batches):
     schedule = Schedule()
     merges, shards = schedule.divide(batches)
-    assert merges == -(-batches // (schedule.shards * schedule.local_steps))
-    assert shards <= schedule.shards and batches <= merges * shards * schedule.local_steps
+    assert merges == min(-(-batches // (schedule.shards * schedule.local_steps)), schedule.merges)
+    assert (shards - 1) * merges < batches / schedule.local_steps <= shards * merges
 
 
 def test_training_depends_neither_on_layout_nor_on_broadcasting(planted, configure):
