@@ -1,6 +1,9 @@
-"""Bringing the published dataset up to date with a new delivery of the catalogue."""
+"""Bringing the published dataset up to date with a new delivery of the catalogue.
 
-from collections.abc import Mapping
+This prepares and reports every slate. :mod:`.deliver` gives the same dataset from an index.
+"""
+
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -31,26 +34,40 @@ def refresh_dataset(
     ``added``, ``removed``, ``changed`` or ``unchanged``. A delivery without news writes nothing.
     The catalogue is replaced last, so a refresh that was stopped can simply be run again.
     """
-    raw, stored = stack(slates, "split"), workspace.catalogue("auxiliary")
-    old = stored.read()
+    raw, old = stack(slates, "split"), workspace.catalogue("auxiliary").read()
     merged = checkpoint(merge_delivery(old, delivery))
-    new = merged.drop("outcome")
-    after = scratch_table(prepare_slates(raw, new, category, details=True), "refreshed")
+    after = scratch_table(prepare_slates(raw, merged, category, details=True), "refreshed")
+
+    def store_split(split: str, origin: str) -> None:
+        workspace.slates(split).write(after.where(F.col("split") == split), [origin, category])
+
+    has_news = publish_refresh(workspace, merged, slates, store_split, category)
+    return _compare(prepare_slates(raw, old, category, details=True) if has_news else after, after)
 
-    if not merged.where("outcome != 'unchanged'").isEmpty():
-        origin = f"refresh of {stored.current()}"
 
-        def store_split(split: str) -> None:
-            workspace.slates(split).write(after.where(F.col("split") == split), [origin, category])
+def publish_refresh(
+    workspace: Workspace,
+    merged: DataFrame,
+    splits: Iterable[str],
+    store_split: Callable[[str, str], None],
+    category: str,
+) -> bool:
+    """If a merged catalogue has news, store all that depends on it and then itself; else nothing.
 
-        run_together(
-            workspace.spark,
-            lambda: run_each(workspace.spark, store_split, slates),
-            lambda: store_vocabularies(replace(workspace, overwrite=True), new, category, origin),
-            lambda: workspace.catalogue("main").write(main_catalogue(new, category), [origin]),
-        )
-        stored.write(new, [origin])
-    return _compare(prepare_slates(raw, old, category, details=True), after)
+    ``store_split`` is given a split's name and the origin to record. Returns whether it was called.
+    """
+    if merged.where("outcome != 'unchanged'").isEmpty():
+        return False
+    new, stored = merged.drop("outcome"), workspace.catalogue("auxiliary")
+    origin = f"refresh of {stored.current()}"
+    run_together(
+        workspace.spark,
+        lambda: run_each(workspace.spark, lambda split: store_split(split, origin), splits),
+        lambda: store_vocabularies(replace(workspace, overwrite=True), new, category, origin),
+        lambda: workspace.catalogue("main").write(main_catalogue(new, category), [origin]),
+    )
+    stored.write(new, [origin])
+    return True
 
 
 def _compare(before: DataFrame, after: DataFrame) -> DataFrame:

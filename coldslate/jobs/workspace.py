@@ -10,7 +10,7 @@ from coldslate.operators.frames import stack
 from coldslate.ranking.model import ModelStore
 from coldslate.runtime import scratch_folder
 from coldslate.sources.feather import FEATHER
-from coldslate.sources.store import PARQUET, FileFormat, StoredTable
+from coldslate.sources.store import PARQUET, FileFormat, StoredTable, VersionedFolder
 from coldslate.sources.text import CORPUS_TEXT, USER_VECTORS_TEXT
 from coldslate.sources.tsv import CATALOGUE_TSV, SLATES_TSV, vocabulary_format
 from coldslate.sources.vector_store import VECTOR_TABLE
@@ -41,8 +41,11 @@ class Workspace:
     def table(self, name: str, file_format: FileFormat = PARQUET) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{name}", file_format)
 
-    def slates(self, split: str) -> StoredTable:
-        return self.table(f"slates_{split}", SLATES_TSV)
+    def slates(self, split: str, file_format: FileFormat = SLATES_TSV) -> StoredTable:
+        return self.table(f"slates_{split}", file_format)
+
+    def slate_index(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.root}/slate_index")
 
     def catalogue(self, name: str) -> StoredTable:
         return self.table(f"catalogue_{name}", CATALOGUE_TSV)
@@ -77,6 +80,9 @@ class Workspace:
     def models(self) -> ModelStore:
         return ModelStore(self.spark, f"{self.root}/models")
 
+    def retrieval_index(self, model: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.root}/retrieval_index_{model}")
+
 
 def read_splits(dataset: Callable[[str], StoredTable]) -> DataFrame:
     """Both splits of a dataset such as :meth:`Workspace.slates`, with a column ``split``."""

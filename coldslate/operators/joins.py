@@ -39,7 +39,7 @@ def join_table(
     how: str = "inner",
     salt_by: str = "slate_id",
 ) -> DataFrame:
-    """An inner, left or semi join that broadcasts a small ``table`` and salts a large one.
+    """An inner, left, semi or anti join that broadcasts a small ``table`` and salts a large one.
 
     Select only the needed columns of the table, since all of them are measured.
     """

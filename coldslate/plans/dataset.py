@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldslate.jobs.deliver import apply_delivery, index_slates
 from coldslate.jobs.intake import CatalogueStore, ingest_lines
-from coldslate.jobs.prepare import store_vocabularies
+from coldslate.jobs.prepare import RawLogs, prepare_dataset, store_vocabularies
 from coldslate.jobs.workspace import Workspace
 from coldslate.operators import cold_start, slates
 from coldslate.operators.labelling import LABELS, ArticleClassifier
 from coldslate.operators.slates import pack_sequences
 from coldslate.plans.inputs import articles, prepared_slates, raw_slates, table
-from coldslate.runtime import checkpoint, scratch_folder
+from coldslate.runtime import checkpoint, run_each, scratch_folder
+from coldslate.sources.tables import InputTables
 
 
 def ingest_slate_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +42,13 @@ def upsert_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return store.merge(table(spark, folder, "articles_later"))
 
 
+def slates_touched_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish and index the dataset, then prepare again only what the next delivery touches."""
+    workspace, logs = Workspace.scratch(spark), RawLogs.from_tables(InputTables(spark, folder))
+    run_each(spark, lambda store: store(workspace, logs), [prepare_dataset, index_slates])
+    return apply_delivery(workspace, table(spark, folder, "articles_later"))
+
+
 def classify_new_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save a classifier of the catalogue's texts, and label the newly delivered items."""
     catalogue, path = articles(spark, folder), scratch_folder(spark, "article-classifier")

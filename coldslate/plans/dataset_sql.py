@@ -85,3 +85,31 @@ GROUP BY user_id
 """
 
 FIRST_SLATES = f"WITH {PREPARED} SELECT split, user_id, slate_id, ts, history_all FROM first_slates"
+
+_PREPARED_KEYS = f"WITH {PREPARED} SELECT split, slate_id, true AS kept FROM prepared"
+
+TOUCHED_SLATES = f"""
+WITH merged AS ({MERGED_CATALOGUE}),
+earlier AS ({_PREPARED_KEYS}),
+later AS ({_PREPARED_KEYS.replace("JOIN articles", "JOIN merged")}),
+revised AS (
+    SELECT item_id, category, subcategory, title FROM articles_later
+    EXCEPT SELECT item_id, category, subcategory, title FROM articles
+),
+switched AS (
+    SELECT item_id
+    FROM (SELECT item_id, category FROM articles UNION ALL SELECT item_id, category FROM merged)
+    WHERE category = 'news' GROUP BY item_id HAVING count(*) = 1
+),
+mentions AS (
+    WITH {RAW}
+    SELECT split, slate_id, item_id AS read_id FROM read_items JOIN revised USING (item_id)
+    UNION ALL BY NAME
+    SELECT split, slate_id, item_id AS shown_id FROM shown_items JOIN switched USING (item_id)
+)
+SELECT split, slate_id, count(DISTINCT read_id) AS revised_items,
+    count(DISTINCT shown_id) AS switched_items,
+    earlier.kept IS NOT NULL AS prepared_before, later.kept IS NOT NULL AS prepared_after
+FROM mentions LEFT JOIN earlier USING (split, slate_id) LEFT JOIN later USING (split, slate_id)
+GROUP BY ALL
+"""

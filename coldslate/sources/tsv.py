@@ -40,7 +40,12 @@ def read_raw_catalogue(spark: SparkSession, path: str, quoted: bool = False) ->
 
 def write_slates(slates: DataFrame, path: str) -> None:
     """Publish prepared slates with their sequences packed into text."""
-    packed = pack_sequences(slates.select(schemas.column_names(schemas.PACKED_SLATES)))
+    write_packed_slates(pack_sequences(slates), path)
+
+
+def write_packed_slates(slates: DataFrame, path: str) -> None:
+    """Publish prepared slates whose sequences are text already."""
+    packed = slates.select(schemas.column_names(schemas.PACKED_SLATES))
     _write(packed.replace("", EMPTY_HISTORY, "history"), path)
 
 
@@ -85,4 +90,5 @@ def _read(spark: SparkSession, path: str, schema: str, dialect: dict) -> DataFra
 
 
 SLATES_TSV = FileFormat(write_slates, read_slates)
+PACKED_SLATES_TSV = FileFormat(write_packed_slates, read_packed_slates)
 CATALOGUE_TSV = FileFormat(write_catalogue, read_catalogue)
