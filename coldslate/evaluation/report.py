@@ -67,6 +67,12 @@ def auc_by_history_bin(scored: DataFrame, baseline: str) -> DataFrame:
     return sizes.agg(F.count("*").alias("examples")).join(areas, "bin").withColumns(gains)
 
 
+def overall_and_by_bin(scored: DataFrame, *kept: str) -> DataFrame:
+    """Labels, scores and the ``kept`` columns twice: in their history ``bin``, and in bin -1."""
+    binned, _ = bin_scores(scored, *kept)
+    return binned.withColumn("bin", F.expr(f"explode(array({OVERALL_BIN}, bin))"))
+
+
 def score_metrics_by_history_bin(scored: DataFrame) -> DataFrame:
     """:func:`classification_metrics` per model and bin, bin 0 included."""
     binned, _ = bin_scores(scored)

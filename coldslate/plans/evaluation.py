@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coldslate.evaluation import custom, lists, report, scores
+from coldslate.evaluation.calibration import Calibration
+from coldslate.evaluation.mergeable import mergeable_metric
 from coldslate.evaluation.scores import scores_by_model, unpivot_scores
+from coldslate.evaluation.significance import auc_gains
 from coldslate.functions.text import token_count
 from coldslate.jobs.compare import store_report
 from coldslate.jobs.workspace import Workspace
@@ -124,6 +127,18 @@ def custom_metrics_by_history_bin(spark: SparkSession, folder: str) -> DataFrame
     return bins.describe(wide).select("bin", "bin_lo", "bin_hi", *wide.columns[1:])
 
 
+def custom_calibration_metric(spark: SparkSession, folder: str) -> DataFrame:
+    """A caller's Python metric per model, overall and by history bin, here one of calibration."""
+    rows = unpivot_scores(report.overall_and_by_bin(trial_examples(spark, folder)))
+    return mergeable_metric(rows.dropna(subset="score"), ["model", "bin"], Calibration())
+
+
+def auc_gain_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's AUC gain over the baseline, overall and by bin, with an interval over users."""
+    scored = report.overall_and_by_bin(trial_examples(spark, folder), "user_id")
+    return auc_gains(scored, BASELINE_MODEL, by=["bin"])
+
+
 def click_rate_baseline_auc(spark: SparkSession, folder: str) -> DataFrame:
     """How well train click rates alone rank test clicks per history bin: the baseline to beat."""
     return report.click_rate_baseline(build_examples(prepared_slates(spark, folder)))

@@ -249,3 +249,57 @@ FROM (SELECT DISTINCT bin, bin_lo, bin_hi FROM binned)
     LEFT JOIN (FROM precisions UNION ALL BY NAME FROM coverages) USING (bin)
 GROUP BY bin, bin_lo, bin_hi
 """
+
+CALIBRATION = f"""
+WITH {TRIAL},
+bands AS (
+    SELECT model, bin, count(*) AS n, sum(p) AS summed_scores, sum(click) AS summed_clicks,
+        sum((p - click) ** 2) AS summed_errors
+    FROM (SELECT model, unnest([-1, bin]) AS bin, click, score::DOUBLE AS p FROM scores)
+    WHERE p IS NOT NULL
+    GROUP BY model, bin, least(floor(10 * p), 9)
+)
+SELECT model, bin, sum(n)::BIGINT AS examples, sum(summed_scores) / examples AS mean_score,
+    sum(summed_clicks) / examples AS click_rate, sum(summed_errors) / examples AS brier,
+    sum(abs(summed_scores - summed_clicks)) / examples AS calibration_error
+FROM bands
+GROUP BY model, bin
+"""
+
+
+def _placement(score: str) -> str:
+    """A row's mean rank among all rows less that among its own label counts the others below it."""
+    ranks = [
+        f"rank() OVER (PARTITION BY {rows} ORDER BY {score})"
+        f" + count(*) OVER (PARTITION BY {rows}, {score}) / 2"
+        for rows in ("model, bin", "model, bin, click")
+    ]
+    below = f"({ranks[0]} - ({ranks[1]})) / nullif(examples - alike, 0)"
+    return f"IF(click = 1, {below}, 1 - {below})"
+
+
+AUC_GAIN_INTERVALS = f"""
+WITH {TRIAL},
+paired AS (
+    SELECT own.model, unnest([-1, own.bin]) AS bin, own.user_id, own.click, own.score,
+        control.score AS base
+    FROM scores AS own JOIN scores AS control USING (slate_id, pos)
+    WHERE control.model = 'control' AND own.model != 'control'
+        AND own.score IS NOT NULL AND control.score IS NOT NULL
+),
+sized AS (
+    SELECT *, count(*) OVER (PARTITION BY model, bin) AS examples,
+        count(*) OVER (PARTITION BY model, bin, click) AS alike
+    FROM paired
+),
+gaps AS (SELECT *, {_placement("score")} - {_placement("base")} AS d FROM sized),
+gains AS (SELECT *, avg(IF(click = 1, d, NULL)) OVER (PARTITION BY model, bin) AS gain FROM gaps),
+by_user AS (
+    SELECT model, bin, examples, gain, user_id, sum((d - gain) / alike) AS s FROM gains GROUP BY ALL
+)
+SELECT model, bin, examples, count(*) AS users, gain,
+    sqrt(users / nullif(users - 1, 0) * sum(s * s)) AS std_error,
+    gain - 1.96 * std_error AS gain_low, gain + 1.96 * std_error AS gain_high
+FROM by_user
+GROUP BY model, bin, examples, gain
+"""
