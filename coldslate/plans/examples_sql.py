@@ -20,6 +20,10 @@ GROUP BY day
 
 EXAMPLE_FEATURES = "SELECT DISTINCT slate_id, pos, history, item_id, click FROM trial_scores"
 
+CLICKED_EXAMPLES = """
+SELECT DISTINCT slate_id, pos, user_id, history, item_id, click FROM trial_scores WHERE click = 1
+"""
+
 CLASS_WEIGHTS = f"""
 WITH {PREPARED}
 SELECT click, count(*) AS examples, count(*) / sum(count(*)) OVER () AS share,

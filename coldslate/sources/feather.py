@@ -43,10 +43,11 @@ def write_feather(rows: DataFrame, path: str, compression: str | None = "lz4") -
         if first is not None:
             task = TaskContext.get().partitionId()
             name = f"part-{task:05d}-{uuid.uuid4().hex}.feather"
-            count = _write(f"{folder}/{name}", first.schema, chain([first], batches), compression)
+            content = chain([first], batches)
+            count = write_file(f"{folder}/{name}", first.schema, content, compression)
             yield pa.record_batch({"task": [task], "file": [name], "batches": [count]})
 
-    _write(f"{folder}/{SCHEMA_FILE}", to_arrow_schema(rows.schema), iter(()), compression)
+    write_file(f"{folder}/{SCHEMA_FILE}", to_arrow_schema(rows.schema), iter(()), compression)
     rows.mapInArrow(write_partition, MANIFEST_SCHEMA).write.json(f"{folder}/{MANIFEST}")
 
 
@@ -54,6 +55,7 @@ def read_feather(spark: SparkSession, path: str, columns: Sequence[str] | None =
     """Read a folder from :func:`write_feather`, or one Feather file from any other tool.
 
     Only ``columns`` are fetched and decompressed. Naming one that the files lack is an error.
+    For filters, and for whole folders of other tools, see :mod:`.feather_format`.
     """
     folder, stored, manifest = _open_dataset(spark, path)
     names = list(stored.names if columns is None else columns)
@@ -103,10 +105,11 @@ def _open_dataset(spark: SparkSession, path: str) -> tuple[str, pa.Schema, DataF
         return folder, reader.schema, manifest
 
 
-def _write(
+def write_file(
     uri: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch], compression: str | None
 ) -> int:
-    system, path = _locate(uri)
+    """Write one Feather file, and return its number of record batches."""
+    system, path = locate(uri)
     options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
     with system.open_output_stream(path) as sink:
         with pa.ipc.new_file(sink, schema, options=options) as writer:
@@ -116,11 +119,11 @@ def _write(
 
 
 def _open(uri: str) -> pa.NativeFile:
-    system, path = _locate(uri)
+    system, path = locate(uri)
     return system.open_input_file(path)
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a path as Hadoop spells it."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
