@@ -27,6 +27,22 @@ def build_vocabularies(catalogue: DataFrame, category: str = TARGET_CATEGORY) ->
     """
     values = catalogue.withColumn("item", F.when(F.col("category") == category, F.col("item_id")))
     distinct = values.unpivot([], list(VOCABULARIES), "vocabulary", "token").dropna().distinct()
+    return _number_tokens(distinct)
+
+
+def learn_vocabularies(slates: DataFrame, min_slates: int = 1) -> DataFrame:
+    """The same vocabularies from the tokens that at least ``min_slates`` prepared slates name."""
+    sequences = slates.selectExpr(
+        "concat(history, impressions.item_id) AS item",
+        "history_all_categories AS category",
+        "history_all_subcategories AS subcategory",
+    ).unpivot([], list(VOCABULARIES), "vocabulary", "tokens")
+    uses = sequences.select("vocabulary", F.explode(F.array_distinct("tokens")).alias("token"))
+    common = uses.groupBy("vocabulary", "token").count().where(F.col("count") >= min_slates)
+    return _number_tokens(common)
+
+
+def _number_tokens(distinct: DataFrame) -> DataFrame:
     numbered = number_rows(distinct, ["vocabulary"], ["token"])
     return numbered.select("vocabulary", "token", F.col("row_no").alias("ord"))
 
