@@ -9,18 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from coldslate.defaults import SEED, TARGET_CATEGORY
 from coldslate.embeddings.skipgram import SkipGram
 from coldslate.jobs import represent
+from coldslate.jobs.deliver import apply_delivery, index_slates
 from coldslate.jobs.end_to_end import evaluate_saved_rankers, train_on_workspace
 from coldslate.jobs.examples import DailyExamples
 from coldslate.jobs.explore import explore_dataset
 from coldslate.jobs.prepare import RawLogs, prepare_dataset
 from coldslate.jobs.refresh import refresh_dataset
+from coldslate.jobs.retrieve import retrieve_on_workspace
 from coldslate.jobs.workspace import Workspace
 from coldslate.operators.sampling import SampleFractions
+from coldslate.ranking.retrieval import IndexSettings
+from coldslate.ranking.schedule import Schedule
 from coldslate.ranking.settings import COMPARED_MODELS, PRESETS
-from coldslate.ranking.training import Schedule
 from coldslate.schemas import ITEM_VECTORS
 from coldslate.session import build_session
 from coldslate.sources.tables import InputTables
+from coldslate.sources.tsv import read_raw_catalogue
 
 Job = Callable[[Workspace, argparse.Namespace], DataFrame]
 
@@ -35,7 +39,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _prepare(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Publish the cold-start dataset from raw tab-separated logs."""
-    return prepare_dataset(workspace, _raw_logs(workspace, options), options.category)
+    logs = _raw_logs(workspace, options)
+    if options.index:
+        index_slates(workspace, logs)
+    return prepare_dataset(workspace, logs, options.category)
+
+
+def _deliver(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    """Merge a delivery into an indexed dataset, preparing only the slates that it touches."""
+    delivery = read_raw_catalogue(workspace.spark, options.catalogue, options.quoted)
+    touched = apply_delivery(workspace, delivery, options.category)
+    return touched.groupBy("split", "prepared_before", "prepared_after").count()
 
 
 def _refresh(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
@@ -60,6 +74,8 @@ def _represent(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     if options.vectors:
         vectors = workspace.spark.read.schema(ITEM_VECTORS).parquet(options.vectors)
         represent.import_item_vectors(workspace, vectors, options.vectors)
+    elif options.word_vectors:
+        represent.import_word_vector_file(workspace, options.word_vectors)
     else:
         represent.learn_item_vectors(workspace, SkipGram(seed=options.seed))
     return represent.represent_users(workspace, map_without=options.category)
@@ -67,11 +83,18 @@ def _represent(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
 
 def _train(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Train rankers on the published dataset and its user vectors, and compare them."""
-    schedule = Schedule(epochs=options.epochs, seed=options.seed, shards=options.shards)
+    steps = {name: getattr(options, name) for name in ("epochs", "shards", "merges", "momentum")}
+    schedule = Schedule(seed=options.seed, **steps)
     fractions = SampleFractions(*options.sample, *options.sample_sizes)
     return train_on_workspace(workspace, options.category, schedule, options.models, fractions)
 
 
+def _recommend(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    """Index a trained ranker, and recommend from the whole catalogue to every test user."""
+    settings = IndexSettings(shortlist=options.shortlist, seed=options.seed)
+    return retrieve_on_workspace(workspace, options.model, settings)
+
+
 def _evaluate(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Run every stage from a folder of input tables to a report on its exported rankers."""
     return evaluate_saved_rankers(
@@ -109,16 +132,25 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         return own
 
-    for own in (command("prepare", _prepare), command("refresh", _refresh)):
-        for name in ("train", "test", "catalogue"):
+    prepare, refresh = command("prepare", _prepare), command("refresh", _refresh)
+    prepare.add_argument("--index", action="store_true", help="also index the logs for deliveries")
+    logs = ("train", "test")
+    for own, names in ((prepare, logs), (refresh, logs), (command("deliver", _deliver), ())):
+        for name in (*names, "catalogue"):
             own.add_argument(f"--{name}", required=True, metavar="PATH", help="a file or folder")
         own.add_argument("--quoted", action="store_true", help="the catalogue has quoted fields")
     command("explore", _explore)
-    vectors = command("represent", _represent)
+    vectors = command("represent", _represent).add_mutually_exclusive_group()
     vectors.add_argument("--vectors", metavar="PATH", help="Parquet rows of item_id and embedding")
+    vectors.add_argument("--word-vectors", metavar="PATH", help="a word-vector text file")
     train, evaluate = command("train", _train), command("evaluate", _evaluate)
     train.add_argument("--epochs", type=int, default=Schedule.epochs)
-    train.add_argument("--shards", type=int, default=Schedule.shards, help="tasks per merge")
+    train.add_argument("--shards", type=int, default=Schedule.shards, help="tasks that add a merge")
+    train.add_argument("--merges", type=int, default=Schedule.merges, help="the most in an epoch")
+    train.add_argument("--momentum", type=float, default=Schedule.momentum, help="across merges")
+    recommend = command("recommend", _recommend)
+    recommend.add_argument("--model", required=True, help="a ranker that train has saved")
+    recommend.add_argument("--shortlist", type=int, default=IndexSettings.shortlist)
     backfill = command("backfill", _backfill)
     backfill.add_argument("--max-days", type=int, help="stop after this many days")
     for own in (train, evaluate):

@@ -1,12 +1,18 @@
 """Queries that store, apply and train click rankers."""
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Params
 from pyspark.sql import DataFrame, SparkSession
 
 from coldslate.evaluation.report import auc_by_history_bin
 from coldslate.evaluation.scores import unpivot_scores
 from coldslate.jobs.end_to_end import evaluate_saved_rankers, train_and_evaluate
+from coldslate.jobs.retrieve import store_index, store_retrieved
 from coldslate.jobs.train import train_and_save
 from coldslate.jobs.workspace import Workspace
+from coldslate.ml.stages import ClickRanker, DesignMatrix, UserVectorPooler
 from coldslate.operators.catalogue import build_vocabularies, main_catalogue
 from coldslate.operators.design_matrix import ALL_BLOCKS, SparseEncoder
 from coldslate.operators.frames import stack
@@ -23,10 +29,12 @@ from coldslate.ranking.fine_tuning import fine_tune
 from coldslate.ranking.forest import SparseForest
 from coldslate.ranking.model import Ranker, tensor_checksums
 from coldslate.ranking.recommend import recommend, recommend_from_catalogue
+from coldslate.ranking.schedule import Schedule, TrainingPlan
 from coldslate.ranking.scoring import score_slates
 from coldslate.ranking.settings import COMPARED_MODELS, PRESETS, SIDE_DATA_MODELS
 from coldslate.ranking.training import new_ranker, train_ranker
 from coldslate.runtime import checkpoint, run_each, scratch_folder
+from coldslate.sources.tables import InputTables
 
 SCORED_COLUMNS = ("slate_id", "pos", "item_id", "click", "score")
 
@@ -91,6 +99,20 @@ def recommend_full_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return stored.read().drop("audited_recall")
 
 
+def retrieve_and_rerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every test user's 20 best of the 50 items that a learned, saved index shortlists."""
+    workspace, ranker = Workspace.scratch(spark), saved_ranker(spark, folder, "parallel")
+
+    def users(split: str) -> DataFrame:
+        firsts = first_row_per_user(prepared_slates(spark, folder, split))
+        histories = firsts.select("user_id", "history", "history_all")
+        return with_pretrained_user_vectors(histories, folder)
+
+    items = main_catalogue(articles(spark, folder))
+    store_index(workspace, ranker, users("train"), items, made_from=[folder])
+    return store_retrieved(workspace, ranker, users("test"))
+
+
 def raw_logs_to_ranker_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage from the raw logs to the report on the three saved rankers."""
     return evaluate_saved_rankers(spark, folder, scratch_folder(spark, "workspace"))
@@ -138,6 +160,29 @@ def ranker_training_progress(spark: SparkSession, folder: str) -> DataFrame:
     return progress
 
 
+def ranker_training_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """For each merge of that training: its tasks, its examples and the embeddings that it moves."""
+    ranker = new_ranker("stacked", PRESETS["stacked"], build_vocabularies(articles(spark, folder)))
+    plan = TrainingPlan.of(ranker, prepared_slates(spark, folder, "train"), Schedule())
+    return plan.summary(ranker)
+
+
+def train_ranker_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save an ML pipeline of pooling and the parallel ranker; score the test examples."""
+    pooler = UserVectorPooler(vectorsPath=InputTables(spark, folder).path("pretrained_vectors"))
+    scored = _through_saved_pipeline(spark, folder, pooler, ClickRanker(network="parallel"))
+    return scored.select(*SCORED_COLUMNS)
+
+
+def train_logistic_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+    """The same with the sparse design matrix and MLlib's logistic regression, as a baseline."""
+    matrix = DesignMatrix(length=True, categories=True, subcategories=True)
+    classifier = LogisticRegression(labelCol="click", maxIter=20, regParam=0.1)
+    scored = _through_saved_pipeline(spark, folder, matrix, classifier)
+    chance = vector_to_array(scored["probability"])[1]
+    return scored.withColumn("score", chance).select(*SCORED_COLUMNS)
+
+
 def resume_ranker_training(spark: SparkSession, folder: str) -> DataFrame:
     """Both splits' loss while the saved unnormalised ranker takes three more training steps."""
     ranker = saved_ranker(spark, folder, "unnormalised")
@@ -154,6 +199,12 @@ def train_sparse_forest(spark: SparkSession, folder: str) -> DataFrame:
     return forest.score(prepared_slates(spark, folder, "test")).select(*SCORED_COLUMNS)
 
 
+def _through_saved_pipeline(spark: SparkSession, folder: str, *stages: Params) -> DataFrame:
+    path = scratch_folder(spark, "ml-pipeline")
+    Pipeline(stages=stages).fit(checkpoint(prepared_slates(spark, folder, "train"))).save(path)
+    return PipelineModel.load(path).transform(prepared_slates(spark, folder, "test"))
+
+
 def _slates_for(spark: SparkSession, folder: str, split: str, model: str) -> DataFrame:
     """A split's prepared slates, with user vectors if the ranker reads them."""
     slates, settings = prepared_slates(spark, folder, split), PRESETS[model]

@@ -225,3 +225,7 @@ def test_the_command_line_leads_from_text_files_to_a_trained_ranker(spark, odd_f
     users, items = workspace.sampled_users().read(), workspace.sampled_items().read()
     assert workspace.candidates().read().count() == users.count() * items.count() > 0
     assert rows(workspace.table("report_overall").read(), "users") == [(users.count(),)]
+
+    cli.main(["recommend", folder, "--model", "low_rank"])
+    listed = workspace.table("retrieved_low_rank").read().where("rank = 1")
+    assert rows(listed, "user_id") == sorted(set(rows(workspace.slates("test").read(), "user_id")))
