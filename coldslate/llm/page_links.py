@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldslate.llm.urls import lower_ascii, once, resolve_link
+from coldslate.llm.frames import once
+from coldslate.llm.urls import lower_ascii, resolve_link
 
 # Comments and elements of raw text are matched only to be passed over. Whatever is left open runs
 # to the end of the page, so that no part of it is read twice.

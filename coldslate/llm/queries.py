@@ -13,11 +13,13 @@ from coldslate.llm.mixing import mixing_decisions
 from coldslate.llm.nearest import build_index
 from coldslate.llm.prefix_trie import build_prefix_trie
 from coldslate.llm.quality import classify_quality, fit_quality_model
+from coldslate.llm.revisits import resolve_revisits
 from coldslate.llm.sharding import shuffle_into_shards
 from coldslate.llm.suffixes import remove_repeats
 from coldslate.llm.toxicity import fit_toxicity_model, score_toxicity
 from coldslate.llm.url_filter import judge_pages, listed_rules
 from coldslate.llm.vectors import is_finite
+from coldslate.llm.warc import parse_records
 from coldslate.llm.whitening import fit_whitening, identity_error
 from coldslate.operators.joins import join_table
 from coldslate.runtime import scratch_table
@@ -106,7 +108,7 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's raked weight, its probability of being drawn, and whether it was.
+    """Every document's topic, raked weight and probability of being drawn, and whether it was.
 
     Stray sources, languages and topics may together miss half a percent of the tokens, so that
     they do not thin out the rest.
@@ -117,6 +119,16 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return decisions.withColumnRenamed("rate", "probability")
 
 
+def revisit_digests(records: DataFrame) -> DataFrame:
+    """Every revisit among archive records: its outcome, original, headers and payload digest."""
+    digests = {
+        "headers": F.to_json(F.map_from_entries(F.sort_array(F.map_entries("headers")))),
+        "payload_bytes": F.octet_length("payload"),
+        "payload_sha256": F.sha2("payload", 256),
+    }
+    return resolve_revisits(parse_records(records)).withColumns(digests).drop("payload")
+
+
 def url_verdicts(pages: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """Every page's verdict under ``URL_RULES``, and the rule or the alias that decided it."""
     judged = judge_pages(pages, listed_rules(pages.sparkSession, URL_RULES), redirects)

@@ -8,7 +8,7 @@ response's payload and headers, updated as an HTTP cache would (RFC 9111, 3.2 an
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldslate.llm.warc import canonical_url
+from coldslate.llm.urls import canonical_url, lower_ascii
 from coldslate.operators.joins import salted_join
 from coldslate.operators.ordering import cut_into_ranges, first_per_group
 from coldslate.runtime import scratch_table
@@ -27,9 +27,11 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     That is a revisit of profile ``server-not-modified``, or any capture of status 304. A full
     response has status 200 and a payload, even an empty one, and is not truncated. ``outcome`` is:
 
-    - ``resolved``: ``headers`` are merged and ``payload`` is the original's;
-    - ``validator_mismatch``: the latest earlier full response is another version of the page;
-    - ``unverifiable``: the revisit names a validator, but the original has none of that kind;
+    - ``resolved``: something confirms the original and nothing contradicts it, or neither has any
+      validator. ``headers`` are merged and ``payload`` is the original's;
+    - ``validator_mismatch``: the record or date that the revisit refers to, or its entity tag, or
+      else its modification date, is not that of the latest earlier full response;
+    - ``unverifiable``: one of the two has a validator, but the other has none of that kind;
     - ``no_original``: there is no strictly earlier full response, or no readable URL or time.
 
     Unresolved revisits keep their own headers and have no payload. Of responses at the same time,
@@ -47,6 +49,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         canonical_url(F.col("url")).alias("canonical_url"),
         "captured_at",
         "headers",
+        F.struct("refers_to", "refers_to_date", "warc_etag").alias("pointers"),
         F.when(is_full, F.col("payload")).alias("payload"),
         is_revisit.alias("is_revisit"),
         F.when(is_full, version).alias("version"),
@@ -98,16 +101,22 @@ def _judge(joined: DataFrame) -> DataFrame:
     empty = F.create_map().cast("map<string, string>")
     own, stored = F.coalesce("headers", empty), F.coalesce("stored", empty)
     # Entity tags take precedence over dates, and a weak tag matches its strong form.
-    tags = [F.regexp_replace(headers["etag"], "^W/", "") for headers in (own, stored)]
-    agree = F.coalesce(tags[0] == tags[1], own["last-modified"] == stored["last-modified"])
+    tags = [F.coalesce(own["etag"], "pointers.warc_etag"), stored["etag"]]
+    strong = [F.btrim(F.regexp_replace(tag, "^W/", ""), F.lit('"')) for tag in tags]
+    dates = [own["last-modified"], stored["last-modified"]]
+    checks = F.array(
+        F.coalesce(strong[0] == strong[1], dates[0] == dates[1]),
+        F.col("pointers.refers_to") == F.col("original.record_id"),
+        F.unix_seconds("pointers.refers_to_date") == F.unix_seconds("original.captured_at"),
+    )
     outcome = (
         F.when(F.col("original").isNull(), "no_original")
-        .when(agree | F.coalesce(own["etag"], own["last-modified"]).isNull(), "resolved")
-        .when(~agree, "validator_mismatch")
+        .when(~F.array_min(checks), "validator_mismatch")
+        .when(F.array_min(checks) | F.coalesce(*tags, *dates).isNull(), "resolved")
         .otherwise("unverifiable")
     )
 
-    per_connection = F.split(F.lower(F.coalesce(own["connection"], F.lit(""))), r"\s*,\s*")
+    per_connection = F.split(lower_ascii(F.coalesce(own["connection"], F.lit(""))), r"\s*,\s*")
     protected = F.concat(F.lit(list(PROTECTED_HEADERS)), per_connection)
     updates = F.map_filter(own, lambda name, _: ~F.array_contains(protected, name))
     merged = F.map_zip_with(stored, updates, lambda _, old, new: F.coalesce(new, old))

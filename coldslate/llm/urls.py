@@ -1,11 +1,12 @@
 """Column expressions that take web addresses apart, normalise them and resolve links."""
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coldslate.llm.frames import once
+
 # Query parameters that say where a visitor came from and do not change the page.
 TRACKING_PARAMETERS = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid|mc_cid|mc_eid)(=|$)"
 
@@ -71,11 +72,6 @@ def resolve_link(base: Column, link: Column) -> Column:
     )
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value worked out once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _unless_empty(text: Column) -> Column:
     return once(text, lambda found: F.when(found != "", found))
 

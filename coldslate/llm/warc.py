@@ -9,11 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldslate.llm.urls import lower_ascii
+
 RECORD_BYTES_AT_ONCE = 8 * 2**20
-BLANK_LINE = "\r\n\r\n"
 
-# Query parameters that say where a visitor came from and do not change the page.
-TRACKING_PARAMETERS = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid|mc_cid|mc_eid)(=|$)"
+# A head ends with a blank line. Many servers end their lines with a bare line feed.
+HEAD_ENDS = (b"\n\r\n", b"\n\n")
+AFTER_A_HEAD = r"(?<=\n\r\n|\n\n)"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -42,13 +44,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def parse_records(records: DataFrame) -> DataFrame:
     """Turn the bytes of each ``record`` into a capture.
 
-    A capture has ``record_id``, ``warc_type``, ``url``, ``captured_at``, ``profile`` and
-    ``truncated``, and from its HTTP message ``status``, ``headers`` and ``payload``. Header names
-    are in lower case, and the values of a repeated one are joined by commas. Whatever is missing or
-    unreadable is null; a null record gives a capture of nulls.
+    A capture has ``record_id``, ``warc_type``, ``url``, ``captured_at``, ``profile``, a revisit's
+    pointers ``refers_to``, ``refers_to_date`` and ``warc_etag``, and ``truncated``.
+    From its HTTP message it has ``status``, ``headers`` and ``payload``. Header names are in lower
+    case, and the values of a repeated one are joined by commas. Lines may end in CRLF or LF.
+    Whatever is missing or unreadable is null; a null record gives a capture of nulls.
     """
     # In Latin-1 a character is a byte, so positions in the text also cut the record.
-    parts = F.split(F.decode("record", "ISO-8859-1"), BLANK_LINE, 3)
+    parts = F.split(F.decode("record", "ISO-8859-1"), AFTER_A_HEAD, 3)
     cut = records.select("record", parts.alias("parts")).select(
         "record", F.get("parts", 0).alias("warc"), F.get("parts", 1).alias("http")
     )
@@ -57,15 +60,18 @@ def parse_records(records: DataFrame) -> DataFrame:
         return F.nullif(F.trim(F.regexp_extract("warc", f"(?i)\n{name}:([^\r\n]*)", 1)), F.lit(""))
 
     status = F.nullif(F.regexp_extract("http", r"^HTTP/\S+ +(\d{3})", 1), F.lit("")).cast("int")
-    start = F.length("warc") + F.length("http") + 2 * len(BLANK_LINE)
-    size = field("Content-Length").try_cast("int") - F.length("http") - len(BLANK_LINE)
+    start = F.length("warc") + F.length("http")
+    size = field("Content-Length").try_cast("int") - F.length("http")
     truncated = field("WARC-Truncated").isNotNull() | (F.length("record") - start < size)
     return cut.select(
         field("WARC-Record-ID").alias("record_id"),
-        F.lower(field("WARC-Type")).alias("warc_type"),
+        lower_ascii(field("WARC-Type")).alias("warc_type"),
         F.btrim(field("WARC-Target-URI"), F.lit("<>")).alias("url"),
         field("WARC-Date").try_cast("timestamp").alias("captured_at"),
         field("WARC-Profile").alias("profile"),
+        field("WARC-Refers-To").alias("refers_to"),
+        field("WARC-Refers-To-Date").try_cast("timestamp").alias("refers_to_date"),
+        field("WARC-Etag").alias("warc_etag"),
         truncated.alias("truncated"),
         status.alias("status"),
         F.when(status.isNotNull(), _header_map(F.col("http"))).alias("headers"),
@@ -73,27 +79,12 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
 
 
-def canonical_url(url: Column) -> Column:
-    """One spelling for the addresses of a page; null for what is no web address.
-
-    The scheme, credentials, ``www.``, default ports, a closing slash, the fragment and tracking
-    parameters go. The host is put in lower case, and the other parameters are sorted.
-    """
-    pattern = r"(?i)^\s*https?://(?:[^/?#@]*@)?([^/?#\s]+)([^?#]*)\??([^#]*)"
-    host, path, query = (F.regexp_extract(F.rtrim(url), pattern, group) for group in (1, 2, 3))
-    host = F.regexp_replace(F.lower(host), r"^www\.|\.?(:80|:443)?$", "")
-    kept = F.filter(F.split(query, "&"), lambda x: (x != "") & ~x.rlike(TRACKING_PARAMETERS))
-    query = F.nullif(F.array_join(F.sort_array(kept), "&"), F.lit(""))
-    page = F.concat(host, F.regexp_replace(path, "/$", ""))
-    return F.when(host != "", F.concat_ws("?", page, query))
-
-
 def _header_map(head: Column) -> Column:
-    unfolded = F.regexp_replace(head, "\r\n[ \t]+", " ")
-    lines = F.regexp_extract_all(unfolded, F.lit(r"\n([^:\r]+:[^\r]*)"))
+    unfolded = F.regexp_replace(head, "\r?\n[ \t]+", " ")
+    lines = F.regexp_extract_all(unfolded, F.lit(r"\n([^:\r\n]+:[^\r\n]*)"))
 
     def add(headers: Column, line: Column) -> Column:
-        name = F.lower(F.trim(F.substring_index(line, ":", 1)))
+        name = lower_ascii(F.trim(F.substring_index(line, ":", 1)))
         value = F.concat_ws(", ", headers[name], F.trim(F.substr(line, F.instr(line, ":") + 1)))
         others = F.map_filter(headers, lambda other, _: other != name)
         return F.map_concat(others, F.create_map(name, value))
@@ -108,7 +99,7 @@ def _split_archive(content: pa.Buffer, name: str) -> Iterator[bytes]:
     while head := stream.readline():
         if head.isspace():
             continue
-        while not head.endswith(BLANK_LINE.encode()) and (line := stream.readline()):
+        while not head.endswith(HEAD_ENDS) and (line := stream.readline()):
             head += line
         length = re.search(rb"(?i)\ncontent-length:\s*(\d+)", head)
         block = stream.read(int(length[1])) if length else b""

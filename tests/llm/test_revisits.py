@@ -1,25 +1,30 @@
 """Reading archives and resolving revisits. All records here are made up for the tests."""
 
 import gzip
+import hashlib
+import json
 import random
 from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 
+from coldslate.llm.queries import revisit_digests
 from coldslate.llm.revisits import resolve_revisits
-from coldslate.llm.warc import canonical_url, parse_records, read_records
+from coldslate.llm.warc import parse_records, read_records
 from tests.llm.support import with_clashing_columns
 from tests.support.compare import frame, rows
 from tests.test_retries import dying_once
 
 SITE = "http://example.org"
+START = datetime(2024, 3, 10, tzinfo=UTC)
 
 
-def record(name: str, path: str, second: int, status: int, headers="", body=b"", extra="") -> bytes:
-    message = f"HTTP/1.1 {status} Reason{headers}\r\n\r\n".encode() + body
-    time = datetime(2024, 3, 10, tzinfo=UTC) + timedelta(seconds=second)
+def record(
+    name: str, path: str, second: int, status: int, headers="", body=b"", extra="", line_end="\r\n"
+) -> bytes:
+    message = f"HTTP/1.1 {status} Reason{headers}\r\n\r\n".replace("\r\n", line_end).encode() + body
+    time = START + timedelta(seconds=second)
     head = (
         f"WARC/1.1\r\nWARC-Type: {'revisit' if status == 304 else 'response'}\r\n"
         f"WARC-Record-ID: {name}\r\nWARC-Target-URI: {SITE}{path}\r\n"
@@ -101,16 +106,48 @@ def test_an_empty_table(spark):
     assert resolve(spark, []).collect() == []
 
 
-def test_canonical_urls(spark):
-    cases = [
-        ("HTTPS://WWW.Example.org:443/Path/?b=2&utm_medium=x&a=1#part", "example.org/Path?a=1&b=2"),
-        ("http://someone@example.org:8080", "example.org:8080"),
-        ("http://example.org/?", "example.org"),
-        ("mailto:someone@example.org", None),
-        (None, None),
+def test_random_records_resolve_as_in_a_plain_cache(spark):
+    dice, records, expected, latest = random.Random(1), [], [], {}
+    for second in range(600):
+        name, page = f"r{second:03}", dice.randrange(25)
+        path = dice.choice([f"/~user/{page}", f"/%7Euser/./{page}"])
+        headers = {"date": name, "content-type": name}
+        for validator in dice.sample(["etag", "last-modified"], dice.randrange(3)):
+            headers[validator] = dice.choice("112")
+        sent = "".join(f"\r\n{key}: {value}" for key, value in headers.items())
+        if dice.random() < 0.3:
+            body, ending = f"{name}\n\nend".encode(), dice.choice(["\r\n", "\n"])
+            records.append(record(name, path, second, 200, sent, body, line_end=ending))
+            latest[page] = (second, headers, body)
+            continue
+
+        time, stored, body = latest.get(page, (1, None, None))
+        meant, pointer = time - (dice.random() < 0.3), dice.choice(["", "", "id", "date", "tag"])
+        extra = {
+            "id": f"\r\nWARC-Refers-To: r{meant:03}",
+            "date": f"\r\nWARC-Refers-To-Date: {START + timedelta(seconds=meant):%FT%TZ}",
+            "tag": '\r\nWARC-Etag: "1"',
+        }
+        records.append(record(name, path, second, 304, sent, extra=extra.get(pointer, "")))
+        own = ({"etag": "1"} if pointer == "tag" else {}) | headers
+        shared = [key for key in ("etag", "last-modified") if key in own and key in (stored or {})]
+        checks = [own[key] == stored[key] for key in shared[:1]]
+        checks += [meant == time] * (pointer in ("id", "date"))
+        if stored is None or not all(checks):
+            outcome = "validator_mismatch" if stored else "no_original"
+            expected.append((name, outcome, headers, None))
+        elif checks or len(own) == len(stored) == 2:
+            merged = stored | headers | {"content-type": stored["content-type"]}
+            expected.append((name, "resolved", merged, body))
+        else:
+            expected.append((name, "unverifiable", headers, None))
+    assert len({outcome for _, outcome, _, _ in expected}) == 4
+
+    report = revisit_digests(frame(spark, zip(records), "record binary"))
+    found = rows(report, "record_id", "outcome", "headers", "payload_sha256")
+    assert [(*row[:2], json.loads(row[2]), row[3]) for row in found] == [
+        (*row[:3], row[3] and hashlib.sha256(row[3]).hexdigest()) for row in expected
     ]
-    urls = frame(spark, cases, "url string, canonical string")
-    assert rows(urls.select("url", canonical_url(F.col("url")))) == rows(urls)
 
 
 def test_plain_and_gzipped_archives_are_split_by_length(spark, tmp_path):
