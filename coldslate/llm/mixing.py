@@ -6,16 +6,18 @@ the corpus that meets them. Documents are then drawn at those calibrated rates.
 DataFrame functions are used.
 """
 
-import itertools
 import logging
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from coldslate.functions.hashing import random_share
-from coldslate.llm.frames import spare_name, whole_text
+from coldslate.llm.frames import once, spare_name, whole_text
+from coldslate.llm.topics import fit_topics
 from coldslate.operators.joins import join_table
 from coldslate.runtime import scratch_table
 
@@ -30,6 +32,10 @@ DEFAULT_TARGETS = {"source": 0.7, "lang": 0.7, "topic": 0.7}
 # window, so the number of combinations has a fixed bound.
 MAX_CELLS = 10_000_000
 
+# Up to so many cells fit one row, in which a job makes many sweeps: about so many cell updates.
+CELLS_IN_A_ROW = 50_000
+UPDATES_PER_JOB = 5_000_000
+
 # The fractions of the heaviest weight that are tried as the weight of a certain draw.
 CEILINGS = tuple(0.95**step for step in range(256))
 
@@ -48,23 +54,20 @@ class Mixture:
     sweeps: int
 
 
-def describe_documents(docs: DataFrame, topics: int = 8) -> DataFrame:
+def describe_documents(docs: DataFrame, tokens: str | None = None, seed: int = 42) -> DataFrame:
     """The columns that mixing needs: ``doc_id``, ``source``, ``lang``, ``topic`` and ``n_tokens``.
 
-    Tokens are the runs between ASCII white space; a null text has none. The topic is a bucket of
-    the least hash of the text's long words, so two texts share it the more often the more
-    vocabulary they share, and it is 0 without such words. With real topic labels or token counts
-    at hand, pass those to :func:`rake` instead.
+    A column ``topic`` of plain values is taken as it is. Without one, topics are learned by
+    :func:`~.topics.fit_topics`. Token counts come from the column that ``tokens`` names, and are
+    otherwise the runs between ASCII white space, of which a null text has none.
     """
-    long_words = F.regexp_extract_all(whole_text(), F.lit(r"(?<![^ \n])[^\s.,;:!?]{8,}+"), 0)
-    least = F.array_min(F.transform(long_words, lambda word: F.xxhash64(word)))
-    return docs.select(
-        "doc_id",
-        "source",
-        "lang",
-        F.pmod(F.coalesce(least, F.lit(0)), F.lit(topics)).cast("int").alias("topic"),
-        F.regexp_count(whole_text(), F.lit(r"\S+")).cast("long").alias("n_tokens"),
-    )
+    counted = F.col(tokens) if tokens else F.regexp_count(whole_text(), F.lit(r"\S+"))
+    kept = ["doc_id", "source", "lang", counted.cast("long").alias("n_tokens")]
+    if "topic" in docs.columns and isinstance(docs.schema["topic"].dataType, AtomicType):
+        described = docs.select(*kept, "topic")
+    else:
+        described = fit_topics(docs, seed=seed).label(docs, *kept)
+    return described.select("doc_id", "source", "lang", "topic", "n_tokens")
 
 
 def rake(
@@ -97,23 +100,25 @@ def rake(
         raise ValueError(f"{dimensions} have more than {MAX_CELLS} combinations; group some values")
     cells, wanted = _with_wanted_tokens(cells, targets, total)
 
-    for sweep in itertools.count(1):
-        cells = cells.withColumn("previous", F.col("weight"))
-        for name in dimensions:
-            cells = cells.withColumn("weight", F.col("weight") * wanted[name] / _marginal(name))
-        gaps = [F.abs(_marginal(name) - wanted[name]) for name in reversed(dimensions)]
-        cells = scratch_table(cells.withColumn("gap", F.array_max(F.array(*gaps))), "cells")
-        gap, growth = cells.agg(F.max("gap"), F.max(F.try_divide("weight", "previous"))).first()
-        gap = (gap or 0.0) / total
-        if gap <= tolerance or sweep == max_sweeps:
-            break
+    def is_settled(gap: Column, growth: Column) -> Column:
         # While the targets can be met, every sweep raises some weight by a share of at least
         # 2 * gap**2 / len(dimensions), by Pinsker's inequality.
-        if growth - 1 < 2 * gap * tolerance / len(dimensions):
-            break
+        return (gap <= tolerance) | (growth - 1 < gap * (2 * tolerance / len(dimensions)))
+
+    gap, sweeps, settled = 0.0, 0, not count
+    while not settled and sweeps != max_sweeps:
+        if count <= CELLS_IN_A_ROW:
+            limit = min(UPDATES_PER_JOB // max(count, 500), (max_sweeps or math.inf) - sweeps)
+            cells = _sweep_in_a_row(cells, wanted, total, limit, is_settled)
+        else:
+            cells = _sweep_in_windows(cells, wanted, total)
+        cells = scratch_table(cells, "cells")
+        outcome = [F.max("gap"), F.max("sweeps"), is_settled(F.max("gap"), F.max("growth"))]
+        gap, made, settled = cells.agg(*outcome).first()
+        sweeps += made
     if gap > tolerance:
-        log.warning("%s miss a target share by %.3g after %d sweeps", dimensions, gap, sweep)
-    return Mixture(dimensions, cells, gap, sweep)
+        log.warning("%s miss a target share by %.3g after %d sweeps", dimensions, gap, sweeps)
+    return Mixture(dimensions, cells, gap, sweeps)
 
 
 def draw_mixture(
@@ -126,6 +131,8 @@ def draw_mixture(
 ) -> DataFrame:
     """Add each document's ``weight``, its expected number of draws as ``rate``, and ``copies``.
 
+    Every row also gets the mixture's gap as ``target_gap``, so that a missed target shows.
+
     The expected tokens are ``token_budget``. By default that is the most for which no document is
     needed twice, and the rate is a probability. Documents without tokens or outside the mixture are
     never drawn. The draw depends on ``seed`` and ``doc_id`` alone, so rows with one id go together.
@@ -152,7 +159,8 @@ def draw_mixture(
     weight = F.coalesce(F.when(F.col("n_tokens") > 0, F.col(found)), F.lit(0.0))
     rate = F.least(weight * scale, F.lit(1.0)) if token_budget is None else weight * scale
     copies = F.ceil(rate - random_share(seed, "doc_id"))
-    return joined.withColumns({"weight": weight, "rate": rate, "copies": copies}).drop(found)
+    added = {"weight": weight, "rate": rate, "copies": copies, "target_gap": F.lit(mixture.gap)}
+    return joined.withColumns(added).drop(found)
 
 
 def mixing_decisions(
@@ -162,9 +170,10 @@ def mixing_decisions(
     seed: int = 42,
     shortfall: float = 0.0,
     strays_only: bool = False,
+    tokens: str | None = None,
 ) -> DataFrame:
     """:func:`describe_documents`, :func:`rake` and :func:`draw_mixture`, reading texts once."""
-    described = scratch_table(describe_documents(docs), "described")
+    described = scratch_table(describe_documents(docs, tokens, seed), "described")
     mixture = rake(described, targets)
     return draw_mixture(described, mixture, token_budget, seed, shortfall, strays_only)
 
@@ -175,12 +184,14 @@ def mix_corpus(
     token_budget: int | None = None,
     seed: int = 42,
     shortfall: float = 0.0,
+    tokens: str | None = None,
 ) -> DataFrame:
     """Each row as often as :func:`mixing_decisions` draws it. Rows without an id are not drawn, and
     rows that share an id all come as often as the most drawn of them."""
     key, copies = spare_name("doc_id"), spare_name("copies")
-    decisions = mixing_decisions(docs, targets, token_budget, seed, shortfall).where("copies > 0")
-    drawn = decisions.groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(copies))
+    decisions = mixing_decisions(docs, targets, token_budget, seed, shortfall, tokens=tokens)
+    drawn = decisions.where("copies > 0").groupBy(F.col("doc_id").alias(key))
+    drawn = drawn.agg(F.max("copies").alias(copies))
     joined = docs.join(drawn, F.col("doc_id") == F.col(key))
     return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
 
@@ -190,6 +201,89 @@ def _cell(dimensions: tuple[str, ...]) -> Column:
     return F.struct(*dimensions)
 
 
+def _sweep_in_windows(cells: DataFrame, wanted: Mapping[str, Column], total: int) -> DataFrame:
+    """One sweep. Cells get their largest ``gap`` after it, their ``growth``, and ``sweeps``."""
+    cells = cells.withColumn("previous", F.col("weight"))
+    for name, tokens in wanted.items():
+        cells = cells.withColumn("weight", F.col("weight") * tokens / _marginal(name))
+    gaps = [F.abs(_marginal(name) - wanted[name]) / total for name in reversed(wanted)]
+    gap, growth = F.array_max(F.array(*gaps)), F.try_divide("weight", "previous")
+    return cells.withColumns({"gap": gap, "growth": growth, "sweeps": F.lit(1)})
+
+
+def _sweep_in_a_row(
+    cells: DataFrame, wanted: Mapping[str, Column], total: int, limit: int, is_settled: Callable
+) -> DataFrame:
+    """The same for up to ``limit`` sweeps, as a fold over arrays that hold all cells.
+
+    Per column, ``groups`` lists the places of each value's cells, and a cell's ``values`` are its
+    numbers among those lists.
+    """
+    values = [F.dense_rank().over(Window.orderBy(F.col("cell")[name])) - 1 for name in wanted]
+    entry = F.struct(
+        *("cell", "tokens", "weight", "shares"),
+        F.array(*wanted.values()).alias("wanted"),
+        F.array(*values).alias("values"),
+    )
+    row = cells.select(entry.alias("entry")).selectExpr("sort_array(collect_list(entry)) AS cells")
+    listed, columns = F.col("cells"), range(len(wanted))
+    row = row.withColumn("groups", F.array(*(_places_by_value(column) for column in columns)))
+
+    def per_cell(mass: Column, column: int, use: Callable) -> Column:
+        """``use`` of each cell's weighted tokens, and of what its value has and should have."""
+        marginals = F.transform(
+            F.col("groups")[column],
+            lambda places: F.aggregate(places, F.lit(0.0), lambda sum, place: sum + mass[place]),
+        )
+        return once(
+            marginals,
+            lambda has: F.zip_with(
+                mass, listed, lambda own, x: use(own, has[x["values"][column]], x["wanted"][column])
+            ),
+        )
+
+    def state(mass: Column, gap: Column, growth: Column, sweeps: Column) -> Column:
+        named = {"mass": mass, "gap": gap, "growth": growth, "sweeps": sweeps}
+        return F.struct(*(value.alias(name) for name, value in named.items()))
+
+    def sweep(before: Column, _: Column) -> Column:
+        def measure(mass: Column) -> Column:
+            gaps = [per_cell(mass, n, lambda _, has, due: F.abs(has - due)) for n in columns]
+            growth = F.array_max(F.zip_with(mass, before["mass"], F.try_divide))
+            return state(mass, F.array_max(F.concat(*gaps)) / total, growth, before["sweeps"] + 1)
+
+        mass = before["mass"]
+        for column in columns:
+            mass = once(mass, lambda x: per_cell(x, column, lambda own, has, due: own * due / has))
+        settled = is_settled(before["gap"], before["growth"])
+        return F.when(settled, before).otherwise(once(mass, measure))
+
+    unknown, mass = F.lit(None).cast("double"), F.transform(listed, lambda x: x.tokens * x.weight)
+    start = state(mass, unknown, unknown, F.lit(0))
+    fitted = F.aggregate(F.array_repeat(F.size(listed), limit), start, sweep)
+    ends = row.select("cells", F.inline(F.array(fitted)))
+    ends = ends.select("gap", "growth", "sweeps", F.inline(F.arrays_zip("cells", "mass")))
+    ends = ends.select("cells.*", "mass", "gap", "growth", "sweeps").drop("wanted", "values")
+    return ends.withColumn("weight", F.col("mass") / F.col("tokens")).drop("mass")
+
+
+def _places_by_value(column: int) -> Column:
+    """The places in ``cells``, in one list per value of a column."""
+    pairs = F.transform("cells", lambda cell, place: F.array(cell["values"][column], place))
+
+    def cut(ordered: Column) -> Column:
+        def opens(at: Column) -> Column:
+            return ~F.get(ordered, at)[0].eqNullSafe(F.get(ordered, at - 1)[0])
+
+        def run(start: Column, end: Column) -> Column:
+            return F.transform(F.sequence(start, end - 1), lambda at: ordered[at][1])
+
+        edges = F.filter(F.sequence(F.lit(0), F.size(ordered)), opens)
+        return F.array_compact(F.zip_with(edges, F.array_remove(edges, 0), run))
+
+    return once(F.sort_array(pairs), cut)
+
+
 def _lowest_ceiling(cells: DataFrame, heaviest: float, spare_tokens: float) -> float:
     """The lowest bound on the weights that takes away at most ``spare_tokens`` weighted tokens."""
     tried = cells.withColumn("ceiling", F.explode(F.lit([heaviest * part for part in CEILINGS])))
