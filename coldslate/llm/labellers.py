@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 
 from coldslate.functions.batches import scramble
 from coldslate.llm.arrays import heads, stretches
+from coldslate.llm.characters import character_faults
 from coldslate.llm.logistic import sigmoid
 from coldslate.llm.words import Words, gram_hashes
 
@@ -35,6 +36,11 @@ class Evidence:
         self.places, self.hashes = words.places(), words.hashes()
         self.lengths = np.asarray(pc.utf8_length(words.spellings))[words.codes]
         self.flags = {name: words.spelled_like(rule)[words.codes] for name, rule in TRAITS.items()}
+        self.faults = character_faults(words)
+        self.faulty = np.logical_or.reduce(list(self.faults.values()))
+        # A number or an address is a plain word in prose, but not in a text made of such.
+        mostly_faulty = 2 * words.total(self.faulty) > words.counts
+        self.flags["plain"] &= ~(self.faulty & np.repeat(mostly_faulty, words.counts))
         self.flags["stutter"] = ~heads(self.hashes, words.owners)
         self.flags["echo"] = self._seen_before(gram_hashes(self.hashes, self.places, 3))
         self.flags["known"] = self._seen_before(self.hashes)
@@ -85,6 +91,10 @@ def _richness(evidence: Evidence) -> np.ndarray:
     return np.log(np.maximum(distinct, 1)) / np.log(np.maximum(evidence.words.counts, 2))
 
 
+def _faulty_words(evidence: Evidence) -> np.ndarray:
+    return evidence.words.total(evidence.faulty) / np.maximum(evidence.words.counts, 1)
+
+
 LABELLERS = (
     Labeller("plain_words", lambda seen: seen.share("plain"), bad=(0, 0.65), good=(0.85, 1)),
     Labeller("symbols", lambda seen: seen.share("noisy"), bad=(0.25, 1)),
@@ -95,12 +105,16 @@ LABELLERS = (
     Labeller("fresh_words", _fresh_words, bad=(0, 0.6), good=(0.8, 1)),
     Labeller("function_words", lambda seen: seen.share("brief"), (0, 0.06), (0.12, 0.7), 20),
     Labeller("sentences", lambda seen: seen.share("final"), (0, 0.005), (0.02, 0.3), 40),
+    Labeller("characters", _faulty_words, bad=(0.6, 1)),
 )
 
 
 def cast_votes(evidence: Evidence, labellers: Sequence[Labeller]) -> np.ndarray:
     """A matrix with a row per text and a vote per labeller."""
-    return np.column_stack([labeller.vote(evidence) for labeller in labellers])
+    votes = np.column_stack([labeller.vote(evidence) for labeller in labellers])
+    # Gibberish never repeats itself, which is no merit.
+    votes[(votes == GOOD) & (_faulty_words(evidence) == 1)[:, None]] = UNSURE
+    return votes
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,8 @@
 """A quality classifier that learns without hand-made labels.
 
 Overlapping heuristics vote on every document. Expectation-maximisation finds out from their
-agreement how accurate each is, and the resulting soft labels train a linear scorer on hashed word
-and word-shape features, which also judges the texts on which the heuristics are silent or split.
+agreement how accurate each is, and the resulting soft labels train a linear scorer on hashed words,
+word shapes and faults of characters, which also judges texts on which the heuristics are split.
 """
 
 from collections.abc import Iterable, Sequence
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from coldslate.functions.batches import from_matrix, list_sizes, scramble, to_lists, to_matrix
 from coldslate.functions.hashing import random_order, random_share
+from coldslate.llm.characters import FAULTS
 from coldslate.llm.frames import map_values, whole_text
 from coldslate.llm.labellers import LABELLERS, TRAITS, Evidence, Labeller, LabelModel, cast_votes
 from coldslate.llm.logistic import Examples, fit_logistic, sigmoid
@@ -28,7 +29,11 @@ MAX_LABELLERS = 10
 # not bad for being in a language that the sample lacked.
 WORD_SLOTS, SHAPE_SLOTS = 2**13, 2**12
 WORD_PENALTY, SHAPE_PENALTY = 1.0, 0.02
-BIAS_SLOT = WORD_SLOTS + SHAPE_SLOTS
+
+# Each combination of character faults has a slot of its own, which counts against a text even if
+# the sample had no such text to learn that from.
+FIRST_FAULT_SLOT, FAULT_PRIOR = WORD_SLOTS + SHAPE_SLOTS, -12.0
+BIAS_SLOT = FIRST_FAULT_SLOT + 2 ** len(FAULTS)
 
 EXAMPLES_AT_ONCE = 256
 
@@ -87,7 +92,8 @@ def fit_quality_model(
 def classify_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Add ``quality_score``, and ``kept`` for a score of ``threshold`` or more.
 
-    Every row is scored by its whole text alone. Null, empty and blank texts score 0.
+    Every row is scored by its whole text alone. Null, empty and blank texts score 0. A text without
+    spaces is one word of any length, which is bad if it is a blob, a number or a repeated pattern.
     """
     scored = docs.withColumn("quality_score", model.score())
     return scored.withColumn("kept", F.col("quality_score") >= threshold)
@@ -99,7 +105,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
 
 
 def _slots(evidence: Evidence) -> list[np.ndarray]:
-    """The features of a word: itself, its looks, what it repeats, and its shape after the last.
+    """The features of a word: itself, its faults, looks and repeats, and its shape after the last.
 
     Looks and repetition also count apart, so that a new mixture of known faults is still caught.
     """
@@ -108,7 +114,8 @@ def _slots(evidence: Evidence) -> list[np.ndarray]:
     shapes = scramble(looks << 16 | repeats << 8 | np.minimum(evidence.lengths // 4, 4))
     hashed = [scramble(looks), scramble(-repeats), gram_hashes(shapes, evidence.places, 2)]
     words = evidence.hashes.view(np.int64) & WORD_SLOTS - 1
-    return [words, *(WORD_SLOTS + (hashes.view(np.int64) & SHAPE_SLOTS - 1) for hashes in hashed)]
+    forms = [WORD_SLOTS + (hashes.view(np.int64) & SHAPE_SLOTS - 1) for hashes in hashed]
+    return [words, FIRST_FAULT_SLOT + _bits(evidence.faults.values()) % 2 ** len(FAULTS), *forms]
 
 
 def _bits(flags: Iterable[np.ndarray]) -> np.ndarray:
@@ -149,6 +156,6 @@ def _fit_scorer(examples: pa.Table) -> np.ndarray:
         )
         for block in examples.to_batches(EXAMPLES_AT_ONCE)
     ]
-    prior = np.append(np.zeros(BIAS_SLOT), 1.0)
-    penalty = np.repeat([WORD_PENALTY, SHAPE_PENALTY], [WORD_SLOTS, SHAPE_SLOTS + 1])
+    prior = np.repeat([0.0, FAULT_PRIOR, 1.0], [FIRST_FAULT_SLOT + 1, 2 ** len(FAULTS) - 1, 1])
+    penalty = np.where(np.arange(len(prior)) < WORD_SLOTS, WORD_PENALTY, SHAPE_PENALTY)
     return fit_logistic(blocks, prior, penalty)

@@ -1,10 +1,13 @@
 """The label model recovers planted accuracies, and the scorer separates prose from junk."""
 
+import random
+from string import ascii_letters, ascii_lowercase, digits
+
 import numpy as np
 import pytest
 
 from coldslate.llm import queries
-from coldslate.llm.labellers import ABSTAIN, LABELLERS, LabelModel
+from coldslate.llm.labellers import ABSTAIN, LABELLERS, UNSURE, LabelModel
 from coldslate.llm.logistic import Examples, fit_logistic, sigmoid
 from coldslate.llm.quality import classify_quality, drop_low_quality, fit_quality_model
 from tests.llm.support import documents, prose, with_clashing_columns
@@ -15,6 +18,11 @@ ENGLISH = (
     'Its first master (a former pilot) called it "a modest affair". Today, about 3,000 ships '
     "arrive each year; few of them stay longer than a night."
 )
+OTHER_PROSE = (
+    "这座港口在十九世纪末开放，十年之内便承担了当地大部分木材的运输。如今每年约有三千艘船到港，很少停留过夜。",
+    "Порт открылся в 1874 году и вскоре стал главным в округе. Суда редко стоят здесь дольше ночи.",
+    "Port otwarto w zeszłym wieku i szybko przejął większość przewozów drewna z całej okolicy.",
+)
 
 
 def junk(number: int) -> str:
@@ -63,6 +71,43 @@ def test_unseen_and_odd_texts(spark, model):
     assert list(model.accuracies) == [labeller.name for labeller in LABELLERS]
 
 
+def gibberish(number: int) -> str:
+    """Made-up text of five kinds that has nothing wrong with it but its characters."""
+    dice, size = random.Random(number), 30 + 7 * number
+    return [
+        dice.choice(ascii_lowercase) * size**2,
+        dice.choice("的一是") * size,
+        "".join(dice.choices(ascii_letters + digits, k=10 * size)),
+        " ".join("".join(dice.choices(ascii_lowercase, k=dice.randint(2, 9))) for _ in range(size)),
+        dice.choice([" ", ", "]).join(str(dice.randrange(10**5)) for _ in range(size)),
+    ][number % 5]
+
+
+@pytest.mark.parametrize("seen", [125, 0], ids=["in the corpus", "never seen"])
+def test_gibberish_goes_and_prose_in_other_scripts_stays(spark, sample_folder, seen):
+    added = documents(spark, enumerate([*map(gibberish, range(125)), ENGLISH, *OTHER_PROSE]))
+    corpus = queries.read_table(spark, sample_folder, "documents")
+    fitted = fit_quality_model(corpus.union(added.where(f"doc_id < {seen}")))
+    kept = [flag for _, flag in rows(classify_quality(added, fitted), "doc_id", "kept")]
+    assert kept == [False] * 125 + [True] * (1 + len(OTHER_PROSE))
+
+
+def test_the_label_model_is_a_fixed_point_of_plain_expectation_maximisation():
+    votes = np.random.default_rng(2).choice(4, (300, 3), p=[0.2, 0.5, 0.2, 0.1])
+    votes[:60] = 0
+    fitted = LabelModel.fit(votes, np.ones(len(votes)), steps=5000)
+    tallies = np.tile([[2.0, 0.5, 1.5], [0.05, 2.45, 1.5]], (3, 1, 1))
+    for row, posterior in zip(votes, fitted.posterior(votes)):
+        cast = [(labeller, vote) for labeller, vote in enumerate(row) if vote != UNSURE]
+        joint = np.array([1 - fitted.good_share, fitted.good_share])
+        for labeller, vote in cast:
+            joint = joint * fitted.chances[labeller, :, vote]
+        assert posterior == pytest.approx(joint[1] / joint.sum())
+        for labeller, vote in cast:
+            tallies[labeller, :, vote] += joint / joint.sum()
+    np.testing.assert_allclose(fitted.chances, tallies / tallies.sum(2, keepdims=True), atol=1e-6)
+
+
 @pytest.mark.parametrize("count", [0, 1, 200])
 def test_a_corpus_without_junk_loses_nothing(spark, count):
     docs = documents(spark, [(n, prose(3 + n, n)) for n in range(count)])
