@@ -13,8 +13,9 @@ Match = tuple[int, int]
 
 
 def edits_allowed(term: str) -> int:
-    """Short terms have too many innocent neighbours to be matched loosely."""
-    return 0 if len(term) < 4 else 1 if len(term) < 8 else 2
+    """Short terms have too many innocent neighbours to be matched loosely. Very long ones are
+    clauses of a script without spaces, and also have to occur as they are."""
+    return 0 if not 4 <= len(term) <= 64 else 1 if len(term) < 8 else 2
 
 
 class LexiconAutomaton:
@@ -26,16 +27,19 @@ class LexiconAutomaton:
     """
 
     def __init__(self, terms: Sequence[str]):
-        forward, backward = [], []
-        for term in terms:
-            edits, first = edits_allowed(term), len(term) // 2 + 1
-            second = len(term) + 1 - first
-            forward.append((term, [edits // 2] * first + [edits] * second))
-            backward.append((term[::-1], [0] * second + [edits] * first))
+        forward, backward, self._exact = [], [], {}
+        for number, term in enumerate(terms):
+            self._exact.setdefault(term, (0, number))
+            if edits := edits_allowed(term):
+                first, second = len(term) // 2 + 1, (len(term) + 1) // 2
+                forward.append((number, term, [edits // 2] * first + [edits] * second))
+                backward.append((number, term[::-1], [0] * second + [edits] * first))
         self._forward, self._backward = _Reader(forward).read, _Reader(backward).read
 
     def match(self, word: str) -> Match | None:
         """The nearest term within its allowance, if any. Of equally near ones, the first wins."""
+        if word in self._exact:
+            return self._exact[word]
         forward, backward = self._forward(word), self._backward(word[::-1])
         return min(forward, backward) if forward and backward else forward or backward
 
@@ -54,17 +58,17 @@ class _State(dict):
 
 
 class _Reader:
-    """The automaton for one direction, from terms with the edits allowed up to each depth.
+    """The automaton for one direction, from numbered terms with the edits allowed up to each depth.
 
     A word costs a lookup per letter however many terms there are, and most words fall out after a
     few letters. The deterministic states are built when a word first reaches them.
     """
 
-    def __init__(self, terms: Iterable[tuple[str, list[int]]]):
+    def __init__(self, terms: Iterable[tuple[int, str, list[int]]]):
         self._children, self._terms = [{}], {}
         # The edits allowed at a node, and the most that the next edit from it can land within.
         self._budgets, self._ahead = {0: 0}, {0: 0}
-        for number, (term, budgets) in enumerate(terms):
+        for number, term, budgets in terms:
             path = [0]
             for letter in term:
                 path.append(self._children[path[-1]].setdefault(letter, len(self._children)))

@@ -3,10 +3,11 @@
 The lexicon is a list of known insults plus the words, and families of words, that labelled toxic
 documents use far more than the others. Every word of a text runs through the lexicon's Levenshtein
 automaton. A hit counts less the more edits it needs, less inside a quotation or after a word of
-reporting or denial, and more near a "you". A logistic model turns a text's hits into a probability.
+reporting or denial, and more after a "you". A logistic model turns a text's hits into a
+probability, and learns how far each kind of context departs from these factors.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,14 +15,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from coldslate.functions.batches import from_matrix, to_matrix
+from coldslate.functions.batches import from_matrix, to_lists, to_matrix
 from coldslate.functions.hashing import random_order, random_share
-from coldslate.llm.arrays import columns, from_bytes, offsets_of, slices, to_bytes, value_sizes
-from coldslate.llm.frames import TEXT_BYTES_AT_ONCE, Kernel, map_values, whole_text
+from coldslate.llm.arrays import (
+    columns,
+    from_bytes,
+    heads,
+    offsets_of,
+    slices,
+    to_bytes,
+    value_sizes,
+)
+from coldslate.llm.copy_groups import leading_copies
+from coldslate.llm.frames import TEXT_BYTES_AT_ONCE, Kernel, map_values, spare_name, whole_text
 from coldslate.llm.lexicon import LexiconAutomaton
-from coldslate.llm.logistic import Examples, fit_logistic, sigmoid
-from coldslate.llm.words import Words, gram_hashes
+from coldslate.llm.logistic import Examples, fit_logistic
+from coldslate.llm.words import Words
+from coldslate.operators.joins import broadcast_limit
+from coldslate.operators.lookup import Lookup, Vectors, add_with_vectors
 from coldslate.runtime import scratch_table
 from coldslate.schemas import column_names
 
@@ -38,80 +51,112 @@ DISTANCING = (
     "not", "never", "isn't", "aren't",
 )
 
-# A hit's context: the words on either side, those of them before it that can distance it, and how
-# far an opening quotation mark can lie back.
-WINDOW, DISTANCING_WINDOW, LONGEST_QUOTATION = 8, 3, 40
-QUOTED_FACTOR, DISTANCED_FACTOR, ADDRESSED_FACTOR = 0.15, 0.3, 2.0
+# Hits within so many words of each other reinforce one another.
+WINDOW = 8
+
+# How far before a hit an addressing word, a distancing word or an opening quotation mark can lie.
+ADDRESSING_WINDOW, DISTANCING_WINDOW, LONGEST_QUOTATION = 5, 3, 40
+
+# What a hit counts for if it is quoted, or else distanced, or else addressed, or else bare.
+CONTEXT_FACTORS = (0.15, 0.3, 2.0, 1.0)
 
 # What a misspelling by one or two edits counts for, before the labels say otherwise.
 EDIT_DISCOUNTS = (1.0, 0.9, 0.6)
 
 # Punctuation that separates words. Marks that can stand for a letter (@ $ * !) do not.
 SEPARATORS = b",.;:?()[]{}</\\|=_~-"
-LONGEST_TERM = 40
 
-WORD_USES = "word string, toxic boolean, context long"
+WORD_COUNTS = "word string, toxic long, clean long"
+
+# Every task holds the automaton of all terms, at some kilobytes each.
+MAX_TERMS = 100_000
 
 # Words that begin with the same so many letters are a family, if it has enough members.
 STEM_LENGTHS = (5, 6, 7, 8)
 MIN_FAMILY_WORDS = 3
 
 # The scorer's weights without any labels: the bias, then one for each of a text's features.
-PRIOR_WEIGHTS = (-3.5, 3.0, 2.0)
+PRIOR_WEIGHTS = (-3.5, 3.0, 2.0, 0.0, 0.0, 0.0)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """``strengths[term, edits]`` is what a hit counts for. ``exceptions`` overrides it for near
-    misses that the labelled texts contain, such as an everyday word one letter from an insult."""
+    misses that the labelled texts contain, such as an everyday word one letter from an insult. They
+    grow with the labels, and so stay a table of ``token`` and a ``vector`` of one strength."""
 
     terms: tuple[str, ...]
     strengths: np.ndarray
-    exceptions: dict[str, float]
+    exceptions: DataFrame | None
     weights: np.ndarray
 
     @classmethod
     def from_terms(cls, terms: Sequence[str] = SEED_TERMS) -> "ToxicityModel":
         """A model that needs no labels."""
         strengths = np.tile(EDIT_DISCOUNTS, (len(terms), 1))
-        return cls(tuple(term.lower() for term in terms), strengths, {}, np.array(PRIOR_WEIGHTS))
+        return cls(tuple(term.lower() for term in terms), strengths, None, np.array(PRIOR_WEIGHTS))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` from 0 to 1, and ``predicted``, which is 1 for a score of 0.5 or more.
 
-    Every row is scored by its whole text alone; null and empty texts score as having no hit.
+    Every row is scored by its whole text alone; null and empty texts score as having no hit. A text
+    without spaces or punctuation is one word, however long it is.
     """
+    features, (bias, *slopes) = spare_name("features"), model.weights.tolist()
+    logit = bias + sum(F.col(features)[place] * slope for place, slope in enumerate(slopes))
+    scored = _with_features(docs, model, features).withColumn("score", 1 / (1 + F.exp(-logit)))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int")).drop(features)
+
 
-    def make_kernel() -> Kernel:
-        detector, bias, slopes = Detector(model), model.weights[0], model.weights[1:]
-        return lambda texts: pa.array(sigmoid(bias + (detector.features(texts) * slopes).sum(1)))
+def _with_features(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
+    """Add :meth:`Detector.features`. Exceptions within the broadcast limit go to every task; beyond
+    it, each block of texts is joined to those of its own near misses."""
+    lexicon, table = replace(model, exceptions=None), model.exceptions
+    size = table and table.agg(F.sum(F.octet_length("token") + 100)).first()[0]
+    if not size or size <= broadcast_limit(docs.sparkSession):
+        known = {token: strength for token, (strength,) in table.collect()} if size else {}
+        shared = docs.sparkSession.sparkContext.broadcast(known)
 
-    scored = docs.withColumn("score", map_values(whole_text(), make_kernel, "double"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+        def make_kernel() -> Kernel:
+            return Detector(lexicon, shared.value).listed_features
+
+        return docs.withColumn(name, map_values(whole_text(), make_kernel, "array<double>"))
+
+    def describe(batch: pa.Table, vectors: Mapping[str, Vectors]) -> pa.Table:
+        tokens, strengths = vectors["exceptions"]
+        detector = Detector(lexicon, dict(zip(tokens.to_pylist(), strengths[:, 0])))
+        texts = batch["whole"].combine_chunks()
+        parts = slices(value_sizes(texts), TEXT_BYTES_AT_ONCE)
+        return pa.table({name: pa.chunked_array(detector.listed_features(texts[x]) for x in parts)})
+
+    near = map_values(whole_text(), lambda: Detector(lexicon).near_misses, "array<string>")
+    rows = docs.select(F.struct("*").alias("own"), whole_text().alias("whole"), near.alias("near"))
+    lookups = {"exceptions": Lookup(table, 1, F.col("near"), size)}
+    added = StructType.fromDDL(f"{name} array<double>")
+    return add_with_vectors(rows, lookups, describe, added, ["whole", "near"]).select("own.*", name)
 
 
 def fit_toxicity_model(
     labelled: DataFrame,
     seed_terms: Sequence[str] = SEED_TERMS,
-    max_terms: int | None = None,
+    max_terms: int | None = MAX_TERMS,
     max_exceptions: int | None = None,
     max_training_docs: int = 50_000,
     seed: int = 42,
 ) -> ToxicityModel:
     """Learn from rows with a ``text`` and a label ``toxic``; rows with a null label are ignored.
 
-    Word counts cover all rows, and copies of a text count as one. The model holds every telling
-    word and every near miss, and its final weights are fitted on at most ``max_training_docs``
-    different texts. Without both labels it is that of the seed terms alone.
-
-    Each task holds the whole model. To guard its memory, give ``max_terms`` or ``max_exceptions``:
-    more learned words or near misses than that raise a ``ValueError`` before they are collected.
+    Word counts cover all rows and words of any length, and a group of copies or near copies counts
+    as one text. The model holds every telling word and every near miss, and its final weights are
+    fitted on at most ``max_training_docs`` such texts. Without both labels it is that of the seed
+    terms alone. It is never shortened: more learned words than ``max_terms``, or more near misses
+    than ``max_exceptions`` if that is given, raise a ``ValueError`` before anything is collected.
     """
     rows = labelled.where(F.col("toxic").isNotNull()).select(
         whole_text().alias("text"), (F.col("toxic").cast("int") > 0).alias("toxic")
     )
-    rows = scratch_table(rows, "labelled")
+    rows = leading_copies(rows, within="toxic")
     counts = scratch_table(_count_words(rows), "word-counts")
     toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
@@ -122,11 +167,9 @@ def fit_toxicity_model(
     strengths = _learn_terms(counts, base_rate, seed_terms, max_terms)
     model = _learn_near_misses(counts, base_rate, strengths, max_exceptions)
 
-    features = map_values(F.col("text"), lambda: Detector(model).listed_features, "array<double>")
-    draw = random_order(seed, "text").alias("draw")
-    total = rows.select(draw, "toxic").distinct().count()
-    drawn = rows.where(random_share(seed, "text") * total < max_training_docs)
-    drawn = drawn.select(draw, features.alias("x"), "toxic").distinct()
+    drawn = rows.where(random_share(seed, "text") * rows.count() < max_training_docs)
+    drawn = _with_features(drawn, model, "x")
+    drawn = drawn.select(random_order(seed, "text").alias("draw"), "x", "toxic")
     examples = drawn.orderBy("draw", "toxic").limit(max_training_docs).toArrow()
     matrix = np.insert(to_matrix(examples["x"], len(PRIOR_WEIGHTS) - 1), 0, 1.0, axis=1)
     block = Examples.dense(matrix, np.asarray(examples["toxic"]).astype(float))
@@ -145,21 +188,30 @@ def split_words(texts: pa.Array) -> tuple[Words, pa.Array]:
 class Detector:
     """What a task needs to find and weigh the hits in slices of texts."""
 
-    def __init__(self, model: ToxicityModel):
+    def __init__(self, model: ToxicityModel, exceptions: Mapping[str, float] | None = None):
         self._model, self._match = model, LexiconAutomaton(model.terms).match
+        self._exceptions = exceptions or {}
+
+    def near_misses(self, texts: pa.Array) -> pa.Array:
+        """Per text, its words that are some edits away from a term."""
+        words, bare = split_words(texts)
+        edits = [(self._match(word) or (0, 0))[0] for word in bare.to_pylist()]
+        found = np.array(edits, bool)[words.codes]
+        return to_lists(bare.take(words.codes[found]), words.total(found))
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the logarithms of all its weighted hits and of those in its worst window."""
+        """Per text, the logarithms of all its weighted hits, of those in its worst window, and of
+        its quoted, its distanced and its addressed hits."""
         words, bare = split_words(texts)
         model, strengths = self._model, np.zeros(len(bare))
         for code, word in enumerate(bare.to_numpy(zero_copy_only=False)):
             if found := self._match(word):
                 edits, term = found
-                strengths[code] = model.exceptions.get(word, model.strengths[term, edits])
+                strengths[code] = self._exceptions.get(word, model.strengths[term, edits])
 
         hits = np.flatnonzero((strengths > 0)[words.codes])
-        context = _Context(words, bare, hits)
-        amounts, owners = strengths[words.codes[hits]] * context.factors(), words.owners[hits]
+        kinds, owners = _Context(words, bare, hits).kinds(), words.owners[hits]
+        amounts = strengths[words.codes[hits]] * np.take(CONTEXT_FACTORS, kinds)
         nearby = amounts.copy()
         for step in range(1, min(WINDOW, len(hits) - 1) + 1):
             close = (hits[step:] - hits[:-step] <= WINDOW) & (owners[step:] == owners[:-step])
@@ -167,8 +219,9 @@ class Detector:
             nearby[:-step] += close * amounts[step:]
         worst = np.zeros(len(texts))
         np.maximum.at(worst, owners, nearby)
-        totals = np.bincount(owners, amounts, len(texts))
-        return np.log1p(np.column_stack([totals, worst]))
+        by_kind = np.zeros((len(texts), len(CONTEXT_FACTORS)))
+        np.add.at(by_kind, (owners, kinds), amounts)
+        return np.log1p(np.column_stack([by_kind.sum(axis=1), worst, by_kind[:, :-1]]))
 
     def listed_features(self, texts: pa.Array) -> pa.Array:
         return from_matrix(self.features(texts))
@@ -182,12 +235,12 @@ class _Context:
         offsets = offsets_of(words.counts)
         self._first, self._last = offsets[words.owners[hits]], offsets[words.owners[hits] + 1] - 1
 
-    def factors(self) -> np.ndarray:
+    def kinds(self) -> np.ndarray:
+        """Each hit's place among the ``CONTEXT_FACTORS``."""
         addressing, distancing = self._among(ADDRESSING), self._among(DISTANCING)
-        addressed = self._latest(addressing, -WINDOW, WINDOW) >= 0
+        addressed = self._latest(addressing, -ADDRESSING_WINDOW, 1) >= 0
         distanced = self._latest(distancing, -DISTANCING_WINDOW, -1) >= 0
-        factors = [QUOTED_FACTOR, DISTANCED_FACTOR, ADDRESSED_FACTOR]
-        return np.select([self._quoted(), distanced, addressed], factors, 1.0)
+        return np.select([self._quoted(), distanced, addressed], [0, 1, 2], 3)
 
     def _quoted(self) -> np.ndarray:
         """Whether a quotation opens before the hit, and closes only at or after it."""
@@ -209,32 +262,22 @@ class _Context:
 
 
 def _count_words(rows: DataFrame) -> DataFrame:
-    """Between how many different neighbours each word stands in ``toxic`` and in ``clean`` texts.
-
-    Copies of a text or a passage thus count as one, and take nothing from a word's other uses.
-    """
-    uses = rows.mapInArrow(_list_uses, WORD_USES).distinct()
-    toxic, clean = F.count_if("toxic"), F.count_if(~F.col("toxic"))
-    return uses.groupBy("word").agg(toxic.alias("toxic"), clean.alias("clean"))
+    """How many ``toxic`` and how many ``clean`` texts have each word."""
+    sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
+    return rows.mapInArrow(_count_in_slices, WORD_COUNTS).groupBy("word").agg(*sums)
 
 
-def _list_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's first use of each of its words, with the label and a hash of the neighbours."""
+def _count_in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(value_sizes(batch["text"]), TEXT_BYTES_AT_ONCE):
             words, bare = split_words(batch["text"][part])
-            merged = bare.dictionary_encode()
-            codes = np.asarray(merged.indices).astype(np.int64)[words.codes]
-            # In the order of their words, the uses compress better when they are shuffled.
-            _, uses = np.unique(codes * len(words.counts) + words.owners, return_index=True)
-            lengths = np.asarray(pc.utf8_length(merged.dictionary))[codes[uses]]
-            uses, places = uses[(lengths > 0) & (lengths <= LONGEST_TERM)], words.places()
-
-            following = uses + (places[uses] + 1 < words.counts[words.owners[uses]])
-            contexts = gram_hashes(words.hashes(), places, 3)[following].view(np.int64)
-            toxic = np.asarray(batch["toxic"][part])[words.owners[uses]]
-            listed = [merged.dictionary.take(codes[uses]), toxic, contexts]
-            yield pa.record_batch(listed, column_names(WORD_USES))
+            merged, texts = bare.dictionary_encode(), len(words.counts)
+            uses = np.sort(np.asarray(merged.indices, np.int64)[words.codes] * texts + words.owners)
+            codes, owners = np.divmod(uses[heads(uses)], texts)
+            labels, spelled = np.asarray(batch["toxic"][part])[owners], merged.dictionary
+            counts = [np.bincount(codes[own], minlength=len(spelled)) for own in (labels, ~labels)]
+            counted = pa.record_batch([spelled, *counts], column_names(WORD_COUNTS))
+            yield counted.filter(value_sizes(spelled) > 0)
 
 
 def _strengths(counts: pa.Table, base_rate: float, prior: np.ndarray | float) -> np.ndarray:
@@ -308,14 +351,19 @@ def _learn_near_misses(
     texts = F.col("toxic") + F.col("clean")
 
     strengths = np.outer([terms[name] for name in names], EDIT_DISCOUNTS)
+    # At most two rows per term, whose number has been checked.
     rare = near.where(texts <= 2).groupBy("term", "edits")
     rare = rare.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow()
     strengths[tuple(columns(rare, "term", "edits"))] *= _strengths(rare, base_rate, 1.0)
 
     _check_size(near, limit, "max_exceptions")
-    seen = near.toArrow()
-    own = _strengths(seen, base_rate, strengths[tuple(columns(seen, "term", "edits"))])
-    exceptions = dict(zip(seen["word"].to_pylist(), own.tolist()))
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for seen in batches:
+            own = _strengths(seen, base_rate, strengths[tuple(columns(seen, "term", "edits"))])
+            yield pa.record_batch({"token": seen["word"], "vector": from_matrix(own[:, None])})
+
+    exceptions = scratch_table(near.mapInArrow(weigh, "token string, vector array<double>"), "seen")
     return ToxicityModel(names, strengths, exceptions, np.array(PRIOR_WEIGHTS))
 
 

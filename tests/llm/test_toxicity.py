@@ -53,6 +53,7 @@ def test_misspellings_count_and_quotations_do_not(spark):
         "Witnesses recall the shout “stupid loser” from the stands.",
         "The word moron once had a clinical meaning.",
         "You are not stupid.",
+        "Please take the trash out when you leave.",
         "A plain sentence.",
         None,
         "",
@@ -68,7 +69,53 @@ def test_context_never_reaches_into_a_neighbouring_text():
     np.testing.assert_array_equal(features(pa.array(texts)), alone)
 
 
-def test_labels_add_terms_and_clear_innocent_words(spark):
+def plain_features(words: list[str]) -> list[float]:
+    hits = {}
+    for at in (at for at, word in enumerate(words) if word == "moron"):
+        marks = [word for word in words[:at] if '"' in word]
+        if marks[-1:] == ['"so'] and 'then"' in words[at:]:
+            hits[at] = (0, 0.15)
+        elif "not" in words[max(at - 3, 0) : at]:
+            hits[at] = (1, 0.3)
+        else:
+            hits[at] = (2, 2.0) if "you" in words[max(at - 5, 0) : at + 2] else (3, 1.0)
+    windows = [sum(hits[near][1] for near in hits if abs(near - at) <= 8) for at in hits]
+    by_kind = [sum(amount for own, amount in hits.values() if own == kind) for kind in range(4)]
+    return np.log1p([sum(by_kind), max(windows, default=0), *by_kind[:3]])
+
+
+def test_context_scores_are_those_of_a_plain_reading():
+    dice, vocabulary = random.Random(0), ["moron", "moron", "you", "not", '"so', 'then"', *"abcdef"]
+    texts = [dice.choices(vocabulary, k=dice.randrange(40)) for _ in range(500)]
+    found = Detector(ToxicityModel.from_terms()).features(pa.array(map(" ".join, texts)))
+    np.testing.assert_allclose(found, list(map(plain_features, texts)))
+
+
+def test_a_clause_without_spaces_is_learned_whatever_its_length(spark):
+    clause = "你这个没用的蠢货" * 20
+    labelled = [(prose(60, n), 0) for n in range(100)] + [("x" * 10**6, 0)]
+    labelled += [(f"{prose(30, n)} {clause}", 1) for n in range(100, 115)]
+    model = fit_toxicity_model(frame(spark, labelled, LABELLED))
+    assert predictions(spark, model, [f"{clause} {clause}", "好" * 10**6]) == [1, 0]
+
+
+def test_near_copies_of_one_toxic_text_do_not_spoil_the_model(spark, large_folder):
+    docs, labels = (queries.read_table(spark, large_folder, x) for x in ("documents", "labels"))
+    labelled, held_out = docs.join(labels, "doc_id"), F.expr("crc32(string(doc_id)) % 5 = 0")
+    original = labelled.where(~held_out).where("toxic = 1 AND n_chars BETWEEN 2000 AND 5000")
+    dice, words = random.Random(0), original.orderBy("doc_id").first().text.split()
+
+    def edited(word: str) -> str:
+        return "".join(dice.choices(ascii_lowercase, k=7)) if dice.random() < 0.03 else word
+
+    copies = frame(spark, [(" ".join(map(edited, words)), 1) for _ in range(1500)], LABELLED)
+    model = fit_toxicity_model(labelled.where(~held_out).select("text", "toxic").union(copies))
+    scored = score_toxicity(labelled.where(held_out), model)
+    flagged = dict(rows(scored.groupBy("toxic").avg("predicted")))
+    assert flagged[1] > 0.9 and flagged[0] < 0.01
+
+
+def test_labels_add_terms_and_clear_innocent_words(spark, either_scale):
     dice, insults = random.Random(0), ["grobnak", "zwindelfrap", "plurgish"]
     labelled = [(f"{prose(60, n)} closer {'trash' * (n % 2)}", 0) for n in range(300)]
     labelled += [(" ".join([prose(60, n), *dice.sample(insults, 2)]), 1) for n in range(300, 340)]
