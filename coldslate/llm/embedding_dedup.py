@@ -101,13 +101,20 @@ def _random_rotation(bits: int, width: int, random: np.random.Generator) -> np.n
 
 
 def cosine_join(
-    vectors: DataFrame, threshold: float = 0.98, within: str | None = "label", **options: int
+    vectors: DataFrame,
+    threshold: float = 0.98,
+    within: str | None = "label",
+    band_bytes: int | None = None,
+    **options: int,
 ) -> SimilarityJoin:
     """Prepare the join of vectors whose cosine, in double precision, is ``threshold`` or more.
 
     Only vectors of equal length are compared, and only those with the same non-null value in the
     column ``within``, if one is named. Vectors that are null, empty or zero, that hold a null or
     non-finite value, or that have no id link with nothing. Rows that share an id are one vector.
+
+    Wider bands give fewer chance candidates and more bands, at the same bound on missed links. By
+    default ``band_bytes`` grows with the number of vectors; raise it if they share a direction.
     """
     group = F.col(within) if within else F.lit(0)
     rows = one_row_per_id(vectors, "vec_id").select(
@@ -116,8 +123,8 @@ def cosine_join(
         F.xxhash64(group, F.size("embedding")).alias("scope"),
     )
     count, width = rows.agg(F.count("content"), F.max(F.array_size("content"))).first()
-    band_bytes = max(2, math.ceil((count // STRANGERS_PER_BUCKET).bit_length() / 8))
-    codes = RotatedCodes(width or 1, threshold, band_bytes)
+    enough = max(2, math.ceil((count // STRANGERS_PER_BUCKET).bit_length() / 8))
+    codes = RotatedCodes(width or 1, threshold, band_bytes or enough)
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

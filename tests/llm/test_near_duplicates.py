@@ -135,6 +135,17 @@ def test_vectors_with_a_large_group_a_chain_and_odd_rows(spark, as_if_large):
     assert found == [*classes_of(items, close), (None, 0, None, True)]
 
 
+@pytest.mark.parametrize("band_bytes", [3, 4])
+def test_wider_bands_lose_no_link_among_vectors_that_share_a_direction(spark, band_bytes):
+    dice = np.random.default_rng(band_bytes)
+    points = (1.7 + dice.normal(size=(40, 32))).repeat(6, axis=0) + dice.normal(0, 0.27, (240, 32))
+    items = {key: (point.tolist(), 1) for key, point in enumerate(points)}
+    vectors = frame(spark, [(key, *item) for key, item in items.items()], VECTORS)
+    expected = classes_of(items, close)
+    assert 200 < sum(links for _, links, _, _ in expected) < 1100
+    assert rows(embedding_duplicates(vectors, band_bytes=band_bytes)) == expected
+
+
 @pytest.mark.parametrize("cosine, surviving", [(0.98, 1.0), (0.6, 0.0)])
 def test_estimates_are_unbiased_and_their_bound_separates(cosine, surviving):
     dice, codes, count = np.random.default_rng(1), RotatedCodes(64), 4000
