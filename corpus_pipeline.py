@@ -17,17 +17,26 @@ from coldslate.runtime import scratch_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a quality classifier from the documents themselves, and drop what it rejects."""
+    """Learn a quality classifier from the documents themselves, and drop what it rejects.
+
+    Rows are judged one by one, whatever their id. Null and blank texts go.
+    """
     return drop_low_quality(docs, fit_quality_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a Jaccard similarity of 0.8, keep the one of least id."""
+    """Of documents linked by a Jaccard similarity of 0.8, keep the one of least id.
+
+    Of rows that share an id one stays. Rows without an id are compared with nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all but the first occurrence of every 100 bytes, and update ``n_chars``."""
+    """Cut out all but the first occurrence of every 100 bytes, and update ``n_chars``.
+
+    Rows that share an id are one document. Rows without an id stay uncut.
+    """
     cut = cut_repeats(docs, min_bytes=100)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -36,6 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that large sources, languages and topics weigh less. Empty ones go.
 
     Shares may be off by half a percent, so that a few stray documents do not thin out the rest.
+    Topics are learned unless there is a column ``topic``, and tokens are always counted here. The
+    draw goes by id: rows that share one are drawn together, and rows without one go.
     """
     return mix_corpus(docs, shortfall=0.005)
 
