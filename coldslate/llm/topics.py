@@ -7,7 +7,7 @@ built-in DataFrame functions are used.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldslate.functions.hashing import random_order, random_share
@@ -21,25 +21,34 @@ SHORTEST_WORD = 4
 # The centres are broadcast, so there are at most so many topics in so many languages: 32 MiB.
 MAX_TOPICS, MAX_LANGUAGES = 64, 64
 
+# Weights are whole numbers of so many steps, so that a sum does not depend on its order.
+WEIGHT_STEPS = 10_000
+
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Per ``language``: ``weights`` by slot and cluster, and each cluster's ``lengths`` and topic
-    number in ``numbers``."""
+    """``centres`` has per ``language`` the whole-number ``weights`` of each slot's ``topics``."""
 
     centres: DataFrame
+    topics: int
 
     def label(self, docs: DataFrame, *kept: Column | str) -> DataFrame:
-        """The ``kept`` columns of rows with a ``lang`` and a ``text``, and the text's ``topic``.
+        """The narrow ``kept`` columns of rows with a ``lang`` and a ``text``, and their ``topic``.
 
-        It is 0 for a text without known words, and in a language that has no centres.
+        It is 0 for a text without known words, and in a language that has no centres. A text's
+        words are summed in the task that reads it, so only one row per text is shuffled.
         """
-        rows = docs.select(*kept, _language(), _slots())
-        joined = rows.join(F.broadcast(self.centres), "language", "left")
-        scores = F.zip_with(_summed_weights(), "lengths", F.try_divide)
-        ranked = F.zip_with(scores, "numbers", lambda score, number: F.struct(score, -number))
-        topic = F.coalesce(-F.array_max(ranked)["col2"], F.lit(0))
-        return joined.select(*rows.columns[: len(kept)], topic.alias("topic"))
+        rows = docs.select(*kept, _language(), whole_text().alias("whole"))
+        names = rows.columns[: len(kept)]
+        rows = rows.withColumn("content", F.xxhash64("language", "whole"))
+        words = _with_slots(rows.join(F.broadcast(self.centres), "language", "left"))
+        scores = [F.expr(f"sum(weights[slot * {self.topics} + {n}])") for n in range(self.topics)]
+        texts = words.where("pos = 0 OR slot IS NOT NULL").groupBy(*names, "content").agg(
+            F.array(*scores).alias("scores"), F.expr("count_if(pos = 0) AS repeats")
+        )
+        return texts.withColumn("repeat", F.expr("explode(sequence(1, repeats))")).select(
+            *names, F.expr("int(ifnull(array_position(scores, array_max(scores)), 1)) - 1 AS topic")
+        )
 
 
 def fit_topics(
@@ -50,42 +59,39 @@ def fit_topics(
         raise ValueError(f"between 1 and {MAX_TOPICS} topics can be learned")
     share = max_training_docs / max(docs.count(), 1)
     drawn = docs.where(random_share(seed + 1, "doc_id") < share)
-    drawn = drawn.select(random_order(seed, "doc_id").alias("draw"), "lang", "text")
+    drawn = drawn.select(random_order(seed, "doc_id", "text").alias("draw"), "lang", "text")
     # A bounded sample in one partition is clustered without any shuffle.
-    sample = checkpoint(drawn.orderBy("draw", "text").limit(max_training_docs)).coalesce(1)
+    sample = checkpoint(drawn.orderBy("draw").limit(max_training_docs)).coalesce(1)
+    words = _with_slots(sample.select("draw", _language(), whole_text().alias("whole")))
+    uses = words.select("draw", "language", "slot").dropna(subset="slot").distinct()
+    uses = uses.withColumn("share", 1 / F.count("*").over(Window.partitionBy("draw")))
+    uses = checkpoint(uses).coalesce(1)
 
-    members = sample.withColumn("topic", F.pmod("draw", F.lit(topics)))
+    members = uses.withColumn("topic", F.pmod("draw", F.lit(topics)))
     for _ in range(steps + 1):
-        model = TopicModel(checkpoint(_centres(members, topics)))
-        members = model.label(sample, "lang", "text")
+        model = TopicModel(checkpoint(_centres(members, topics)), topics)
+        members = uses.join(F.broadcast(model.label(sample, "draw")), "draw")
     return model
 
 
 def _language() -> Column:
-    """As a struct, a null language joins like any other."""
-    return F.struct(F.col("lang").cast("string").alias("lang")).alias("language")
-
-
-def _slots() -> Column:
-    words = F.filter(F.split(whole_text(), " "), lambda word: F.octet_length(word) >= SHORTEST_WORD)
-    return F.transform(words, lambda word: F.hash(word).bitwiseAND(SLOTS - 1)).alias("slots")
+    """As a hash, a null language joins like any other."""
+    return F.xxhash64(F.col("lang").cast("string")).alias("language")
 
 
-def _summed_weights() -> Column:
-    def add(sums: Column, slot: Column) -> Column:
-        return F.zip_with(sums, F.col("weights")[slot], lambda so_far, weight: so_far + weight)
-
-    return F.aggregate("slots", F.transform("lengths", lambda _: F.lit(0.0)), add)
+def _with_slots(texts: DataFrame) -> DataFrame:
+    """At least one row per text ``whole``: each word's ``pos``, and a long word's ``slot``."""
+    words = texts.select("*", F.posexplode(F.split("whole", " ")).alias("pos", "word"))
+    slot = F.expr(f"IF(octet_length(word) >= {SHORTEST_WORD}, hash(word) & {SLOTS - 1}, NULL)")
+    return words.withColumn("slot", slot).drop("whole", "word")
 
 
 def _centres(members: DataFrame, topics: int) -> DataFrame:
-    """Every member has a weight of 1, which its distinct slots share. A slot's inverse document
+    """Every text has a weight of 1, which its distinct slots share. A slot's inverse document
     frequency enters its weights twice: for the centre, and for the text that will be scored."""
-    slots = members.select(_language(), "topic", F.array_distinct(_slots()).alias("slots"))
-    uses = slots.select("*", F.explode_outer("slots").alias("slot")).where("slot IS NOT NULL")
-    shares = [f"sum(IF(topic = {topic}, 1 / size(slots), 0))" for topic in range(topics)]
-    by_slot = uses.groupBy("language", "slot").agg(
-        F.count("*").alias("texts"), F.array(*map(F.expr, shares)).alias("shares")
+    shares = [F.expr(f"sum(IF(topic = {topic}, share, 0))") for topic in range(topics)]
+    by_slot = members.groupBy("language", "slot").agg(
+        F.count("*").alias("texts"), F.array(*shares).alias("shares")
     )
     languages = by_slot.groupBy("language").agg(
         F.expr("map_from_entries(collect_list((slot, (texts, shares)))) AS by_slot"),
@@ -94,15 +100,13 @@ def _centres(members: DataFrame, topics: int) -> DataFrame:
     languages = languages.withColumn("size", F.expr("aggregate(sizes, 0D, (a, b) -> a + b)"))
     languages = languages.orderBy(F.desc("size"), "language").limit(MAX_LANGUAGES)
 
-    zeros, rarity = f"array_repeat(0D, {topics})", "pow(ln((size + 1) / slot.texts), 2)"
-    in_order = f"transform(sequence(0, {SLOTS - 1}), number -> by_slot[number])"
-    weights = f"ifnull(transform(slot.shares, share -> share * {rarity}), {zeros})"
-    squares = f"zip_with(sums, slot.shares, (sum, share) -> sum + share * share * {rarity})"
-    larger = "filter(sizes, (other, place) -> other > own OR other = own AND place < number)"
-    return languages.selectExpr(
-        "language",
-        f"CAST(transform({in_order}, slot -> {weights}) AS array<array<float>>) AS weights",
-        f"transform(aggregate(map_values(by_slot), {zeros}, (sums, slot) -> {squares}),"
-        " sum -> sqrt(sum)) AS lengths",
-        f"transform(sizes, (own, number) -> size({larger})) AS numbers",
-    )
+    rarity = "pow(ln((size + 1) / slot.texts), 2)"
+    square = f"(sum, slot) -> sum + pow(slot.shares[place], 2) * {rarity}"
+    length = f"sqrt(aggregate(map_values(by_slot), 0D, {square}))"
+    cluster = f"named_struct('rank', -own, 'place', place, 'length', {length})"
+    weight = f"try_divide(slot.shares[cluster.place] * {rarity}, cluster.length)"
+    of_slot = f"transform(clusters, cluster -> int(ifnull({weight}, 0) * {WEIGHT_STEPS}))"
+    slots = f"transform(sequence(0, {SLOTS - 1}), number -> by_slot[number])"
+    by_size = f"explode(array(sort_array(transform(sizes, (own, place) -> {cluster})))) AS clusters"
+    weights = f"flatten(transform({slots}, slot -> {of_slot})) AS weights"
+    return languages.selectExpr("*", by_size).selectExpr("language", weights)
