@@ -1,5 +1,6 @@
 """The stages in pipelines of ``pyspark.ml``: fitted, saved, loaded and tuned."""
 
+import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.tuning import TrainValidationSplit
@@ -7,10 +8,12 @@ from pyspark.ml.tuning import TrainValidationSplit
 from coldslate.ml.stages import ClickRanker, ColdStartEvaluator, DesignMatrix, UserVectorPooler
 from coldslate.operators.catalogue import learn_vocabularies
 from coldslate.operators.cold_start import prepare_slates
+from coldslate.plans import ranking
 from coldslate.ranking.settings import RankerSettings
 from coldslate.runtime import checkpoint
 from coldslate.schemas import ITEM_VECTORS, PREPARED_SLATES
 from tests.support import planted_log
+from tests.support.brute_force import examples_of
 from tests.support.compare import assert_same_rows, frame, rows
 
 SMALL = {"item_width": 8, "deep_layers": (32, 16), "normalisation": "batch"}
@@ -67,3 +70,12 @@ def test_the_design_matrix_feeds_a_classifier_and_ignores_new_tokens(spark, tmp_
     scored = PipelineModel.load(str(tmp_path / "model")).transform(test).first()
     assert scored.features.toArray().tolist() == [0, 1, 0, 0, 0, 1, 2]
     assert scored.prediction == 1
+
+
+@pytest.mark.parametrize("query", [ranking.train_ranker_pipeline, ranking.train_logistic_pipeline])
+def test_the_pipeline_queries_score_every_test_example(spark, sample_folder, query):
+    scored = query(spark, sample_folder).toPandas()
+    columns = ["slate_id", "pos", "item_id", "click"]
+    expected = examples_of(sample_folder, "test")[columns].values.tolist()
+    assert sorted(scored[columns].values.tolist()) == expected
+    assert scored.score.between(0, 1).all() and scored.score.nunique() > 1
