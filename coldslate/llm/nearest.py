@@ -4,8 +4,9 @@ The tree is fitted on a bounded sample and every vector is filed under a leaf. A
 tree best bin first, and goes only to the leaves that it visits. Their number is calibrated: sample
 queries are answered by brute force, and the visits widen until they hold enough true neighbours.
 
-Leaves are stored on *shelves* of bounded size, over several of which a crowded leaf is spread. A
-query travels once to each shelf that it needs, and a shelf that many queries need is copied.
+The index is stored once in order of leaf, and never moves again. Queries go past it in *blocks* of
+bounded size, each of which reads only the leaves that it visits. A task keeps a running best for
+every query, so what is shuffled for a query depends on the number of cores and not on the index.
 """
 
 import itertools
@@ -20,24 +21,27 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldslate.functions.batches import flatten, to_lists
-from coldslate.functions.hashing import random_bucket, random_order, random_share
-from coldslate.llm.arrays import columns, expand, offsets_of, stretches
-from coldslate.llm.frames import one_row_per_id, sorted_by_group
+from coldslate.llm.arrays import columns, expand, rows_as_bytes, stretches, to_bytes
+from coldslate.llm.frames import one_row_per_id
 from coldslate.llm.kmeans_tree import KMeansTree
-from coldslate.llm.vectors import has_direction, padded_matrix, paired_products, unit_rows
-from coldslate.operators.joins import join_totals
-from coldslate.operators.ordering import top_k
-from coldslate.runtime import scratch_table, spread
-
-# Scores that a task holds at once, and queries whose routes it holds at once.
+from coldslate.llm.vectors import (
+    draw_sample,
+    has_direction,
+    padded_matrix,
+    paired_products,
+    unit_rows,
+)
+from coldslate.operators.ordering import number_rows, top_k
+from coldslate.runtime import scratch_folder, scratch_table, spread, task_count
+
+# Scores that a task holds at once.
 SCORES_AT_ONCE = 2**20
-ROUTES_AT_ONCE = 128
 
 # The sample also stays below so many values, whatever the width of the vectors.
 MAX_SAMPLE_VALUES = 2**23
 
 HITS = "query_id long, vec_id long, score double, leaf int"
+HIT_BYTES = 28
 
 
 @dataclass(frozen=True)
@@ -62,7 +66,7 @@ class TreeIndex:
         k: int = 20,
         target_recall: float = 0.95,
         calibration_queries: int = 256,
-        shelf_rows: int = 16_384,
+        block_bytes: int = 32 * 2**20,
         seed: int = 42,
     ) -> DataFrame:
         """Each query's ``k`` nearest vectors found, or all if there are fewer, ties to smaller ids.
@@ -70,14 +74,25 @@ class TreeIndex:
         ``queries`` have ``vec_id`` and ``embedding`` under the rules of :func:`build_index`; none
         finds its own id. The result has ``query_id``, ``rank`` from 1, ``vec_id``, the exact inner
         product as ``score``, and the ``leaf_visits`` and ``measured_recall`` of the calibration.
+
+        ``block_bytes`` bounds the queries that are broadcast at a time, with their routes and their
+        hits. It does not affect the result.
         """
         width = self.tree.value[0].shape[1]
         asked = F.slice("embedding", 1, width).cast("array<double>").alias("embedding")
         queries = scratch_table(_usable(queries).select("vec_id", asked), "queries")
-        sample = _draw(queries, queries.count(), calibration_queries, seed)
+        count = queries.count()
+        sample = draw_sample(queries, "vec_id", count, calibration_queries, seed)
         calibration = self.calibrate(sample, k, target_recall)
-        hits = self._visit_leaves(queries, k, calibration.visits, shelf_rows)
-        found = _best(hits, k).select("query_id", "rank", "vec_id", "score")
+
+        query_bytes = 8 * (width + 1) + math.ceil(len(self.leaf_sizes) / 8) + HIT_BYTES * k
+        block_rows = max(1, block_bytes // query_bytes)
+        blocks = _in_blocks(self._routes(queries, k, calibration.visits), block_rows)
+        folder = scratch_folder(queries.sparkSession, "neighbours")
+        for number in range(max(1, math.ceil(count / block_rows))):
+            block = _Block.of(blocks.where(F.col("block") == number).toArrow(), self.tree.value[0])
+            self._answer(block, k, f"{folder}/block={number}")
+        found = queries.sparkSession.read.parquet(folder).drop("block")
         return found.withColumns(
             {"leaf_visits": F.lit(calibration.visits), "measured_recall": F.lit(calibration.recall)}
         )
@@ -107,45 +122,35 @@ class TreeIndex:
                 return Calibration(visits, float(recalls.mean()))
             visits = math.ceil(visits * 1.1)
 
-    def _visit_leaves(self, queries: DataFrame, k: int, visits: int, shelf_rows: int) -> DataFrame:
+    def _routes(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
+        """Add each query's ``first_leaf`` and its ``route``, which has a bit for every node."""
         tree, sizes = self.tree, self.leaf_sizes
-        first_shelves, shelf_counts = _shelve(sizes, shelf_rows)
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             walked = KMeansTree(*tree.value)
-            for batch in batches:
-                for start in range(0, len(batch), ROUTES_AT_ONCE):
-                    part = batch.slice(start, ROUTES_AT_ONCE)
-                    rows, leaves = _choose_leaves(walked, sizes, part["embedding"], visits, k + 1)
-                    shelves = expand(first_shelves[leaves], shelf_counts[leaves])
-                    rows, leaves = (np.repeat(x, shelf_counts[leaves]) for x in (rows, leaves))
-                    order = np.lexsort((shelves, rows))
-                    starts, counts = stretches(rows[order], shelves[order])
-                    trips = part.take(rows[order[starts]])
-                    trips = trips.append_column("shelf", pa.array(shelves[order[starts]]))
-                    yield trips.append_column("leaves", to_lists(leaves[order], counts))
-
-        schema = "vec_id long, embedding array<double>, shelf long, leaves array<int>"
-        trips = scratch_table(spread(queries, "vec_id").mapInArrow(route, schema), "trips")
-        demand = scratch_table(trips.groupBy("shelf").count(), "demand")
-        copies = demand.withColumn("copies", F.ceil(F.col("count") / shelf_rows))
-        trips = join_totals(trips, copies, ["shelf"], "count", salt_by="vec_id")
-        trips = trips.withColumn("copy", random_bucket(F.col("copies"), 2, "vec_id"))
-
-        # One row per node of the tree, whose size the sample bounds.
-        layout = {"leaf": np.arange(len(sizes)), "first": first_shelves, "count": shelf_counts}
-        layout = F.broadcast(queries.sparkSession.createDataFrame(pa.table(layout)))
-        shelf = F.col("first") + random_bucket(F.col("count"), 1, "vec_id")
-        stock = self.vectors.join(layout, "leaf").withColumn("shelf", shelf).join(copies, "shelf")
-        stock = stock.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-
-        desk = F.xxhash64("shelf", F.col("copy").cast("long")).alias("desk")
-        both = trips.select(desk, "vec_id", "embedding", "leaves").unionByName(
-            stock.select(desk, "vec_id", "embedding", "leaf"), allowMissingColumns=True
-        )
-        desks = sorted_by_group(both, "desk", F.asc_nulls_last("leaf"), "vec_id")
-        width = tree.value[0].shape[1]
-        return desks.mapInArrow(partial(_serve_desks, width=width, k=k), HITS)
+            for batch in filter(len, batches):
+                firsts, routes = [], []
+                for point in padded_matrix(batch["embedding"], walked.centres.shape[1]):
+                    leaves = _choose_leaves(walked, sizes, point, visits, k + 1)
+                    firsts.append(leaves[0] if len(leaves) else 0)
+                    routes.append(np.packbits(np.bincount(leaves, minlength=len(sizes))))
+                routed = batch.append_column("first_leaf", pa.array(firsts, pa.int64()))
+                yield routed.append_column("route", rows_as_bytes(np.array(routes)))
+
+        schema = "vec_id long, embedding array<double>, first_leaf long, route binary"
+        return scratch_table(spread(queries, "vec_id").mapInArrow(route, schema), "routes")
+
+    def _answer(self, block: "_Block", k: int, path: str) -> None:
+        """Write the neighbours of a block's queries, and release the block."""
+        spark = self.vectors.sparkSession
+        visited = self.vectors.where(f"leaf IN ({', '.join(map(str, block.leaves())) or 'NULL'})")
+        shared = spark.sparkContext.broadcast(block)
+        try:
+            scan = partial(_scan_routes, shared=shared, k=k)
+            hits = visited.coalesce(task_count(spark)).mapInArrow(scan, HITS)
+            _best(hits, k).select("query_id", "rank", "vec_id", "score").write.parquet(path)
+        finally:
+            shared.destroy()
 
 
 def build_index(
@@ -163,7 +168,8 @@ def build_index(
     usable = _usable(vectors)
     count, width = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     width = width or 1
-    sample = _draw(usable, count, min(sample_rows, MAX_SAMPLE_VALUES // width), seed)
+    limit = min(sample_rows, MAX_SAMPLE_VALUES // width)
+    sample = draw_sample(usable, "vec_id", count, limit, seed)
     points = padded_matrix(sample["embedding"], width)
     fitted = KMeansTree.fit(points, branching, leaf_sample_rows, seed)
     tree = vectors.sparkSession.sparkContext.broadcast(astuple(fitted))
@@ -172,7 +178,9 @@ def build_index(
     def leaf_of(embeddings: pa.Array) -> pa.Array:
         return pa.array(KMeansTree(*tree.value).leaves_of(padded_matrix(embeddings, width)))
 
-    filed = scratch_table(usable.withColumn("leaf", leaf_of("embedding")), "index")
+    # The id is part of the order, so that a crowded leaf is cut into several ranges.
+    filed = usable.withColumn("leaf", leaf_of("embedding")).repartitionByRange("leaf", "vec_id")
+    filed = scratch_table(filed.sortWithinPartitions("leaf", "vec_id"), "index")
     leaves, counts = columns(filed.groupBy("leaf").count().toArrow(), "leaf", "count")
     return TreeIndex(filed, tree, np.bincount(leaves, counts, len(fitted.centres)).astype(np.int64))
 
@@ -182,19 +190,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & has_direction("embedding"))
 
 
-def _draw(vectors: DataFrame, count: int, limit: int, seed: int) -> pa.Table:
-    """About ``limit`` of ``count`` vectors and never more, in an order that the seed fixes."""
-    drawn = vectors.where(random_share(seed, "vec_id") * count < limit)
-    return drawn.orderBy(random_order(seed, "vec_id")).limit(limit).toArrow()
-
-
 def _best(hits: DataFrame, k: int) -> DataFrame:
     return top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
-def _shelve(sizes: np.ndarray, shelf_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each leaf's first shelf and number of shelves. Neighbouring small leaves share one."""
-    return offsets_of(sizes)[:-1] // shelf_rows, np.maximum(1, -(-sizes // shelf_rows))
+def _in_blocks(routed: DataFrame, block_rows: int) -> DataFrame:
+    """Store the queries by ``block``. Those that start alike go together, and share more leaves."""
+    numbered = number_rows(routed, [], ["first_leaf", "vec_id"])
+    block = f"row_no DIV {block_rows} AS block"
+    blocks = numbered.selectExpr("vec_id", "embedding", "route", block)
+    return scratch_table(blocks, "query-blocks", "block")
 
 
 def _filled_leaves(tree: KMeansTree, sizes: np.ndarray, point: np.ndarray) -> Iterator[int]:
@@ -203,91 +208,98 @@ def _filled_leaves(tree: KMeansTree, sizes: np.ndarray, point: np.ndarray) -> It
 
 
 def _choose_leaves(
-    tree: KMeansTree, sizes: np.ndarray, queries: pa.Array, visits: int, min_vectors: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and leaves: ``visits`` per query, and more until they hold ``min_vectors``."""
-    chosen = []
-    for point in padded_matrix(queries, tree.centres.shape[1]):
-        walk = _filled_leaves(tree, sizes, point)
-        leaves = list(itertools.islice(walk, visits))
-        while sizes[leaves].sum() < min_vectors and (leaf := next(walk, None)) is not None:
-            leaves.append(leaf)
-        chosen.append(np.array(leaves, np.int32))
-    return np.repeat(np.arange(len(chosen)), list(map(len, chosen))), np.concatenate(chosen)
-
-
-class _Shelf:
-    """Vectors in order of leaf, which answer queries that visit some of those leaves."""
-
-    def __init__(self, stock: pa.RecordBatch, width: int):
-        self.ids, self.leaves = columns(stock, "vec_id", "leaf")
-        self.points = padded_matrix(stock["embedding"], width)
-
-    def answer(
-        self, ids: np.ndarray, points: np.ndarray, visits: Iterable[tuple], k: int
-    ) -> pa.RecordBatch:
-        """The best ``k`` per query, where a visit gives some queries and a range of vectors.
-
-        Matrix products only draw up a shortlist, with a margin for their rounding. Its scores are
-        then computed pair by pair, so that copies tie exactly wherever they are stored.
-        """
-        margins = 1e-12 * np.abs(points).sum(axis=1) * np.abs(self.points).max()
-        leading = np.full((len(ids), k), -np.inf)
-        found, held = [np.empty((2, 0), np.intp)], 0
-        for visitors, low, high in visits:
-            step = max(1, SCORES_AT_ONCE // max(high - low, 1))
-            for rows in np.split(visitors, range(step, len(visitors), step)):
-                scores = points[rows] @ self.points[low:high].T
-                others = ids[rows, None] != self.ids[low:high]
-                merged = np.hstack([leading[rows], np.where(others, scores, -np.inf)])
-                leading[rows] = np.partition(merged, -k, axis=1)[:, -k:]
-                close = others & ~(scores < (leading[rows, 0] - margins[rows])[:, None])
-                askers, places = np.nonzero(close)
-                found.append(np.stack([rows[askers], places + low]))
-                if (held := held + len(askers)) > SCORES_AT_ONCE:
-                    found, held = [self._rank(points, np.hstack(found), k)[0]], 0
-        (rows, places), scores = self._rank(points, np.hstack(found), k)
-        hits = [ids[rows], self.ids[places], scores, self.leaves[places]]
-        return pa.record_batch(hits, ["query_id", "vec_id", "score", "leaf"])
-
-    def _rank(self, points: np.ndarray, pairs: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        scores = paired_products(points, pairs[0], self.points, pairs[1])
-        order = np.lexsort((self.ids[pairs[1]], -scores, pairs[0]))
-        order = order[expand(0, stretches(pairs[0, order])[1]) < k]
-        return pairs[:, order], scores[order]
+    tree: KMeansTree, sizes: np.ndarray, point: np.ndarray, visits: int, min_vectors: int
+) -> np.ndarray:
+    """A query's first ``visits`` leaves, and more until they hold ``min_vectors``."""
+    walk = _filled_leaves(tree, sizes, point)
+    leaves = list(itertools.islice(walk, visits))
+    while sizes[leaves].sum() < min_vectors and (leaf := next(walk, None)) is not None:
+        leaves.append(leaf)
+    return np.array(leaves, np.int64)
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Queries with their ``routes``, which have a column of packed bits for each query."""
+
+    ids: np.ndarray
+    points: np.ndarray
+    routes: np.ndarray
+
+    @classmethod
+    def of(cls, queries: pa.Table, centres: np.ndarray) -> "_Block":
+        nodes, width = centres.shape
+        routes = to_bytes(queries["route"].combine_chunks())[0].reshape(-1, math.ceil(nodes / 8))
+        points = padded_matrix(queries["embedding"], width)
+        return cls(np.asarray(queries["vec_id"]), points, routes.T.copy())
+
+    def leaves(self) -> np.ndarray:
+        return np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(self.routes, axis=1)))
+
+    def visitors(self, leaf: int) -> np.ndarray:
+        return np.flatnonzero(self.routes[leaf // 8] & (128 >> leaf % 8))
+
+
+class _RunningBest:
+    """The best ``k`` vectors that each query has seen.
+
+    Matrix products only draw up a shortlist, with a margin for their rounding. Its scores are then
+    computed pair by pair, so that copies tie exactly wherever they are stored.
+    """
+
+    def __init__(self, ids: np.ndarray, points: np.ndarray, k: int):
+        self._ids, self._points, self._k = ids, points, k
+        self._leading = np.full((len(ids), k), -np.inf)
+        self._rounding, self._largest = 1e-12 * np.abs(points).sum(axis=1), 0.0
+        self._hits, self._held = [], 0
+
+    def show(self, stock: pa.RecordBatch, visitors: np.ndarray) -> None:
+        """Score some vectors for the queries with the given row numbers."""
+        ids, leaves = columns(stock, "vec_id", "leaf")
+        points, k = padded_matrix(stock["embedding"], self._points.shape[1]), self._k
+        self._largest = max(self._largest, np.abs(points).max())
+        step = max(1, SCORES_AT_ONCE // len(stock))
+        for rows in np.split(visitors, range(step, len(visitors), step)):
+            scores = self._points[rows] @ points.T
+            others = self._ids[rows, None] != ids
+            merged = np.hstack([self._leading[rows], np.where(others, scores, -np.inf)])
+            self._leading[rows] = np.partition(merged, -k, axis=1)[:, -k:]
+            floors = self._leading[rows, 0] - self._rounding[rows] * self._largest
+            askers, places = np.nonzero(others & ~(scores < floors[:, None]))
+            exact = paired_products(self._points, rows[askers], points, places)
+            self._hits.append([self._ids[rows[askers]], ids[places], exact, leaves[places]])
+            self._held += len(exact)
+            if self._held > SCORES_AT_ONCE:
+                self._trim()
+
+    def result(self) -> Iterator[pa.RecordBatch]:
+        if self._hits:
+            self._trim()
+            yield pa.record_batch(self._hits[0], ["query_id", "vec_id", "score", "leaf"])
+
+    def _trim(self) -> None:
+        askers, ids, scores, _ = hits = [np.concatenate(parts) for parts in zip(*self._hits)]
+        order = np.lexsort((ids, -scores, askers))
+        order = order[expand(0, stretches(askers[order])[1]) < self._k]
+        self._hits, self._held = [[values[order] for values in hits]], 0
 
 
 def _scan_everything(
     batches: Iterable[pa.RecordBatch], ids: np.ndarray, points: np.ndarray, k: int
 ) -> Iterator[pa.RecordBatch]:
+    best = _RunningBest(ids, points, k)
+    for batch in filter(len, batches):
+        best.show(batch, np.arange(len(ids)))
+    return best.result()
+
+
+def _scan_routes(
+    batches: Iterable[pa.RecordBatch], shared: Broadcast, k: int
+) -> Iterator[pa.RecordBatch]:
+    block = shared.value
+    best = _RunningBest(block.ids, block.points, k)
     for batch in filter(len, batches):
-        everything = [(np.arange(len(ids)), 0, len(batch))]
-        yield _Shelf(batch, points.shape[1]).answer(ids, points, everything, k)
-
-
-def _serve_desks(batches: Iterable[pa.RecordBatch], width: int, k: int) -> Iterator[pa.RecordBatch]:
-    """At each desk a shelf's vectors arrive first, and its queries then stream past them."""
-    current, stock, shelf = None, [], None
-    for batch in batches:
-        desks = np.asarray(batch["desk"])
-        for start, size in zip(*stretches(desks)):
-            if desks[start] != current:
-                current, stock, shelf = desks[start], [], None
-            rows = batch.slice(start, size)
-            stocked = size - rows["leaf"].null_count
-            if stocked:
-                stock.append(rows[:stocked])
-            if stock and len(trips := rows[stocked:]):
-                shelf = shelf or _Shelf(pa.concat_batches(stock), width)
-                points = padded_matrix(trips["embedding"], width)
-                visits = _visits(trips["leaves"], shelf.leaves)
-                yield shelf.answer(np.asarray(trips["vec_id"]), points, visits, k)
-
-
-def _visits(wanted: pa.Array, stocked: np.ndarray) -> Iterator[tuple[np.ndarray, int, int]]:
-    """For each wanted leaf: the rows that want it, and its range among the stocked vectors."""
-    leaves, rows = flatten(wanted)
-    order = np.argsort(leaves := np.asarray(leaves), kind="stable")
-    for start, size in zip(*stretches(leaves[order])):
-        leaf = leaves[order[start]]
-        yield rows[order[start : start + size]], *np.searchsorted(stocked, [leaf, leaf + 1])
+        leaves = np.asarray(batch["leaf"])
+        for start, size in zip(*stretches(leaves)):
+            best.show(batch.slice(start, size), block.visitors(leaves.item(start)))
+    return best.result()

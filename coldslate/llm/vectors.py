@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldslate.functions.batches import flatten, list_sizes
+from coldslate.functions.hashing import random_order, random_share
 from coldslate.llm.arrays import expand
 
 
@@ -19,6 +20,12 @@ def has_direction(vector: str) -> Column:
     return is_finite(vector) & F.exists(vector, lambda value: value != 0)
 
 
+def draw_sample(vectors: DataFrame, key: str, count: int, limit: int, seed: int) -> pa.Table:
+    """About ``limit`` of ``count`` vectors and never more, in an order that the seed fixes."""
+    drawn = vectors.where(random_share(seed, key) * count < limit)
+    return drawn.orderBy(random_order(seed, key)).limit(limit).toArrow()
+
+
 def padded_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A row in double precision for each vector, filled up with zeros to ``width``."""
     values, rows = flatten(vectors)

@@ -1,5 +1,8 @@
 """The tree search against brute force."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +10,7 @@ import pytest
 from coldslate.llm import queries
 from coldslate.llm.kmeans_tree import KMeansTree
 from coldslate.llm.nearest import build_index
+from coldslate.runtime import shared_folder
 from tests.llm.support import VECTORS, with_clashing_columns
 from tests.support.compare import frame, rows
 from tests.test_retries import dying_once
@@ -38,12 +42,33 @@ def test_lost_tasks_unequal_lengths_and_a_vector_that_makes_up_a_third(spark, as
     points[::3] = points[0]
     vectors = frame(spark, [(n, point, 0) for n, point in enumerate(points.tolist())], VECTORS)
     index = build_index(dying_once(vectors), sample_rows=1500, branching=6, leaf_sample_rows=8)
-    found = rows(index.search(vectors.where("vec_id % 10 = 0"), 10, 0.95, 100, shelf_rows=64))
+    found = rows(index.search(vectors.where("vec_id % 10 = 0"), 10, 0.95, 100, block_bytes=2**16))
     assert index.leaf_sizes.sum() == 3000 and len(found) == 3000
     assert checked_recall(found, points, 10) >= 0.9
     assert found[0][4] < np.count_nonzero(index.leaf_sizes) / 4
 
 
+def test_the_size_of_the_query_blocks_does_not_affect_the_result(spark):
+    points = clustered(1000)
+    vectors = frame(spark, [(n, point, 0) for n, point in enumerate(points.tolist())], VECTORS)
+    index, asked = build_index(vectors, branching=6), vectors.where("vec_id % 20 = 0")
+    assert rows(index.search(asked, block_bytes=2**14)) == rows(index.search(asked))
+
+
+def test_stored_bytes_grow_in_proportion_where_queries_visit_most_leaves(spark):
+    folder = Path(urlparse(shared_folder(spark)).path)
+
+    def stored_bytes(count: int) -> int:
+        points = np.random.default_rng(0).normal(size=(count, 32)).astype(np.float32).astype(float)
+        vectors = frame(spark, [(n, point, 0) for n, point in enumerate(points.tolist())], VECTORS)
+        before = set(folder.rglob("*.parquet"))
+        found = rows(build_index(vectors).search(vectors.where("vec_id % 20 = 0")))
+        assert checked_recall(found, points, 20) >= 0.9
+        return sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - before)
+
+    assert 0 < stored_bytes(8000) < 4.2 * stored_bytes(2000)
+
+
 def test_few_and_odd_vectors(spark):
     values = [(1, [1.0, 0.0]), (2, [2.0]), (3, [2.0, 0.0]), (3, [2.0, 0.0]), (4, [-1.0, 1.0])]
     values += enumerate([None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0]], 5)
@@ -58,6 +83,11 @@ def test_nothing_to_find(spark, values):
     assert build_index(vectors).search(vectors).collect() == []
 
 
+def test_an_empty_index_answers_no_query(spark):
+    index = build_index(frame(spark, [], VECTORS))
+    assert index.search(frame(spark, [(0, [1.0, 2.0], 1)], VECTORS)).collect() == []
+
+
 def test_the_traversal_reaches_every_leaf_once():
     points = clustered(500)
     tree = KMeansTree.fit(points, branching=4, leaf_size=8, seed=1)
