@@ -159,11 +159,13 @@ def item_popularity(
 ) -> StreamJob:
     """Keep item counts over users' first slates; an earlier slate takes back the later one's.
 
-    One stream prepares the slates and passes on each user's earliest of a batch. A second keeps the
-    counted slate of every user in the state store, so a batch touches only its own users.
+    One stream prepares the slates and proposes each user's earliest of a batch. A second lets only
+    those through that precede all of the user's others. The third keeps the counted slate of every
+    user in the state store, and so calls Python only for users whose first slate has changed.
     """
     spark = raw.sparkSession
     candidates = AppendTable(spark, f"{folder}/candidates", f"user_id string, {COUNTED_SLATE}")
+    firsts = AppendTable(spark, f"{folder}/firsts", f"user_id string, {COUNTED_SLATE}")
     counts = KeyedTable(
         spark,
         f"{folder}/counts",
@@ -177,6 +179,9 @@ def item_popularity(
         time = "coalesce(string(ts), 'unreadable') AS time"
         candidates.add(batch_id, arrived.selectExpr("user_id", time, "slate_id", "history_all"))
 
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        firsts.add(batch_id, batch)
+
     def store(batch: DataFrame, batch_id: int) -> None:
         changes = batch.select(F.explode(tokens("history_all")).alias("item_id"), "occurrences")
         counts.add(batch_id, counts.merge(changes))
@@ -184,12 +189,13 @@ def item_popularity(
     def result() -> DataFrame:
         return counts.read().withColumn("long_tail", F.col("occurrences") < MIN_OCCURRENCES)
 
-    by_user = candidates.stream().groupBy("user_id")
-    changes = by_user.applyInPandasWithState(
+    preparation = StreamJob(raw, f"{folder}/preparation", propose, candidates.read)
+    earlier = _new_first_slates(candidates.stream())
+    screening = StreamJob(earlier, f"{folder}/screening", admit, firsts.read, preparation)
+    changes = firsts.stream().groupBy("user_id").applyInPandasWithState(
         _keep_earliest, COUNT_CHANGES, COUNTED_SLATE, "update", "NoTimeout"
     )
-    feeder = StreamJob(raw, f"{folder}/preparation", propose, candidates.read)
-    return StreamJob(changes, folder, store, result, feeder)
+    return StreamJob(changes, folder, store, result, screening)
 
 
 def hourly_model_quality(scored: DataFrame, folder: str) -> StreamJob:
@@ -216,6 +222,18 @@ def hourly_model_quality(scored: DataFrame, folder: str) -> StreamJob:
     return StreamJob(hours, folder, lambda batch, batch_id: table.add(batch_id, batch), table.read)
 
 
+def _new_first_slates(candidates: DataFrame) -> DataFrame:
+    """Of each batch, the slates that precede everything that their user had before.
+
+    A running minimum reports every user of a batch, changed or not. So each slate is stamped with
+    its batch's time, which a replay keeps, and only a minimum with the current stamp is new.
+    """
+    stamped = candidates.withColumn("arrived", F.current_timestamp())
+    earliest = F.min(F.struct("time", "slate_id", "history_all", "arrived")).alias("earliest")
+    firsts = stamped.groupBy("user_id").agg(earliest).select("user_id", "earliest.*")
+    return firsts.where(F.col("arrived") == F.current_timestamp()).drop("arrived")
+
+
 def _keep_earliest(
     user: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:

@@ -68,6 +68,27 @@ def test_a_late_earlier_slate_corrects_the_popularity(spark, odd_folder, bumpy_r
     assert_same_rows(stored, run_sql(streams_sql.TRAIN_ITEM_POPULARITY, odd_folder))
 
 
+def test_only_users_whose_first_slate_changes_are_passed_on(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    catalogue = frame(
+        spark,
+        [(item, "news", "local", "A title") for item in ("N1", "N2", "N3")],
+        "item_id string, category string, subcategory string, title string",
+    )
+    schema = "slate_id long, user_id string, shown_at string, history string, impressions string"
+
+    def deliver(*slates: tuple) -> jobs.StreamJob:
+        values = [(n, user, f"9/2{n}/2023 1:00:00 PM", seen, "N1-1") for n, user, seen in slates]
+        frame(spark, values, schema).write.parquet(f"{tmp_path}/slates_train.parquet", "append")
+        stream = InputTables(spark, str(tmp_path)).stream("slates_train")
+        return jobs.item_popularity(stream, catalogue, f"{tmp_path}/out")
+
+    deliver((3, "resent", "N1"), (4, "later", "N1"), (5, "earlier", "N2")).catch_up()
+    job = deliver((3, "resent", "N1"), (6, "later", "N2"), (1, "earlier", "N3"), (7, "new", "N3"))
+    assert rows(job.catch_up(), "item_id", "occurrences") == [("N1", 2), ("N3", 2)]
+    assert rows(job.feeder.result(), "slate_id") == [(1,), (3,), (4,), (5,), (7,)]
+
+
 def test_late_rows_count_once_and_in_their_own_hour(odd_folder, bumpy_run):
     stored = bumpy_run("trial_scores", jobs.hourly_model_quality)
     assert_same_rows(stored, run_sql(streams_sql.HOURLY_MODEL_QUALITY, odd_folder))
