@@ -1,6 +1,7 @@
 """Shards have exact sizes, and every order of the rows is equally likely."""
 
 from collections import Counter
+from itertools import permutations
 from math import comb
 
 import numpy as np
@@ -15,6 +16,7 @@ from coldslate.llm.sharding import (
     shuffle_into_shards,
     write_shards,
 )
+from coldslate.runtime import run_each
 from tests.llm.support import documents, with_clashing_columns
 from tests.support.compare import rows
 from tests.test_retries import dying_once
@@ -50,6 +52,19 @@ def test_the_shuffle_is_even_and_ignores_the_input_layout_and_lost_tasks(spark,
     assert rows(shuffle_into_shards(numbers, 6, seed=1, rows_per_part=100)) != placed
 
 
+def test_a_tiny_table_comes_out_in_all_of_its_orders_equally_often(spark):
+    table = spark.range(0, 4, numPartitions=1)
+
+    def order(seed: int) -> tuple:
+        placed = shuffle_into_shards(table, 2, seed, rows_per_part=2)
+        return tuple(row[-1] for row in sorted(placed.select("shard", "slot", "id").collect()))
+
+    seen = Counter(run_each(spark, order, range(120)))
+    counts = np.array([seen[possible] for possible in permutations(range(4))])
+    # A fair shuffle passes this chi-squared bound, with 23 degrees of freedom, 999 times in 1,000.
+    assert counts.sum() == 120 and (np.square(counts - 5) / 5).sum() < 49.7
+
+
 @pytest.mark.parametrize("copies", [0, 1, 400])
 def test_odd_and_repeated_rows_each_get_a_place(spark, copies):
     texts = [(1, None), (2, ""), (None, "x"), (3, "same")] * copies + [(4, "y" * 10**6)][:copies]
