@@ -1,7 +1,5 @@
 """Ready-made queries: each applies one corpus operator to a whole table, given or in a folder."""
 
-from math import isqrt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from coldslate.llm.toxicity import fit_toxicity_model, score_toxicity
 from coldslate.llm.url_filter import judge_pages, listed_rules
 from coldslate.llm.vectors import is_finite
 from coldslate.llm.warc import parse_records
-from coldslate.llm.whitening import fit_whitening, identity_error
+from coldslate.llm.whitening import exact_deviation, fit_whitening, identity_error
 from coldslate.operators.joins import join_table
 from coldslate.runtime import scratch_table
 
@@ -145,7 +143,7 @@ def whitening_report(vectors: DataFrame, components: int = 8) -> DataFrame:
     """
     vectors = vectors.where(is_finite("embedding")).select("vec_id", "embedding")
     whitening = fit_whitening(vectors, components)
-    deviation = _deviation(vectors, whitening.size).alias("deviation")
+    deviation = exact_deviation(vectors, whitening.size).alias("deviation")
     rows = scratch_table(whitening.apply(vectors).select("vec_id", deviation, "whitened"), "white")
     explained = F.lit(whitening.explained.tolist()).cast("array<double>")
     return rows.select("*", F.posexplode("whitened")).select(
@@ -171,21 +169,5 @@ def prefix_trie_report(turns: DataFrame, conversations: DataFrame | None = None)
     return nodes.drop("node", "parent", "n_ends", "sha256")
 
 
-def _deviation(vectors: DataFrame, size: int) -> Column:
-    by_place = vectors.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col"))
-    sums = F.lit([total for _, total in sorted(by_place.collect())]).cast("array<long>")
-    largest = 2**63 - 1
-
-    def gap(value: Column, total: Column) -> Column:
-        scaled = F.try_multiply(F.coalesce(value, F.lit(0)), F.lit(size).cast("long"))
-        return F.try_subtract(scaled, total)
-
-    def add_square(total: Column, value: Column) -> Column:
-        square = F.when(value.between(-isqrt(largest), isqrt(largest)), value * value)
-        return F.when(total <= largest - square, total + square)
-
-    return F.aggregate(F.zip_with("embedding", sums, gap), F.lit(0).cast("long"), add_square)
-
-
 def _text_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")

@@ -1,5 +1,9 @@
 """Which embeddings can be compared, and how tasks read them."""
 
+from functools import reduce
+from math import inf, nan
+from operator import or_
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,15 +13,20 @@ from coldslate.functions.batches import flatten, list_sizes
 from coldslate.functions.hashing import random_order, random_share
 from coldslate.llm.arrays import expand
 
+NOT_FINITE = (nan, inf, -inf)
+
 
 def is_finite(vector: str) -> Column:
     """Whether a vector is not null and holds only finite values."""
-    return F.coalesce(F.forall(vector, lambda value: F.abs(value) < float("inf")), F.lit(False))
+    # Unlike a lambda, these searches run in generated code. They give null if a value is null.
+    found = [F.array_contains(vector, F.lit(value).cast("float")) for value in NOT_FINITE]
+    return F.coalesce(~reduce(or_, found), F.lit(False))
 
 
 def has_direction(vector: str) -> Column:
     """Whether a vector is neither null nor zero and holds only finite values."""
-    return is_finite(vector) & F.exists(vector, lambda value: value != 0)
+    moves = (F.array_max(vector) > 0) | (F.array_min(vector) < 0)
+    return is_finite(vector) & F.coalesce(moves, F.lit(False))
 
 
 def draw_sample(vectors: DataFrame, key: str, count: int, limit: int, seed: int) -> pa.Table:
@@ -26,12 +35,14 @@ def draw_sample(vectors: DataFrame, key: str, count: int, limit: int, seed: int)
     return drawn.orderBy(random_order(seed, key)).limit(limit).toArrow()
 
 
-def padded_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A row in double precision for each vector, filled up with zeros to ``width``."""
+def padded_matrix(
+    vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64
+) -> np.ndarray:
+    """A row for each vector, by default in double precision, filled up with zeros to ``width``."""
     values, rows = flatten(vectors)
     if len(values) == len(vectors) * width:
-        return np.array(values, np.float64).reshape(len(vectors), width)
-    matrix = np.zeros((len(vectors), width))
+        return np.array(values, dtype).reshape(len(vectors), width)
+    matrix = np.zeros((len(vectors), width), dtype)
     matrix[rows, expand(0, list_sizes(vectors))] = values
     return matrix
 

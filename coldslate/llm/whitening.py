@@ -14,7 +14,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldslate.functions.batches import from_matrix
@@ -29,6 +29,8 @@ MAX_WIDTH = 4096
 BLOCK_VALUES = 2**18
 FAN_IN = 16
 
+LARGEST_LONG = 2**63 - 1
+
 SCATTERS = "part int, size long, mean array<double>, triangle array<double>"
 
 
@@ -119,6 +121,28 @@ def identity_error(vectors: DataFrame, column: str = "whitened") -> float:
     return float(np.abs(covariance - np.eye(len(covariance))).max())
 
 
+def exact_deviation(vectors: DataFrame, size: int) -> Column:
+    """The squared distance of a whole-number ``embedding`` from the mean of all ``size`` of them,
+    times ``size`` squared, without rounding. It is null where it does not fit 64 bits."""
+    by_place = vectors.select(F.posexplode("embedding")).groupBy("pos")
+    sums = sorted(by_place.agg(F.sum(F.col("col").cast("decimal(38, 0)"))).collect())
+    means = [divmod(int(total), size) for _, total in sums] or [(0, 0)]
+    floors, remainders = np.array(means, np.int64).T
+
+    @F.arrow_udf("long")
+    def deviations(embeddings: pa.Array) -> pa.Array:
+        values = padded_matrix(embeddings, len(floors), np.int64)
+        # Whole numbers wrap around unnoticed, so floating point first rules out the large gaps.
+        near = np.abs(values.astype(float) - floors) < 2.0**62
+        near &= np.abs((values - floors) * float(size)) < 2.0**62
+        gaps = np.abs((values - floors) * size - remainders)
+        running = np.cumsum(np.square(gaps.astype(np.uint64)), axis=1)
+        fits = (near & (gaps <= math.isqrt(LARGEST_LONG)) & (running <= LARGEST_LONG)).all(axis=1)
+        return pa.array(running[:, -1].astype(np.int64), mask=~fits)
+
+    return deviations("embedding")
+
+
 def measure_scatter(vectors: DataFrame, column: str) -> tuple[np.ndarray, Scatter]:
     """One of the finite vectors as an anchor, and the scatter of them all relative to it."""
     usable = vectors.where(is_finite(column)).select(F.col(column).alias("vector"))

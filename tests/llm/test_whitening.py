@@ -1,6 +1,7 @@
 """The bidiagonal solver and the whitening against NumPy, on made-up matrices and sample vectors."""
 
 from fractions import Fraction
+from itertools import zip_longest
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from coldslate.llm.bidiagonal import Bidiagonal
 from coldslate.llm.queries import read_table, whitening_report
-from coldslate.llm.whitening import fit_whitening, identity_error
+from coldslate.llm.vectors import has_direction, is_finite
+from coldslate.llm.whitening import exact_deviation, fit_whitening, identity_error
 from tests.llm.support import with_clashing_columns
 from tests.support.compare import frame, rows
 from tests.test_retries import dying_once
@@ -128,3 +130,31 @@ def test_directions_without_variance_are_no_components(spark, vectors, component
 def test_a_deviation_beyond_64_bits_is_null(spark):
     table = frame(spark, enumerate([[0], [10**10], [-(10**10)]]), WHOLE_NUMBERS)
     assert rows(whitening_report(table), "vec_id", "deviation") == [(0, 0), (1, None), (2, None)]
+
+
+@pytest.mark.parametrize(
+    "vectors",
+    [
+        [[2**62 + 7, -(2**62)], [2**62, -(2**62) - 5], [2**62 - 3, -(2**62) + 1]],
+        [[2**63 - 1], [-(2**63)], [0]],
+        [[10**9, 10**9], [-(10**9), -(10**9)], [0]],
+        [[10**9], [-(10**9)], []],
+    ],
+    ids=["far from the origin", "both extremes", "the sum overflows", "the sum just fits"],
+)
+def test_deviations_equal_unbounded_whole_numbers(spark, vectors):
+    table, size = frame(spark, enumerate(vectors), WHOLE_NUMBERS), len(vectors)
+    places = list(zip_longest(*vectors, fillvalue=0))
+    exact = [sum((size * place[n] - sum(place)) ** 2 for place in places) for n in range(size)]
+    found = table.select("vec_id", exact_deviation(table, size).alias("deviation"))
+    assert rows(found) == [(n, value if value < 2**63 else None) for n, value in enumerate(exact)]
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_which_vectors_are_finite_and_which_have_a_direction(spark, kind):
+    broken = [None, [1.0, None], [1.0, np.nan], [np.inf, 1.0], [-np.inf], [None, np.nan]]
+    vectors = [*broken, [], [0.0, -0.0], [0.0, -1e-30], [3e38]]
+    table = frame(spark, enumerate(vectors), f"vec_id long, embedding array<{kind}>")
+    found = table.select("vec_id", is_finite("embedding"), has_direction("embedding"))
+    expected = [(False, False)] * len(broken) + [(True, False)] * 2 + [(True, True)] * 2
+    assert [row[1:] for row in sorted(found.collect())] == expected
