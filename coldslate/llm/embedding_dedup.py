@@ -18,15 +18,30 @@ from pyspark.sql import functions as F
 from coldslate.llm.arrays import rows_as_bytes
 from coldslate.llm.frames import one_row_per_id
 from coldslate.llm.linking import SimilarityJoin, similarity_join
-from coldslate.llm.vectors import has_direction, padded_matrix, paired_products, unit_rows
+from coldslate.llm.vectors import (
+    draw_sample,
+    has_direction,
+    padded_matrix,
+    paired_products,
+    unit_rows,
+)
 
 FACTOR = np.dtype("<f4")
 
+# The chance that a pair right at the threshold shares no band.
+TOLERANCE = 1e-5
+
 # The two rotations are sent to every task, so the width of the vectors has a fixed bound.
 MAX_WIDTH = 4096
 
-# Bands are made so wide that a vector shares one with at most so many unrelated others.
+# Bands take the first of these widths at which a vector shares one with at most so many unrelated
+# others, and at most this share of the unrelated pairs meets in any band.
+BAND_WIDTHS = (2, 3, 4, 5, 6)
 STRANGERS_PER_BUCKET = 16
+STRANGER_SHARE = 0.0075
+
+# Bands stop widening where it would take more than so many of them to keep to the tolerance.
+MAX_BANDS = 512
 
 
 class RotatedCodes:
@@ -42,18 +57,12 @@ class RotatedCodes:
         width: int,
         threshold: float = 0.98,
         band_bytes: int = 2,
-        tolerance: float = 1e-5,
+        tolerance: float = TOLERANCE,
         deviations: float = 5.0,
         seed: int = 42,
     ):
-        if not (0 < threshold < 1 and 0 < tolerance < 1):
-            raise ValueError("threshold and tolerance must lie between 0 and 1")
-        if width > MAX_WIDTH:
-            raise ValueError(f"vectors may have at most {MAX_WIDTH} values")
-        self.width, self.threshold, self.deviations = width, threshold, deviations
-        band_agrees = (1 - math.acos(threshold) / math.pi) ** (8 * band_bytes)
-        self.bands = math.ceil(math.log(tolerance) / math.log1p(-band_agrees))
-        self.band_bytes = band_bytes
+        self.width, self.threshold, self.deviations = _checked_width(width), threshold, deviations
+        self.bands, self.band_bytes = _bands_needed(threshold, band_bytes, tolerance), band_bytes
         self.bits = 64 * math.ceil(max(width, 4 * band_bytes * self.bands) / 64)
         random = np.random.default_rng(seed)
         self.rotations = [_random_rotation(self.bits, width, random) for _ in range(2)]
@@ -94,17 +103,62 @@ class RotatedCodes:
         return vectors.astype(np.float32), (1 / factors**2 - 1) / (self.bits - 1)
 
 
+def _checked_width(width: int) -> int:
+    if width > MAX_WIDTH:
+        raise ValueError(f"vectors may have at most {MAX_WIDTH} values")
+    return width
+
+
 def _random_rotation(bits: int, width: int, random: np.random.Generator) -> np.ndarray:
     """The first columns of a uniformly drawn rotation, which are all that padded vectors meet."""
     rotation, triangle = np.linalg.qr(random.standard_normal((bits, width)))
     return (rotation * np.sign(np.diag(triangle))).astype(np.float32)
 
 
+def _band_agrees(cosine: np.ndarray | float, band_bytes: int) -> np.ndarray | float:
+    """The chance that two vectors have the same signs throughout one band."""
+    return (1 - np.arccos(cosine) / math.pi) ** (8 * band_bytes)
+
+
+def _bands_needed(threshold: float, band_bytes: int, tolerance: float = TOLERANCE) -> int:
+    if not (0 < threshold < 1 and 0 < tolerance < 1):
+        raise ValueError("threshold and tolerance must lie between 0 and 1")
+    return math.ceil(math.log(tolerance) / math.log1p(-_band_agrees(threshold, band_bytes)))
+
+
+def choose_band_bytes(units: np.ndarray, scopes: np.ndarray, count: int, threshold: float) -> int:
+    """The narrowest bands that keep unrelated vectors apart, judged by a sample of ``count``.
+
+    The angles between the sample's unit vectors within each scope tell how full the buckets would
+    be. Vectors that share a direction agree on most signs, and so get wider bands. Copies count
+    once, and pairs so close that even the widest bands would mostly join them do not count.
+    """
+    _, distinct = np.unique(np.column_stack([scopes, units]), axis=0, return_index=True)
+    together = np.triu(scopes[distinct, None] == scopes[distinct], 1)
+    pairs, edges = np.histogram((units[distinct] @ units[distinct].T)[together], 2000, (-1, 1))
+    # Each pair of the sample stands for so many partners of an average vector.
+    partners = count / max(math.comb(len(units), 2), 1)
+
+    def meeting(band_bytes: int) -> np.ndarray:
+        return 1 - (1 - _band_agrees(edges[1:], band_bytes)) ** _bands_needed(threshold, band_bytes)
+
+    affordable = [size for size in BAND_WIDTHS if _bands_needed(threshold, size) <= MAX_BANDS]
+    *narrower, widest = affordable or BAND_WIDTHS[:1]
+    strangers = pairs * (meeting(widest) < 0.5)
+    for band_bytes in narrower:
+        crowd = partners * (strangers @ _band_agrees(edges[1:], band_bytes))
+        met = strangers @ meeting(band_bytes)
+        if crowd <= STRANGERS_PER_BUCKET and met <= STRANGER_SHARE * pairs.sum():
+            return band_bytes
+    return widest
+
+
 def cosine_join(
     vectors: DataFrame,
     threshold: float = 0.98,
     within: str | None = "label",
     band_bytes: int | None = None,
+    sample_rows: int = 1024,
     **options: int,
 ) -> SimilarityJoin:
     """Prepare the join of vectors whose cosine, in double precision, is ``threshold`` or more.
@@ -114,7 +168,7 @@ def cosine_join(
     non-finite value, or that have no id link with nothing. Rows that share an id are one vector.
 
     Wider bands give fewer chance candidates and more bands, at the same bound on missed links. By
-    default ``band_bytes`` grows with the number of vectors; raise it if they share a direction.
+    default :func:`choose_band_bytes` sets ``band_bytes`` from at most ``sample_rows`` vectors.
     """
     group = F.col(within) if within else F.lit(0)
     rows = one_row_per_id(vectors, "vec_id").select(
@@ -123,8 +177,12 @@ def cosine_join(
         F.xxhash64(group, F.size("embedding")).alias("scope"),
     )
     count, width = rows.agg(F.count("content"), F.max(F.array_size("content"))).first()
-    enough = max(2, math.ceil((count // STRANGERS_PER_BUCKET).bit_length() / 8))
-    codes = RotatedCodes(width or 1, threshold, band_bytes or enough)
+    width = _checked_width(width or 1)
+    if not band_bytes:
+        sample = draw_sample(rows.dropna(), "id", count, sample_rows, seed=1)
+        units = unit_rows(padded_matrix(sample["content"], width))
+        band_bytes = choose_band_bytes(units, np.asarray(sample["scope"]), count, threshold)
+    codes = RotatedCodes(width, threshold, band_bytes)
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,7 +10,7 @@ import pytest
 from coldslate.llm import queries, queries_sql
 from coldslate.llm.arrays import to_bytes
 from coldslate.llm.components import connected_components
-from coldslate.llm.embedding_dedup import RotatedCodes, embedding_duplicates
+from coldslate.llm.embedding_dedup import RotatedCodes, choose_band_bytes, embedding_duplicates
 from coldslate.llm.jaccard import (
     BayesianJaccard,
     chance_of_reaching,
@@ -135,9 +135,9 @@ def test_vectors_with_a_large_group_a_chain_and_odd_rows(spark, as_if_large):
     assert found == [*classes_of(items, close), (None, 0, None, True)]
 
 
-@pytest.mark.parametrize("band_bytes", [3, 4])
+@pytest.mark.parametrize("band_bytes", [3, 4, None])
 def test_wider_bands_lose_no_link_among_vectors_that_share_a_direction(spark, band_bytes):
-    dice = np.random.default_rng(band_bytes)
+    dice = np.random.default_rng(band_bytes or 0)
     points = (1.7 + dice.normal(size=(40, 32))).repeat(6, axis=0) + dice.normal(0, 0.27, (240, 32))
     items = {key: (point.tolist(), 1) for key, point in enumerate(points)}
     vectors = frame(spark, [(key, *item) for key, item in items.items()], VECTORS)
@@ -146,6 +146,28 @@ def test_wider_bands_lose_no_link_among_vectors_that_share_a_direction(spark, ba
     assert rows(embedding_duplicates(vectors, band_bytes=band_bytes)) == expected
 
 
+@pytest.mark.parametrize("mean_cosine", [0.0, 0.5, 0.75])
+def test_few_pairs_share_a_band_however_much_the_vectors_share_a_direction(mean_cosine):
+    shift = np.sqrt(mean_cosine / (1 - mean_cosine))
+    units = unit_rows(shift + np.random.default_rng(5).normal(size=(1000, 64)))
+    codes = RotatedCodes(64, band_bytes=choose_band_bytes(units[:500], np.zeros(500), 1000, 0.98))
+    bands = codes.sketch(units)[:, : codes.bands * codes.band_bytes].reshape(1000, codes.bands, -1)
+    met = np.zeros((1000, 1000), bool)
+    for keys in (bands @ 256 ** np.arange(codes.band_bytes)).T:
+        met |= keys[:, None] == keys
+    assert met[np.triu_indices(1000, 1)].mean() < 0.01
+
+
+def test_bands_widen_with_the_table_but_not_for_copies_or_across_scopes():
+    dice, one_scope = np.random.default_rng(6), np.zeros(600)
+    units = unit_rows(dice.normal(size=(600, 64)))
+    widths = [choose_band_bytes(units, one_scope, count, 0.98) for count in (10**4, 10**7, 10**9)]
+    assert widths == [2, 3, 4]
+    assert choose_band_bytes(unit_rows(units + 0.2), np.arange(600), 10**4, 0.98) == 2
+    units[:200], units[200:400] = units[0], unit_rows(units[200] + dice.normal(0, 0.02, (200, 64)))
+    assert choose_band_bytes(units, one_scope, 10**4, 0.98) == 2
+
+
 @pytest.mark.parametrize("cosine, surviving", [(0.98, 1.0), (0.6, 0.0)])
 def test_estimates_are_unbiased_and_their_bound_separates(cosine, surviving):
     dice, codes, count = np.random.default_rng(1), RotatedCodes(64), 4000
