@@ -1,8 +1,12 @@
 """Topics for a corpus that has no topic labels: spherical k-means on hashed tf-idf.
 
 Languages share no words, so clusters over all of them would only find the languages again. Each
-language is clustered on its own instead, and its topics are numbered from 0 by falling size. Only
-built-in DataFrame functions are used.
+language is clustered on its own instead, and its topics are numbered from 0 by falling size.
+
+Long texts resemble the language as a whole, so by plain cosine they would all go to the most
+average centre, and leave the other topics a few short texts. Every centre is therefore
+standardised: over the words of its language, its weights have a mean of 0 and a variance of 1.
+Only built-in DataFrame functions are used.
 """
 
 from dataclasses import dataclass
@@ -22,7 +26,10 @@ SHORTEST_WORD = 4
 MAX_TOPICS, MAX_LANGUAGES = 64, 64
 
 # Weights are whole numbers of so many steps, so that a sum does not depend on its order.
-WEIGHT_STEPS = 10_000
+WEIGHT_STEPS = 1000
+
+# A variance below this share of the mean square is only rounding.
+LEAST_VARIANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -63,8 +70,10 @@ def fit_topics(
     # A bounded sample in one partition is clustered without any shuffle.
     sample = checkpoint(drawn.orderBy("draw").limit(max_training_docs)).coalesce(1)
     words = _with_slots(sample.select("draw", _language(), whole_text().alias("whole")))
-    uses = words.select("draw", "language", "slot").dropna(subset="slot").distinct()
-    uses = uses.withColumn("share", 1 / F.count("*").over(Window.partitionBy("draw")))
+    uses = words.dropna(subset="slot").groupBy("draw", "language", "slot").count()
+    text = Window.partitionBy("draw")
+    share, frequency = 1 / F.count("*").over(text), F.col("count") / F.sum("count").over(text)
+    uses = uses.withColumns({"share": share, "frequency": frequency}).drop("count")
     uses = checkpoint(uses).coalesce(1)
 
     members = uses.withColumn("topic", F.pmod("draw", F.lit(topics)))
@@ -88,24 +97,40 @@ def _with_slots(texts: DataFrame) -> DataFrame:
 
 def _centres(members: DataFrame, topics: int) -> DataFrame:
     """Every text has a weight of 1, which its distinct slots share. A slot's inverse document
-    frequency enters its weights twice: for the centre, and for the text that will be scored."""
-    shares = [F.expr(f"sum(IF(topic = {topic}, share, 0))") for topic in range(topics)]
+    frequency enters its weights twice: for the centre, and for the text that will be scored.
+    Unknown slots and empty topics have null weights.
+
+    The ``echoes`` are what texts score on their own part of a centre. New texts have none, so they
+    are left out of the mean.
+    """
+
+    def by_topic(amount: str) -> Column:
+        return F.array(*(F.expr(f"sum(IF(topic = {n}, {amount}, 0))") for n in range(topics)))
+
     by_slot = members.groupBy("language", "slot").agg(
-        F.count("*").alias("texts"), F.array(*shares).alias("shares")
+        F.count("*").alias("texts"),
+        F.sum("frequency").alias("uses"),
+        by_topic("share").alias("shares"),
+        by_topic("share * frequency").alias("echoes"),
     )
     languages = by_slot.groupBy("language").agg(
-        F.expr("map_from_entries(collect_list((slot, (texts, shares)))) AS by_slot"),
+        F.expr("map_from_entries(collect_list((slot, (texts, uses, shares, echoes)))) AS by_slot"),
         F.array(*(F.round(F.sum(F.get("shares", n))) for n in range(topics))).alias("sizes"),
     )
     languages = languages.withColumn("size", F.expr("aggregate(sizes, 0D, (a, b) -> a + b)"))
     languages = languages.orderBy(F.desc("size"), "language").limit(MAX_LANGUAGES)
 
     rarity = "pow(ln((size + 1) / slot.texts), 2)"
-    square = f"(sum, slot) -> sum + pow(slot.shares[place], 2) * {rarity}"
-    length = f"sqrt(aggregate(map_values(by_slot), 0D, {square}))"
-    cluster = f"named_struct('rank', -own, 'place', place, 'length', {length})"
-    weight = f"try_divide(slot.shares[cluster.place] * {rarity}, cluster.length)"
-    of_slot = f"transform(clusters, cluster -> int(ifnull({weight}, 0) * {WEIGHT_STEPS}))"
+
+    def per_text(term: str) -> str:
+        return f"aggregate(map_values(by_slot), 0D, (sum, slot) -> sum + {term}) / size"
+
+    mean = per_text(f"(slot.uses * slot.shares[place] - slot.echoes[place]) * {rarity}")
+    square = per_text(f"slot.uses * pow(slot.shares[place] * {rarity}, 2)")
+    cluster = f"named_struct('rank', -own, 'place', place, 'mean', {mean}, 'square', {square})"
+    variance = f"greatest(cluster.square - pow(cluster.mean, 2), cluster.square * {LEAST_VARIANCE})"
+    weight = f"try_divide(slot.shares[cluster.place] * {rarity} - cluster.mean, sqrt({variance}))"
+    of_slot = f"transform(clusters, cluster -> int({weight} * {WEIGHT_STEPS}))"
     slots = f"transform(sequence(0, {SLOTS - 1}), number -> by_slot[number])"
     by_size = f"explode(array(sort_array(transform(sizes, (own, place) -> {cluster})))) AS clusters"
     weights = f"flatten(transform({slots}, slot -> {of_slot})) AS weights"
