@@ -6,10 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldslate.defaults import SEED, TARGET_CATEGORY
+from coldslate.defaults import SEED, SPLITS, TARGET_CATEGORY
 from coldslate.embeddings.skipgram import SkipGram
 from coldslate.jobs import represent
-from coldslate.jobs.deliver import apply_delivery, index_slates
+from coldslate.jobs.deliver import append_slates, apply_delivery, index_slates
 from coldslate.jobs.end_to_end import evaluate_saved_rankers, train_on_workspace
 from coldslate.jobs.examples import DailyExamples
 from coldslate.jobs.explore import explore_dataset
@@ -24,7 +24,7 @@ from coldslate.ranking.settings import COMPARED_MODELS, PRESETS
 from coldslate.schemas import ITEM_VECTORS
 from coldslate.session import build_session
 from coldslate.sources.tables import InputTables
-from coldslate.sources.tsv import read_raw_catalogue
+from coldslate.sources.tsv import read_raw_catalogue, read_raw_slates
 
 Job = Callable[[Workspace, argparse.Namespace], DataFrame]
 
@@ -52,6 +52,13 @@ def _deliver(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     return touched.groupBy("split", "prepared_before", "prepared_after").count()
 
 
+def _append(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    """Add further raw logs to an indexed dataset, preparing only the slates that are new."""
+    paths = {split: path for split in SPLITS if (path := getattr(options, split))}
+    slates = {split: read_raw_slates(workspace.spark, path) for split, path in paths.items()}
+    return append_slates(workspace, slates, options.category).groupBy("split", "outcome").count()
+
+
 def _refresh(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Merge a new delivery of the catalogue into the published dataset."""
     logs = _raw_logs(workspace, options)
@@ -139,6 +146,9 @@ def _parser() -> argparse.ArgumentParser:
         for name in (*names, "catalogue"):
             own.add_argument(f"--{name}", required=True, metavar="PATH", help="a file or folder")
         own.add_argument("--quoted", action="store_true", help="the catalogue has quoted fields")
+    append = command("append", _append)
+    for name in logs:
+        append.add_argument(f"--{name}", metavar="PATH", help="a file or folder")
     command("explore", _explore)
     vectors = command("represent", _represent).add_mutually_exclusive_group()
     vectors.add_argument("--vectors", metavar="PATH", help="Parquet rows of item_id and embedding")

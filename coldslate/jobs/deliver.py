@@ -1,4 +1,6 @@
-"""Applying a delivery of the catalogue by preparing only the slates that it touches."""
+"""Taking in deliveries of the catalogue and of the logs by preparing only what they touch."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from coldslate.operators.frames import stack
 from coldslate.operators.joins import join_table
 from coldslate.operators.slate_index import SLATE_KEY, SlateIndex, changed_items
 from coldslate.operators.slates import pack_sequences
-from coldslate.runtime import run_together, scratch_table
+from coldslate.runtime import run_each, run_together, scratch_table
 from coldslate.sources.tsv import PACKED_SLATES_TSV
 
 
@@ -48,11 +50,7 @@ def apply_delivery(
     after = scratch_table(prepare_slates(raw, merged, category), "prepared-again")
 
     def patch(split: str, origin: str) -> None:
-        keys, fresh = (rows.where(rows.split == split).drop("split") for rows in (touched, after))
-        if not keys.isEmpty():
-            stored = workspace.slates(split, PACKED_SLATES_TSV)
-            others = join_table(stored.read(), keys.select("slate_id"), ["slate_id"], "anti")
-            stored.write(others.unionByName(pack_sequences(fresh)), [origin, category])
+        _replace_slates(workspace, split, touched, after, [origin, category])
 
     publish_refresh(workspace, merged, SPLITS, patch, category)
     sides = {"prepared_before": prepare_slates(raw, old, category), "prepared_after": after}
@@ -61,3 +59,45 @@ def apply_delivery(
         kept = slates.select(*SLATE_KEY, F.lit(True).alias(name))
         report = report.join(kept, list(SLATE_KEY), "left")
     return report.fillna(False)
+
+
+def append_slates(
+    workspace: Workspace, slates: Mapping[str, DataFrame], category: str = TARGET_CATEGORY
+) -> DataFrame:
+    """Add further raw ``slates`` of some splits to the published dataset and to its index.
+
+    Returns the ``outcome`` of each distinct slate: ``known`` if its key is indexed already, which
+    makes it a copy, and else ``added`` or ``dropped`` by the preparation against the stored
+    catalogue. So exports may overlap, and later deliveries also find the slates that were dropped.
+    The index is extended last, so a stopped run can simply be repeated.
+    """
+    if not slates or not set(slates) <= set(SPLITS):
+        raise ValueError(f"give the slates of at least one of {SPLITS}, and of no other split")
+    spark, stored = workspace.spark, workspace.slate_index()
+    index = SlateIndex.open(spark, stored.current())
+    arrived = scratch_table(index.mark_known(stack(slates, "split")), "arrived")
+    new, catalogue = arrived.where("NOT known").drop("known"), workspace.catalogue("auxiliary")
+    prepared = scratch_table(prepare_slates(new, catalogue.read(), category), "prepared")
+
+    made_from = [f"slates added to {index.folder}", category]
+    run_each(spark, lambda name: _replace_slates(workspace, name, new, prepared, made_from), slates)
+    if not new.isEmpty():
+        with stored.new_version(made_from) as folder:
+            index.extend(new, folder)
+
+    kept = prepared.select(*SLATE_KEY, F.lit(True).alias("kept"))
+    outcome = F.when(F.col("known"), "known").when(F.col("kept"), "added").otherwise("dropped")
+    return arrived.join(kept, list(SLATE_KEY), "left").select(*SLATE_KEY, outcome.alias("outcome"))
+
+
+def _replace_slates(
+    workspace: Workspace, split: str, keys: DataFrame, prepared: DataFrame, made_from: Sequence
+) -> None:
+    """Put a split's ``prepared`` slates in the place of its stored ones with the given ``keys``."""
+    keys, prepared = (rows.where(rows.split == split).drop("split") for rows in (keys, prepared))
+    stored, fresh = workspace.slates(split, PACKED_SLATES_TSV), pack_sequences(prepared)
+    if stored.latest() is None:
+        stored.write(fresh, made_from)
+    elif not keys.isEmpty():
+        others = join_table(stored.read(), keys.select("slate_id"), ["slate_id"], "anti")
+        stored.write(others.unionByName(fresh), made_from)

@@ -2,7 +2,9 @@
 
 import json
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ POSTINGS = "item_id string, split string, slate_id bigint, shown boolean, bucket
 BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 4096
 
+# Every lookup opens all segments, so beyond so many they are merged into one.
+MAX_SEGMENTS = 16
+
 
 def changed_items(
     catalogue: DataFrame, delivery: DataFrame, category: str = TARGET_CATEGORY
@@ -47,30 +52,21 @@ def changed_items(
 class SlateIndex:
     """The distinct raw slates of a folder, and a posting for each id that one reads or shows.
 
-    Ids that no catalogue lists are indexed too, since a later delivery may bring them.
+    Ids that no catalogue lists are indexed too, since a later delivery may bring them. An index
+    that was extended also covers the ``earlier`` segments, which are folders beside its own.
     """
 
     spark: SparkSession
     folder: str
     buckets: int
+    earlier: Sequence[str] = ()
 
     @classmethod
     def build(cls, raw: DataFrame, folder: str, buckets: int | None = None) -> "SlateIndex":
         """Index raw slates that have a ``split`` into a new folder."""
         buckets = buckets or math.ceil(estimated_bytes(raw) / BUCKET_BYTES)
         index = cls(raw.sparkSession, folder, min(max(buckets, 1), MAX_BUCKETS))
-        index._store(distinct_slates(raw), "slates", "slate_id")
-
-        def mentions(ids: Column, shown: bool) -> Column:
-            flag = F.lit(shown).alias("shown")
-            return F.transform(F.array_distinct(ids), lambda x: F.struct(x.alias("item_id"), flag))
-
-        read, shown = tokens("history"), F.transform(shown_tokens("impressions"), shown_id)
-        both = F.inline(F.concat(mentions(read, False), mentions(shown, True)))
-        postings = index._table("slates", STORED_SLATES).select(*SLATE_KEY, both)
-        index._store(postings, "postings", "item_id", "slate_id")
-        layout = json.dumps({"buckets": index.buckets})
-        Files(index.spark, folder).write_text(f"{folder}/layout.json", layout)
+        index._write_segment(distinct_slates(raw))
         return index
 
     @classmethod
@@ -78,6 +74,31 @@ class SlateIndex:
         layout = json.loads(Files(spark, folder).read_text(f"{folder}/layout.json"))
         return cls(spark, folder, **layout)
 
+    def mark_known(self, raw: DataFrame) -> DataFrame:
+        """The distinct raw slates, and as ``known`` whether their key is in the index.
+
+        Only stored keys within the range of the given ids are read, so none if ids keep rising.
+        """
+        lowest, highest = raw.agg(F.min("slate_id"), F.max("slate_id")).first()
+        stored = self._table("slates", STORED_SLATES)
+        stored = stored.where(F.col("slate_id").between(lowest, highest))
+        keys = stored.select(*SLATE_KEY, F.lit(True).alias("known"))
+        return distinct_slates(raw).join(keys, list(SLATE_KEY), "left").fillna(False, "known")
+
+    def extend(self, new: DataFrame, folder: str) -> "SlateIndex":
+        """The index with distinct slates that it lacks, which go to a new folder beside this one.
+
+        What is stored already is left alone until there are ``MAX_SEGMENTS``. All is then indexed
+        afresh, in as many buckets as the grown log needs.
+        """
+        earlier = [*self.earlier, self.folder.rpartition("/")[2]]
+        if len(earlier) >= MAX_SEGMENTS:
+            stored = self._table("slates", STORED_SLATES).drop("bucket")
+            return self.build(stored.unionByName(new), folder)
+        index = replace(self, folder=folder, earlier=earlier)
+        index._write_segment(new)
+        return index
+
     def touched_by(self, changed: DataFrame) -> DataFrame:
         """The key of each slate that :func:`changed_items` can affect, from the postings alone.
 
@@ -96,6 +117,19 @@ class SlateIndex:
         stored = self._buckets_for(keys, "slate_id", self._table("slates", STORED_SLATES))
         return join_table(stored, keys.select(*SLATE_KEY), SLATE_KEY, "semi")
 
+    def _write_segment(self, slates: DataFrame) -> None:
+        def mentions(ids: Column, shown: bool) -> Column:
+            flag = F.lit(shown).alias("shown")
+            return F.transform(F.array_distinct(ids), lambda x: F.struct(x.alias("item_id"), flag))
+
+        self._store(slates, "slates", "slate_id")
+        own = replace(self, earlier=())._table("slates", STORED_SLATES)
+        read, shown = tokens("history"), F.transform(shown_tokens("impressions"), shown_id)
+        both = F.inline(F.concat(mentions(read, False), mentions(shown, True)))
+        self._store(own.select(*SLATE_KEY, both), "postings", "item_id", "slate_id")
+        layout = json.dumps({"buckets": self.buckets, "earlier": self.earlier})
+        Files(self.spark, self.folder).write_text(f"{self.folder}/layout.json", layout)
+
     def _bucket(self, key: str) -> Column:
         return random_bucket(self.buckets, 0, key).alias("bucket")
 
@@ -105,7 +139,10 @@ class SlateIndex:
         in_order.write.parquet(f"{self.folder}/{name}", partitionBy="bucket", compression="zstd")
 
     def _table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+        parent = self.folder.rpartition("/")[0]
+        folders = [*(f"{parent}/{segment}" for segment in self.earlier), self.folder]
+        parts = (self.spark.read.schema(schema).parquet(f"{folder}/{name}") for folder in folders)
+        return reduce(DataFrame.unionByName, parts)
 
     def _buckets_for(self, wanted: DataFrame, key: str, table: DataFrame) -> DataFrame:
         """Only those folders of a table in which the wanted keys can be."""

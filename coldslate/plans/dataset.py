@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldslate.jobs.deliver import apply_delivery, index_slates
+from coldslate.jobs.deliver import append_slates, apply_delivery, index_slates
 from coldslate.jobs.intake import CatalogueStore, ingest_lines
-from coldslate.jobs.prepare import RawLogs, prepare_dataset, store_vocabularies
-from coldslate.jobs.workspace import Workspace
+from coldslate.jobs.prepare import (
+    RawLogs,
+    prepare_dataset,
+    store_catalogues,
+    store_slates,
+    store_vocabularies,
+)
+from coldslate.jobs.workspace import Workspace, read_splits
 from coldslate.operators import cold_start, slates
 from coldslate.operators.labelling import LABELS, ArticleClassifier
 from coldslate.operators.slates import pack_sequences
 from coldslate.plans.inputs import articles, prepared_slates, raw_slates, table
-from coldslate.runtime import checkpoint, run_each, scratch_folder
+from coldslate.runtime import checkpoint, run_each, run_together, scratch_folder
 from coldslate.sources.tables import InputTables
 
 
@@ -49,6 +55,24 @@ def slates_touched_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return apply_delivery(workspace, table(spark, folder, "articles_later"))
 
 
+def append_arrived_slates(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish and index the train days, then take in an export that also has the test day.
+
+    Returns what became of each exported slate, with its stored values if the dataset has it.
+    """
+    workspace, logs = Workspace.scratch(spark), RawLogs.from_tables(InputTables(spark, folder))
+    train_days = logs._replace(slates={"train": logs.slates["train"]})
+    run_together(
+        spark,
+        lambda: store_slates(workspace, train_days),
+        lambda: index_slates(workspace, train_days),
+        lambda: store_catalogues(workspace, logs.catalogue),
+    )
+    outcomes = append_slates(workspace, logs.slates)
+    stored = pack_sequences(read_splits(workspace.slates))
+    return outcomes.join(stored, ["split", "slate_id"], "left")
+
+
 def classify_new_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save a classifier of the catalogue's texts, and label the newly delivered items."""
     catalogue, path = articles(spark, folder), scratch_folder(spark, "article-classifier")

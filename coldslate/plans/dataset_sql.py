@@ -113,3 +113,13 @@ SELECT split, slate_id, count(DISTINCT read_id) AS revised_items,
 FROM mentions LEFT JOIN earlier USING (split, slate_id) LEFT JOIN later USING (split, slate_id)
 GROUP BY ALL
 """
+
+APPENDED_SLATES = f"""
+WITH {PREPARED}
+SELECT split, slate_id,
+    CASE WHEN split = 'train' THEN 'known'
+         WHEN prepared.user_id IS NULL THEN 'dropped'
+         ELSE 'added' END AS outcome,
+    prepared.* EXCLUDE (split, slate_id)
+FROM raw LEFT JOIN prepared USING (split, slate_id)
+"""

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from coldslate import cli
 from coldslate.jobs import refresh
-from coldslate.jobs.deliver import apply_delivery, index_slates
+from coldslate.jobs.deliver import append_slates, apply_delivery, index_slates
 from coldslate.jobs.prepare import RawLogs, prepare_dataset, read_vocabularies
 from coldslate.jobs.workspace import Workspace, read_splits
 from coldslate.operators.catalogue import build_vocabularies, merge_delivery
 from coldslate.operators.cold_start import prepare_slates
-from coldslate.operators.slate_index import SlateIndex, changed_items
+from coldslate.operators.slate_index import MAX_SEGMENTS, SlateIndex, changed_items
 from coldslate.operators.slates import pack_sequences
 from coldslate.schemas import CATALOGUE, RAW_SLATES
 from coldslate.sources.tables import InputTables
@@ -95,3 +95,63 @@ def test_a_small_delivery_opens_only_its_own_buckets(spark, tmp_path):
             file.write_bytes(b"unreadable")
     touched = index.touched_by(frame(spark, [("N7", False)], "item_id string, switched boolean"))
     assert rows(index.slates(touched), "slate_id", "history") == [(7, "N7 hot")]
+
+
+def test_appended_logs_and_a_delivery_equal_a_full_run(spark, odd_folder, tmp_path, as_if_large):
+    tables, workspace = InputTables(spark, odd_folder), Workspace(spark, str(tmp_path))
+    logs, delivery = RawLogs.from_tables(tables), tables.read("articles_later")
+
+    def export(condition: str) -> dict:
+        return {split: slates.where(condition) for split, slates in logs.slates.items()}
+
+    first = logs._replace(slates=export("pmod(slate_id, 3) != 0"))
+    prepare_dataset(workspace, first)
+    index_slates(workspace, first, buckets=2)
+    outcomes = append_slates(workspace, export("pmod(slate_id, 3) != 1"))
+    assert rows(outcomes.select("outcome").distinct()) == [("added",), ("dropped",), ("known",)]
+    apply_delivery(workspace, delivery)
+
+    merged = merge_delivery(logs.catalogue, delivery).drop("outcome")
+    full = pack_sequences(prepare_slates(tables.slates(), merged))
+    assert_same_rows(pack_sequences(read_splits(workspace.slates)), full)
+
+
+def test_only_new_slates_are_indexed_and_only_once(spark, tmp_path):
+    workspace, export = small_workspace(spark, tmp_path / "workspace"), tmp_path / "later.tsv"
+    export.write_text("1\tU3\tnoon\tS1\tN1-0 L1-1\n" + "2\tU4\tnoon\tN1\tN1-1\n" * 2)
+    outputs = (workspace.slates("train"), workspace.slates("test"), workspace.slate_index())
+    for _ in range(2):
+        cli.main(["append", workspace.root, f"--test={export}"])
+        assert [output.current()[-1] for output in outputs] == ["1", "2", "2"]
+    assert rows(workspace.slates("test").read(), "slate_id", "history") == [(1, []), (2, ["N1"])]
+    segment = spark.read.parquet(f"{workspace.slate_index().current()}/slates")
+    assert rows(segment, "split", "slate_id") == [("test", 2)]
+
+
+def test_a_stopped_append_can_be_repeated(spark, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    workspace = small_workspace(spark, tmp_path)
+    export = {"train": frame(spark, [(3, "U4", "noon", "N1", "N1-1"), (4,)], RAW_SLATES)}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SlateIndex, "extend", stop)
+        append_slates(workspace, export)
+    outcomes = append_slates(workspace, export)
+    assert rows(outcomes) == [("train", 3, "added"), ("train", 4, "dropped")]
+    assert rows(workspace.slates("train").read(), "slate_id") == [(1,), (3,)]
+
+
+def test_many_segments_are_merged_into_one(spark, tmp_path):
+    def slate(number: int):
+        values = [("train", number, "U1", "noon", "hot", None)]
+        return frame(spark, values, f"split string, {RAW_SLATES}")
+
+    index = SlateIndex.build(slate(0), f"{tmp_path}/0")
+    for number in range(1, MAX_SEGMENTS + 1):
+        assert len(index.earlier) == number - 1
+        index = index.extend(slate(number), f"{tmp_path}/{number}")
+    index = SlateIndex.open(spark, index.folder)
+    touched = index.touched_by(frame(spark, [("hot", False)], "item_id string, switched boolean"))
+    assert not index.earlier
+    assert rows(touched, "slate_id", "revised_items") == [(n, 1) for n in range(MAX_SEGMENTS + 1)]
