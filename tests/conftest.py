@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from coldslate import runtime
 from coldslate.operators.joins import BROADCAST_SETTING, SALT_SETTING
 from coldslate.session import build_session
 from tests.support.odd_tables import write_odd_tables
@@ -60,6 +61,18 @@ def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def own_scratch(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Keep scratch folders among this session's checkpoints, where no other process writes."""
+    set_up = runtime.shared_folder
+
+    def own_folder(spark: SparkSession) -> str:
+        set_up(spark)
+        return spark.sparkContext.getCheckpointDir()
+
+    monkeypatch.setattr(runtime, "shared_folder", own_folder)
+
+
 @pytest.fixture(params=["small", "as_if_large"])
 def either_scale(request: pytest.FixtureRequest) -> None:
     """Run a test twice: with broadcasts, and with everything kept distributed."""
