@@ -4,6 +4,7 @@ import pytest
 
 from coldslate.embeddings.corpus import title_corpus
 from coldslate.operators import element_join
+from coldslate.operators.cold_start import classify_slates
 from coldslate.operators.element_join import join_elements, suits_element_join
 from coldslate.operators.joins import BROADCAST_SETTING
 from coldslate.plans import inputs
@@ -50,3 +51,9 @@ def test_few_rows_repeated_keys_and_very_large_tables_are_left_to_a_join(spark,
 def test_title_sentences(spark, odd_folder, same_without_join):
     slates = scratch_table(inputs.prepared_slates(spark, odd_folder, "train"), "test")
     same_without_join(lambda: title_corpus(slates, inputs.articles(spark, odd_folder)))
+
+
+@pytest.mark.parametrize("split, details", [(None, True), ("test", False)])
+def test_prepared_and_dropped_slates(spark, odd_folder, same_without_join, split, details):
+    raw, catalogue = inputs.raw_slates(spark, odd_folder, split), inputs.articles(spark, odd_folder)
+    same_without_join(lambda: classify_slates(raw, catalogue, details=details))
