@@ -4,6 +4,11 @@ import pytest
 
 from coldslate.embeddings.skipgram import SkipGram, train_vectors
 from coldslate.operators import updates
+from coldslate.operators.catalogue import build_vocabularies
+from coldslate.plans import inputs
+from coldslate.ranking.schedule import Schedule
+from coldslate.ranking.settings import PRESETS
+from coldslate.ranking.training import new_ranker, train_ranker
 from tests.support.compare import rows
 from tests.support.scratch import ScratchMeter
 
@@ -36,3 +41,16 @@ def test_only_the_last_epochs_vectors_stay_on_disk(spark):
     assert train_vectors(corpus, SkipGram(epochs=3)).count() == 1000
     one_state = 1000 * 200 * 4
     assert meter.bytes() < 1.5 * one_state
+
+
+def test_only_the_finished_weights_of_a_ranker_stay_on_disk(spark, odd_folder):
+    vocabularies = build_vocabularies(inputs.articles(spark, odd_folder))
+    untrained = new_ranker("stacked", PRESETS["stacked"], vocabularies)
+    slates, meter = inputs.prepared_slates(spark, odd_folder, "train"), ScratchMeter(spark)
+    examples = slates.selectExpr("sum(size(impressions))").first()[0]
+    schedule = Schedule(epochs=2, batch_size=examples // 4 + 1, local_steps=1, shards=2, merges=2)
+    trained, progress = train_ranker(untrained, slates, schedule)
+    assert rows(progress, "epoch", "examples") == [(1, examples), (2, examples)]
+    values = trained.weights.selectExpr("sum(size(weights))").first()[0]
+    assert meter.bytes("epoch") == meter.bytes("changes") == 0
+    assert meter.bytes() < 3 * 4 * values
