@@ -3,13 +3,16 @@
 import pytest
 
 from coldslate.embeddings.skipgram import SkipGram, train_vectors
+from coldslate.jobs.examples import read_example_slates
+from coldslate.jobs.workspace import Workspace
 from coldslate.operators import updates
 from coldslate.operators.catalogue import build_vocabularies
+from coldslate.operators.examples import build_examples
 from coldslate.plans import inputs
 from coldslate.ranking.schedule import Schedule
 from coldslate.ranking.settings import PRESETS
 from coldslate.ranking.training import new_ranker, train_ranker
-from tests.support.compare import rows
+from tests.support.compare import frame, plan_of, rows
 from tests.support.scratch import ScratchMeter
 
 pytestmark = pytest.mark.usefixtures("own_scratch")
@@ -54,3 +57,18 @@ def test_only_the_finished_weights_of_a_ranker_stay_on_disk(spark, odd_folder):
     values = trained.weights.selectExpr("sum(size(weights))").first()[0]
     assert meter.bytes("epoch") == meter.bytes("changes") == 0
     assert meter.bytes() < 3 * 4 * values
+
+
+def test_stored_examples_become_slates_with_their_features_moved_once(spark, tmp_path):
+    slates = frame(
+        spark,
+        [(1, [("N2", 0), ("N1", 1), ("N2", 1)], ["N7", "N7"], [0.5]), (2, [("N3", 0)], [], [1.0])],
+        "slate_id bigint, impressions array<struct<item_id: string, click: int>>, "
+        "history array<string>, user_embedding array<float>",
+    )
+    workspace = Workspace(spark, str(tmp_path))
+    workspace.examples("train").write(build_examples(slates, packed=True))
+    found = read_example_slates(workspace, "train", ["history", "user_embedding"])
+    assert "split(" not in plan_of(found).partition("Exchange hashpartitioning")[2]
+    assert rows(found) == rows(slates)
+    assert rows(read_example_slates(workspace, "train", [])) == rows(slates, *slates.columns[:2])
