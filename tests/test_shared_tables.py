@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldslate.embeddings.pooling import with_user_vectors
+from coldslate.embeddings.skipgram import SkipGram, train_vectors
 from coldslate.operators.joins import BROADCAST_SETTING
 from coldslate.operators.lookup import Lookup, apply_to_shards
 from coldslate.runtime import checkpoint
 from coldslate.session import SHUFFLE_CLEANUP
-from tests.support.compare import frame, plan_of, rows
+from tests.support.compare import assert_same_rows, frame, plan_of, rows
 from tests.support.scratch import ScratchMeter
 
 pytestmark = pytest.mark.usefixtures("own_scratch")
@@ -46,3 +47,18 @@ def test_a_job_that_only_checkpoints_frees_its_shuffle_files_too(spark, configur
     spark.conf.unset(SHUFFLE_CLEANUP)
     checkpoint(spark.range(3))
     assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
+
+
+def test_vectors_are_learned_and_pooled_alike_beyond_the_broadcast_limit(spark, configure):
+    history = "transform(sequence(0, 19), n -> string((id * 7 + n) % 200)) AS history_all"
+    slates = spark.range(300).selectExpr("id AS user_id", history)
+
+    def learn_and_pool():
+        learned = train_vectors(slates.toDF("user_id", "sentence"), SkipGram(width=4, epochs=2))
+        return with_user_vectors(slates, learned.withColumnRenamed("token", "item_id"), width=4)
+
+    expected = learn_and_pool().toArrow()
+    configure({BROADCAST_SETTING: "5000"})
+    pooled = learn_and_pool()
+    assert "Exchange" not in plan_of(pooled)
+    assert_same_rows(pooled, expected)
