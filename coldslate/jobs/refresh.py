@@ -71,7 +71,10 @@ def publish_refresh(
 
 
 def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Only a digest of each earlier slate takes part in the join."""
+    """Only a digest of each earlier slate takes part in the join.
+
+    The digests are hashed, so that the long rows of the later slates need no sorting.
+    """
     key = ["split", "slate_id"]
     digest = F.sha2(F.to_json(F.struct(*DERIVED_COLUMNS)), 256)
     earlier = pack_sequences(before).select(*key, digest.alias("earlier"))
@@ -82,4 +85,5 @@ def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("earlier") != F.col("later"), "changed")
         .otherwise("unchanged")
     )
-    return earlier.join(later, key, "full").select(*key, outcome.alias("outcome"), *DERIVED_COLUMNS)
+    both = earlier.hint("shuffle_hash").join(later, key, "full")
+    return both.select(*key, outcome.alias("outcome"), *DERIVED_COLUMNS)

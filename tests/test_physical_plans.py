@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldslate.jobs.prepare import store_catalogues
+from coldslate.jobs.refresh import refresh_dataset
+from coldslate.jobs.workspace import Workspace
 from coldslate.operators.cold_start import prepare_slates, preview_slates
 from coldslate.operators.joins import SALT_SETTING
 from coldslate.plans import dataset, evaluation, exploration, features, inputs
@@ -103,3 +106,11 @@ def test_per_user_limits_apply_before_the_shuffle(spark, odd_folder, query):
 
 def test_score_metrics_do_not_read_histories(spark, odd_folder):
     assert "history" not in plan_of(evaluation.roc_auc(spark, odd_folder))
+
+
+def test_a_refresh_compares_slates_without_sorting_their_titles(spark, tmp_path):
+    workspace, catalogue = Workspace(spark, str(tmp_path)), small_log.catalogue(spark)
+    store_catalogues(workspace, catalogue)
+    outcomes = refresh_dataset(workspace, {"train": small_log.raw(spark)}, catalogue)
+    assert "Sort" not in plan_of(outcomes)
+    assert set(rows(outcomes, "outcome")) == {("unchanged",)}
