@@ -4,7 +4,7 @@ import pytest
 
 from coldslate.embeddings.corpus import title_corpus
 from coldslate.operators import element_join
-from coldslate.operators.cold_start import classify_slates
+from coldslate.operators.cold_start import classify_slates, enrich_history
 from coldslate.operators.element_join import join_elements, suits_element_join
 from coldslate.operators.joins import BROADCAST_SETTING
 from coldslate.plans import inputs
@@ -57,3 +57,8 @@ def test_title_sentences(spark, odd_folder, same_without_join):
 def test_prepared_and_dropped_slates(spark, odd_folder, same_without_join, split, details):
     raw, catalogue = inputs.raw_slates(spark, odd_folder, split), inputs.articles(spark, odd_folder)
     same_without_join(lambda: classify_slates(raw, catalogue, details=details))
+
+
+def test_enriched_histories(spark, odd_folder, same_without_join):
+    raw, catalogue = inputs.raw_slates(spark, odd_folder), inputs.articles(spark, odd_folder)
+    same_without_join(lambda: enrich_history(raw, catalogue))
