@@ -4,7 +4,9 @@ import pytest
 
 from coldslate.embeddings.corpus import title_corpus
 from coldslate.operators import element_join
+from coldslate.operators.catalogue import build_vocabularies
 from coldslate.operators.cold_start import classify_slates, enrich_history
+from coldslate.operators.design_matrix import ALL_BLOCKS, SparseEncoder
 from coldslate.operators.element_join import join_elements, suits_element_join
 from coldslate.operators.joins import BROADCAST_SETTING
 from coldslate.plans import inputs
@@ -62,3 +64,9 @@ def test_prepared_and_dropped_slates(spark, odd_folder, same_without_join, split
 def test_enriched_histories(spark, odd_folder, same_without_join):
     raw, catalogue = inputs.raw_slates(spark, odd_folder), inputs.articles(spark, odd_folder)
     same_without_join(lambda: enrich_history(raw, catalogue))
+
+
+def test_sparse_features_with_unknown_tokens(spark, odd_folder, same_without_join):
+    slates = scratch_table(inputs.prepared_slates(spark, odd_folder), "test")
+    vocabularies = build_vocabularies(inputs.articles(spark, odd_folder)).where("ord % 3 > 0")
+    same_without_join(lambda: SparseEncoder(vocabularies, ALL_BLOCKS).transform(slates))
