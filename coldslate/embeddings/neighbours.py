@@ -3,6 +3,9 @@
 Items are clustered into about ``sqrt(n)`` cells, and each query searches the cells nearest to it.
 How many it needs is measured: a few items are answered exactly, and the search is widened until it
 finds the wanted share of their true neighbours. The method is the same at every size.
+
+A query is shuffled to each of its cells, unless the cells are many and the items fit a
+:class:`.SharedTable`. Each query then moves once, and its task fetches the cells.
 """
 
 import json
@@ -18,15 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldslate.defaults import SEED
-from coldslate.functions.batches import from_matrix, list_sizes, to_matrix
+from coldslate.functions.batches import flatten, from_matrix, list_sizes, places_in_row, to_matrix
 from coldslate.functions.hashing import random_bucket, random_share
 from coldslate.functions.vectors import is_non_zero, unit
 from coldslate.operators.centres import MAX_CENTRES, centre_order, with_nearest_centres
 from coldslate.operators.frames import stack
 from coldslate.operators.ordering import top_k
 from coldslate.operators.sampling import draw_rows
+from coldslate.operators.shared_table import KEY_HASH, SharedTable, sharing_limit
 from coldslate.operators.updates import sum_by_key
-from coldslate.runtime import checkpoint, spread
+from coldslate.runtime import checkpoint, scratch_folder, spread, task_count
 from coldslate.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -34,6 +38,12 @@ log = logging.getLogger(__name__)
 # A task compares about this many queries with as many items at a time.
 TILE_ROWS = 1024
 
+# From so many cells on, tasks fetch the items, some tiles at a time. They thin out the pairs that
+# they have found whenever these pass a limit.
+MIN_SHARED_CELLS = 128
+FETCHED_TILES = 64
+HELD_PAIRS = 500_000
+
 AUDITED_QUERIES = 256
 TRAINING_ITEMS_PER_CELL = 64
 CLUSTERING_STEPS = 3
@@ -81,7 +91,11 @@ class NeighbourIndex:
 
         An item is not its own neighbour, and no query affects another.
         """
-        probing = _place_in_cells(_with_direction(queries), self.centres, self.probes)
+        queries, (cells, width) = _with_direction(queries), self.centres.shape
+        many = cells >= MIN_SHARED_CELLS
+        if many and self.items.count() * (32 + 8 * width) <= sharing_limit(queries.sparkSession):
+            return _search_shared(_route(queries, self.centres, self.probes), self.items, self.k)
+        probing = _place_in_cells(queries, self.centres, self.probes)
         return _search_cells(probing, self.items, self.k)
 
     def write(self, folder: str) -> None:
@@ -128,10 +142,14 @@ def _fit_centres(items: DataFrame, seed: int) -> np.ndarray:
     return centres
 
 
+def _route(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+    return checkpoint(with_nearest_centres(spread(vectors), "embedding", centres, count))
+
+
 def _place_in_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
     if not len(centres):
         return vectors.withColumn("cell", F.lit(0)).where("false")
-    routed = checkpoint(with_nearest_centres(spread(vectors), "embedding", centres, count))
+    routed = _route(vectors, centres, count)
     return routed.select("item_id", "embedding", F.explode("centres").alias("cell"))
 
 
@@ -175,6 +193,60 @@ def _search_cells(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     return _best_pairs(pairs, k).select("item_id", "rank", "neighbour_id", "cosine", "cell")
 
 
+def _search_shared(routed: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """The same search, for queries that list their cells in ``centres``."""
+    spark = items.sparkSession
+    parts = items.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {TILE_ROWS})) AS parts"))
+    tiled = items.join(F.broadcast(parts), "cell")
+    tiled = tiled.withColumn("part", random_bucket(F.col("parts"), 0, "item_id"))
+    shared = SharedTable.write(tiled, ["cell", "part"], scratch_folder(spark, "cells"))
+    tiles = tiled.selectExpr("cell", "array(xxhash64(cell, part)) AS hashes").distinct().toArrow()
+
+    def pairs_of(queries: pa.Table) -> Iterator[pa.Table]:
+        cells, askers = flatten(queries["centres"])
+        askers, cells = askers[np.argsort(cells, kind="stable")], np.sort(cells)
+        visited = tiles.filter(np.isin(tiles["cell"], cells))
+        for some in visited.to_batches(FETCHED_TILES):
+            fetched = shared.fetch(pa.table(some), ["hashes"])
+            hashes = np.asarray(fetched[KEY_HASH])
+            for tile in some.to_pylist():
+                own = fetched[_run_of(tile["hashes"][0], hashes)]
+                asking = askers[_run_of(tile["cell"], cells)]
+                for start in range(0, len(asking), TILE_ROWS):
+                    yield _closest(queries.take(asking[start : start + TILE_ROWS]), own, k)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held, new = [], 0
+            for pairs in pairs_of(pa.table(batch)):
+                held.append(pairs)
+                new += len(pairs)
+                if new > HELD_PAIRS:
+                    held, new = [_thin_out(held, k)], 0
+            if held:
+                yield from _thin_out(held, k).to_batches()
+
+    # Queries of one cell probe much the same others, so a batch of them fetches few.
+    home = F.col("centres")[0]
+    ranges = routed.repartitionByRange(task_count(spark), home, "item_id")
+    pairs = ranges.sortWithinPartitions(home).mapInArrow(search, PAIR_SCHEMA)
+    return _best_pairs(pairs, k).select("item_id", "rank", "neighbour_id", "cosine", "cell")
+
+
+def _run_of(value: int, in_order: np.ndarray) -> slice:
+    value = in_order.dtype.type(value)
+    return slice(in_order.searchsorted(value), in_order.searchsorted(value, "right"))
+
+
+def _thin_out(found: list[pa.Table], k: int) -> pa.Table:
+    """Each query's ``k`` best of the pairs that a task holds."""
+    pairs = pa.concat_tables(found).combine_chunks()
+    askers = pc.index_in(pairs["item_id"], pairs["item_id"].unique())
+    order = [("asker", "ascending"), ("cosine", "descending"), ("neighbour_id", "ascending")]
+    ranked = pairs.append_column("asker", askers).sort_by(order)
+    return ranked.filter(places_in_row(np.asarray(ranked["asker"])) < k).drop_columns("asker")
+
+
 def _best_pairs(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs, ["item_id"], [F.desc("cosine"), "neighbour_id"], k)
 
