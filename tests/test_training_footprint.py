@@ -7,11 +7,15 @@ from coldslate.jobs.examples import read_example_slates
 from coldslate.jobs.workspace import Workspace
 from coldslate.operators import updates
 from coldslate.operators.catalogue import build_vocabularies
+from coldslate.operators.cold_start import prepare_slates
+from coldslate.operators.design_matrix import ALL_BLOCKS, SparseEncoder
 from coldslate.operators.examples import build_examples
 from coldslate.plans import inputs
+from coldslate.ranking.forest import SparseForest
 from coldslate.ranking.schedule import Schedule
 from coldslate.ranking.settings import PRESETS
 from coldslate.ranking.training import new_ranker, train_ranker
+from tests.support import planted_log
 from tests.support.compare import frame, plan_of, rows
 from tests.support.scratch import ScratchMeter
 
@@ -72,3 +76,13 @@ def test_stored_examples_become_slates_with_their_features_moved_once(spark, tmp
     assert "split(" not in plan_of(found).partition("Exchange hashpartitioning")[2]
     assert rows(found) == rows(slates)
     assert rows(read_example_slates(workspace, "train", [])) == rows(slates, *slates.columns[:2])
+
+
+def test_a_forest_keeps_its_examples_compressed(spark):
+    catalogue = planted_log.catalogue(spark)
+    slates = prepare_slates(planted_log.raw_slates(spark, 3000, seed=1), catalogue)
+    encoder = SparseEncoder(build_vocabularies(catalogue), ALL_BLOCKS)
+    entries = encoder.transform(slates).selectExpr("sum(size(feature_indices))").first()[0]
+    meter = ScratchMeter(spark)
+    SparseForest.fit(slates, encoder, tree_count=2, depth=1)
+    assert 0 < meter.bytes("matrix") <= meter.bytes() < 6 * entries
