@@ -26,8 +26,14 @@ class ColocatedSplit:
     split: str
     buckets: int
 
-    def store_slates(self, prepared: DataFrame, made_from: Sequence) -> None:
-        self.workspace.stage(self._table("slates"), lambda: prepared, self.buckets, *made_from)
+    def deal(self, raw: DataFrame) -> DataFrame:
+        """Raw slates in their buckets. They are far smaller than prepared ones, and stay there."""
+        return raw.repartition(self.buckets, "slate_id")
+
+    def store_slates(self, prepared: DataFrame, made_from: Sequence, dealt: bool = False) -> None:
+        """Store prepared slates; ``dealt`` says that they were made from :meth:`deal`."""
+        table = self._table("slates", dealt)
+        self.workspace.stage(table, lambda: prepared, self.buckets, *made_from)
 
     def store_user_vectors(self, item_vectors: DataFrame, made_from: Sequence) -> None:
         """Pool the stored slates' histories, replacing any vectors of another origin."""
@@ -36,7 +42,7 @@ class ColocatedSplit:
         def pool() -> DataFrame:
             return with_user_vectors(slates.read().select("slate_id", "history_all"), item_vectors)
 
-        self.workspace.stage(self._table("user_vectors"), pool, slates, *made_from)
+        self.workspace.stage(self._table("user_vectors", dealt=True), pool, slates, *made_from)
 
     def slates_with_vectors(self) -> DataFrame:
         """The slates with their ``user_embedding``, from a join that exchanges nothing."""
@@ -47,6 +53,6 @@ class ColocatedSplit:
         """One labelled example per shown item, with its sequences packed."""
         return build_examples(self.slates_with_vectors(), packed=True)
 
-    def _table(self, name: str) -> StoredTable:
-        layout = bucketed_by("slate_id", self.buckets)
+    def _table(self, name: str, dealt: bool = False) -> StoredTable:
+        layout = bucketed_by("slate_id", self.buckets, dealt)
         return self.workspace.table(f"bucketed_{name}_{self.split}", layout)
