@@ -29,6 +29,10 @@ POSTINGS = "item_id string, split string, slate_id bigint, shown boolean, bucket
 BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 4096
 
+# A task sorts the rows from about so many bytes of the log. Postings take some 35 times as many.
+SORTED_BYTES = 4 * 2**20
+MAX_SORT_TASKS = 100_000
+
 # Every lookup opens all segments, so beyond so many they are merged into one.
 MAX_SEGMENTS = 16
 
@@ -66,7 +70,7 @@ class SlateIndex:
         """Index raw slates that have a ``split`` into a new folder."""
         buckets = buckets or math.ceil(estimated_bytes(raw) / BUCKET_BYTES)
         index = cls(raw.sparkSession, folder, min(max(buckets, 1), MAX_BUCKETS))
-        index._write_segment(distinct_slates(raw))
+        index._write_segment(raw)
         return index
 
     @classmethod
@@ -122,20 +126,27 @@ class SlateIndex:
             flag = F.lit(shown).alias("shown")
             return F.transform(F.array_distinct(ids), lambda x: F.struct(x.alias("item_id"), flag))
 
-        self._store(slates, "slates", "slate_id")
+        ranges = self._in_ranges(slates, estimated_bytes(slates), "slate_id")
+        self._store(ranges.dropDuplicates(["bucket", "slate_id", "split"]), "slates", "slate_id")
         own = replace(self, earlier=())._table("slates", STORED_SLATES)
         read, shown = tokens("history"), F.transform(shown_tokens("impressions"), shown_id)
         both = F.inline(F.concat(mentions(read, False), mentions(shown, True)))
-        self._store(own.select(*SLATE_KEY, both), "postings", "item_id", "slate_id")
+        postings, order = own.select(*SLATE_KEY, both), ("item_id", "slate_id")
+        self._store(self._in_ranges(postings, estimated_bytes(own), *order), "postings", *order)
         layout = json.dumps({"buckets": self.buckets, "earlier": self.earlier})
         Files(self.spark, self.folder).write_text(f"{self.folder}/layout.json", layout)
 
     def _bucket(self, key: str) -> Column:
         return random_bucket(self.buckets, 0, key).alias("bucket")
 
-    def _store(self, rows: DataFrame, name: str, key: str, *order: str) -> None:
+    def _in_ranges(self, rows: DataFrame, log_bytes: int, key: str, *order: str) -> DataFrame:
         """Sorted ranges spread a popular item over tasks, and keep the files of a bucket few."""
-        in_order = rows.select("*", self._bucket(key)).orderBy("bucket", key, *order)
+        tasks = max(-(-log_bytes // SORTED_BYTES), self.spark.sparkContext.defaultParallelism)
+        keyed = rows.select("*", self._bucket(key))
+        return keyed.repartitionByRange(min(tasks, MAX_SORT_TASKS), "bucket", key, *order)
+
+    def _store(self, ranges: DataFrame, name: str, *order: str) -> None:
+        in_order = ranges.sortWithinPartitions("bucket", *order)
         in_order.write.parquet(f"{self.folder}/{name}", partitionBy="bucket", compression="zstd")
 
     def _table(self, name: str, schema: str) -> DataFrame:
