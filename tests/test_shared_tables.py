@@ -1,6 +1,7 @@
 """Tables beyond the broadcast limit reach their rows without a shuffle, with the same results."""
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
