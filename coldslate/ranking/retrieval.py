@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldslate.defaults import LIST_LENGTH, SEED
-from coldslate.functions.batches import from_matrix, places_in_row, to_matrix
-from coldslate.operators.joins import join_table
-from coldslate.operators.lookup import Lookup, Vectors, map_with_vectors
+from coldslate.functions.batches import flatten, from_matrix, places_in_row, to_lists, to_matrix
+from coldslate.operators.joins import row_bytes
+from coldslate.operators.lookup import Lookup, Vectors, add_with_vectors
 from coldslate.operators.ordering import number_rows
 from coldslate.operators.sampling import draw_rows
 from coldslate.operators.sequences import collect_ordered
@@ -135,10 +135,7 @@ class RetrievalIndex:
 
         The ranker scores no other pairs than the shortlisted ones.
         """
-        users = _with_profiles(users, ranker)
-        lists = self._shortlists(users).groupBy("user_id")
-        lists = lists.agg(collect_ordered("item_id", order=["item_id"]).alias(SHOWN))
-        offers = spread(users.join(lists, "user_id"), "user_id")
+        offers = self._shortlists(users, ranker)
         best = best_offers(offers, [ranker], self.settings.k).drop("model")
         return best.withColumn("shortlisted", F.lit(min(self.settings.shortlist, self.item_count)))
 
@@ -218,14 +215,16 @@ class RetrievalIndex:
         log.info("%d of %d shelves give a recall of %s", index.visits, most, recall)
         return replace(index, audited_recall=recall)
 
-    def _shortlists(self, users: DataFrame) -> DataFrame:
-        """``user_id`` and ``item_id`` of the best estimates on each user's shelves.
+    def _shortlists(self, users: DataFrame, ranker: Ranker) -> DataFrame:
+        """Each user's features, with the ``item_ids`` of the best estimates on their shelves.
 
+        A shortlist never leaves its user's row, so no pairs are joined, shuffled or grouped again.
         The shelves are broadcast if they are small. Otherwise each block of users is sent those
-        that it reads, so a shelf that everyone reads is no hot key.
+        that it reads, so a shelf that everyone reads is no hot key. The same goes for the item ids.
         """
+        users = users.select("user_id", *user_columns([ranker])).dropna(subset="user_id")
         if not self.router:
-            return users.selectExpr("user_id", "string(NULL) AS item_id").limit(0)
+            return users.withColumn(SHOWN, F.array().cast("array<string>")).limit(0)
         # Pickled this way the router carries its classes, which executors do not have installed.
         router = users.sparkSession.sparkContext.broadcast(cloudpickle.dumps(self.router))
         visits, count = self.visits, self.item_count
@@ -246,19 +245,27 @@ class RetrievalIndex:
                 slots, codes = slots[slots < count], stock.matrix[places].ravel()[slots < count]
                 order = np.argsort(-local.quantiser.estimate(query, codes), kind="stable")
                 best.append(slots[order[:length]])
-            owners = batch["user_id"].take(np.arange(len(batch)).repeat(length))
-            return pa.table({"user_id": owners, "slot": np.array(best, np.int64).ravel()})
+            return pa.table({"slots": from_matrix(np.array(best, np.int64).reshape(-1, length))})
+
+        def name(batch: pa.Table, vectors: Mapping[str, Vectors]) -> pa.Table:
+            (slots, _), ids = flatten(batch["slots"]), vectors["ids"]
+            item_ids = pa.array(ids.matrix[ids.locate(slots), 0], pa.string())
+            return pa.table({SHOWN: to_lists(item_ids, np.full(len(batch), length))})
 
         codes = collect_ordered("code", order=["slot"])
         padding = F.expr(f"array_repeat(0L, {SHELF_ITEMS})")
         filled = F.slice(F.concat(codes, padding), 1, SHELF_ITEMS)
         stock = self.items.groupBy(F.expr(f"slot DIV {SHELF_ITEMS} AS token"))
         lookup = Lookup(stock.agg(filled.alias("vector")), SHELF_ITEMS, F.col("shelves"))
-        routed = spread(users, "user_id").select("user_id", "profile", route("profile"))
-        routed = routed.toDF("user_id", "profile", "shelves")
-        schema = StructType.fromDDL("user_id string, slot bigint")
-        found = scratch_table(map_with_vectors(routed, {"shelves": lookup}, scan, schema), "slots")
-        return join_table(found, self.items.drop("code"), ["slot"], salt_by="user_id")
+        profiled = with_profiles(spread(users, "user_id"), ranker)
+        routed = profiled.withColumn("shelves", route("profile"))
+        added = StructType.fromDDL("slots array<bigint>")
+        found = add_with_vectors(routed, {"shelves": lookup}, scan, added, ["profile", "shelves"])
+
+        ids = self.items.selectExpr("slot AS token", "array(item_id) AS vector")
+        lookups = {"ids": Lookup(ids, 1, F.col("slots"), ids.agg(F.sum(row_bytes())).first()[0])}
+        added = StructType.fromDDL(f"{SHOWN} array<string>")
+        return add_with_vectors(scratch_table(found, "slots"), lookups, name, added, ["slots"])
 
 
 def _with_profiles(users: DataFrame, ranker: Ranker) -> DataFrame:
