@@ -29,7 +29,14 @@ from pyspark.sql.datasource import (
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coldslate.sources.feather import MANIFEST, SCHEMA_FILE, locate, write_file
+from coldslate.sources.feather import (
+    MANIFEST,
+    SCHEMA_FILE,
+    locate,
+    plain_schema,
+    without_views,
+    write_file,
+)
 from coldslate.sources.feather_filters import (
     ValueRange,
     can_push,
@@ -138,7 +145,7 @@ class FeatherReader(DataSourceReader):
             reader = pa.ipc.open_file(source, options=options)
             total = reader.num_record_batches
             first, end = (total * n // piece.count for n in (piece.number, piece.number + 1))
-            for batch in map(reader.get_batch, range(first, end)):
+            for batch in map(without_views, map(reader.get_batch, range(first, end))):
                 columns = [
                     pa.repeat(constants[name], len(batch)) if name in constants else batch[name]
                     for name in self.schema.names
@@ -230,7 +237,7 @@ def _list_files(uri: str) -> tuple[pa.Schema, list[_File]]:
                 lines += map(json.loads, manifest.readall().splitlines())
         files = [_File(f"{path}/{line['file']}", {}, line.get("ranges", {})) for line in lines]
         with system.open_input_file(f"{path}/{SCHEMA_FILE}") as source:
-            return pa.ipc.open_file(source).schema, files
+            return plain_schema(pa.ipc.open_file(source).schema), files
 
     single = system.get_file_info(path).is_file
     paths = [path] if single else _visible_files(system, path, SUFFIXES)
